@@ -1,0 +1,34 @@
+"""A stream's long-term memory, kept as Parquet by date."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from playtally.operators.calendar import DATE
+from playtally.sources.partitioned import PartitionedTable, write_partitions
+
+
+class Ledger:
+    """The entries of every batch, filed under their date and the batch's id.
+
+    A repeated batch overwrites its own files, so nothing is ever entered twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self._table = PartitionedTable(spark, path, schema, DATE)
+
+    def record(self, entries: DataFrame, batch_id: int) -> list[date]:
+        """File a batch's entries, and return their dates."""
+        written = Observation()
+        filed = entries.observe(written, F.collect_set(DATE).alias("days")).withColumn("batch_id", F.lit(batch_id))
+        write_partitions(filed, self._table.path, [DATE, "batch_id"])
+        return sorted(written.get["days"])
+
+    def read(self, days: Collection[date]) -> DataFrame:
+        """The entries of all batches for `days`."""
+        return self._table.read(days)
