@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally import defaults
 from playtally.jobs.landing import land_logs_by_day
 from playtally.jobs.late_rows import refresh_late_rows
+from playtally.jobs.migration import import_stats, read_stats
 from playtally.jobs.refresh import backfill_daily_stats, catch_up_missed_days, refresh_daily_stats
 from playtally.jobs.repair import repair_stored_stats
 from playtally.jobs.staged import rejected_batches, upsert_stats
 from playtally.plans.daily.report import backfill_report, daily_report
 from playtally.session import scratch_path
 from playtally.sources.logs import Source, read_table
-from playtally.sources.schemas import GAME_STAT, STAGED_STAT
-from playtally.sources.stats_store import StatsStore
+from playtally.sources.schemas import STAGED_STAT
 
 
 def preview_daily_report(spark: SparkSession, source: Source, now: datetime = defaults.RUN_TIME) -> DataFrame:
@@ -39,7 +39,7 @@ def preview_backfill_report(
 
 def preview_read_stats(spark: SparkSession, source: Source, days: Sequence[date] = defaults.LOOKUP_DAYS) -> DataFrame:
     """What a store loaded from `game_stat` holds for `days`."""
-    return _copy_of_stats(spark, source).read(days)
+    return read_stats(spark, _copy_of_stats(spark, source), days)
 
 
 def preview_refresh(
@@ -50,10 +50,10 @@ def preview_refresh(
     runs: int = 2,
 ) -> DataFrame:
     """The whole store after the scheduled job and, by default, one rerun of it."""
-    store = _copy_of_stats(spark, source)
+    store_path = _copy_of_stats(spark, source)
     for _ in range(runs):
-        refresh_daily_stats(spark, source, store.path, now, refresh_time)
-    return store.read()
+        refresh_daily_stats(spark, source, store_path, now, refresh_time)
+    return read_stats(spark, store_path)
 
 
 def preview_backfill(
@@ -64,9 +64,9 @@ def preview_backfill(
     refresh_time: datetime = defaults.REFRESH_TIME,
 ) -> DataFrame:
     """The whole store after a backfill of the range."""
-    store = _copy_of_stats(spark, source)
-    backfill_daily_stats(spark, source, store.path, first_day, last_day, refresh_time)
-    return store.read()
+    store_path = _copy_of_stats(spark, source)
+    backfill_daily_stats(spark, source, store_path, first_day, last_day, refresh_time)
+    return read_stats(spark, store_path)
 
 
 def preview_catch_up(
@@ -77,7 +77,7 @@ def preview_catch_up(
     refresh_time: datetime = defaults.REFRESH_TIME,
 ) -> DataFrame:
     """The rows that catching up on the range inserts or updates."""
-    return catch_up_missed_days(spark, source, _copy_of_stats(spark, source).path, first_day, last_day, refresh_time)
+    return catch_up_missed_days(spark, source, _copy_of_stats(spark, source), first_day, last_day, refresh_time)
 
 
 def preview_late_rows(
@@ -92,17 +92,17 @@ def preview_late_rows(
 
     The `refresh_time` of the rows shows which dates the second run had to write.
     """
-    store = StatsStore(spark, scratch_path(spark, "stats"))
-    refresh_late_rows(spark, source, store.path, first_run, first_day, loaded_before=first_run)
-    refresh_late_rows(spark, source, store.path, second_run, first_day, last_day)
-    return store.read()
+    store_path = scratch_path(spark, "stats")
+    refresh_late_rows(spark, source, store_path, first_run, first_day, loaded_before=first_run)
+    refresh_late_rows(spark, source, store_path, second_run, first_day, last_day)
+    return read_stats(spark, store_path)
 
 
 def preview_upsert(spark: SparkSession, source: Source, refresh_time: datetime = defaults.REFRESH_TIME) -> DataFrame:
     """The whole store after the valid batches of `staged_stat` are merged into it."""
-    store = _copy_of_stats(spark, source)
-    upsert_stats(spark, source, store.path, scratch_path(spark, "rejects"), refresh_time)
-    return store.read()
+    store_path = _copy_of_stats(spark, source)
+    upsert_stats(spark, source, store_path, scratch_path(spark, "rejects"), refresh_time)
+    return read_stats(spark, store_path)
 
 
 def preview_rejected_batches(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,8 +112,8 @@ def preview_rejected_batches(spark: SparkSession, source: Source) -> DataFrame:
 
 def preview_repair(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that a repair of `game_stat` keeps."""
-    store = _copy_of_stats(spark, source)
-    return repair_stored_stats(spark, store.path, scratch_path(spark, "repaired"), scratch_path(spark, "quarantine"))
+    store_path = _copy_of_stats(spark, source)
+    return repair_stored_stats(spark, store_path, scratch_path(spark, "repaired"), scratch_path(spark, "quarantine"))
 
 
 def preview_landing(spark: SparkSession, source: Source) -> DataFrame:
@@ -121,7 +121,7 @@ def preview_landing(spark: SparkSession, source: Source) -> DataFrame:
     return land_logs_by_day(spark, source, scratch_path(spark, "landed"))
 
 
-def _copy_of_stats(spark: SparkSession, source: Source) -> StatsStore:
-    store = StatsStore(spark, scratch_path(spark, "stats"))
-    store.load(read_table(spark, source, GAME_STAT))
-    return store
+def _copy_of_stats(spark: SparkSession, source: Source) -> str:
+    store_path = scratch_path(spark, "stats")
+    import_stats(spark, source, store_path)
+    return store_path
