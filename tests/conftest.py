@@ -64,3 +64,9 @@ def awkward_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def source(request) -> str:
+    """The tables of the fixture that an indirect parameter names."""
+    return request.getfixturevalue(request.param)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from contextlib import redirect_stdout
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playtally.sources.schemas import GAME_STAT, LOGS, STAGED_STAT, Table
 
@@ -28,16 +31,47 @@ _DUCKDB_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for the process being killed."""
+
+
 def at(text: str) -> datetime:
     """A time in 2024, from text such as "02-29 09:30"."""
     return datetime.fromisoformat(f"2024-{text}")
 
 
+def on(text: str) -> date:
+    """A date in 2024, from text such as "02-29"."""
+    return at(text).date()
+
+
+def _arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows give the columns in order, and those left off are null."""
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small DataFrame. Going through Arrow spares the tests from starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
 def write_rows(path: Path, table: Table, rows: Iterable[Sequence]) -> None:
-    """Write one Parquet file. Rows give the table's columns in order, and those left off are null."""
-    schema = to_arrow_schema(table.schema)
+    """Write rows of a table as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(_arrow_table(table.schema, rows), path)
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files in a table's partitions. Spark gives every file that it writes a new name."""
+    return {str(path.relative_to(folder)) for path in Path(folder).glob("*=*/*.parquet")}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def write_tables(folder: Path, rows: Mapping[str, Iterable[Sequence]] | None = None, **more: Iterable[Sequence]) -> str:
@@ -57,6 +91,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for `sql` over the tables in `folder`."""
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Rows as plain tuples in a fixed order, nulls first."""
     rows = result.collect() if isinstance(result, DataFrame) else result

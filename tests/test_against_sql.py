@@ -9,8 +9,7 @@ from tests.support import assert_matches_sql
 QUERIES = READ_ONLY | WRITING | STREAMING
 
 
-@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "empty_tables"])
+@pytest.mark.parametrize("source", ["medium_tables", "awkward_tables", "empty_tables"], indirect=True)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    source = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, name, source):
     assert_matches_sql(QUERIES[name](spark, source), load_sql(name), source)
