@@ -12,13 +12,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from playtally.jobs import landing, late_rows, migration, previews, refresh, repair, staged
-from playtally.models import account_value, ccu_forecast, projection, propensity, segments, suspicion
+from playtally.models import account_value, ccu_forecast, cleaning, projection, propensity, segments, suspicion
 from playtally.plans.daily import report, series
 from playtally.plans.daily.metrics import METRICS
 from playtally.plans.dashboards import anomalies, breakdowns, wide
 from playtally.plans.estimates import distributions, uniques
 from playtally.plans.players import accounts, activity, closures, cohorts, devices
-from playtally.plans.quality import log_health, reconciliation
+from playtally.plans.quality import log_health, reconciliation, revisions
 from playtally.plans.revenue import monetization, payers
 from playtally.plans.sessions import concurrency, lengths
 from playtally.session import get_session
@@ -44,6 +44,7 @@ COMMANDS = (
     reconciliation.snapshot_reconciliation,
     reconciliation.repeated_orders,
     reconciliation.audit_stored_stats,
+    revisions.report_revisions,
     wide.stats_wide,
     breakdowns.report_by_location_store,
     breakdowns.period_report,
@@ -83,6 +84,7 @@ COMMANDS = (
     segments.player_segments,
     ccu_forecast.ccu_forecast,
     suspicion.suspicious_accounts,
+    cleaning.cleaned_report,
     run.keep_stats_current,
     run.keep_table_current,
     previews.preview_refresh,

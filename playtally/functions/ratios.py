@@ -18,6 +18,11 @@ def whole_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column
     return F.call_function("div", as_column(numerator), F.nullifzero(denominator))
 
 
+def floor_quotient(numerator: ColumnOrName, denominator: int) -> Column:
+    """The exact quotient by a positive number, rounded down."""
+    return F.call_function("div", as_column(numerator) - F.pmod(numerator, denominator), F.lit(denominator))
+
+
 def ratio_text(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A ratio as the statistics table spells it.
 

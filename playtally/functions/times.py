@@ -7,16 +7,20 @@ here does.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import ColumnOrName, as_column
 
+# Lengths of time in seconds, and the microseconds of one second.
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+MICROS = 1_000_000
+
+_EPOCH = datetime(1970, 1, 1)
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -50,9 +54,19 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("long")
 
 
-def whole_second(time: ColumnOrName) -> Column:
-    """A time without its fraction of a second."""
-    return midnight(time) + seconds(seconds_between(midnight(time), time))
+def epoch_micros(time: ColumnOrName) -> Column:
+    """Microseconds since 1970-01-01 00:00. Arithmetic on these is several times faster than on times."""
+    return ((as_column(time) - wall_clock(_EPOCH)).cast("decimal(18,6)") * MICROS).cast("long")
+
+
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    """The inverse of `epoch_micros`."""
+    return wall_clock(_EPOCH) + F.lit(timedelta(microseconds=1)) * as_column(micros)
+
+
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Whole seconds since 1970-01-01 00:00. Counting from year 1 first makes earlier times round down too."""
+    return seconds_between(wall_clock(datetime.min), time) - (_EPOCH - datetime.min) // timedelta(seconds=1)
 
 
 def slot_number(time: ColumnOrName, width: int) -> Column:

@@ -1 +1,4 @@
-"""Batch jobs that write. Each is safe to run again after a stop."""
+"""Batch jobs that write.
+
+After a stop, run the job again. Import and repair fill a new store, and refuse one that is not empty.
+"""

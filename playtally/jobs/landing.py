@@ -9,7 +9,7 @@ from playtally.functions.times import date_of
 from playtally.operators.combine import stack
 from playtally.session import concurrently
 from playtally.sources.logs import LANDED_DATE, QUARANTINE, Source, read_tables
-from playtally.sources.partitioned import write_partitions
+from playtally.sources.partitioned import PartitionedTable, write_partitions
 from playtally.sources.schemas import LOGS, Log
 
 
@@ -20,8 +20,8 @@ def land_logs_by_day(spark: SparkSession, source: Source, target: str) -> DataFr
     for, so the source must hold those dates in full; dates that have left the source stay landed.
     `target` then serves as the source of any other job.
 
-    Returns the `row_count`, `first_time` and `last_time` of each `log_name` and `destination`, read
-    back from what was written.
+    Returns the `row_count`, `first_time` and `last_time` of each `log_name` and `destination` that
+    this run wrote, read back from its files.
     """
     logs = read_tables(spark, source, LOGS)
     return stack(concurrently(spark, lambda log: _land(logs[log], log, f"{target}/{log.name}"), LOGS))
@@ -29,8 +29,8 @@ def land_logs_by_day(spark: SparkSession, source: Source, target: str) -> DataFr
 
 def _land(rows: DataFrame, log: Log, path: str) -> DataFrame:
     addressed = rows.withColumn(LANDED_DATE, F.coalesce(date_of(log.time).cast("string"), F.lit(QUARANTINE)))
-    write_partitions(addressed, path, [LANDED_DATE])
-    landed = rows.sparkSession.read.schema(addressed.schema).parquet(path)
+    destinations = write_partitions(addressed, path, [LANDED_DATE])
+    landed = PartitionedTable(rows.sparkSession, path, addressed.schema, LANDED_DATE).read(destinations)
     return landed.groupBy(F.lit(log.name).alias("log_name"), F.col(LANDED_DATE).alias("destination")).agg(
         F.count("*").alias("row_count"), F.min(log.time).alias("first_time"), F.max(log.time).alias("last_time")
     )

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import defaults
+from playtally.dates import date_range, start_of
 from playtally.functions.aggregates import total
-from playtally.models.activity import ACTIVITY_LOGS, daily_activity
+from playtally.models.activity import ACTIVITY_LOGS, activity_events, daily_totals
 from playtally.models.linear import fit_amount, fit_probability
 from playtally.operators.calendar import DATE
 from playtally.plans.events import ACCOUNT, first_signups
 from playtally.session import materialize
-from playtally.sources.logs import Source, read_tables
+from playtally.sources.logs import Source, read_tables, timed_between
 from playtally.sources.schemas import SIGNUP_LOG
 
 # Days of an account's life, counted from 0 on the date of its first signup.
@@ -35,12 +36,16 @@ def account_value_forecast(
     few a great deal, so the prediction is the chance of spending times the typical amount if they do.
     That aims at each account's error; the sum over accounts falls short of total revenue.
     """
+    cohorts = date_range(*training_cohorts) + date_range(*scored_cohorts)
+    start, end = start_of(min(cohorts)), start_of(max(cohorts)) + timedelta(days=REST_OF_MONTH[1] + 1)
     logs = read_tables(spark, source, [SIGNUP_LOG, *ACTIVITY_LOGS])
+    activity = daily_totals(activity_events({log: timed_between(logs[log], log, start, end) for log in ACTIVITY_LOGS}))
+
     is_training, is_scored = (F.col("cohort_date").between(*dates) for dates in (training_cohorts, scored_cohorts))
     members = first_signups(logs[SIGNUP_LOG]).where(is_training | is_scored)
     features = _first_week_features()
     accounts = materialize(
-        members.join(daily_activity(logs), ACCOUNT, "left")
+        members.join(activity, ACCOUNT, "left")
         .withColumn("age", F.datediff(DATE, "cohort_date"))
         .groupBy(ACCOUNT, "cohort_date")
         .agg(
@@ -48,6 +53,7 @@ def account_value_forecast(
             _during(REST_OF_MONTH, F.col("revenue")).alias("actual_revenue"),
         )
     )
+
     examples, spent = accounts.where(is_training), F.col("actual_revenue")
     chance = fit_probability(examples, list(features), spent > 0)
     amount = fit_amount(examples.where(spent > 0), list(features), spent)
@@ -66,4 +72,5 @@ def _first_week_features() -> dict[str, Column]:
         "late_active_days": _during(END_OF_FIRST_WEEK, active),
         "late_payments": _during(END_OF_FIRST_WEEK, F.col("payments")),
     }
-    return {name: F.log1p(amount) for name, amount in amounts.items()} | {"has_paid": (amounts["payments"] > 0).cast("int")}
+    has_paid = (amounts["payments"] > 0).cast("int")
+    return {name: F.log1p(amount) for name, amount in amounts.items()} | {"has_paid": has_paid}

@@ -16,19 +16,23 @@ from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG, Log
 ACTIVITY_LOGS = (LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG)
 
 
-def daily_activity(logs: Mapping[Log, DataFrame]) -> DataFrame:
-    """Each account's `sessions`, `play_seconds`, `payments` and `revenue` per date.
+def activity_events(logs: Mapping[Log, DataFrame]) -> DataFrame:
+    """Dated rows of accounts that each give `sessions`, or `play_seconds`, or `payments` and `revenue`.
 
     Implausible session lengths are left out, and so are purchases without a positive price.
     """
     one, price = F.lit(1), F.col("real_price")
     logins, logouts, purchases = (account_events(logs[log]) for log in ACTIVITY_LOGS)
-    events = stack(
+    return stack(
         [
             logins.select(ACCOUNT, DATE, one.alias("sessions")),
             logouts.where(is_plausible_session()).select(ACCOUNT, DATE, F.col("play_time_sec").alias("play_seconds")),
             purchases.where(price > 0).select(ACCOUNT, DATE, one.alias("payments"), price.alias("revenue")),
         ]
     )
+
+
+def daily_totals(events: DataFrame) -> DataFrame:
+    """The four figures of `activity_events`, added up per account and date."""
     figures = ("sessions", "play_seconds", "payments", "revenue")
     return events.groupBy(ACCOUNT, DATE).agg(*[total(name).alias(name) for name in figures])

@@ -11,6 +11,7 @@ from playtally import defaults
 from playtally.dates import require_date, start_of
 from playtally.functions.ratios import ratio
 from playtally.functions.times import HOUR, date_of, hour_start, seconds, wall_clock
+from playtally.operators.calendar import by_date
 from playtally.operators.combine import align
 from playtally.plans.events import usable_samples
 from playtally.sources.logs import Source, read_table, timed_between
@@ -19,7 +20,9 @@ from playtally.sources.schemas import CCU_LOG
 LEVEL_DAYS = 14
 
 
-def ccu_forecast(spark: SparkSession, source: Source, cutoff: date = defaults.FORECAST_DAY, hours: int = 7 * 24) -> DataFrame:
+def ccu_forecast(
+    spark: SparkSession, source: Source, cutoff: date = defaults.FORECAST_DAY, hours: int = 7 * 24
+) -> DataFrame:
     """A forecast for each of the `hours` from `cutoff` on, beside the hour's actual mean where there is one.
 
     The model multiplies three factors: the shape of the day, the weekday, and the level of the last two
@@ -28,14 +31,23 @@ def ccu_forecast(spark: SparkSession, source: Source, cutoff: date = defaults.FO
     """
     start = start_of(require_date(cutoff, "cutoff"))
     samples = timed_between(read_table(spark, source, CCU_LOG), CCU_LOG, None, start + timedelta(hours=hours))
-    observed = usable_samples(samples).groupBy(hour_start("ccu_time").alias("hour_start")).agg(F.avg("ccu_count").alias("actual_ccu"))
-    ahead = spark.range(hours, numPartitions=1).select((wall_clock(start) + seconds(F.col("id") * HOUR)).alias("hour_start"))
+    observed = (
+        usable_samples(samples)
+        .groupBy(hour_start("ccu_time").alias("hour_start"))
+        .agg(F.avg("ccu_count").alias("actual_ccu"))
+    )
+    offsets = spark.range(0, hours * HOUR, HOUR, numPartitions=1)
+    ahead = offsets.select((wall_clock(start) + seconds("id")).alias("hour_start"))
 
     hour = F.col("hour_start")
     is_ahead = hour >= wall_clock(start)
     is_recent = hour >= wall_clock(start - timedelta(days=LEVEL_DAYS))
-    fitted = align([observed, ahead], "hour_start").withColumn("known", F.when(~is_ahead, F.col("actual_ccu")))
-    fitted = fitted.withColumn("forecast_ccu", F.zeroifnull(observed.where(~is_ahead).agg(F.avg("actual_ccu")).scalar()))
+    all_hours = by_date(order=hour).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fitted = (
+        align([observed, ahead], "hour_start")
+        .withColumn("known", F.when(~is_ahead, F.col("actual_ccu")))
+        .withColumn("forecast_ccu", F.zeroifnull(F.avg("known").over(all_hours)))
+    )
     for factor in (F.hour(hour), F.weekday(date_of(hour)), is_recent):
         fitted = fitted.withColumn("forecast_ccu", F.col("forecast_ccu") * _correction(factor))
     return fitted.where(is_ahead).select("hour_start", "forecast_ccu", "actual_ccu")

@@ -24,11 +24,11 @@ def active_user_projection(spark: SparkSession, source: Source, days: int = 90)
     the length of the idle spell after each active date, without a row per account and calendar date.
     """
     snapshot = read_table(spark, source, LOGIN_SNAPSHOT)
-    spells = (
-        active_days(snapshot)
-        .withColumn("next_date", F.lead(DATE).over(by_date(ACCOUNT)))
-        .withColumn("last_idle_date", F.coalesce(F.date_sub("next_date", 1), date_span(account_snapshot(snapshot))["last"]))
-        .select(F.datediff("last_idle_date", DATE).alias("idle_days"), F.col("next_date").isNotNull().alias("came_back"))
+    last_snapshot = date_span(account_snapshot(snapshot))["last"]
+    visits = active_days(snapshot).withColumn("next_date", F.lead(DATE).over(by_date(ACCOUNT)))
+    spells = visits.select(
+        F.datediff(F.coalesce(F.date_sub("next_date", 1), last_snapshot), DATE).alias("idle_days"),
+        F.col("next_date").isNotNull().alias("came_back"),
     )
     chain = spells.agg(*[_observe_state(*idle_range).alias(state) for state, idle_range in STATES.items()])
     today = F.array(*[F.col(state)["accounts"].cast("double") for state in STATES])
@@ -54,8 +54,9 @@ def _observe_state(fewest_idle_days: int, most_idle_days: int) -> Column:
 
 def _next_day(accounts: Column) -> Column:
     """Apply one day's rates to an array of accounts per state."""
-    returning = [accounts[index] * F.col(state)["return_rate"] for index, state in enumerate(STATES)]
-    slipping = [accounts[index] * F.col(state)["slip_rate"] for index, state in enumerate(STATES)]
-    arriving = [sum(returning[1:], returning[0]), *slipping[:-1]]
-    staying = [F.greatest(accounts[index] - returning[index] - slipping[index], F.lit(0.0)) for index in range(len(STATES))]
+    held = {state: accounts[index] for index, state in enumerate(STATES)}
+    returning = [count * F.col(state)["return_rate"] for state, count in held.items()]
+    slipping = [count * F.col(state)["slip_rate"] for state, count in held.items()]
+    staying = [F.greatest(count - back - on, F.lit(0.0)) for count, back, on in zip(held.values(), returning, slipping)]
+    arriving = [sum(returning), *slipping[:-1]]
     return F.array(*[stay + arrive for stay, arrive in zip(staying, arriving)])

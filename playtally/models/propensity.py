@@ -15,19 +15,22 @@ from pyspark.sql import functions as F
 from playtally import defaults
 from playtally.dates import require_date, start_of
 from playtally.functions.aggregates import total
-from playtally.models.activity import ACTIVITY_LOGS, daily_activity
+from playtally.models.activity import ACTIVITY_LOGS, activity_events, daily_totals
 from playtally.models.linear import fit_probability
 from playtally.operators.calendar import DATE
 from playtally.plans.events import ACCOUNT, first_signups
 from playtally.session import materialize
 from playtally.sources.logs import Source, read_tables, timed_between
-from playtally.sources.schemas import SIGNUP_LOG
+from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG, SIGNUP_LOG
 
 HORIZON_DAYS = 14
 
 # How many days before the real cutoff each training cutoff lies. None may be less than the horizon.
 TRAINING_LAGS = (HORIZON_DAYS, 2 * HORIZON_DAYS)
 
+# The spans before a cutoff over which active dates are counted.
+LOOKBACK_DAYS = (3, 7, 14, 28)
+
 # Finer digits would only reflect the order in which Spark happened to add numbers up.
 _PROBABILITY_DIGITS = 6
 
@@ -54,18 +57,30 @@ def _score(accounts: DataFrame, outcome: Column, probability_name: str, outcome_
     )
 
 
-def _accounts_at_cutoffs(spark: SparkSession, source: Source, cutoff: date) -> DataFrame:
-    """The features and outcomes of the accounts active at the real cutoff, with `lag` 0, and at each earlier one."""
-    end = start_of(require_date(cutoff, "cutoff")) + timedelta(days=HORIZON_DAYS)
-    logs = read_tables(spark, source, [SIGNUP_LOG, *ACTIVITY_LOGS])
-    logs = {log: timed_between(rows, log, None, end) for log, rows in logs.items()}
+def _history_at_cutoffs(spark: SparkSession, source: Source, cutoff: date) -> DataFrame:
+    """Daily activity as seen from the real cutoff, with `lag` 0, and from each earlier one.
+
+    Only signups and purchases are needed from the beginning of the history.
+    """
+    moment = start_of(require_date(cutoff, "cutoff"))
+    start = moment - timedelta(days=max(TRAINING_LAGS) + max(LOOKBACK_DAYS))
+    end = moment + timedelta(days=HORIZON_DAYS)
+    logs = {
+        log: timed_between(rows, log, start if log in (LOGIN_LOG, LOGOUT_LOG) else None, end)
+        for log, rows in read_tables(spark, source, [SIGNUP_LOG, *ACTIVITY_LOGS]).items()
+    }
     own_cutoff = F.date_sub(F.lit(cutoff), "lag")
-    history = (
-        daily_activity(logs)
+    return (
+        daily_totals(activity_events(logs))
         .join(first_signups(logs[SIGNUP_LOG]), ACCOUNT, "left")
         .withColumn("lag", F.explode(F.lit([0, *TRAINING_LAGS])))
         .withColumns({"days_ago": F.datediff(own_cutoff, DATE), "age": F.datediff(own_cutoff, "cohort_date")})
     )
+
+
+def _accounts_at_cutoffs(spark: SparkSession, source: Source, cutoff: date) -> DataFrame:
+    """The features and outcomes of the accounts that were recently active at each cutoff."""
+    history = _history_at_cutoffs(spark, source, cutoff)
     days_ago, logged_in = F.col("days_ago"), F.col("sessions") > 0
     is_past, is_ahead = days_ago > 0, days_ago.between(1 - HORIZON_DAYS, 0)
 
@@ -79,7 +94,7 @@ def _accounts_at_cutoffs(spark: SparkSession, source: Source, cutoff: date) -> D
         F.log(idle_days).alias("log_idle_days"),
         F.log1p(F.zeroifnull(age)).alias("log_age"),
         age.isNull().cast("int").alias("has_no_signup"),
-        *[recent(logged_in.cast("int"), days).alias(f"active_days_{days}") for days in (3, 7, 14, 28)],
+        *[recent(logged_in.cast("int"), days).alias(f"active_days_{days}") for days in LOOKBACK_DAYS],
         *[recent(F.col(name), HORIZON_DAYS).alias(name) for name in ("sessions", "play_seconds", "payments")],
         F.bool_or(is_past & (F.col("payments") > 0)).alias("has_paid"),
         F.bool_or(is_ahead & logged_in).alias("logs_in"),

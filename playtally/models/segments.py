@@ -7,7 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.models.activity import ACTIVITY_LOGS, daily_activity
+from playtally.models.activity import ACTIVITY_LOGS, activity_events, daily_totals
+from playtally.operators.calendar import DATE
 from playtally.plans.events import ACCOUNT
 from playtally.session import concurrently, materialize
 from playtally.sources.logs import Source, read_tables
@@ -22,23 +23,14 @@ def player_segments(spark: SparkSession, source: Source, segments: int = 5, atte
     settle on a poor solution, so the tightest of several `attempts` is kept. Segments are numbered from
     0 for the least engaged upward, which keeps their meaning steady from run to run.
     """
-    players = materialize(
-        daily_activity(read_tables(spark, source, ACTIVITY_LOGS))
-        .groupBy(ACCOUNT)
-        .agg(
-            F.sum("sessions").alias("sessions"),
-            F.count_if(F.col("sessions") > 0).alias("login_days"),
-            F.sum("play_seconds").alias("play_seconds"),
-            F.sum("revenue").alias("revenue"),
-        )
-        .where(F.col("sessions") > 0)
-    )
+    players = materialize(_traits(activity_events(read_tables(spark, source, ACTIVITY_LOGS))))
     points = _with_points(players)
     if points is None:
         return players.withColumn("segment", F.lit(0))
 
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(featuresCol="point", predictionCol="cluster", k=segments, seed=seed, maxIter=50, tol=1e-2).fit(points)
+        k_means = KMeans(featuresCol="point", predictionCol="cluster", k=segments, seed=seed, maxIter=50, tol=1e-2)
+        return k_means.fit(points)
 
     model = min(concurrently(spark, attempt, range(attempts)), key=lambda fitted: fitted.summary.trainingCost)
     engagement = [centre.sum() for centre in model.clusterCenters()]
@@ -47,6 +39,18 @@ def player_segments(spark: SparkSession, source: Source, segments: int = 5, atte
     return model.transform(points).select(*players.columns, segment.cast("int").alias("segment"))
 
 
+def _traits(events: DataFrame) -> DataFrame:
+    # Only logins keep their date, so all other rows of an account combine into one before the shuffle.
+    days = daily_totals(events.withColumn(DATE, F.when(F.col("sessions") > 0, F.col(DATE))))
+    accounts = days.groupBy(ACCOUNT).agg(
+        F.sum("sessions").alias("sessions"),
+        F.count(DATE).alias("login_days"),
+        F.sum("play_seconds").alias("play_seconds"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return accounts.where(F.col("sessions") > 0)
+
+
 def _with_points(players: DataFrame) -> DataFrame | None:
     """Add each player's standardised `point`, or return None if no trait varies."""
     logs = {name: F.log1p(name) for name in TRAITS}

@@ -17,6 +17,7 @@ from playtally.functions.ratios import ratio
 from playtally.functions.times import HOUR
 from playtally.operators.calendar import DATE
 from playtally.operators.combine import align
+from playtally.operators.ranking import percentile, with_ranks
 from playtally.operators.skew import salted_join
 from playtally.plans.events import ACCOUNT, LONGEST_SESSION_SECONDS, account_events, is_plausible_session
 from playtally.plans.players.devices import account_devices
@@ -50,7 +51,8 @@ def suspicious_accounts(
     least one piece of evidence holds, so several weak signals add up. From `threshold` on an account
     `is_suspicious`.
     """
-    signups, logins, logouts, purchases = read_tables(spark, source, [SIGNUP_LOG, LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG]).values()
+    logs = read_tables(spark, source, [SIGNUP_LOG, LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG])
+    signups, logins, logouts, purchases = logs.values()
     parts = [
         _login_signals(logins),
         _play_signals(logouts),
@@ -78,10 +80,11 @@ def suspicious_accounts(
 
 def _login_signals(logins: DataFrame) -> DataFrame:
     """Scripts log in often, and in more clock hours of one date than a person is awake for."""
-    hour_bit = F.expr("shiftleft(1, hour(log_time))")
-    days = account_events(logins).groupBy(ACCOUNT, DATE).agg(F.count("*").alias("logins"), F.bit_or(hour_bit).alias("hours"))
+    distinct_hours = F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(log_time))"))).cast("long")
+    per_day = account_events(logins).groupBy(ACCOUNT, DATE)
+    days = per_day.agg(F.count("*").alias("logins"), distinct_hours.alias("hours"))
     return days.groupBy(ACCOUNT).agg(
-        F.max("logins").alias("most_logins_in_a_day"), F.max(F.bit_count("hours")).cast("long").alias("most_hours_in_a_day")
+        F.max("logins").alias("most_logins_in_a_day"), F.max("hours").alias("most_hours_in_a_day")
     )
 
 
@@ -124,7 +127,8 @@ def _order_signals(purchases: DataFrame) -> DataFrame:
 def _price_signals(purchases: DataFrame) -> DataFrame:
     """Frequent refunds, and prices far beyond anything on sale, whatever the currency."""
     purchases, price = account_events(purchases), F.col("real_price")
-    median_price = purchases.where(price > 0).agg(F.percentile_approx(price, 0.5)).scalar()
+    price_list = with_ranks(purchases.where(price > 0).groupBy("real_price").count(), [], "real_price", "count")
+    median_price = price_list.agg(percentile("real_price", 50)).scalar()
     per_account = purchases.groupBy(ACCOUNT).agg(F.count_if(price < 0).alias("refunds"), F.max(price).alias("largest"))
     in_medians = ratio(F.greatest("largest", F.lit(0)), median_price)
     return per_account.select(ACCOUNT, "refunds", in_medians.alias("largest_price_in_medians"))

@@ -1,9 +1,9 @@
-"""Connected components by repeated contraction.
+"""Connected components by repeated contraction, after Borůvka.
 
-In each pass every node joins the neighbour with the lowest hash, or stays by itself, and the edges are
-redrawn between the groups so formed. A fresh hash per pass shrinks any graph by a constant factor
-in expectation, long chains included, so the passes grow with the logarithm of its size and get
-cheaper as they go. See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+In each pass every node points at its neighbour with the lowest hash. Following the pointers leads to
+a pair of nodes that point at each other, of which the one with the lower hash leads the group. The
+edges are then redrawn between leaders. A star collapses in one pass, and a fresh hash per pass shrinks
+even a long chain by a constant factor, so there are few passes and each is cheaper than the last.
 """
 
 from __future__ import annotations
@@ -17,28 +17,30 @@ from playtally.operators.skew import salted_join
 from playtally.session import materialize, shared_folder
 from playtally.sources.files import working_folder
 
-# A graph with this many edges has at most a million nodes, whose leaders take 16 MB.
+# A graph with this many edges has at most a million nodes, whose pointers take 16 MB.
 MAX_BROADCAST_EDGES = 500_000
 
-# Once leaders are broadcast, following them a few steps further costs no shuffle and saves passes.
-_SHORTCUTS = 3
+# How far pointers are followed when they are broadcast, and a step costs no shuffle. Stopping short of
+# the final pair only leaves more work to the next pass.
+_BROADCAST_STEPS = 3
 
 
 @dataclass(frozen=True)
-class _Leaders:
-    """A `leader` for each `node`, and whether they are known to be few enough to broadcast."""
+class _Pointers:
+    """A `target` for each `node`, and whether they are known to be few enough to broadcast."""
 
     rows: DataFrame
     few: bool
 
-    def replace(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace each node in `column` that has a leader by that leader."""
-        lookup = self.rows.toDF(column, "_leader")
+    def follow(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace each node in `column` by its target, if it has one."""
+        lookup = self.rows.toDF(column, "_target")
         if self.few:
             joined = rows.join(F.broadcast(lookup), column, "left")
         else:
             joined = salted_join(rows, lookup, column, "left")
-        return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
+        followed = F.coalesce("_target", column).alias(column)
+        return joined.select(*[followed if name == column else name for name in rows.columns])
 
 
 def connected_components(edges: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
@@ -49,17 +51,17 @@ def connected_components(edges: DataFrame, max_broadcast_edges: int = MAX_BROADC
     """
     spark = edges.sparkSession
     with working_folder(spark, shared_folder(spark)) as folder:
-        passes: list[_Leaders] = []
+        passes: list[_Pointers] = []
         edges, edge_count = _save_edges(edges.toDF("a", "b"), f"{folder}/0")
         while edge_count:
             leaders = _choose_leaders(edges, seed=len(passes), few=edge_count <= max_broadcast_edges)
             passes.append(leaders)
-            contracted = leaders.replace(leaders.replace(edges, "a"), "b")
+            contracted = leaders.follow(leaders.follow(edges, "a"), "b")
             edges, edge_count = _save_edges(contracted, f"{folder}/{len(passes)}")
 
-        final = passes.pop() if passes else _Leaders(edges, few=True)
+        final = passes.pop() if passes else _Pointers(edges, few=True)
         for earlier in reversed(passes):
-            final = _Leaders(final.replace(earlier.rows, "leader"), earlier.few)
+            final = _Pointers(final.follow(earlier.rows, "target"), earlier.few)
         return materialize(final.rows.toDF("node", "component"))
 
 
@@ -74,14 +76,14 @@ def _save_edges(edges: DataFrame, path: str) -> tuple[DataFrame, int]:
     return edges.sparkSession.read.schema(ends.schema).parquet(path), written.get["edges"]
 
 
-def _choose_leaders(edges: DataFrame, seed: int, few: bool) -> _Leaders:
+def _choose_leaders(edges: DataFrame, seed: int, few: bool) -> _Pointers:
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    preferred_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), preferred_end.alias("leader"))
-    chosen = _Leaders(offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader")), few)
-    rows = chosen.rows
-    for _ in range(_SHORTCUTS if few else 0):
-        rows = chosen.replace(rows, "leader")
-    return _Leaders(materialize(rows), few)
+    neighbours = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "target"))
+    favourites = _Pointers(neighbours.groupBy("node").agg(F.min_by("target", priority("target")).alias("target")), few)
+    walk = favourites.rows
+    for _ in range(_BROADCAST_STEPS if few else 1):
+        walk = favourites.follow(walk.withColumn("previous", F.col("target")), "target")
+    leader = F.when(priority("previous") < priority("target"), F.col("previous")).otherwise(F.col("target"))
+    return _Pointers(materialize(walk.select("node", leader.alias("target"))), few)

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.times import date_of, dates_through, midnight
+from playtally.functions.ratios import floor_quotient
+from playtally.functions.times import DAY, MICROS
 from playtally.operators.calendar import DATE
 
 
 def split_at_midnight(intervals: DataFrame) -> DataFrame:
-    """Cut each [`start`, `end`) into one non-empty piece per `created_date` that it overlaps."""
-    pieces = intervals.withColumn(DATE, F.explode(dates_through(date_of("start"), date_of("end"))))
-    clipped = pieces.withColumns(
-        {"start": F.greatest("start", midnight(DATE)), "end": F.least("end", midnight(F.date_add(DATE, 1)))}
-    )
-    return clipped.where(F.col("start") < F.col("end"))
+    """Cut each interval into one piece per `created_date` that it overlaps.
+
+    `start` and `end` are in `epoch_micros`. The end is excluded, and must lie after the start.
+    """
+    day_length, day = DAY * MICROS, F.col("_day")
+    days = F.sequence(floor_quotient("start", day_length), floor_quotient(F.col("end") - 1, day_length))
+    piece = {
+        DATE: F.date_from_unix_date(day.cast("int")),
+        "start": F.greatest("start", day * day_length),
+        "end": F.least("end", (day + 1) * day_length),
+    }
+    return intervals.withColumn("_day", F.explode(days)).withColumns(piece).drop("_day")
+
+
+def duration_seconds() -> Column:
+    """The whole seconds from an interval's `start` to its `end`."""
+    return floor_quotient(F.col("end") - F.col("start"), MICROS)

@@ -29,8 +29,8 @@ def salted_join(
     """Join `rows` to a `lookup` of one row per key, splitting each busy key into lanes.
 
     The lookup's row is repeated once per lane, and only for busy keys. A row's lane is a hash of its
-    content, so a retried task sends it the same way; aggregate identical rows first, as they share a
-    lane. `how` may be any join that keeps no unmatched lookup rows.
+    content and of the partition it comes from. That spreads even identical rows, and a retried task
+    sends each the same way as before. `how` may be any join that keeps no unmatched lookup rows.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
@@ -40,6 +40,7 @@ def salted_join(
     def with_lanes(frame: DataFrame) -> DataFrame:
         return frame.withColumn("_key_hash", F.xxhash64(key)).join(busy, "_key_hash", "left")
 
-    left = with_lanes(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), lanes).cast("int").alias("_lane"))
+    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes).cast("int")
+    left = with_lanes(rows).select(*rows.columns, lane.alias("_lane"))
     right = with_lanes(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane"))
     return left.join(right, [key, "_lane"], how).drop("_lane")

@@ -30,6 +30,9 @@ from playtally.sources.schemas import (
     Log,
 )
 
+# The delay of a run that starts at midnight.
+NO_DELAY = timedelta(0)
+
 
 class Fold(Enum):
     """How the values of many rows become one."""
@@ -89,7 +92,7 @@ def by_log(measures: Iterable[Measure]) -> dict[Log, list[Measure]]:
     return grouped
 
 
-def dated(rows: DataFrame, log: Log, run_delay: timedelta = timedelta(0)) -> DataFrame:
+def dated(rows: DataFrame, log: Log, run_delay: timedelta = NO_DELAY) -> DataFrame:
     """The rows that have a time, with their `created_date`.
 
     `before_run` marks those timed between midnight and a run that starts `run_delay` later.

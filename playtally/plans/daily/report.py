@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.dates import ONE_DAY, date_range, has_gaps, require_wall_clock, start_of
 from playtally.operators.calendar import DATE, calendar, is_one_of
 from playtally.operators.combine import align
-from playtally.plans.daily.measures import Measure, by_log, dated, measure
+from playtally.plans.daily.measures import NO_DELAY, Measure, by_log, dated, measure
 from playtally.plans.daily.metrics import METRICS, Metric, measures_of, to_long_form
 from playtally.sources.logs import Source, read_tables, timed_between, timed_on
 from playtally.sources.schemas import LOGS, WITHDRAWAL_LOG, Log
@@ -46,15 +46,21 @@ def reported_day(now: datetime) -> tuple[date, timedelta]:
 
 
 def metrics_on(
-    logs: Mapping[Log, DataFrame], metrics: Sequence[Metric], days: Sequence[date], run_delay: timedelta = timedelta(0)
+    logs: Mapping[Log, DataFrame], metrics: Sequence[Metric], days: Sequence[date], run_delay: timedelta = NO_DELAY
 ) -> DataFrame:
     """One row for each of `days`, with or without log rows, and a column for each metric."""
-    measured = [
+    return derive_metrics(measures_on(logs, measures_of(metrics), days, run_delay), metrics, days)
+
+
+def measures_on(
+    logs: Mapping[Log, DataFrame], measures: Sequence[Measure], days: Sequence[date], run_delay: timedelta = NO_DELAY
+) -> list[DataFrame]:
+    """A frame per scan, with a row of measures for each date that `days` depend on and that has log rows."""
+    return [
         frame
-        for log, measures in by_log(measures_of(metrics)).items()
-        for frame in _measure_log(logs[log], log, measures, days, run_delay if log is WITHDRAWAL_LOG else timedelta(0))
+        for log, wanted in by_log(measures).items()
+        for frame in _measure_log(logs[log], log, wanted, days, run_delay if log is WITHDRAWAL_LOG else NO_DELAY)
     ]
-    return derive_metrics(measured, metrics, days)
 
 
 def derive_metrics(measured: Sequence[DataFrame], metrics: Sequence[Metric], days: Sequence[date]) -> DataFrame:
@@ -71,12 +77,12 @@ def _measure_log(
     Cumulative ones get a scan of their own, so that only the time column of the long history is read.
     """
     start, end = start_of(min(days)), start_of(max(days)) + ONE_DAY + run_delay
-    history = timed_between(rows, log, None, end)
     current = timed_between(rows, log, start, end)
     if has_gaps(days) and not run_delay:
         current = timed_on(current, log, days)
-    scans = (
-        (history, [each for each in measures if each.cumulative]),
-        (current, [each for each in measures if not each.cumulative]),
-    )
-    return [measure(dated(scan, log, run_delay), wanted, DATE) for scan, wanted in scans if wanted]
+    frames = []
+    if daily := [each for each in measures if not each.cumulative]:
+        frames.append(measure(dated(current, log, run_delay), daily, DATE))
+    if cumulative := [each for each in measures if each.cumulative]:
+        frames.append(measure(dated(timed_between(rows, log, None, end), log), cumulative, DATE))
+    return frames

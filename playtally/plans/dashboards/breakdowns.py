@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,21 @@ from playtally.plans.daily import measures as m
 from playtally.plans.daily.metrics import METRICS_BY_NAME
 from playtally.plans.events import ACCOUNT, account_events, snapshot_rows, timed_events
 from playtally.sources.logs import Source, read_tables
-from playtally.sources.schemas import ALL, LOGIN_LOG, LOGIN_SNAPSHOT, LOGOUT_LOG, PURCHASE_LOG, SIGNUP_LOG
+from playtally.sources.schemas import ALL, LOGIN_LOG, LOGIN_SNAPSHOT, LOGOUT_LOG, PURCHASE_LOG, SIGNUP_LOG, Log
 
 # The location or app store of an account for which none is known.
 UNKNOWN = 0
 
+# How an account's rows of one date make up each figure. It is one user however many rows it has.
+_ACCOUNT_FIGURES = {
+    "signups": F.sum,
+    "active_users": F.max,
+    "paying_users": F.max,
+    "revenue": F.sum,
+    "sessions": F.sum,
+    "play_seconds": F.sum,
+}
+
 
 def report_by_location_store(spark: SparkSession, source: Source) -> DataFrame:
     """Daily figures per location and app store, with subtotals in which -1 stands for all.
@@ -27,37 +39,32 @@ def report_by_location_store(spark: SparkSession, source: Source) -> DataFrame:
     The logs are reduced to one row per account and date before the codes are looked up. Since an
     account has only one pair of codes, even the distinct counts add up to the subtotals.
     """
-    signups, snapshot, purchases, logins, logouts = read_tables(
-        spark, source, [SIGNUP_LOG, LOGIN_SNAPSHOT, PURCHASE_LOG, LOGIN_LOG, LOGOUT_LOG]
-    ).values()
-    one = F.lit(1)
+    logs = read_tables(spark, source, [SIGNUP_LOG, LOGIN_SNAPSHOT, PURCHASE_LOG, LOGIN_LOG, LOGOUT_LOG])
+    dimensions = ["location", "app_store"]
+    details = (
+        _account_days(logs)
+        .join(_account_codes(logs[SIGNUP_LOG]), ACCOUNT, "left")
+        .fillna(UNKNOWN, dimensions)
+        .groupBy(DATE, *dimensions)
+        .agg(*[F.sum(name).alias(name) for name in _ACCOUNT_FIGURES])
+    )
+    levels = [[DATE, *dimensions], [DATE, "location"], [DATE, "app_store"], [DATE]]
+    subtotals = details.groupingSets(levels, DATE, *dimensions)
+    return subtotals.agg(*[total(name).alias(name) for name in _ACCOUNT_FIGURES]).fillna(ALL, dimensions)
+
+
+def _account_days(logs: Mapping[Log, DataFrame]) -> DataFrame:
+    one, revenue = F.lit(1), F.col("real_price").alias("revenue")
     events = stack(
         [
-            timed_events(signups).select(ACCOUNT, DATE, one.alias("signups")),
-            snapshot_rows(snapshot).select(ACCOUNT, DATE, one.alias("active_users")),
-            timed_events(purchases).select(ACCOUNT, DATE, one.alias("paying_users"), F.col("real_price").alias("revenue")),
-            timed_events(logins).select(ACCOUNT, DATE, one.alias("sessions")),
-            timed_events(logouts).select(ACCOUNT, DATE, F.col("play_time_sec").alias("play_seconds")),
+            timed_events(logs[SIGNUP_LOG]).select(ACCOUNT, DATE, one.alias("signups")),
+            snapshot_rows(logs[LOGIN_SNAPSHOT]).select(ACCOUNT, DATE, one.alias("active_users")),
+            timed_events(logs[PURCHASE_LOG]).select(ACCOUNT, DATE, one.alias("paying_users"), revenue),
+            timed_events(logs[LOGIN_LOG]).select(ACCOUNT, DATE, one.alias("sessions")),
+            timed_events(logs[LOGOUT_LOG]).select(ACCOUNT, DATE, F.col("play_time_sec").alias("play_seconds")),
         ]
     )
-    folds = {
-        "signups": F.sum,
-        "active_users": F.max,
-        "paying_users": F.max,
-        "revenue": F.sum,
-        "sessions": F.sum,
-        "play_seconds": F.sum,
-    }
-    account_days = events.groupBy(ACCOUNT, DATE).agg(*[fold(name).alias(name) for name, fold in folds.items()])
-    details = (
-        account_days.join(_account_codes(signups), ACCOUNT, "left")
-        .fillna(UNKNOWN, ["location", "app_store"])
-        .groupBy(DATE, "location", "app_store")
-        .agg(*[F.sum(name).alias(name) for name in folds])
-    )
-    levels = [[DATE, "location", "app_store"], [DATE, "location"], [DATE, "app_store"], [DATE]]
-    subtotals = details.groupingSets(levels, DATE, "location", "app_store").agg(*[total(name).alias(name) for name in folds])
-    return subtotals.fillna(ALL, ["location", "app_store"])
+    return events.groupBy(ACCOUNT, DATE).agg(*[fold(name).alias(name) for name, fold in _ACCOUNT_FIGURES.items()])
 
 
 def _account_codes(signups: DataFrame) -> DataFrame:

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from playtally.operators.calendar import DATE
 from playtally.plans.daily.metrics import METRIC_CODES, METRICS, Metric
-from playtally.plans.stored import with_revenue_location
-from playtally.sources.logs import Source, read_table
-from playtally.sources.schemas import GAME_STAT
+from playtally.plans.stored import stored_stats, with_revenue_location
+from playtally.sources.logs import Source
 from playtally.sources.stats_store import has_null_key
 
 
-def stats_wide(spark: SparkSession, source: Source) -> DataFrame:
-    """`game_stat` with one row per date, location and app store.
+def stats_wide(spark: SparkSession, source: Source, store_path: str | None = None) -> DataFrame:
+    """A store, or the source's `game_stat`, with one row per date, location and app store.
 
     Where a metric is stored several times, the latest refresh wins and then the greatest value. A
     metric that was never stored is null, not 0.
     """
-    stats = with_revenue_location(read_table(spark, source, GAME_STAT))
+    stats = with_revenue_location(stored_stats(spark, source, store_path))
     usable = stats.where(~has_null_key() & F.col("type").isin(METRIC_CODES))
     return usable.groupBy(DATE, "location", "app_store").agg(*map(_latest_value, METRICS))
 

@@ -24,23 +24,21 @@ def approx_session_percentiles(spark: SparkSession, source: Source) -> DataFrame
 
     Each session enters the sketch of its date only; weeks and months are merged from those.
     """
-    days = (
-        measured_sessions(read_table(spark, source, LOGOUT_LOG))
-        .groupBy(DATE)
-        .agg(F.count("*").alias("sessions"), F.kll_sketch_agg_bigint("play_time_sec", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    sessions = measured_sessions(read_table(spark, source, LOGOUT_LOG))
+    days = sessions.groupBy(DATE).agg(
+        F.count("*").alias("sessions"), F.kll_sketch_agg_bigint("play_time_sec", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    periods = (
-        days.select("sessions", "sketch", week_and_month(DATE))
-        .groupBy("period_kind", "period_start")
-        .agg(F.sum("sessions").alias("sessions"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"))
-    )
-    return periods.withColumns(
-        {f"p{percent}_seconds": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)) for percent in PERCENTS}
-    ).drop("sketch")
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    percentiles = [
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(percent / 100)).alias(f"p{percent}_seconds")
+        for percent in PERCENTS
+    ]
+    periods = days.select("sessions", "sketch", week_and_month(DATE)).groupBy("period_kind", "period_start")
+    return periods.agg(F.sum("sessions").alias("sessions"), *percentiles)
 
 
 def approx_heavy_devices(spark: SparkSession, source: Source, one_in: int = 1000) -> DataFrame:
-    """The device keys behind more than `one_in` every so many logins, such as those of account farms.
+    """The device keys behind more than 1/`one_in` of all logins, such as those of account farms.
 
     A frequent-items sketch with ten times `one_in` counters never underestimates, and overestimates by
     at most 0.35 of the threshold. So every key above the threshold is found, and none below 0.65 of it.

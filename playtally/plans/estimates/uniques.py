@@ -56,16 +56,16 @@ def summarise_active_users(
     snapshot = read_table(spark, source, LOGIN_SNAPSHOT)
     if days is not None:
         snapshot = timed_on(snapshot, LOGIN_SNAPSHOT, days)
-    _summaries(spark, summaries_path).replace(snapshot_rows(snapshot).groupBy(DATE).agg(_sketch(ACCOUNT).alias("sketch")))
+    sketches = snapshot_rows(snapshot).groupBy(DATE).agg(_sketch(ACCOUNT).alias("sketch"))
+    _summaries(spark, summaries_path).replace(sketches)
 
 
 def rolling_users_from_summaries(spark: SparkSession, summaries_path: str) -> DataFrame:
     """Estimated distinct accounts over the 7 dates, the 30 dates and all dates that end on each date."""
     sketches = fill_missing_dates(_summaries(spark, summaries_path).read())
-    merged = sketches.withColumns(
-        {name: F.hll_union_agg("sketch").over(by_date().rowsBetween(start, 0)) for name, start in _WINDOW_STARTS.items()}
-    )
-    return merged.select(DATE, *[_estimate(F.col(name)).alias(name) for name in _WINDOW_STARTS])
+    windows = {name: by_date().rowsBetween(start, 0) for name, start in _WINDOW_STARTS.items()}
+    merged = sketches.withColumns({name: F.hll_union_agg("sketch").over(window) for name, window in windows.items()})
+    return merged.select(DATE, *[_estimate(F.col(name)).alias(name) for name in windows])
 
 
 def _summaries(spark: SparkSession, path: str) -> PartitionedTable:

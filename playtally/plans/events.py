@@ -83,6 +83,11 @@ def measured_sessions(logouts: DataFrame) -> DataFrame:
     return timed_events(logouts).where(F.col("play_time_sec") >= 0)
 
 
+def is_successful_probe() -> Column:
+    """Whether a concurrency sample holds a count. A failed probe gives null or -1."""
+    return F.col("ccu_count") >= 0
+
+
 def usable_samples(ccu: DataFrame) -> DataFrame:
     """The timed concurrency samples, without failed probes."""
-    return timed_events(ccu, "ccu_time").where(F.col("ccu_count") >= 0)
+    return timed_events(ccu, "ccu_time").where(is_successful_probe())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import total
-from playtally.functions.times import HOUR, slot_number
+from playtally.functions.times import MINUTE, slot_number
 from playtally.operators.calendar import DATE, by_date, fill_missing_dates, to_date_total
 from playtally.operators.combine import stack
 from playtally.operators.ordered import with_next, with_running
@@ -57,7 +57,7 @@ def withdrawal_periods(spark: SparkSession, source: Source) -> DataFrame:
     timeline = stack([_state_changes(events), _logins_after_first_closure(logins, events)]).fillna(0)
     # Sorting a reopening first and a closure last keeps the logins of that instant outside the period.
     order = ["log_time", F.col("closes") - F.col("reopens")]
-    counted = with_running(timeline, [ACCOUNT], order, _hour(), sums=["closes", "reopens"])
+    counted = with_running(timeline, [ACCOUNT], order, _minute(), sums=["closes", "reopens"])
 
     closed, reopened = F.col("closes_so_far"), F.col("reopens_so_far")
     closes, reopens = F.col("closes") == 1, F.col("reopens") == 1
@@ -74,15 +74,15 @@ def withdrawal_periods(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _hour() -> Column:
-    return slot_number("log_time", HOUR)
+def _minute() -> Column:
+    return slot_number("log_time", MINUTE)
 
 
 def _state_changes(events: DataFrame) -> DataFrame:
     """The events that differ from the one before, flagged as `closes` or `reopens`. Accounts start open."""
     distinct = events.select(ACCOUNT, "log_time", "log_type").distinct()
     latest_first = [F.desc("log_time"), F.col("log_type") == CLOSURE]
-    linked = with_next(distinct, [ACCOUNT], latest_first, _hour(), ["log_type"], name="previous")
+    linked = with_next(distinct, [ACCOUNT], latest_first, _minute(), ["log_type"], name="previous")
     return linked.where(F.col("log_type") != F.coalesce("previous.log_type", F.lit(CANCELLATION))).select(
         ACCOUNT,
         "log_time",
@@ -93,7 +93,7 @@ def _state_changes(events: DataFrame) -> DataFrame:
 
 def _logins_after_first_closure(logins: DataFrame, events: DataFrame) -> DataFrame:
     """The `logins` per account and instant that might fall into a period, which are few."""
-    instants = account_events(logins).groupBy(ACCOUNT, "log_time").agg(F.count("*").alias("logins"))
     closures = events.where(F.col("log_type") == CLOSURE).groupBy(ACCOUNT).agg(F.min("log_time").alias("first_closure"))
-    candidates = salted_join(instants, closures, ACCOUNT)
-    return candidates.where(F.col("log_time") > F.col("first_closure")).drop("first_closure")
+    candidates = salted_join(account_events(logins).select(ACCOUNT, "log_time"), closures, ACCOUNT)
+    later = candidates.where(F.col("log_time") > F.col("first_closure"))
+    return later.groupBy(ACCOUNT, "log_time").agg(F.count("*").alias("logins"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import or_zero
 from playtally.functions.ratios import ratio
-from playtally.functions.times import HOUR, date_of, seconds_between, slot_number
+from playtally.functions.times import MINUTE, date_of, seconds_between, slot_number
 from playtally.operators.calendar import DATE, by_date, date_span, to_date_total
 from playtally.operators.ordered import with_next
 from playtally.operators.ranking import percentile, with_ranks
@@ -46,14 +46,14 @@ def signup_funnel(spark: SparkSession, source: Source) -> DataFrame:
     Each step counts only at or after the one before it, with no time limit. `median_wait_seconds` is
     the lower median of the waits from signup to effective signup.
     """
-    signups, effective, purchases = read_tables(spark, source, [SIGNUP_LOG, EFFECTIVE_SIGNUP_LOG, PURCHASE_LOG]).values()
+    logs = read_tables(spark, source, [SIGNUP_LOG, EFFECTIVE_SIGNUP_LOG, PURCHASE_LOG])
+    signups, effective, purchases = logs.values()
     arrivals = first_signups(signups).select(ACCOUNT, F.col("signup_time").alias("time"), F.lit(1).alias("step"))
     qualifications = account_events(effective, "create_time").select(
         ACCOUNT, F.col("create_time").alias("time"), F.lit(2).alias("step")
     )
-    steps = with_next(
-        arrivals.unionByName(qualifications.distinct()), [ACCOUNT], ["time", "step"], slot_number("time", HOUR), ["time"]
-    )
+    timeline = arrivals.unionByName(qualifications.distinct())
+    steps = with_next(timeline, [ACCOUNT], ["time", "step"], slot_number("time", MINUTE), ["time"])
     last_purchases = account_events(purchases).groupBy(ACCOUNT).agg(F.max("log_time").alias("last_purchase"))
     waits = (
         steps.where(F.col("step") == 1)

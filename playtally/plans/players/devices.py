@@ -68,4 +68,5 @@ def account_device_clusters(spark: SparkSession, source: Source) -> DataFrame:
 def account_devices(signups: DataFrame, logins: DataFrame) -> DataFrame:
     """Each account and `device_key` seen together, whatever the time. An unknown device is null."""
     device = F.when(is_known_device(), F.col("device_key")).alias("device_key")
-    return stack(rows.select(ACCOUNT, device) for rows in (signups, logins)).where(F.col(ACCOUNT).isNotNull()).distinct()
+    sightings = stack(rows.select(ACCOUNT, device) for rows in (signups, logins))
+    return sightings.where(F.col(ACCOUNT).isNotNull()).distinct()

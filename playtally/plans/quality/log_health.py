@@ -5,11 +5,11 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import total
-from playtally.functions.times import DAY, HOUR, is_midnight, midnight, seconds
+from playtally.functions.times import date_of, is_midnight
 from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
 from playtally.plans.events import ACCOUNT, timed_events
@@ -61,17 +61,15 @@ def log_lateness(spark: SparkSession, source: Source) -> DataFrame:
         timed_events(rows, log.time).select(F.lit(log.name).alias("log_name"), DATE, "load_time")
         for log, rows in read_tables(spark, source, LOGS).items()
     )
-
-    def missed_at(hour: int) -> Column:
-        return F.count_if(F.col("load_time") >= midnight(DATE) + seconds(DAY + hour * HOUR))
-
+    hours_past_day_end = (F.datediff(date_of("load_time"), DATE) - 1) * 24 + F.hour("load_time")
     return (
         arrivals.where(F.col("load_time").isNotNull())
+        .withColumn("hours_late", hours_past_day_end)
         .groupBy("log_name", DATE)
         .agg(
             F.count("*").alias("row_count"),
-            missed_at(0).alias("missed_at_midnight"),
-            missed_at(6).alias("missed_at_six"),
+            F.count_if(F.col("hours_late") >= 0).alias("missed_at_midnight"),
+            F.count_if(F.col("hours_late") >= 6).alias("missed_at_six"),
             F.max("load_time").alias("settled_time"),
         )
     )

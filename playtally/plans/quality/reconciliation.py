@@ -13,9 +13,9 @@ from playtally.operators.calendar import DATE
 from playtally.plans.daily.metrics import METRICS
 from playtally.plans.daily.report import backfill_report
 from playtally.plans.events import ACCOUNT, account_events, account_snapshot
-from playtally.plans.stored import overall_rows
+from playtally.plans.stored import overall_rows, stored_stats
 from playtally.sources.logs import Source, read_table, read_tables
-from playtally.sources.schemas import GAME_STAT, LOGIN_LOG, LOGIN_SNAPSHOT, PURCHASE_LOG, STAT_SLOTS
+from playtally.sources.schemas import LOGIN_LOG, LOGIN_SNAPSHOT, PURCHASE_LOG, STAT_SLOTS
 
 
 def snapshot_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,9 +57,13 @@ def repeated_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_stored_stats(
-    spark: SparkSession, source: Source, first_day: date = defaults.FIRST_DAY, last_day: date = defaults.LAST_DAY
+    spark: SparkSession,
+    source: Source,
+    first_day: date = defaults.FIRST_DAY,
+    last_day: date = defaults.LAST_DAY,
+    store_path: str | None = None,
 ) -> DataFrame:
-    """Compare the overall rows of `game_stat` with values recomputed from the logs.
+    """Compare the overall rows of a store, or of the source's `game_stat`, with values recomputed from the logs.
 
     Each date and type is 'missing', 'repeated', 'equal' or 'differs'. Where exactly one number is
     stored, `difference` is that number minus the recomputed one.
@@ -67,7 +71,7 @@ def audit_stored_stats(
     slots = F.struct(*STAT_SLOTS)
     expected = backfill_report(spark, source, first_day, last_day).select(DATE, "type", slots.alias("expected"))
     stored = (
-        overall_rows(read_table(spark, source, GAME_STAT))
+        overall_rows(stored_stats(spark, source, store_path))
         .where(F.col(DATE).between(first_day, last_day))
         .groupBy(DATE, "type")
         .agg(F.count("*").alias("stored_rows"), F.max(slots).alias("stored"))
@@ -87,5 +91,9 @@ def audit_stored_stats(
         for slot in ("value_int", "value_bigint")
     ]
     return expected.join(stored, [DATE, "type"], "left").select(
-        DATE, "type", stored_rows.alias("stored_rows"), status.alias("status"), F.coalesce(*differences).alias("difference")
+        DATE,
+        "type",
+        stored_rows.alias("stored_rows"),
+        status.alias("status"),
+        F.coalesce(*differences).alias("difference"),
     )

@@ -34,7 +34,8 @@ def top_payers(spark: SparkSession, source: Source, top: int = 100) -> DataFrame
     heat, month = Window.partitionBy("month_start", "heat"), Window.partitionBy("month_start")
     finalists = (
         payers.withColumn("heat", F.pmod(F.xxhash64(ACCOUNT), F.lit(_HEATS)))
-        .withColumns({"heat_rank": F.row_number().over(heat.orderBy(*order)), "heat_revenue": F.sum("revenue").over(heat)})
+        .withColumn("heat_rank", F.row_number().over(heat.orderBy(*order)))
+        .withColumn("heat_revenue", F.sum("revenue").over(heat))
         .where(F.col("heat_rank") <= top)
     )
     month_revenue = F.sum(F.when(F.col("heat_rank") == 1, F.col("heat_revenue"))).over(month)

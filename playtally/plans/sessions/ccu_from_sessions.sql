@@ -9,6 +9,9 @@ WITH played AS (
 ), levels AS (
     SELECT moment, sum(step) OVER (ORDER BY moment) AS online FROM steps QUALIFY is_candidate
 )
-SELECT moment::DATE AS created_date, max(online)::BIGINT AS peak_sessions, last(moment ORDER BY online, moment) AS peak_time
+SELECT
+    moment::DATE AS created_date,
+    max(online)::BIGINT AS peak_sessions,
+    last(moment ORDER BY online, moment) AS peak_time
 FROM levels
 GROUP BY created_date

@@ -1,5 +1,8 @@
 WITH samples AS (
-    SELECT ccu_time, max(ccu_count) AS users FROM ccu_log WHERE ccu_time IS NOT NULL AND ccu_count >= 0 GROUP BY ccu_time
+    SELECT ccu_time, max(ccu_count) AS users
+    FROM ccu_log
+    WHERE ccu_time IS NOT NULL AND ccu_count >= 0
+    GROUP BY ccu_time
 ), pairs AS (
     SELECT *, lead(ccu_time) OVER (ORDER BY ccu_time) AS next_time, lead(users) OVER (ORDER BY ccu_time) AS next_users
     FROM samples

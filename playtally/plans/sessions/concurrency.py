@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import latest_peak
-from playtally.functions.ratios import ratio
-from playtally.functions.times import HOUR, MINUTE, seconds, seconds_between, slot_number, whole_second
+from playtally.functions.ratios import floor_quotient, ratio
+from playtally.functions.times import (
+    HOUR,
+    MICROS,
+    MINUTE,
+    epoch_micros,
+    epoch_seconds,
+    from_epoch_micros,
+    seconds,
+    seconds_between,
+    slot_number,
+)
 from playtally.operators.calendar import DATE, by_date, to_date_total
-from playtally.operators.intervals import split_at_midnight
+from playtally.operators.intervals import duration_seconds, split_at_midnight
 from playtally.operators.ordered import with_next
 from playtally.plans.events import is_plausible_session, timed_events, usable_samples
 from playtally.sources.logs import Source, read_table
@@ -18,37 +28,67 @@ from playtally.sources.schemas import CCU_LOG, LOGOUT_LOG
 # How long a sample is trusted when no other follows.
 SAMPLE_LIFE_SECONDS = 30 * MINUTE
 
+# Shorter slots narrow the search for a date's peak further, but there are more of them to count.
+_SLOT_SECONDS = 20
+
 
 def ccu_from_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each date's exact peak of concurrent sessions, and the last time that it was reached.
 
     A session runs for its reported length up to its logout, which is excluded. Sessions are split at
-    midnight and become a step up and a step down. The steps are added up within each minute, in
-    parallel, and the minutes are then added up within their date.
+    midnight and become a step up and a step down. Counting steps per slot of a few seconds shows in which
+    part of a date the peak must lie. Only the steps of that part are shuffled and put in order, slot by slot.
     """
     logouts = timed_events(read_table(spark, source, LOGOUT_LOG)).where(is_plausible_session())
-    sessions = logouts.select((F.col("log_time") - seconds("play_time_sec")).alias("start"), F.col("log_time").alias("end"))
-    steps = split_at_midnight(sessions).select(
-        DATE, F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("time", "step")
+    ended = logouts.withColumn("end", epoch_micros("log_time"))
+    sessions = ended.withColumn("start", F.col("end") - F.col("play_time_sec") * MICROS)
+    steps = (
+        split_at_midnight(sessions)
+        .select(DATE, F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("time", "step"))
+        .withColumn("slot", floor_quotient("time", _SLOT_SECONDS * MICROS))
     )
+    one_row_per_date = F.broadcast(_slots_around_peak(steps))
     instants = (
-        steps.groupBy(DATE, "time")
+        steps.join(one_row_per_date, DATE)
+        .where(F.col("slot").between(F.col("first_slot"), F.col("last_slot")))
+        .groupBy(DATE, "opening_level", "slot", "time")
         .agg(F.sum("step").alias("change"), F.bool_or(F.col("step") > 0).alias("has_start"))
-        .withColumn("minute", slot_number("time", MINUTE))
     )
-    rise = F.sum("change").over(Window.partitionBy(DATE, "minute").orderBy("time"))
-    minutes = (
+    rise = F.sum("change").over(Window.partitionBy(DATE, "slot").orderBy("time"))
+    slots = (
         instants.withColumn("rise", F.when(F.col("has_start"), rise))
-        .groupBy(DATE, "minute")
+        .groupBy(DATE, "opening_level", "slot")
         .agg(F.sum("change").alias("change"), latest_peak("rise", "time").alias("top"))
     )
-    level_before = to_date_total("change", DATE, order="minute") - F.col("change")
-    peaks = (
-        minutes.withColumn("level", level_before + F.col("top.value"))
+    peak = latest_peak("level", "top.time")
+    return (
+        slots.withColumn("level", F.col("opening_level") + _change_before_slot() + F.col("top.value"))
         .groupBy(DATE)
-        .agg(latest_peak("level", "top.time").alias("peak"))
+        .agg(peak["value"].alias("peak_sessions"), from_epoch_micros(peak["time"]).alias("peak_time"))
     )
-    return peaks.select(DATE, F.col("peak.value").alias("peak_sessions"), F.col("peak.time").alias("peak_time"))
+
+
+def _slots_around_peak(steps: DataFrame) -> DataFrame:
+    """Per date, the `first_slot` and `last_slot` that could hold its peak, and the `opening_level` of the first.
+
+    A slot cannot if, with all of its starts and none of its ends, it stays below another's closing level.
+    """
+    slots = (
+        steps.groupBy(DATE, "slot")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))
+        .withColumn("opening_level", _change_before_slot())
+        .withColumn("level_to_match", F.max(F.col("opening_level") + F.col("change")).over(Window.partitionBy(DATE)))
+    )
+    contenders = slots.where(F.col("opening_level") + F.col("starts") >= F.col("level_to_match"))
+    return contenders.groupBy(DATE).agg(
+        F.min("slot").alias("first_slot"),
+        F.max("slot").alias("last_slot"),
+        F.min_by("opening_level", "slot").alias("opening_level"),
+    )
+
+
+def _change_before_slot() -> Column:
+    return to_date_total("change", DATE, order="slot") - F.col("change")
 
 
 def time_weighted_ccu(spark: SparkSession, source: Source, sample_life: int = SAMPLE_LIFE_SECONDS) -> DataFrame:
@@ -59,12 +99,12 @@ def time_weighted_ccu(spark: SparkSession, source: Source, sample_life: int = SA
     """
     samples = (
         usable_samples(read_table(spark, source, CCU_LOG))
-        .groupBy(whole_second("ccu_time").alias("start"))
+        .groupBy((epoch_seconds("ccu_time") * MICROS).alias("start"))
         .agg(F.max("ccu_count").alias("users"))
     )
-    linked = with_next(samples, [], ["start"], slot_number("start", HOUR), ["start"])
-    held = linked.withColumn("end", F.least("next.start", F.col("start") + seconds(sample_life)))
-    duration = seconds_between("start", "end")
+    linked = with_next(samples, [], ["start"], floor_quotient("start", HOUR * MICROS), ["start"])
+    held = linked.withColumn("end", F.least("next.start", F.col("start") + sample_life * MICROS))
+    duration = duration_seconds()
     per_date = (
         split_at_midnight(held)
         .groupBy(DATE)

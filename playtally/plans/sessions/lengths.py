@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import distinct_count
-from playtally.functions.times import HOUR, seconds, seconds_between, slot_number, whole_second
+from playtally.functions.times import MICROS, MINUTE, epoch_seconds, seconds_between, slot_number
 from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
-from playtally.operators.intervals import split_at_midnight
+from playtally.operators.intervals import duration_seconds, split_at_midnight
 from playtally.operators.ordered import with_next
 from playtally.operators.ranking import percentile, with_ranks
 from playtally.plans.events import ACCOUNT, account_events, is_plausible_session, measured_sessions, timed_events
@@ -39,7 +39,7 @@ def paired_sessions(spark: SparkSession, source: Source) -> DataFrame:
         F.max("play_time_sec").alias("reported"),
     )
     details = ["log_time", "has_login", "reported"]
-    linked = with_next(instants, [ACCOUNT], ["log_time"], slot_number("log_time", HOUR), details)
+    linked = with_next(instants, [ACCOUNT], ["log_time"], slot_number("log_time", MINUTE), details)
     logout = F.when(F.col("has_logout"), F.struct(*details)).when(~F.col("next.has_login"), F.col("next"))
     return linked.where("has_login").select(
         ACCOUNT,
@@ -57,12 +57,13 @@ def play_time_by_calendar_day(spark: SparkSession, source: Source) -> DataFrame:
     a week are left out as implausible.
     """
     logouts = timed_events(read_table(spark, source, LOGOUT_LOG)).where(is_plausible_session())
-    sessions = logouts.withColumn("end", whole_second("log_time")).withColumn("start", F.col("end") - seconds("play_time_sec"))
+    ended = logouts.withColumn("end", epoch_seconds("log_time") * MICROS)
+    sessions = ended.withColumn("start", F.col("end") - F.col("play_time_sec") * MICROS)
     return (
         split_at_midnight(sessions)
         .groupBy(DATE)
         .agg(
-            F.sum(seconds_between("start", "end")).alias("play_seconds"),
+            F.sum(duration_seconds()).alias("play_seconds"),
             F.count("*").alias("sessions"),
             distinct_count(ACCOUNT).alias("players"),
         )

@@ -1,5 +1,6 @@
 WITH logins AS (
-    SELECT account_idx, log_time AS login_time, lead(log_time) OVER (PARTITION BY account_idx ORDER BY log_time) AS next_login
+    SELECT account_idx, log_time AS login_time,
+        lead(log_time) OVER (PARTITION BY account_idx ORDER BY log_time) AS next_login
     FROM (SELECT DISTINCT account_idx, log_time FROM login_log WHERE account_idx IS NOT NULL AND log_time IS NOT NULL)
 ), logouts AS (
     SELECT account_idx, log_time, max(play_time_sec) AS length FROM logout_log

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.plans.daily.metrics import METRIC_CODES, METRICS_BY_NAME
-from playtally.sources.schemas import ALL
+from playtally.sources.logs import Source, read_table
+from playtally.sources.schemas import ALL, GAME_STAT
+from playtally.sources.stats_store import StatsStore
+
+
+def stored_stats(spark: SparkSession, source: Source, store_path: str | None) -> DataFrame:
+    """The rows of the store at `store_path` or, without one, of the source's `game_stat` table."""
+    return StatsStore(spark, store_path).read() if store_path else read_table(spark, source, GAME_STAT)
 
 
 def with_revenue_location(stats: DataFrame) -> DataFrame:

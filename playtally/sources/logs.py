@@ -135,13 +135,13 @@ def timed_between(rows: DataFrame, log: Log, start: datetime | None, end: dateti
     partitions of all other dates.
     """
     time = F.col(log.time)
-    rows = rows.where(time < wall_clock(end))
+    wanted = time < wall_clock(end)
     if start is not None:
-        rows = rows.where(time >= wall_clock(start))
+        wanted &= time >= wall_clock(start)
     if LANDED_DATE in rows.columns:
         first, last = (start or datetime.min).date(), (end - timedelta.resolution).date()
-        rows = rows.where(F.col(LANDED_DATE).between(first.isoformat(), last.isoformat()))
-    return rows
+        wanted &= F.col(LANDED_DATE).between(first.isoformat(), last.isoformat())
+    return rows.where(wanted)
 
 
 def timed_on(rows: DataFrame, log: Log, days: Sequence[date]) -> DataFrame:

@@ -6,18 +6,18 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.session import materialize
 from playtally.sources import files
 
-PartitionValues = Collection[date | int]
+PartitionValues = Collection[date | int | str]
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], small: bool = False) -> None:
-    """Replace the partitions in which `rows` fall, and leave all others alone.
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], small: bool = False) -> list:
+    """Replace the partitions in which `rows` fall, and return the non-null values of the first partition column.
 
     Rebalancing splits a large partition over several tasks and files. Partitions known to be `small`
     get one file each, and are written by all cores at once.
@@ -26,12 +26,15 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], sm
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     else:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    written = Observation()
+    writer = rows.observe(written, F.collect_set(partition_by[0]).alias("values")).write.partitionBy(*partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return sorted(written.get["values"])
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table partitioned by a date or a number, with one writer at a time.
+    """A table partitioned by a date, a number or a plain word, with one writer at a time.
 
     Any Parquet reader can read it, but one that reads during a write may miss a partition.
     """
@@ -62,13 +65,15 @@ class PartitionedTable:
         write_partitions(rows.select(*self.schema.names), self.path, [self.partition_column], self.small_partitions)
 
     def update(self, partitions: PartitionValues, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the rows of `partitions` to `change`, and replace the partitions of the rows it returns.
+        """Pass the rows of `partitions` to `change`, and replace those partitions by the rows it returns.
 
         Spark swaps a partition by dropping the old folder and moving the new one in. A stop between
         the two would lose rows that exist nowhere else, so the new rows are first saved under
         `_pending`, from where `recover` finishes the job.
         """
         self.recover()
+        if not partitions:
+            return
         rows = change(self.read(partitions))
         with files.working_folder(self.spark, self._pending) as folder:
             rows.select(*self.schema.names).write.parquet(f"{folder}/rows")
@@ -79,8 +84,7 @@ class PartitionedTable:
         """Replace or add `rows` by their non-null `key`, which must determine the partition."""
         rows = materialize(rows.select(*self.schema.names))
         partitions = [row[0] for row in rows.select(self.partition_column).distinct().collect()]
-        if partitions:
-            self.update(partitions, lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows))
+        self.update(partitions, lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows))
 
     def recover(self) -> None:
         """Finish an update that was stopped after its rows were saved. Its folder stays, marked done."""

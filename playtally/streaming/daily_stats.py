@@ -8,9 +8,9 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.dates import ONE_DAY, date_range
+from playtally.dates import ONE_DAY, date_range, require_date
 from playtally.functions.aggregates import latest_peak
-from playtally.operators.calendar import DATE
+from playtally.operators.calendar import DATE, is_one_of
 from playtally.operators.combine import stack
 from playtally.plans.daily.measures import Fold, Measure, by_log, dated
 from playtally.plans.daily.metrics import METRICS, measures_of, to_long_form
@@ -36,11 +36,12 @@ class DailyStats(LedgerTable):
     logs = LOGS
     schema = GAME_STAT.schema.simpleString()
 
-    def __init__(self, spark: SparkSession, path: str, checkpoint_path: str, first_day: date, last_day: date | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, checkpoint_path: str, first_day: date, last_day: date | None = None
+    ):
         super().__init__(spark, path, checkpoint_path)
         self.store = StatsStore(spark, path)
-        self.first_day, self.last_day = first_day, last_day
-        self._reported_days()
+        self.first_day, self.last_day = require_date(first_day, "first_day"), last_day
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         return stack(self._contributions(rows, log) for log, rows in zip(self.logs, streams))
@@ -49,18 +50,19 @@ class DailyStats(LedgerTable):
         return batch.groupBy(DATE, "measure", "key").agg(F.sum("amount").alias("amount"), F.max("time").alias("time"))
 
     def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
-        remeasured = self.condense(ledger.read(days)).groupBy(DATE).agg(*map(_from_entries, _MEASURES))
-        remeasured = remeasured.withColumn("year", F.year(DATE))
-        measures = PartitionedTable(self.spark, f"{self.checkpoint_path}/measures", remeasured.schema, "year")
-        measures.upsert(remeasured, [DATE])
-
-        reported = self._reported_days()
-        report = to_long_form(derive_metrics([measures.read()], METRICS, reported))
+        reported = date_range(self.first_day, self.last_day or date.today())
+        report = to_long_form(derive_metrics([self._remeasure(ledger, days)], METRICS, reported))
         self.store.recover()
-        self.store.upsert(report.subtract(self.store.read(reported).select(*report.columns)), datetime.now())
+        changed = report.subtract(self.store.read(reported).select(*report.columns))
+        self.store.upsert(changed, datetime.now())
 
-    def _reported_days(self) -> list[date]:
-        return date_range(self.first_day, self.last_day or date.today())
+    def _remeasure(self, ledger: Ledger, days: Sequence[date]) -> DataFrame:
+        """Recompute and keep the measures of `days`, and return those of all dates."""
+        per_date = self.condense(ledger.read(days)).groupBy(DATE)
+        fresh = per_date.agg(*map(_from_entries, _MEASURES), F.year(DATE).alias("year"))
+        measures = PartitionedTable(self.spark, f"{self.checkpoint_path}/measures", fresh.schema, "year")
+        measures.update({day.year for day in days}, lambda kept: kept.where(~is_one_of(DATE, days)).unionByName(fresh))
+        return measures.read()
 
     def _contributions(self, rows: DataFrame, log: Log) -> DataFrame:
         """A row for each measure that a log row counts toward.
@@ -84,7 +86,9 @@ def _entry(measure: Measure) -> Column:
     """A sum contributes an `amount`. Distinct counts and peaks contribute their value as a `key`."""
     value, nothing = F.expr(measure.value), F.lit(None)
     key, amount = (nothing, value) if measure.fold is Fold.SUM else (value, nothing)
-    entry = F.struct(F.lit(measure.name).alias("measure"), key.cast("string").alias("key"), amount.cast("long").alias("amount"))
+    entry = F.struct(
+        F.lit(measure.name).alias("measure"), key.cast("string").alias("key"), amount.cast("long").alias("amount")
+    )
     return F.when(F.expr(measure.where or "true"), entry)
 
 

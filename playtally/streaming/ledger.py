@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,10 +24,7 @@ class Ledger:
 
     def record(self, entries: DataFrame, batch_id: int) -> list[date]:
         """File a batch's entries, and return their dates."""
-        written = Observation()
-        filed = entries.observe(written, F.collect_set(DATE).alias("days")).withColumn("batch_id", F.lit(batch_id))
-        write_partitions(filed, self._table.path, [DATE, "batch_id"])
-        return sorted(written.get["days"])
+        return write_partitions(entries.withColumn("batch_id", F.lit(batch_id)), self._table.path, [DATE, "batch_id"])
 
     def read(self, days: Collection[date]) -> DataFrame:
         """The entries of all batches for `days`."""

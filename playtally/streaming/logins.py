@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.times import MINUTE, date_of, seconds, slot_number
-from playtally.operators.calendar import DATE, calendar
+from playtally.operators.calendar import DATE, calendar, distinct_dates
 from playtally.operators.combine import stack
 from playtally.plans.events import ACCOUNT, account_events
 from playtally.session import materialize
@@ -36,12 +36,7 @@ class AccountDays(LedgerTable):
         return batch.distinct()
 
     def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
-        per_account = ledger.read(days).distinct().groupBy(DATE, ACCOUNT)
-        self.table.replace(
-            per_account.agg(
-                F.count("*").alias("logins"), F.min("log_time").alias("first_login"), F.max("log_time").alias("last_login")
-            )
-        )
+        self.table.replace(ledger.read(days).distinct().groupBy(DATE, ACCOUNT).agg(*_login_span()))
 
 
 class LoginVisits(LiveTable):
@@ -66,48 +61,58 @@ class LoginVisits(LiveTable):
         return account_events(logins).select(ACCOUNT, "log_time")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_bursts(batch))
-        oldest_day = arrived.agg(date_of(F.min("first_login") - seconds(VISIT_GAP_SECONDS))).first()[0]
-        if oldest_day is None:
-            return
         self.table.recover()
-        recent = self.table.read([day for day in self.table.dates() if day >= oldest_day])
-        reached = materialize(_within_reach(recent, arrived))
-        last_batches = dict(reached.groupBy(DATE).agg(F.max("batch_id")).collect())
-        if batch_id in last_batches.values():
-            return
-
-        merged = materialize(
-            _merge_visits(stack([reached, arrived])).withColumns(
-                {"batch_id": F.lit(batch_id).cast("long"), DATE: date_of("last_login")}
-            )
-        )
-        filled = {row[0] for row in merged.select(DATE).distinct().collect()}
-        vacated = sorted(last_batches.keys() - filled)
-
-        def swap(stored: DataFrame) -> DataFrame:
-            kept = stored.where(F.col(ACCOUNT).isNotNull()).join(reached, [ACCOUNT, "first_login"], "left_anti")
-            emptied = [calendar(self.spark, vacated).join(kept.select(DATE).distinct(), DATE, "left_anti")] if vacated else []
-            return stack([kept, merged, *emptied])
-
-        self.table.update(filled.union(vacated), swap)
+        arrived = materialize(_bursts(batch))
+        reached = materialize(_within_reach(self._recent_visits(arrived), arrived))
+        last_change = dict(reached.groupBy(DATE).agg(F.max("batch_id")).collect())
+        if batch_id not in last_change.values():
+            filing = {"batch_id": F.lit(batch_id).cast("long"), DATE: date_of("last_login")}
+            merged = materialize(_merge_visits(stack([reached, arrived])).withColumns(filing))
+            self._exchange(reached, set(last_change), merged)
 
     def read(self) -> DataFrame:
         return super().read().where(F.col(ACCOUNT).isNotNull())
 
+    def _recent_visits(self, arrived: DataFrame) -> DataFrame:
+        """The stored visits of the dates that the oldest new login can reach, and of all later ones."""
+        oldest_day = arrived.agg(date_of(F.min("first_login") - _gap())).first()[0] or date.max
+        return self.table.read([day for day in self.table.dates() if day >= oldest_day])
+
+    def _exchange(self, old: DataFrame, old_days: set[date], new: DataFrame) -> None:
+        """Take the `old` visits out of the table and put the `new` ones in, as one update."""
+        new_days = set(distinct_dates(new))
+        vacated = sorted(old_days - new_days)
+
+        def change(stored: DataFrame) -> DataFrame:
+            kept = stored.where(F.col(ACCOUNT).isNotNull()).join(old, [ACCOUNT, "first_login"], "left_anti")
+            if not vacated:
+                return stack([kept, new])
+            # Spark replaces a partition only if some row is written to it.
+            emptied = calendar(self.spark, vacated).join(kept.select(DATE).distinct(), DATE, "left_anti")
+            return stack([kept, new, emptied])
+
+        self.table.update(old_days | new_days, change)
+
+
+def _gap() -> Column:
+    return seconds(VISIT_GAP_SECONDS)
+
+
+def _login_span() -> list[Column]:
+    return [F.min("log_time").alias("first_login"), F.max("log_time").alias("last_login"), F.count("*").alias("logins")]
+
 
 def _bursts(logins: DataFrame) -> DataFrame:
-    """Logins within one slot of the gap's length surely share a visit, which leaves an account 48 rows a day at most."""
-    per_slot = logins.groupBy(ACCOUNT, slot_number("log_time", VISIT_GAP_SECONDS).alias("slot"))
-    return per_slot.agg(
-        F.min("log_time").alias("first_login"), F.max("log_time").alias("last_login"), F.count("*").alias("logins")
-    ).drop("slot")
+    """Logins in one slot of the gap's length surely share a visit. An account has 48 such rows a day at most."""
+    slot = slot_number("log_time", VISIT_GAP_SECONDS).alias("slot")
+    return logins.groupBy(ACCOUNT, slot).agg(*_login_span()).drop("slot")
 
 
 def _within_reach(visits: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored visits that lie among, or within the gap of, their account's new logins."""
-    gap = seconds(VISIT_GAP_SECONDS)
-    reach = arrived.groupBy(ACCOUNT).agg((F.min("first_login") - gap).alias("since"), (F.max("last_login") + gap).alias("until"))
+    reach = arrived.groupBy(ACCOUNT).agg(
+        (F.min("first_login") - _gap()).alias("since"), (F.max("last_login") + _gap()).alias("until")
+    )
     overlaps = (F.col("last_login") >= F.col("since")) & (F.col("first_login") <= F.col("until"))
     return visits.join(reach, ACCOUNT).where(overlaps).select(*visits.columns)
 
@@ -116,10 +121,10 @@ def _merge_visits(parts: DataFrame) -> DataFrame:
     """Join an account's parts of visits wherever they overlap or come within the gap of each other."""
     history = Window.partitionBy(ACCOUNT).orderBy("first_login")
     latest_before = F.max("last_login").over(history.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        parts.withColumn("starts_visit", F.col("first_login") > latest_before + seconds(VISIT_GAP_SECONDS))
-        .withColumn("visit", F.count_if("starts_visit").over(history))
-        .groupBy(ACCOUNT, "visit")
-        .agg(F.min("first_login").alias("first_login"), F.max("last_login").alias("last_login"), F.sum("logins").alias("logins"))
-        .drop("visit")
-    )
+    marked = parts.withColumn("starts_visit", F.col("first_login") > latest_before + _gap())
+    visits = marked.withColumn("visit", F.count_if("starts_visit").over(history)).groupBy(ACCOUNT, "visit")
+    return visits.agg(
+        F.min("first_login").alias("first_login"),
+        F.max("last_login").alias("last_login"),
+        F.sum("logins").alias("logins"),
+    ).drop("visit")

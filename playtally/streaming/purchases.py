@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.dates import ONE_DAY
 from playtally.functions.aggregates import distinct_count, total
-from playtally.functions.times import DAY, HOUR, date_of, hour_start, seconds, slot_number
+from playtally.functions.times import DAY, MINUTE, date_of, hour_start, seconds, slot_number
 from playtally.operators.calendar import DATE, is_one_of
 from playtally.operators.combine import stack
 from playtally.operators.ordered import with_running
@@ -62,12 +62,9 @@ class EarlyPurchases(LedgerTable):
     internal_columns = (DATE,)
 
     def transform(self, signups: DataFrame, purchases: DataFrame) -> DataFrame:
-        return stack(
-            [
-                account_events(signups).select(DATE, ACCOUNT, "log_time", F.lit(True).alias("is_signup")),
-                account_events(purchases).select(DATE, ACCOUNT, "log_time", F.lit(False).alias("is_signup"), "real_price"),
-            ]
-        )
+        signups = signups.select(ACCOUNT, "log_time", F.lit(True).alias("is_signup"))
+        purchases = purchases.select(ACCOUNT, "log_time", F.lit(False).alias("is_signup"), "real_price")
+        return account_events(stack([signups, purchases]))
 
     def condense(self, batch: DataFrame) -> DataFrame:
         per_instant = batch.groupBy(DATE, ACCOUNT, "log_time", "is_signup")
@@ -76,13 +73,13 @@ class EarlyPurchases(LedgerTable):
     def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
         signup_days = sorted({*days, *(day - ONE_DAY for day in days)})
         entries = ledger.read({*signup_days, *(day + ONE_DAY for day in days)})
-        signups = entries.where(F.col("is_signup") & is_one_of(DATE, signup_days)).select(ACCOUNT, "log_time").distinct()
+        signups = entries.where(F.col("is_signup") & is_one_of(DATE, signup_days)).select(ACCOUNT, "log_time")
         purchases = (
             entries.where(~F.col("is_signup"))
             .groupBy(ACCOUNT, "log_time")
             .agg(F.sum("row_count").alias("purchases"), F.sum("revenue").alias("revenue"))
         )
-        self.table.replace(_first_day_totals(signups, purchases).withColumn(DATE, date_of("signup_time")))
+        self.table.replace(_first_day_totals(signups.distinct(), purchases).withColumn(DATE, date_of("signup_time")))
 
 
 def _first_day_totals(signups: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -99,7 +96,7 @@ def _first_day_totals(signups: DataFrame, purchases: DataFrame) -> DataFrame:
         stack([probes, bought]).fillna(0, ["purchases", "revenue"]),
         [ACCOUNT],
         backwards,
-        slot_number("time", HOUR),
+        slot_number("time", MINUTE),
         sums=["purchases", "revenue"],
         minima=["purchase_time"],
     )

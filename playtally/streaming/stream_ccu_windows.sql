@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT ccu_time, ccu_count, time_bucket(INTERVAL 15 MINUTE, ccu_time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT ccu_time, ccu_count,
+        time_bucket(INTERVAL 15 MINUTE, ccu_time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM ccu_log
     WHERE ccu_time IS NOT NULL AND ccu_count IS NOT NULL
 )

@@ -107,8 +107,10 @@ def awkward_rows(seed: int, size: int = 300) -> dict[str, list[tuple]]:
 
     refreshed = one_of(at("03-02 06:00"), at("03-03 06:00"))
     whole_day = [
-        (date(2024, 1, 20), code, 0, None, None, None, None if code == 5 else -1, -1, refreshed()) for code in range(1, 17)
+        (date(2024, 1, 20), code, 0, None, None, None, None if code == 5 else -1, -1, refreshed())
+        for code in range(1, 17)
     ]
+    batch_ids = rng.sample(range(2**33, 2**33 + size), size // 8)
     return {
         "signup_log": log(time, device, account, one_of(None, -1, 0, 1, 2), one_of(None, -2, 1, 2), rows=size // 3),
         "effective_signup": log(time, account, rows=size // 3),
@@ -119,5 +121,5 @@ def awkward_rows(seed: int, size: int = 300) -> dict[str, list[tuple]]:
         "withdrawal_log": log(time, one_of(None, 0, 0, 1, 1, 1, 2), account),
         "ccu_log": log(time, one_of(None, -7, -1, 0, 3, 10, 10, 2**31 - 1)),
         "game_stat": whole_day + [(*stat(null_keys=True), pick([-1, -1, 2]), refreshed()) for _ in range(size // 2)],
-        "staged_stat": [row for batch_id in rng.sample(range(2**33, 2**33 + size), size // 8) for row in batch(batch_id)],
+        "staged_stat": [row for batch_id in batch_ids for row in batch(batch_id)],
     }

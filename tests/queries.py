@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from playtally.jobs import previews
+from playtally.models import cleaning, suspicion
 from playtally.plans.daily import series
 from playtally.plans.daily.metrics import METRICS
 from playtally.plans.dashboards import anomalies, breakdowns, wide
 from playtally.plans.players import accounts, activity, closures, cohorts, devices
-from playtally.plans.quality import log_health, reconciliation
+from playtally.plans.quality import log_health, reconciliation, revisions
 from playtally.plans.revenue import monetization, payers
 from playtally.plans.sessions import concurrency, lengths
 from playtally.streaming import replay
@@ -29,6 +30,7 @@ READ_ONLY = {
     reconciliation.snapshot_reconciliation,
     reconciliation.repeated_orders,
     reconciliation.audit_stored_stats,
+    revisions.report_revisions,
     wide.stats_wide,
     breakdowns.report_by_location_store,
     breakdowns.period_report,
@@ -55,6 +57,8 @@ READ_ONLY = {
     concurrency.ccu_from_sessions,
     concurrency.time_weighted_ccu,
     concurrency.ccu_sampling_gaps,
+    suspicion.suspicious_accounts,
+    cleaning.cleaned_report,
 )
 
 WRITING = {

@@ -42,7 +42,9 @@ def test_a_live_table_can_be_run_by_name(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/table").select("account_idx", "is_closed")) == [(7, True)]
 
 
-@pytest.mark.parametrize(("now", "message"), [("2024-03-01T06:00+09:00", "zone"), ("2024-03-01", "signup_log is missing")])
+@pytest.mark.parametrize(
+    ("now", "message"), [("2024-03-01T06:00+09:00", "zone"), ("2024-03-01", "signup_log is missing")]
+)
 def test_unusable_input_gives_a_message_and_a_failing_status(tmp_path, capsys, now, message):
     assert main(["daily-report", "--source", str(tmp_path), "--now", now]) == 2
     assert message in capsys.readouterr().err

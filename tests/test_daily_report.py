@@ -66,7 +66,8 @@ def test_decimal_prices_are_cut_once_from_the_total(spark):
 def test_a_backfill_equals_its_midnight_runs_and_any_subset_of_its_dates(spark, awkward_tables):
     whole = rows_of(backfill_report(spark, awkward_tables, date(2023, 12, 29), on("04-02")))
     days = [on("01-01"), on("02-29"), on("03-10"), on("03-20")]
-    assert_same_rows(report_on(read_tables(spark, awkward_tables, LOGS), days), [row for row in whole if row[0] in days])
+    subset = report_on(read_tables(spark, awkward_tables, LOGS), days)
+    assert_same_rows(subset, [row for row in whole if row[0] in days])
     single = daily_report(spark, awkward_tables, start_of(on("03-11")))
     assert_same_rows(single, [row for row in whole if row[0] == on("03-10")])
 

@@ -33,7 +33,9 @@ def test_daily_uniques_are_close_to_the_exact_series(spark, source):
         "paying_users": series.daily_paying_users,
         "signup_devices": series.daily_signup_devices,
     }
-    exact = {(name, day): count for name, query in queries.items() for day, count in query(spark, source).collect() if count}
+    exact = {
+        (name, day): count for name, query in queries.items() for day, count in query(spark, source).collect() if count
+    }
     rows = approx_daily_uniques(spark, source).collect()
     assert sorted((row.metric, row.created_date) for row in rows) == sorted(exact)
     assert all(is_close(row.estimate, exact[row.metric, row.created_date]) for row in rows)
@@ -60,7 +62,8 @@ def test_summaries_ignore_repeats_and_order_and_can_be_redone_by_date(spark, lar
     doubled = {"daily_unique_login": snapshot.unionByName(snapshot).repartition(5)}
     summarise_active_users(spark, doubled, str(tmp_path))
     summarise_active_users(spark, large_tables, str(tmp_path), [on("02-29"), on("03-30")])
-    assert_same_rows(rolling_users_from_summaries(spark, str(tmp_path)), approx_rolling_active_users(spark, large_tables))
+    estimates = rolling_users_from_summaries(spark, str(tmp_path))
+    assert_same_rows(estimates, approx_rolling_active_users(spark, large_tables))
 
 
 @ALL_SIZES

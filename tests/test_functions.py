@@ -68,17 +68,19 @@ def test_distinct_count_ignores_nulls_outside_its_condition(spark):
         at("02-29 23:59:59.999999"),
         at("01-01 00:00"),
         datetime(1969, 12, 31, 23, 59, 59, 500_000),
+        datetime.max,
     ],
 )
 def test_time_helpers_ignore_the_session_time_zone(spark, moment):
     time = times.wall_clock(moment)
     day = times.date_of(time)
-    columns = [time, day, times.whole_second(time), times.hour_start(time), times.is_midnight(time)]
+    columns = [times.from_epoch_micros(times.epoch_micros(time)), day, times.epoch_seconds(time)]
+    columns += [times.hour_start(time), times.is_midnight(time)]
     columns += [times.week_start(day), times.month_start(day), times.slot_number(time, times.HOUR)]
     assert tuple(spark.range(1).select(*columns).first()) == (
         moment,
         moment.date(),
-        moment.replace(microsecond=0),
+        (moment - datetime(1970, 1, 1)) // timedelta(seconds=1),
         moment.replace(minute=0, second=0, microsecond=0),
         moment == at("01-01 00:00"),
         moment.date() - timedelta(days=moment.weekday()),

@@ -43,7 +43,8 @@ def test_a_rerun_adds_no_rows_and_picks_up_late_ones(spark, leap_day_tables, sto
     purchases = [*LEAP_DAY_LOGS["purchase_cash_log"], (at("02-29 20:00"), 4, 100)]
     later = write_tables(tmp_path / "later", LEAP_DAY_LOGS, purchase_cash_log=purchases)
     refresh_daily_stats(spark, later, store_path, NOW, STAMP)
-    stored = rows_of(read_stats(spark, store_path).select("type", F.coalesce("value_int", "value_bigint"), "refresh_time"))
+    number = F.coalesce("value_int", "value_bigint")
+    stored = rows_of(read_stats(spark, store_path).select("type", number, "refresh_time"))
     assert len(stored) == 16
     assert stored[3:5] == [(4, 3, STAMP), (5, 4_000_000_100, STAMP)]
 
@@ -111,7 +112,8 @@ def test_late_rows_rerun_only_the_dates_that_they_touch(spark, store_path, tmp_p
     assert run("01-07 06:00") == [on("01-02"), on("01-06")]
     assert run("01-08 06:00") == date_range(on("01-04"), on("01-07"))
     assert run("01-08 07:00") == []
-    assert_same_rows(read_stats(spark, store_path).drop("refresh_time"), backfill_report(spark, source, on("01-01"), on("01-07")))
+    stored = read_stats(spark, store_path).drop("refresh_time")
+    assert_same_rows(stored, backfill_report(spark, source, on("01-01"), on("01-07")))
 
 
 def test_a_late_rows_run_that_stops_is_repeated_by_the_next(spark, leap_day_tables, store_path, monkeypatch):
@@ -135,7 +137,8 @@ def test_staged_batches_are_judged_whole_and_the_newest_wins(spark, store_path,
         rejected = upsert_stats(spark, source, store_path, rejects_path, refresh_time)
         assert rows_of(rejected) == [(3, "null_key"), (4, "repeated_key")]
         assert rows_of(read_stats(spark, store_path).select("type", "value_int")) == [(1, 20), (2, 11)]
-    assert rows_of(spark.read.parquet(rejects_path).where("batch_id = 3")) == [(3, "null_key", NOW), (3, "null_key", STAMP)]
+    logged = spark.read.parquet(rejects_path).where("batch_id = 3")
+    assert rows_of(logged) == [(3, "null_key", NOW), (3, "null_key", STAMP)]
 
 
 def test_a_repair_accounts_for_every_row(spark, awkward_tables, store_path, tmp_path):
@@ -177,7 +180,8 @@ def test_landed_logs_serve_as_a_source(spark, awkward_tables, landed_twice):
 def test_a_daily_run_opens_only_its_own_landed_dates(spark, leap_day_tables, tmp_path):
     land_logs_by_day(spark, leap_day_tables, str(tmp_path))
     report = daily_report(spark, tmp_path, NOW)
-    other_dates = [path for path in tmp_path.glob("*/log_date=2024-03-01/*.parquet") if "withdrawal_log" not in path.parts]
+    next_date = tmp_path.glob("*/log_date=2024-03-01/*.parquet")
+    other_dates = [path for path in next_date if "withdrawal_log" not in path.parts]
     assert len(other_dates) == 7
     for path in other_dates:
         # Made-up damage: reading this file would fail the query.

@@ -29,7 +29,8 @@ def area_under_curve(scores, outcomes):
 
 
 def logs_before(spark, source, day):
-    return {log.name: timed_between(rows, log, None, start_of(day)) for log, rows in read_tables(spark, source, LOGS).items()}
+    logs = read_tables(spark, source, LOGS)
+    return {log.name: timed_between(rows, log, None, start_of(day)) for log, rows in logs.items()}
 
 
 @pytest.mark.parametrize("source", ["small_tables", "awkward_tables", "leap_day_tables", "empty_tables"], indirect=True)
@@ -75,13 +76,18 @@ def test_account_values_beat_both_the_training_mean_and_zero(spark, large_tables
 
 def test_the_ccu_forecast_beats_the_mean_by_far(spark, medium_tables):
     hours = ccu_forecast(spark, medium_tables).toPandas()
-    [(mean,)] = fetch(medium_tables, "SELECT avg(ccu_count) FROM ccu_log WHERE ccu_count >= 0 AND ccu_time < '2024-03-25'")
+    query = "SELECT avg(ccu_count) FROM ccu_log WHERE ccu_count >= 0 AND ccu_time < '2024-03-25'"
+    [(mean,)] = fetch(medium_tables, query)
     assert (hours.forecast_ccu - hours.actual_ccu).abs().mean() <= 0.2 * (mean - hours.actual_ccu).abs().mean()
 
 
 @pytest.mark.parametrize(
     ("model", "cutoff"),
-    [(churn_scores, defaults.SCORING_DAY), (first_purchase_scores, defaults.SCORING_DAY), (ccu_forecast, defaults.FORECAST_DAY)],
+    [
+        (churn_scores, defaults.SCORING_DAY),
+        (first_purchase_scores, defaults.SCORING_DAY),
+        (ccu_forecast, defaults.FORECAST_DAY),
+    ],
 )
 def test_rows_from_the_cutoff_on_change_no_prediction(spark, medium_tables, model, cutoff):
     informed, blind = (model(spark, source) for source in (medium_tables, logs_before(spark, medium_tables, cutoff)))
@@ -92,7 +98,10 @@ def test_rows_after_its_first_week_do_not_change_an_accounts_predicted_value(spa
     logs = read_tables(spark, medium_tables, [SIGNUP_LOG, LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG])
     scored = first_signups(logs[SIGNUP_LOG]).where(F.col("cohort_date").between(*defaults.SCORED_COHORTS))
     is_known = "cohort_date IS NULL OR CAST(log_time AS DATE) <= date_add(cohort_date, 6)"
-    cut = {log.name: rows.join(scored, "account_idx", "left").where(is_known).select(rows.columns) for log, rows in logs.items()}
+    cut = {
+        log.name: rows.join(scored, "account_idx", "left").where(is_known).select(rows.columns)
+        for log, rows in logs.items()
+    }
     informed, blind = (account_value_forecast(spark, source) for source in (medium_tables, cut))
     assert blind.where("actual_revenue > 0").isEmpty()
     assert_same_rows(informed.drop("actual_revenue"), blind.drop("actual_revenue"))
@@ -123,10 +132,11 @@ def test_the_projection_equals_a_day_by_day_count(spark, source):
         accounts[states[-1]] += 1
     moves += np.diag(moves.sum(axis=1) == 0)
     rates = moves / moves.sum(axis=1, keepdims=True)
+    names = ("active", "recent", "lapsed", "dormant")
     expected = [
         (ahead, state, float(count))
         for ahead in range(91)
-        for state, count in zip(("active", "recent", "lapsed", "dormant"), accounts @ np.linalg.matrix_power(rates, ahead))
+        for state, count in zip(names, accounts @ np.linalg.matrix_power(rates, ahead))
     ]
     assert_same_rows(active_user_projection(spark, source), expected)
 

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.functions.times import epoch_micros, from_epoch_micros
 from playtally.operators.calendar import calendar, fill_missing_dates
 from playtally.operators.combine import align
 from playtally.operators.components import connected_components
@@ -20,10 +21,12 @@ from tests.support import assert_same_rows, at, frame, on, rows_of
 def timelines(seed: int) -> dict[int | None, list[tuple[int, int, int | None]]]:
     """Per key, rows of (position, amount, mark) in order. One key holds most of them, and one is null."""
     rng = random.Random(seed)
-    return {
-        key: [(place, rng.randint(-9, 9), rng.choice([None, rng.randrange(1000)])) for place in sorted(rng.sample(range(400), size))]
-        for key, size in {1: 300, 2: 20, 3: 1, None: 40}.items()
-    }
+
+    def timeline(size):
+        positions = sorted(rng.sample(range(400), size))
+        return [(position, rng.randint(-9, 9), rng.choice([None, rng.randrange(1000)])) for position in positions]
+
+    return {1: timeline(300), 2: timeline(20), 3: timeline(1), None: timeline(40)}
 
 
 def timeline_frame(spark, by_key):
@@ -36,7 +39,8 @@ def timeline_frame(spark, by_key):
 def test_with_next_equals_a_plain_lead(spark, width, descending):
     by_key = timelines(width)
     order = F.desc("position") if descending else "position"
-    linked = with_next(timeline_frame(spark, by_key), ["key"], [order], F.floor(F.col("position") / width), ["position", "mark"])
+    stretch = F.floor(F.col("position") / width)
+    linked = with_next(timeline_frame(spark, by_key), ["key"], [order], stretch, ["position", "mark"])
     expected = []
     for key, rows in by_key.items():
         rows = rows[::-1] if descending else rows
@@ -47,14 +51,16 @@ def test_with_next_equals_a_plain_lead(spark, width, descending):
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_with_running_equals_plain_running_aggregates(spark, width):
     by_key = timelines(width)
-    stretch = F.floor(F.col("position") / width)
-    result = with_running(timeline_frame(spark, by_key), ["key"], ["position"], stretch, sums=["amount"], minima=["mark"])
+    events, stretch = timeline_frame(spark, by_key), F.floor(F.col("position") / width)
+    result = with_running(events, ["key"], ["position"], stretch, sums=["amount"], minima=["mark"])
 
     def folded(rows):
         return sum(row[1] for row in rows), min((row[2] for row in rows if row[2] is not None), default=None)
 
     expected = [
-        (key, row[0], *folded(rows[: index + 1]), *folded(rows)) for key, rows in by_key.items() for index, row in enumerate(rows)
+        (key, row[0], *folded(rows[: index + 1]), *folded(rows))
+        for key, rows in by_key.items()
+        for index, row in enumerate(rows)
     ]
     columns = ["key", "position", "amount_so_far", "mark_so_far", "amount_overall", "mark_overall"]
     assert_same_rows(result.select(*columns), expected)
@@ -68,9 +74,12 @@ def test_percentiles_equal_those_of_a_sorted_list(spark):
         "single": [4],
     }
     percents = [1, 25, 50, 90, 99, 100]
-    rows = frame(spark, "key string, value bigint", [(key, value) for key, values in groups.items() for value in values])
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = frame(spark, "key string, value bigint", pairs)
     ranked = with_ranks(rows.groupBy("key", "value").count(), ["key"], "value", "count")
-    expected = [(key, *[sorted(values)[(p * len(values) - 1) // 100] for p in percents]) for key, values in groups.items()]
+    expected = [
+        (key, *[sorted(values)[(p * len(values) - 1) // 100] for p in percents]) for key, values in groups.items()
+    ]
     assert_same_rows(ranked.groupBy("key").agg(*[percentile("value", p) for p in percents]), expected)
 
 
@@ -151,7 +160,8 @@ def test_align_matches_null_keys(spark):
 
 def test_an_interval_ending_at_midnight_has_no_piece_on_the_new_date(spark):
     intervals = frame(spark, "start timestamp_ntz, end timestamp_ntz", [(at("03-09 23:00"), at("03-11 00:00"))])
-    assert rows_of(split_at_midnight(intervals)) == [
+    pieces = split_at_midnight(intervals.withColumns({name: epoch_micros(name) for name in intervals.columns}))
+    assert rows_of(pieces.withColumns({name: from_epoch_micros(name) for name in intervals.columns})) == [
         (at("03-09 23:00"), at("03-10 00:00"), on("03-09")),
         (at("03-10 00:00"), at("03-11 00:00"), on("03-10")),
     ]

@@ -28,6 +28,7 @@ def test_the_report_scans_each_log_once_and_the_signup_history_by_time_alone(spa
     scans = scans_of(plan)
     assert "Join" not in plan
     assert all("LessThan(" in filters and "load_time" not in columns for _, filters, columns in scans)
-    assert Counter(table for table, filters, _ in scans if "GreaterThanOrEqual(" in filters) == {log.name: 1 for log in LOGS}
+    bounded = Counter(table for table, filters, _ in scans if "GreaterThanOrEqual(" in filters)
+    assert bounded == {log.name: 1 for log in LOGS}
     unbounded = [(table, columns) for table, filters, columns in scans if "GreaterThanOrEqual(" not in filters]
     assert unbounded == [("signup_log", ["log_time"])]

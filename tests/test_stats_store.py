@@ -41,13 +41,21 @@ def test_upsert_updates_every_copy_of_a_key_and_keeps_all_else(store, stats):
 
     assert store.upsert(stats(stat(DAY, 2, 8), stat(DAY, 5, 9), stat(DAY, 2, 3, app_store=4)), NEW) == [DAY]
 
-    written = [stat(DAY, 2, 8, refreshed=NEW)] * 2 + [stat(DAY, 5, 9, refreshed=NEW), stat(DAY, 2, 3, app_store=4, refreshed=NEW)]
+    written = [stat(DAY, 2, 8, refreshed=NEW)] * 2 + [stat(DAY, 5, 9, refreshed=NEW)]
+    written += [stat(DAY, 2, 3, app_store=4, refreshed=NEW)]
     assert_same_rows(store.read(), written + untouched)
     assert {name.split("/")[0] for name in files_before ^ data_files(store.path)} == {"created_date=2024-02-29"}
 
 
 @pytest.mark.parametrize(
-    "bad_row", [stat(DAY, 2, 7), stat(None, 3, 1), stat(DAY, None, 1), stat(DAY, 3, 1, location=None), stat(DAY, 3, 1, app_store=None)]
+    "bad_row",
+    [
+        stat(DAY, 2, 7),
+        stat(None, 3, 1),
+        stat(DAY, None, 1),
+        stat(DAY, 3, 1, location=None),
+        stat(DAY, 3, 1, app_store=None),
+    ],
 )
 def test_null_and_repeated_keys_are_rejected_before_any_write(store, stats, bad_row):
     with pytest.raises(InvalidKeyError):

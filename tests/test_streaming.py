@@ -92,8 +92,9 @@ def test_a_purchase_may_arrive_before_its_signup(spark, tmp_path):
 
 def test_only_changed_statistics_are_stamped_again(spark, tmp_path):
     feed = Feed(spark, tmp_path, partial(DailyStats, first_day=on("01-01"), last_day=on("01-04")))
-    before = set(rows_of(feed.deliver(daily_unique_login=[(at("01-01 00:00"), 1)])))
-    after = set(rows_of(feed.deliver(daily_unique_login=[(at("01-01 00:00"), 1)], signup_log=[(at("01-03 10:00"), "a")])))
+    snapshot = [(at("01-01 00:00"), 1)]
+    before = set(rows_of(feed.deliver(daily_unique_login=snapshot)))
+    after = set(rows_of(feed.deliver(daily_unique_login=snapshot, signup_log=[(at("01-03 10:00"), "a")])))
     assert len(before) == len(after) == 64
     assert sorted(row[:3] for row in after - before) == [
         (on("01-03"), 1, 1),
