@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import ClassVar
 
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playtally.operators.calendar import DATE
+from playtally.session import overriding
 from playtally.sources.logs import Source, stream_log
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import Log
@@ -48,16 +49,23 @@ class LiveTable(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with one batch of the transformed stream."""
 
-    def start(self, source: Source, every: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    def start(
+        self,
+        source: Source,
+        every: str | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
         """Start or resume the stream.
 
         It runs a batch `every` interval, such as "5 minutes". Without one, it takes in what has arrived
-        and stops.
+        and stops. `settings` apply to this stream alone, which copies the session as it starts.
         """
         stream = self.transform(*[stream_log(self.spark, source, log, files_per_batch) for log in self.logs])
         writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.checkpoint_path}/stream").start()
+        with overriding(self.spark, settings or {}):
+            return writer.option("checkpointLocation", f"{self.checkpoint_path}/stream").start()
 
     def read(self) -> DataFrame:
         """The table as it stands."""

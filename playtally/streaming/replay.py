@@ -41,9 +41,11 @@ def replay(
     live = make_table(spark, f"{folder}/table", f"{folder}/checkpoint")
     logs = read_tables(spark, source, live.logs)
     inbox = {log.name: f"{folder}/inbox/{log.name}" for log in logs}
+    # Every state partition is committed in every batch, and Spark cannot coalesce them.
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for is_due in _delivery_filters(logs.values(), deliveries):
         concurrently(spark, partial(_deliver, logs, is_due, inbox), logs)
-        live.start(inbox).awaitTermination()
+        live.start(inbox, settings=settings).awaitTermination()
     return live.read()
 
 
