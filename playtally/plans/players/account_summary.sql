@@ -8,8 +8,8 @@ WITH logins AS (
     SELECT account_idx, count(*) AS orders, sum(real_price) AS spent
     FROM purchase_cash_log WHERE log_time IS NOT NULL GROUP BY account_idx
 ), closures AS (
-    SELECT account_idx, first(log_type ORDER BY log_time DESC, log_type) AS latest_code
-    FROM (${closure_events}) GROUP BY account_idx
+    SELECT account_idx, first(log_type ORDER BY log_time DESC, log_type) FILTER (log_type IN (0, 1)) AS latest_code
+    FROM withdrawal_log WHERE log_time IS NOT NULL GROUP BY account_idx
 )
 SELECT
     account_idx,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.aggregates import total
 from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
-from playtally.plans.events import ACCOUNT, account_events, closure_events, ends_closed
+from playtally.plans.events import ACCOUNT, account_events, ends_closed
 from playtally.sources.logs import Source, read_tables
 from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG, SIGNUP_LOG, WITHDRAWAL_LOG
 
@@ -34,7 +34,7 @@ def account_summary(spark: SparkSession, source: Source) -> DataFrame:
             devices.select(ACCOUNT, F.lit(1).alias("device")),
             account_events(logouts).select(ACCOUNT, "play_time_sec"),
             account_events(purchases).select(ACCOUNT, F.lit(1).alias("purchase"), "real_price"),
-            closure_events(withdrawals).select(ACCOUNT, "log_time", "log_type"),
+            account_events(withdrawals).select(ACCOUNT, "log_time", "log_type"),
         ]
     )
     return facts.groupBy(ACCOUNT).agg(

@@ -82,7 +82,8 @@ def awkward_rows(seed: int, size: int = 300) -> dict[str, list[tuple]]:
         return start_of(pick(_DAYS)) + timedelta(minutes=pick(_MINUTES)) + pick(_NUDGES)
 
     def account() -> int | None:
-        return pick([None, 7, 7, 7, 7, -1, 0, 2**40, *[rng.randrange(10, 40) for _ in range(4)]])
+        busy, regular, seen_once = 7, rng.randrange(10, 40), rng.randrange(100, 10**6)
+        return pick([None, -1, 0, 2**40, seen_once, *[busy, regular] * 4])
 
     def device() -> str | None:
         return pick(_DEVICES) if rng.random() < 0.3 else f"device-{rng.randrange(size)}"
