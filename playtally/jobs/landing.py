@@ -9,7 +9,7 @@ from playtally.functions.times import date_of
 from playtally.operators.combine import stack
 from playtally.session import concurrently
 from playtally.sources.logs import LANDED_DATE, QUARANTINE, Source, read_tables
-from playtally.sources.partitioned import PartitionedTable, write_partitions
+from playtally.sources.partitioned import PartitionedTable, write_and_list_partitions
 from playtally.sources.schemas import LOGS, Log
 
 
@@ -23,13 +23,15 @@ def land_logs_by_day(spark: SparkSession, source: Source, target: str) -> DataFr
     Returns the `row_count`, `first_time` and `last_time` of each `log_name` and `destination` that
     this run wrote, read back from its files.
     """
+    if str(source).rstrip("/") == target.rstrip("/"):
+        raise ValueError("logs cannot be landed into the folder that they are read from")
     logs = read_tables(spark, source, LOGS)
     return stack(concurrently(spark, lambda log: _land(logs[log], log, f"{target}/{log.name}"), LOGS))
 
 
 def _land(rows: DataFrame, log: Log, path: str) -> DataFrame:
     addressed = rows.withColumn(LANDED_DATE, F.coalesce(date_of(log.time).cast("string"), F.lit(QUARANTINE)))
-    destinations = write_partitions(addressed, path, [LANDED_DATE])
+    destinations = write_and_list_partitions(addressed, path, [LANDED_DATE])
     landed = PartitionedTable(rows.sparkSession, path, addressed.schema, LANDED_DATE).read(destinations)
     return landed.groupBy(F.lit(log.name).alias("log_name"), F.col(LANDED_DATE).alias("destination")).agg(
         F.count("*").alias("row_count"), F.min(log.time).alias("first_time"), F.max(log.time).alias("last_time")

@@ -16,8 +16,8 @@ from playtally.sources import files
 PartitionValues = Collection[date | int | str]
 
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], small: bool = False) -> list:
-    """Replace the partitions in which `rows` fall, and return the non-null values of the first partition column.
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], small: bool = False) -> None:
+    """Replace the partitions in which `rows` fall, and leave all others alone.
 
     Rebalancing splits a large partition over several tasks and files. Partitions known to be `small`
     get one file each, and are written by all cores at once.
@@ -26,9 +26,13 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], sm
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     else:
         rows = rows.hint("rebalance", *partition_by)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def write_and_list_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> list:
+    """Write like `write_partitions`, noting on the way which values the first partition column takes."""
     written = Observation()
-    writer = rows.observe(written, F.collect_set(partition_by[0]).alias("values")).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    write_partitions(rows.observe(written, F.collect_set(partition_by[0]).alias("values")), path, partition_by)
     return sorted(written.get["values"])
 
 

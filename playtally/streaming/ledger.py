@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.operators.calendar import DATE
-from playtally.sources.partitioned import PartitionedTable, write_partitions
+from playtally.sources.partitioned import PartitionedTable, write_and_list_partitions
 
 
 class Ledger:
@@ -24,7 +24,8 @@ class Ledger:
 
     def record(self, entries: DataFrame, batch_id: int) -> list[date]:
         """File a batch's entries, and return their dates."""
-        return write_partitions(entries.withColumn("batch_id", F.lit(batch_id)), self._table.path, [DATE, "batch_id"])
+        filed = entries.withColumn("batch_id", F.lit(batch_id))
+        return write_and_list_partitions(filed, self._table.path, [DATE, "batch_id"])
 
     def read(self, days: Collection[date]) -> DataFrame:
         """The entries of all batches for `days`."""

@@ -24,8 +24,9 @@ FILES_PER_BATCH = 1000
 class LiveTable(ABC):
     """A Parquet table at `path` that a stream keeps current.
 
-    `checkpoint_path` holds how far the logs were read, and whatever else the stream must remember.
-    After a stop Spark repeats the unfinished batch, so `write_batch` must be safe to repeat.
+    `checkpoint_path` holds how far the logs were read, and whatever else the stream must remember. It
+    belongs to this one table: to start over, take new paths for both. After a stop Spark repeats the
+    unfinished batch, so `write_batch` must be safe to repeat.
     """
 
     logs: ClassVar[tuple[Log, ...]]

@@ -2,7 +2,7 @@
 
 The rows are delivered unchanged, in the order in which they were loaded. The stream is stopped after
 each delivery and resumed from its checkpoint for the next. Everything is written to new folders in the
-cluster's shared folder, and each function returns the final table.
+cluster's shared folder, of which only the final table is kept.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from playtally import defaults
 from playtally.functions.times import wall_clock
 from playtally.operators.combine import stack
-from playtally.session import concurrently, scratch_path
+from playtally.session import concurrently, scratch_path, shared_folder
+from playtally.sources.files import working_folder
 from playtally.sources.logs import Source, read_tables
 from playtally.sources.schemas import Log
 from playtally.streaming.closures import WithdrawalState
@@ -37,15 +38,15 @@ def replay(
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Feed the logs of `source` to a new live table in about equal `deliveries`, and return the table."""
-    folder = scratch_path(spark, "replay")
-    live = make_table(spark, f"{folder}/table", f"{folder}/checkpoint")
-    logs = read_tables(spark, source, live.logs)
-    inbox = {log.name: f"{folder}/inbox/{log.name}" for log in logs}
     # Every state partition is committed in every batch, and Spark cannot coalesce them.
     settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for is_due in _delivery_filters(logs.values(), deliveries):
-        concurrently(spark, partial(_deliver, logs, is_due, inbox), logs)
-        live.start(inbox, settings=settings).awaitTermination()
+    with working_folder(spark, shared_folder(spark)) as folder:
+        live = make_table(spark, scratch_path(spark, "replayed"), f"{folder}/checkpoint")
+        logs = read_tables(spark, source, live.logs)
+        inbox = {log.name: f"{folder}/inbox/{log.name}" for log in logs}
+        for is_due in _delivery_filters(logs.values(), deliveries):
+            concurrently(spark, partial(_deliver, logs, is_due, inbox), logs)
+            live.start(inbox, settings=settings).awaitTermination()
     return live.read()
 
 

@@ -72,7 +72,8 @@ WRITING = {
     "land_logs_by_day": previews.preview_landing,
 }
 
-STREAMING = {"quarter_report": replay.stream_daily_stats} | _by_name(
+STREAMING = _by_name(
+    replay.stream_daily_stats,
     replay.stream_account_days,
     replay.stream_login_visits,
     replay.stream_hourly_revenue,

@@ -16,7 +16,7 @@ from tests.datasets import awkward_rows
 from tests.support import Stopped, assert_matches_sql, at, data_files, on, rows_of, write_rows, write_tables
 
 LIVE_TABLES = {
-    "quarter_report": partial(DailyStats, first_day=on("01-01"), last_day=on("03-31")),
+    "stream_daily_stats": partial(DailyStats, first_day=on("01-01"), last_day=on("03-31")),
     "stream_account_days": AccountDays,
     "stream_login_visits": LoginVisits,
     "stream_hourly_revenue": HourlyRevenue,
