@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.plans.events import ACCOUNT, closure_events, ends_closed
 from playtally.sources.schemas import CANCELLATION, CLOSURE, WITHDRAWAL_LOG
 from playtally.streaming.live import AggregatedTable
 
-# Part of the table's layout: a table written with one number cannot be continued with another.
-ACCOUNT_BUCKETS = 32
-
 
 class WithdrawalState(AggregatedTable):
-    """Whether each account is closed, going by the times of its events and not by their order of arrival."""
+    """Whether each account is closed, going by the times of its events and not by their order of arrival.
+
+    Accounts are hashed into `buckets`, and a batch rewrites the buckets of its accounts. For a large table
+    choose more buckets than a batch has accounts. The number must stay the same when the stream is resumed.
+    """
 
     logs = (WITHDRAWAL_LOG,)
     schema = (
@@ -25,6 +26,10 @@ class WithdrawalState(AggregatedTable):
     partition_column = "bucket"
     internal_columns = ("bucket",)
 
+    def __init__(self, spark: SparkSession, path: str, checkpoint_path: str, buckets: int = 32):
+        super().__init__(spark, path, checkpoint_path)
+        self.buckets = buckets
+
     def transform(self, withdrawals: DataFrame) -> DataFrame:
         states = (
             closure_events(withdrawals)
@@ -36,4 +41,4 @@ class WithdrawalState(AggregatedTable):
                 F.count_if(F.col("log_type") == CANCELLATION).alias("cancellations"),
             )
         )
-        return states.withColumn("bucket", F.pmod(F.xxhash64(ACCOUNT), F.lit(ACCOUNT_BUCKETS)).cast("int"))
+        return states.withColumn("bucket", F.pmod(F.xxhash64(ACCOUNT), F.lit(self.buckets)).cast("int"))

@@ -58,7 +58,8 @@ class DailyStats(LedgerTable):
 
     def _remeasure(self, ledger: Ledger, days: Sequence[date]) -> DataFrame:
         """Recompute and keep the measures of `days`, and return those of all dates."""
-        per_date = self.condense(ledger.read(days)).groupBy(DATE)
+        entries = self.condense(ledger.read(days))
+        per_date = self.condense(_count_each_key_once(entries)).groupBy(DATE)
         fresh = per_date.agg(*map(_from_entries, _MEASURES), F.year(DATE).alias("year"))
         measures = PartitionedTable(self.spark, f"{self.checkpoint_path}/measures", fresh.schema, "year")
         measures.update({day.year for day in days}, lambda kept: kept.where(~is_one_of(DATE, days)).unionByName(fresh))
@@ -92,13 +93,17 @@ def _entry(measure: Measure) -> Column:
     return F.when(F.expr(measure.where or "true"), entry)
 
 
+def _count_each_key_once(entries: DataFrame) -> DataFrame:
+    """Given one entry per key, turn those of the distinct counts into amounts of 1."""
+    is_counted = F.col("measure").isin([each.name for each in _MEASURES if each.fold is Fold.DISTINCT])
+    return entries.withColumns(
+        {"key": F.when(~is_counted, F.col("key")), "amount": F.when(is_counted, 1).otherwise(F.col("amount"))}
+    )
+
+
 def _from_entries(measure: Measure) -> Column:
-    """Aggregate of a date's entries, one per measure and key: the value of `measure`."""
+    """Aggregate of a date's entries: the value of `measure`."""
     is_own = F.col("measure") == measure.name
-    if measure.fold is Fold.SUM:
-        value = F.sum(F.when(is_own, F.col("amount")))
-    elif measure.fold is Fold.DISTINCT:
-        value = F.count_if(is_own)
-    else:
-        value = latest_peak(F.when(is_own, F.col("key").try_cast("long")), "time")
-    return value.alias(measure.name)
+    if measure.fold is Fold.PEAK:
+        return latest_peak(F.when(is_own, F.col("key").cast("long")), "time").alias(measure.name)
+    return F.sum(F.when(is_own, F.col("amount"))).alias(measure.name)

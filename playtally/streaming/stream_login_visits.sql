@@ -5,7 +5,7 @@ WITH instants AS (
     WHERE account_idx IS NOT NULL AND log_time IS NOT NULL
     GROUP BY account_idx, log_time
 ), numbered AS (
-    SELECT *, count(*) FILTER (log_time > previous_time + INTERVAL 30 MINUTE)
+    SELECT *, sum(if(log_time > previous_time + INTERVAL 30 MINUTE, 1, 0))
         OVER (PARTITION BY account_idx ORDER BY log_time) AS visit
     FROM instants
 )

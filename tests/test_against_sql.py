@@ -2,6 +2,7 @@
 
 import pytest
 
+from playtally.session import concurrently
 from playtally.sql import load_sql
 from tests.queries import READ_ONLY, STREAMING, WRITING
 from tests.support import assert_matches_sql
@@ -9,7 +10,9 @@ from tests.support import assert_matches_sql
 QUERIES = READ_ONLY | WRITING | STREAMING
 
 
-@pytest.mark.parametrize("source", ["medium_tables", "awkward_tables", "empty_tables"], indirect=True)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, name, source):
-    assert_matches_sql(QUERIES[name](spark, source), load_sql(name), source)
+def test_query_matches_its_sql(spark, name, medium_tables, awkward_tables, empty_tables):
+    def compare(source):
+        assert_matches_sql(QUERIES[name](spark, source), load_sql(name), source)
+
+    concurrently(spark, compare, [medium_tables, awkward_tables, empty_tables])
