@@ -26,16 +26,22 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], sm
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     else:
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    _overwrite(rows, path, partition_by)
 
 
 def write_and_list_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> list:
     """Write like `write_partitions`, noting on the way which values the first partition column takes."""
     written = Observation()
-    write_partitions(rows.observe(written, F.collect_set(partition_by[0]).alias("values")), path, partition_by)
+    # Observed after the shuffle: Spark drops all that precedes an empty one, observations included.
+    observed = rows.hint("rebalance", *partition_by).observe(written, F.collect_set(partition_by[0]).alias("values"))
+    _overwrite(observed, path, partition_by)
     return sorted(written.get["values"])
 
 
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table partitioned by a date, a number or a plain word, with one writer at a time.

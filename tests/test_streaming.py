@@ -67,6 +67,16 @@ def test_neither_arrival_order_nor_a_repeated_batch_changes_the_table(spark, tmp
     assert_matches_sql(final.drop("refresh_time"), load_sql(name), write_tables(tmp_path / "whole", tables))
 
 
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_batch_without_usable_rows_changes_nothing(spark, tmp_path, name):
+    tables = awkward_rows(seed=3, size=60)
+    feed = Feed(spark, tmp_path, LIVE_TABLES[name])
+    feed.deliver(**tables)
+    files_before = data_files(feed.path)
+    feed.deliver(**dict.fromkeys(tables, [(None,)]))
+    assert data_files(feed.path) == files_before != set()
+
+
 def test_a_late_login_joins_two_visits_across_midnight(spark, tmp_path):
     feed = Feed(spark, tmp_path, LoginVisits)
     old_visit = (1, at("01-01 12:00"), at("01-01 12:00"), 1)
