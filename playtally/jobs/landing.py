@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.times import date_of
 from playtally.operators.combine import stack
 from playtally.session import concurrently
-from playtally.sources.logs import LANDED_DATE, QUARANTINE, Source, read_tables
+from playtally.sources.logs import LANDED_DATE, QUARANTINE, Source, read_logs
 from playtally.sources.partitioned import PartitionedTable, write_and_list_partitions
 from playtally.sources.schemas import LOGS, Log
 
@@ -25,7 +25,7 @@ def land_logs_by_day(spark: SparkSession, source: Source, target: str) -> DataFr
     """
     if str(source).rstrip("/") == target.rstrip("/"):
         raise ValueError("logs cannot be landed into the folder that they are read from")
-    logs = read_tables(spark, source, LOGS)
+    logs = read_logs(spark, source)
     return stack(concurrently(spark, lambda log: _land(logs[log], log, f"{target}/{log.name}"), LOGS))
 
 

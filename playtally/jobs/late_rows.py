@@ -16,8 +16,8 @@ from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
 from playtally.plans.daily.report import report_on, reported_day
 from playtally.sources import files
-from playtally.sources.logs import Source, read_tables, timed_between
-from playtally.sources.schemas import LOGS, SIGNUP_LOG, Log
+from playtally.sources.logs import Source, read_logs, timed_between
+from playtally.sources.schemas import SIGNUP_LOG, Log
 from playtally.sources.stats_store import StatsStore
 
 logger = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ def refresh_late_rows(
     """
     yesterday, _ = reported_day(now)
     days = date_range(first_day, last_day or yesterday)
-    logs = read_tables(spark, source, LOGS)
+    logs = read_logs(spark, source)
     if loaded_before is not None:
         cutoff = wall_clock(require_wall_clock(loaded_before, "loaded_before"))
         is_loaded = F.col("load_time").isNull() | (F.col("load_time") < cutoff)

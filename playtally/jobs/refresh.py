@@ -16,8 +16,8 @@ from playtally.plans.daily.metrics import METRICS
 from playtally.plans.daily.report import daily_report, report_on
 from playtally.plans.stored import overall_rows
 from playtally.session import materialize
-from playtally.sources.logs import Source, read_tables
-from playtally.sources.schemas import LOGS, STAT_KEY
+from playtally.sources.logs import Source, read_logs
+from playtally.sources.schemas import STAT_KEY
 from playtally.sources.stats_store import StatsStore
 
 logger = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def backfill_daily_stats(
         store.recover()
         days = incomplete_dates(store.read(days).where(F.col("refresh_time") == wall_clock(refresh_time)), days)
 
-    logs = read_tables(spark, source, LOGS)
+    logs = read_logs(spark, source)
     for start in range(0, len(days), days_per_write):
         part = days[start : start + days_per_write]
         store.upsert(report_on(logs, part), refresh_time)
@@ -91,7 +91,7 @@ def catch_up_missed_days(
         return stored.drop("refresh_time").withColumn("action", F.lit(None).cast("string"))
 
     known_keys = stored.select(*STAT_KEY, F.lit("updated").alias("action")).distinct()
-    report = report_on(read_tables(spark, source, LOGS), missed)
+    report = report_on(read_logs(spark, source), missed)
     written = materialize(report.join(known_keys, list(STAT_KEY), "left").fillna({"action": "inserted"}))
     store.upsert(written, refresh_time)
     logger.info("caught up on %d dates", len(missed))

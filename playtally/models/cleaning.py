@@ -15,8 +15,8 @@ from playtally.operators.skew import salted_join
 from playtally.plans.daily.report import report_on
 from playtally.plans.events import ACCOUNT, is_plausible_session, is_successful_probe
 from playtally.session import materialize
-from playtally.sources.logs import Source, read_tables, timed_between
-from playtally.sources.schemas import CCU_LOG, LOGOUT_LOG, LOGS, SIGNUP_LOG, Log
+from playtally.sources.logs import Source, read_logs, timed_between
+from playtally.sources.schemas import CCU_LOG, LOGOUT_LOG, SIGNUP_LOG, Log
 
 # This many account numbers take 8 MB.
 MAX_BROADCAST_ACCOUNTS = 1_000_000
@@ -37,7 +37,7 @@ def cleaned_report(
     start, end = start_of(first_day), start_of(last_day) + ONE_DAY
     logs = {
         log: timed_between(rows, log, None if log is SIGNUP_LOG else start, end)
-        for log, rows in read_tables(spark, source, LOGS).items()
+        for log, rows in read_logs(spark, source).items()
     }
     return report_on(clean_logs(logs, suspicious_accounts(spark, source).where("is_suspicious")), days)
 

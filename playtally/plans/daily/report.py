@@ -15,8 +15,8 @@ from playtally.operators.calendar import DATE, calendar, is_one_of
 from playtally.operators.combine import align
 from playtally.plans.daily.measures import NO_DELAY, Measure, by_log, dated, measure
 from playtally.plans.daily.metrics import METRICS, Metric, measures_of, to_long_form
-from playtally.sources.logs import Source, read_tables, timed_between, timed_on
-from playtally.sources.schemas import LOGS, WITHDRAWAL_LOG, Log
+from playtally.sources.logs import Source, read_logs, timed_between, timed_on
+from playtally.sources.schemas import WITHDRAWAL_LOG, Log
 
 
 def daily_report(spark: SparkSession, source: Source, now: datetime) -> DataFrame:
@@ -25,13 +25,13 @@ def daily_report(spark: SparkSession, source: Source, now: datetime) -> DataFram
     Closures and their cancellations are counted up to `now`, all else up to the midnight before it.
     """
     day, run_delay = reported_day(now)
-    return to_long_form(metrics_on(read_tables(spark, source, LOGS), METRICS, [day], run_delay))
+    return to_long_form(metrics_on(read_logs(spark, source), METRICS, [day], run_delay))
 
 
 def backfill_report(spark: SparkSession, source: Source, first_day: date, last_day: date) -> DataFrame:
     """The daily report of every date from `first_day` to `last_day`, as if run at each following midnight."""
     days = date_range(first_day, last_day)
-    return report_on(read_tables(spark, source, LOGS), days)
+    return report_on(read_logs(spark, source), days)
 
 
 def report_on(logs: Mapping[Log, DataFrame], days: Sequence[date]) -> DataFrame:

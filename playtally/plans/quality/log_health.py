@@ -13,7 +13,7 @@ from playtally.functions.times import date_of, is_midnight
 from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
 from playtally.plans.events import ACCOUNT, timed_events
-from playtally.sources.logs import Source, read_tables
+from playtally.sources.logs import Source, read_logs
 from playtally.sources.schemas import CANCELLATION, CLOSURE, LOGS, SIGNUP_LOG, Log
 
 # What makes a value impossible, by column.
@@ -47,7 +47,7 @@ def log_inventory(spark: SparkSession, source: Source) -> DataFrame:
             F.min(log.time).alias("first_time"),
             F.max(log.time).alias("last_time"),
         )
-        for log, rows in read_tables(spark, source, LOGS).items()
+        for log, rows in read_logs(spark, source).items()
     )
 
 
@@ -59,7 +59,7 @@ def log_lateness(spark: SparkSession, source: Source) -> DataFrame:
     """
     arrivals = stack(
         timed_events(rows, log.time).select(F.lit(log.name).alias("log_name"), DATE, "load_time")
-        for log, rows in read_tables(spark, source, LOGS).items()
+        for log, rows in read_logs(spark, source).items()
     )
     hours_past_day_end = (F.datediff(date_of("load_time"), DATE) - 1) * 24 + F.hour("load_time")
     return (
@@ -81,7 +81,7 @@ def log_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     The checks are `null_time`, `time_after_load`, `repeated` (copies that differ at most in their
     load time), `null_account`, `unknown_account` (one with no signup row) and `bad_value`.
     """
-    logs = read_tables(spark, source, LOGS)
+    logs = read_logs(spark, source)
     per_account = stack(_defects_per_account(rows, log) for log, rows in logs.items())
     has_signup = F.bool_or(F.col("log_name") == SIGNUP_LOG.name).over(Window.partitionBy(ACCOUNT))
     judged = per_account.withColumns(

@@ -14,8 +14,8 @@ from playtally.operators.calendar import DATE
 from playtally.plans.daily.measures import SIGNUP_HISTORY, dated, measure
 from playtally.plans.daily.metrics import METRICS, measures_of, to_long_form
 from playtally.plans.daily.report import derive_metrics, measures_on, report_on
-from playtally.sources.logs import Source, read_tables, timed_between
-from playtally.sources.schemas import LOGS, SIGNUP_LOG, STAT_SLOTS
+from playtally.sources.logs import Source, read_logs, timed_between
+from playtally.sources.schemas import SIGNUP_LOG, STAT_SLOTS
 
 
 def report_revisions(
@@ -31,7 +31,7 @@ def report_revisions(
     load time. The settled value counts all rows. Both cover calendar days.
     """
     days = date_range(first_day, last_day)
-    logs = read_tables(spark, source, LOGS)
+    logs = read_logs(spark, source)
     # The earliest date whose run finds a row loaded.
     visible_from = date_of(F.col("load_time") - seconds(run_hour * HOUR))
     punctual = {

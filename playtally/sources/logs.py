@@ -23,7 +23,7 @@ from pyspark.sql.types import DataType, DecimalType
 from playtally.functions.times import date_of, wall_clock
 from playtally.session import concurrently
 from playtally.sources import files
-from playtally.sources.schemas import Log, Table
+from playtally.sources.schemas import LOGS, Log, Table
 
 # The partition column of landed logs: a row's date as YYYY-MM-DD, or QUARANTINE if it has no time.
 LANDED_DATE = "log_date"
@@ -117,15 +117,25 @@ def read_tables(spark: SparkSession, source: Source, tables: Iterable[AnyTable])
     return dict(zip(tables, concurrently(spark, lambda table: read_table(spark, source, table), tables)))
 
 
+def read_logs(spark: SparkSession, source: Source) -> dict[Log, DataFrame]:
+    """All eight logs of `source`, with their declared types."""
+    return read_tables(spark, source, LOGS)
+
+
 def stream_log(spark: SparkSession, source: Source, log: Log, files_per_batch: int) -> DataFrame:
-    """One log of `source` as a stream with its declared schema. A log kept as files must be a folder."""
+    """One log of `source` as a stream with its declared types. A log kept as files must be a folder.
+
+    The files that are already there are checked as in a batch read, since a stream would take a missing
+    column for nulls.
+    """
     location = locate(spark, source, log)
     if isinstance(location, DataFrame):
         return conform(location, log)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if isinstance(location, Catalog):
         return conform(reader.table(location.name), log)
-    return reader.load(location.path, location.format, log.schema, **location.options)
+    schema = open_location(spark, location, log).schema
+    return conform(reader.load(location.path, location.format, schema, **location.options), log)
 
 
 def timed_between(rows: DataFrame, log: Log, start: datetime | None, end: datetime) -> DataFrame:

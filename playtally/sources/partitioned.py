@@ -46,7 +46,8 @@ def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
 class PartitionedTable:
     """A table partitioned by a date, a number or a plain word, with one writer at a time.
 
-    Any Parquet reader can read it, but one that reads during a write may miss a partition.
+    Any Parquet reader can read it, but one that reads during a write may miss a partition, and a
+    DataFrame read before a write must be read anew after it.
     """
 
     spark: SparkSession

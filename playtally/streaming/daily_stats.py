@@ -85,11 +85,9 @@ class DailyStats(LedgerTable):
 
 def _entry(measure: Measure) -> Column:
     """A sum contributes an `amount`. Distinct counts and peaks contribute their value as a `key`."""
-    value, nothing = F.expr(measure.value), F.lit(None)
+    value, nothing = F.expr(measure.value), F.lit(None).cast("long")
     key, amount = (nothing, value) if measure.fold is Fold.SUM else (value, nothing)
-    entry = F.struct(
-        F.lit(measure.name).alias("measure"), key.cast("string").alias("key"), amount.cast("long").alias("amount")
-    )
+    entry = F.struct(F.lit(measure.name).alias("measure"), key.cast("string").alias("key"), amount.alias("amount"))
     return F.when(F.expr(measure.where or "true"), entry)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playtally.operators.calendar import DATE
-from playtally.session import overriding
+from playtally.session import concurrently, overriding
 from playtally.sources.logs import Source, stream_log
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import Log
@@ -62,8 +62,8 @@ class LiveTable(ABC):
         It runs a batch `every` interval, such as "5 minutes". Without one, it takes in what has arrived
         and stops. `settings` apply to this stream alone, which copies the session as it starts.
         """
-        stream = self.transform(*[stream_log(self.spark, source, log, files_per_batch) for log in self.logs])
-        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        streams = concurrently(self.spark, lambda log: stream_log(self.spark, source, log, files_per_batch), self.logs)
+        writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with overriding(self.spark, settings or {}):
             return writer.option("checkpointLocation", f"{self.checkpoint_path}/stream").start()

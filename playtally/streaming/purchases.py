@@ -68,7 +68,7 @@ class EarlyPurchases(LedgerTable):
 
     def condense(self, batch: DataFrame) -> DataFrame:
         per_instant = batch.groupBy(DATE, ACCOUNT, "log_time", "is_signup")
-        return per_instant.agg(F.count("*").alias("row_count"), total("real_price").alias("revenue"))
+        return per_instant.agg(F.count("*").alias("row_count"), F.sum("real_price").alias("revenue"))
 
     def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
         signup_days = sorted({*days, *(day - ONE_DAY for day in days)})
@@ -105,7 +105,7 @@ def _first_day_totals(signups: DataFrame, purchases: DataFrame) -> DataFrame:
         .groupBy(ACCOUNT, "signup_time")
         .agg(
             F.sum(F.col("sign") * F.col("purchases_so_far")).alias("purchases"),
-            F.sum(F.col("sign") * F.col("revenue_so_far")).alias("revenue"),
+            total(F.col("sign") * F.col("revenue_so_far")).alias("revenue"),
             F.min("purchase_time_so_far").alias("first_purchase_time"),
         )
     )

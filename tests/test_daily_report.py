@@ -9,8 +9,8 @@ from playtally.dates import ONE_DAY, start_of
 from playtally.plans.daily import series
 from playtally.plans.daily.metrics import METRICS
 from playtally.plans.daily.report import backfill_report, daily_report, report_on
-from playtally.sources.logs import read_tables
-from playtally.sources.schemas import LOGS, STAT_SLOTS
+from playtally.sources.logs import read_logs
+from playtally.sources.schemas import STAT_SLOTS
 from tests.support import assert_same_rows, at, frame, on, rows_of, write_tables
 
 LEAP_DAY_AT_SIX = [6, 5, 3, 2, 4_000_000_000, 6, 9, at("02-29 03:00"), 2, 1, 3, 1020, "2.67", "2.13", 2, 8]
@@ -66,7 +66,7 @@ def test_decimal_prices_are_cut_once_from_the_total(spark):
 def test_a_backfill_equals_its_midnight_runs_and_any_subset_of_its_dates(spark, awkward_tables):
     whole = rows_of(backfill_report(spark, awkward_tables, date(2023, 12, 29), on("04-02")))
     days = [on("01-01"), on("02-29"), on("03-10"), on("03-20")]
-    subset = report_on(read_tables(spark, awkward_tables, LOGS), days)
+    subset = report_on(read_logs(spark, awkward_tables), days)
     assert_same_rows(subset, [row for row in whole if row[0] in days])
     single = daily_report(spark, awkward_tables, start_of(on("03-11")))
     assert_same_rows(single, [row for row in whole if row[0] == on("03-10")])
@@ -82,7 +82,7 @@ def test_metrics_obey_their_laws(spark, medium_tables):
 
 
 def test_the_report_does_not_depend_on_partitioning_or_optional_columns(spark, awkward_tables):
-    logs = read_tables(spark, awkward_tables, LOGS)
+    logs = read_logs(spark, awkward_tables)
     scattered = {log.name: rows.select(*log.required).repartition(7) for log, rows in logs.items()}
     now = at("03-01 06:00")
     assert_same_rows(daily_report(spark, scattered, now), daily_report(spark, awkward_tables, now))

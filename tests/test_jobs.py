@@ -16,7 +16,7 @@ from playtally.jobs.repair import repair_stored_stats
 from playtally.jobs.staged import upsert_stats
 from playtally.plans.daily.report import backfill_report, daily_report, report_on
 from playtally.plans.quality.log_health import log_quality_report
-from playtally.sources.logs import read_table, read_tables
+from playtally.sources.logs import read_logs, read_table
 from playtally.sources.schemas import GAME_STAT, LOGS
 from playtally.sources.stats_store import StatsStore
 from tests.datasets import LEAP_DAY_LOGS
@@ -50,7 +50,7 @@ def test_a_rerun_adds_no_rows_and_picks_up_late_ones(spark, leap_day_tables, sto
 
 
 def test_a_failure_while_computing_writes_nothing(spark, leap_day_tables, store_path):
-    logs = {log.name: rows for log, rows in read_tables(spark, leap_day_tables, LOGS).items()}
+    logs = {log.name: rows for log, rows in read_logs(spark, leap_day_tables).items()}
     logs["ccu_log"] = logs["ccu_log"].withColumn("ccu_count", F.raise_error("unreadable sample").cast("int"))
     with pytest.raises(PySparkException, match="unreadable sample"):
         refresh_daily_stats(spark, logs, store_path, NOW)
@@ -171,7 +171,7 @@ def test_landed_logs_serve_as_a_source(spark, awkward_tables, landed_twice):
     days = [on("01-01"), on("03-10")]
     for query in (
         lambda source: daily_report(spark, source, NOW),
-        lambda source: report_on(read_tables(spark, source, LOGS), days),
+        lambda source: report_on(read_logs(spark, source), days),
         lambda source: log_quality_report(spark, source),
     ):
         assert_same_rows(query(landed_twice), query(awkward_tables))

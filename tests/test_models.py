@@ -16,8 +16,8 @@ from playtally.models.propensity import churn_scores, first_purchase_scores
 from playtally.models.segments import TRAITS, player_segments
 from playtally.models.suspicion import suspicious_accounts
 from playtally.plans.events import first_signups
-from playtally.sources.logs import read_tables, timed_between
-from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG, LOGS, PURCHASE_LOG, SIGNUP_LOG
+from playtally.sources.logs import read_logs, read_tables, timed_between
+from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG, SIGNUP_LOG
 from playtally.sql import load_sql
 from tests.support import assert_matches_sql, assert_same_rows, at, fetch, write_tables
 
@@ -29,7 +29,7 @@ def area_under_curve(scores, outcomes):
 
 
 def logs_before(spark, source, day):
-    logs = read_tables(spark, source, LOGS)
+    logs = read_logs(spark, source)
     return {log.name: timed_between(rows, log, None, start_of(day)) for log, rows in logs.items()}
 
 

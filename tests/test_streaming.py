@@ -1,11 +1,14 @@
 """Live tables under random arrival orders, stops and restarts."""
 
 import random
+from decimal import Decimal
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playtally.sources.logs import SourceError
+from playtally.sources.schemas import LOGIN_LOG, LOGS
 from playtally.sql import load_sql
 from playtally.streaming.closures import WithdrawalState
 from playtally.streaming.concurrency import CcuWindows
@@ -13,7 +16,7 @@ from playtally.streaming.daily_stats import DailyStats
 from playtally.streaming.logins import AccountDays, LoginVisits
 from playtally.streaming.purchases import EarlyPurchases, HourlyRevenue
 from tests.datasets import awkward_rows
-from tests.support import Stopped, assert_matches_sql, at, data_files, on, rows_of, write_rows, write_tables
+from tests.support import Stopped, assert_matches_sql, at, data_files, frame, on, rows_of, write_rows, write_tables
 
 LIVE_TABLES = {
     "stream_daily_stats": partial(DailyStats, first_day=on("01-01"), last_day=on("03-31")),
@@ -77,6 +80,23 @@ def test_a_batch_without_usable_rows_changes_nothing(spark, tmp_path, name):
     assert data_files(feed.path) == files_before != set()
 
 
+def test_a_stream_does_not_start_on_files_that_lack_a_required_column(spark, tmp_path):
+    write_rows(tmp_path / "purchase_cash_log" / "1.parquet", LOGIN_LOG, [(at("01-01 10:00"), 1)])
+    with pytest.raises(SourceError, match="real_price"):
+        HourlyRevenue(spark, f"{tmp_path}/table", f"{tmp_path}/checkpoint").start(tmp_path)
+
+
+def test_streamed_decimal_prices_are_cut_once_from_the_total(spark, tmp_path):
+    for log in LOGS:
+        (tmp_path / log.name).mkdir()
+    rows = [(at(f"01-01 10:0{minute}"), 1, Decimal("0.70")) for minute in range(3)]
+    purchases = frame(spark, "log_time timestamp_ntz, account_idx bigint, real_price decimal(9,2)", rows)
+    purchases.write.mode("append").parquet(f"{tmp_path}/purchase_cash_log")
+    live = DailyStats(spark, f"{tmp_path}/table", f"{tmp_path}/checkpoint", on("01-01"), on("01-01"))
+    live.start(tmp_path).awaitTermination()
+    assert rows_of(live.read().where("type = 5").select("value_bigint")) == [(2,)]
+
+
 def test_a_late_login_joins_two_visits_across_midnight(spark, tmp_path):
     feed = Feed(spark, tmp_path, LoginVisits)
     old_visit = (1, at("01-01 12:00"), at("01-01 12:00"), 1)
