@@ -127,6 +127,7 @@ _OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per entry of `COMMANDS`."""
     parser = argparse.ArgumentParser(prog="playtally", description="Daily statistics and player analytics on Spark.")
+    parser.add_argument("--spark-log-level", default="ERROR", metavar="LEVEL", help="default: %(default)s")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for function in COMMANDS:
         description = inspect.getdoc(function)
@@ -163,8 +164,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     function, output, show = (arguments.pop(name) for name in ("function", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
+    spark = get_session()
+    spark.sparkContext.setLogLevel(arguments.pop("spark_log_level"))
     try:
-        result = function(get_session(), **arguments)
+        result = function(spark, **arguments)
     except ValueError as error:
         print(f"playtally: {error}", file=sys.stderr)
         return 2

@@ -1,27 +1,13 @@
-"""Checks and small calculations on the dates and times that callers pass to jobs."""
+"""Small calculations on the dates and times that callers pass to jobs."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
-ONE_DAY = timedelta(days=1)
-
-
-def require_wall_clock(moment: datetime | None, name: str) -> datetime:
-    """Return `moment` if it is a time without a zone, like the times in the logs."""
-    if not isinstance(moment, datetime):
-        raise ValueError(f"{name} must be a datetime, got {moment!r}")
-    if moment.tzinfo is not None:
-        raise ValueError(f"{name} must be a wall-clock time without a zone, got {moment.isoformat()}")
-    return moment
+from playtally.validation import require_date, require_wall_clock
 
-
-def require_date(day: date | None, name: str) -> date:
-    """Return `day` if it is a plain date."""
-    if not isinstance(day, date) or isinstance(day, datetime):
-        raise ValueError(f"{name} must be a date, got {day!r}")
-    return day
+ONE_DAY = timedelta(days=1)
 
 
 def stamp_or_now(refresh_time: datetime | None) -> datetime:

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.times import date_of
+from playtally.dates import start_of
+from playtally.functions.times import date_of, wall_clock
 from playtally.operators.combine import stack
 from playtally.session import concurrently
 from playtally.sources.logs import LANDED_DATE, QUARANTINE, Source, read_logs
 from playtally.sources.partitioned import PartitionedTable, write_and_list_partitions
 from playtally.sources.schemas import LOGS, Log
+from playtally.validation import require_date
 
 
-def land_logs_by_day(spark: SparkSession, source: Source, target: str) -> DataFrame:
+def land_logs_by_day(spark: SparkSession, source: Source, target: str, first_day: date | None = None) -> DataFrame:
     """Write every log row, unchanged, to `<target>/<log>/log_date=<its date>`.
 
     Rows without a time go to `log_date=quarantine`. A rerun replaces the partitions that it has rows
     for, so the source must hold those dates in full; dates that have left the source stay landed.
-    `target` then serves as the source of any other job.
+    With `first_day`, earlier dates are left as they are, which suits a daily run over the dates that
+    may still get late rows. `target` then serves as the source of any other job.
 
     Returns the `row_count`, `first_time` and `last_time` of each `log_name` and `destination` that
     this run wrote, read back from its files.
@@ -26,6 +31,9 @@ def land_logs_by_day(spark: SparkSession, source: Source, target: str) -> DataFr
     if str(source).rstrip("/") == target.rstrip("/"):
         raise ValueError("logs cannot be landed into the folder that they are read from")
     logs = read_logs(spark, source)
+    if first_day is not None:
+        start = wall_clock(start_of(require_date(first_day, "first_day")))
+        logs = {log: rows.where(F.col(log.time).isNull() | (F.col(log.time) >= start)) for log, rows in logs.items()}
     return stack(concurrently(spark, lambda log: _land(logs[log], log, f"{target}/{log.name}"), LOGS))
 
 

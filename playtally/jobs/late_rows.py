@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.dates import ONE_DAY, date_range, require_wall_clock, start_of
+from playtally.dates import ONE_DAY, date_range, start_of
 from playtally.functions.times import date_of, wall_clock
 from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
@@ -19,6 +19,7 @@ from playtally.sources import files
 from playtally.sources.logs import Source, read_logs, timed_between
 from playtally.sources.schemas import SIGNUP_LOG, Log
 from playtally.sources.stats_store import StatsStore
+from playtally.validation import require_wall_clock
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +53,9 @@ def refresh_late_rows(
     a later run; set it a little in the past if loads take time to become visible. A row without a
     `load_time` counts whenever its date is computed, but never causes a rerun.
 
+    New rows are looked for from `first_day` on, and among all signups. With landed logs, a `first_day`
+    that moves along with the runs therefore spares them from reading the older dates at all.
+
     Progress is saved last, so a run that stops is simply repeated by the next one.
     """
     yesterday, _ = reported_day(now)
@@ -65,7 +69,8 @@ def refresh_late_rows(
     store = StatsStore(spark, store_path)
     store.recover()
     previous = read_progress(store)
-    current = set(untouched_dates(logs, previous)) if previous else set()
+    covered = [day for day in days if previous and previous.first_day <= day <= previous.last_day]
+    current = untouched_dates(logs, covered, previous.loaded_before) if covered else set()
     due = [day for day in days if day not in current]
     if due:
         store.upsert(report_on(logs, due), now)
@@ -74,23 +79,22 @@ def refresh_late_rows(
     return due
 
 
-def untouched_dates(logs: Mapping[Log, DataFrame], previous: Progress) -> list[date]:
-    """The dates of the `previous` run that no row loaded since then has a bearing on.
+def untouched_dates(logs: Mapping[Log, DataFrame], days: Sequence[date], loaded_since: datetime) -> set[date]:
+    """Those of the ordered `days` on which no row loaded from `loaded_since` on has a bearing.
 
     A row touches the date it is timed on. A signup also touches all later dates, through total users.
     """
-    end = start_of(previous.last_day) + ONE_DAY
-    is_new = F.col("load_time") >= wall_clock(previous.loaded_before)
+    start, end = start_of(days[0]), start_of(days[-1]) + ONE_DAY
+    is_new = F.col("load_time") >= wall_clock(loaded_since)
     arrivals = stack(
-        timed_between(rows.where(is_new), log, None, end).select(
+        timed_between(rows.where(is_new), log, None if log is SIGNUP_LOG else start, end).select(
             date_of(log.time).alias(DATE), F.lit(log is SIGNUP_LOG).alias("is_signup")
         )
         for log, rows in logs.items()
     )
     touched = dict(arrivals.groupBy(DATE).agg(F.bool_or("is_signup")).collect())
     first_signup = min((day for day, has_signup in touched.items() if has_signup), default=date.max)
-    covered = date_range(previous.first_day, previous.last_day)
-    return [day for day in covered if day < first_signup and day not in touched]
+    return {day for day in days if day < first_signup and day not in touched}
 
 
 def read_progress(store: StatsStore) -> Progress | None:

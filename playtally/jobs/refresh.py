@@ -19,6 +19,7 @@ from playtally.session import materialize
 from playtally.sources.logs import Source, read_logs
 from playtally.sources.schemas import STAT_KEY
 from playtally.sources.stats_store import StatsStore
+from playtally.validation import require_positive
 
 logger = logging.getLogger(__name__)
 
@@ -54,8 +55,7 @@ def backfill_daily_stats(
     """
     days = date_range(first_day, last_day)
     refresh_time = stamp_or_now(refresh_time)
-    if days_per_write < 1:
-        raise ValueError(f"days_per_write must be at least 1, got {days_per_write}")
+    require_positive(days_per_write, "days_per_write")
     store = StatsStore(spark, store_path)
     if resume:
         store.recover()

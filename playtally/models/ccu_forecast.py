@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally import defaults
-from playtally.dates import require_date, start_of
+from playtally.dates import start_of
 from playtally.functions.ratios import ratio
 from playtally.functions.times import HOUR, date_of, hour_start, seconds, wall_clock
 from playtally.operators.calendar import by_date
@@ -16,6 +16,7 @@ from playtally.operators.combine import align
 from playtally.plans.events import usable_samples
 from playtally.sources.logs import Source, read_table, timed_between
 from playtally.sources.schemas import CCU_LOG
+from playtally.validation import require_date, require_positive
 
 LEVEL_DAYS = 14
 
@@ -29,6 +30,7 @@ def ccu_forecast(
     weeks. Each is the median of what the earlier ones leave unexplained, so outages and launch days do
     not bend it. Only samples before `cutoff` are used, reduced first to one row per hour.
     """
+    require_positive(hours, "hours")
     start = start_of(require_date(cutoff, "cutoff"))
     samples = timed_between(read_table(spark, source, CCU_LOG), CCU_LOG, None, start + timedelta(hours=hours))
     observed = (

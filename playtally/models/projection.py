@@ -11,6 +11,7 @@ from playtally.operators.calendar import DATE, by_date, date_span
 from playtally.plans.events import ACCOUNT, account_snapshot, active_days
 from playtally.sources.logs import Source, read_table
 from playtally.sources.schemas import LOGIN_SNAPSHOT
+from playtally.validation import require_positive
 
 # Each state's range of days since the account was last active.
 STATES = {"active": (0, 0), "recent": (1, 6), "lapsed": (7, 29), "dormant": (30, 2**30)}
@@ -23,6 +24,7 @@ def active_user_projection(spark: SparkSession, source: Source, days: int = 90)
     next one. The rates are those of the whole history, and no new accounts join. They are counted from
     the length of the idle spell after each active date, without a row per account and calendar date.
     """
+    require_positive(days, "days")
     snapshot = read_table(spark, source, LOGIN_SNAPSHOT)
     last_snapshot = date_span(account_snapshot(snapshot))["last"]
     visits = active_days(snapshot).withColumn("next_date", F.lead(DATE).over(by_date(ACCOUNT)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import defaults
-from playtally.dates import require_date, start_of
+from playtally.dates import start_of
 from playtally.functions.aggregates import total
 from playtally.models.activity import ACTIVITY_LOGS, activity_events, daily_totals
 from playtally.models.linear import fit_probability
@@ -22,6 +22,7 @@ from playtally.plans.events import ACCOUNT, first_signups
 from playtally.session import materialize
 from playtally.sources.logs import Source, read_tables, timed_between
 from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG, SIGNUP_LOG
+from playtally.validation import require_date
 
 HORIZON_DAYS = 14
 

@@ -12,6 +12,7 @@ from playtally.operators.calendar import DATE
 from playtally.plans.events import ACCOUNT
 from playtally.session import concurrently, materialize
 from playtally.sources.logs import Source, read_tables
+from playtally.validation import require_positive
 
 TRAITS = ("sessions", "login_days", "play_seconds", "revenue")
 
@@ -23,6 +24,7 @@ def player_segments(spark: SparkSession, source: Source, segments: int = 5, atte
     settle on a poor solution, so the tightest of several `attempts` is kept. Segments are numbered from
     0 for the least engaged upward, which keeps their meaning steady from run to run.
     """
+    require_positive(attempts, "attempts")
     players = materialize(_traits(activity_events(read_tables(spark, source, ACTIVITY_LOGS))))
     points = _with_points(players)
     if points is None:

@@ -10,13 +10,14 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.dates import ONE_DAY, date_range, has_gaps, require_wall_clock, start_of
+from playtally.dates import ONE_DAY, date_range, has_gaps, start_of
 from playtally.operators.calendar import DATE, calendar, is_one_of
 from playtally.operators.combine import align
 from playtally.plans.daily.measures import NO_DELAY, Measure, by_log, dated, measure
 from playtally.plans.daily.metrics import METRICS, Metric, measures_of, to_long_form
 from playtally.sources.logs import Source, read_logs, timed_between, timed_on
 from playtally.sources.schemas import WITHDRAWAL_LOG, Log
+from playtally.validation import require_wall_clock
 
 
 def daily_report(spark: SparkSession, source: Source, now: datetime) -> DataFrame:

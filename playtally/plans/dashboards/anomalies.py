@@ -12,6 +12,7 @@ from playtally.operators.combine import stack
 from playtally.plans.daily import measures as m
 from playtally.plans.events import timed_events
 from playtally.sources.logs import Source, read_tables
+from playtally.validation import require_positive
 
 _WATCHED = (m.SIGNUPS, m.SESSIONS, m.REVENUE, m.PLAY_SECONDS)
 
@@ -24,6 +25,7 @@ def metric_anomalies(spark: SparkSession, source: Source, baseline_days: int = 2
     an anomaly if that distance exceeds `threshold`. A date without rows counts as 0, so that a lost
     log shows up.
     """
+    require_positive(baseline_days, "baseline_days")
     logs = read_tables(spark, source, [each.log for each in _WATCHED])
     series = stack(
         m.measure(timed_events(logs[each.log]), [each], DATE).select(

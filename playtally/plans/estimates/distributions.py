@@ -11,6 +11,7 @@ from playtally.plans.events import measured_sessions
 from playtally.plans.sessions.lengths import PERCENTS
 from playtally.sources.logs import Source, read_table
 from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG
+from playtally.validation import require_positive
 
 # A KLL sketch of this size takes about 100 KB and is off by less than 0.1% in rank, 99 times in 100.
 QUANTILE_SKETCH_SIZE = 4000
@@ -43,6 +44,7 @@ def approx_heavy_devices(spark: SparkSession, source: Source, one_in: int = 1000
     A frequent-items sketch with ten times `one_in` counters never underestimates, and overestimates by
     at most 0.35 of the threshold. So every key above the threshold is found, and none below 0.65 of it.
     """
+    require_positive(one_in, "one_in")
     logins = read_table(spark, source, LOGIN_LOG).where(F.col("device_key") != "")
     counters = F.lit(10 * one_in)
     groups = logins.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(

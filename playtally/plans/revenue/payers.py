@@ -13,6 +13,7 @@ from playtally.operators.ranking import with_ranks
 from playtally.plans.events import ACCOUNT, account_events
 from playtally.sources.logs import Source, read_table
 from playtally.sources.schemas import PURCHASE_LOG
+from playtally.validation import require_positive
 
 # A month's payers first compete in this many separate heats.
 _HEATS = 1024
@@ -24,6 +25,7 @@ def top_payers(spark: SparkSession, source: Source, top: int = 100) -> DataFrame
     The lower account number wins a tie. Only the leaders of each heat meet in a month's final
     ranking, and each heat's winner carries its revenue along.
     """
+    require_positive(top, "top")
     purchases = account_events(read_table(spark, source, PURCHASE_LOG))
     payers = (
         purchases.groupBy(month_start(DATE).alias("month_start"), ACCOUNT)

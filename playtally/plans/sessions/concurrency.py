@@ -24,6 +24,7 @@ from playtally.operators.ordered import with_next
 from playtally.plans.events import is_plausible_session, timed_events, usable_samples
 from playtally.sources.logs import Source, read_table
 from playtally.sources.schemas import CCU_LOG, LOGOUT_LOG
+from playtally.validation import require_positive
 
 # How long a sample is trusted when no other follows.
 SAMPLE_LIFE_SECONDS = 30 * MINUTE
@@ -97,6 +98,7 @@ def time_weighted_ccu(spark: SparkSession, source: Source, sample_life: int = SA
     A sample holds until the next one, for `sample_life` seconds at most. Samples within one second count
     as their largest. `covered_seconds` tells how much of the date the mean rests on.
     """
+    require_positive(sample_life, "sample_life")
     samples = (
         usable_samples(read_table(spark, source, CCU_LOG))
         .groupBy((epoch_seconds("ccu_time") * MICROS).alias("start"))
@@ -119,6 +121,7 @@ def ccu_sampling_gaps(spark: SparkSession, source: Source, longer_than: int = SA
     Such a gap cannot lie inside a slot of that length, so only the first and last sample of each slot
     are compared. Their number depends on the length of the history, not on how densely it is sampled.
     """
+    require_positive(longer_than, "longer_than")
     slots = (
         usable_samples(read_table(spark, source, CCU_LOG))
         .groupBy(slot_number("ccu_time", longer_than).alias("slot"))

@@ -9,12 +9,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.dates import require_date, require_wall_clock
 from playtally.functions.times import wall_clock
 from playtally.session import materialize
 from playtally.sources import files
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import GAME_STAT, REPORT_COLUMNS, STAT_KEY, STAT_SLOTS
+from playtally.validation import require_date, require_wall_clock
 
 
 class InvalidKeyError(ValueError):

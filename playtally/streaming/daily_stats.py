@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.dates import ONE_DAY, date_range, require_date
+from playtally.dates import ONE_DAY, date_range
 from playtally.functions.aggregates import latest_peak
 from playtally.operators.calendar import DATE, is_one_of
 from playtally.operators.combine import stack
@@ -20,6 +20,7 @@ from playtally.sources.schemas import GAME_STAT, LOGS, Log
 from playtally.sources.stats_store import StatsStore
 from playtally.streaming.ledger import Ledger
 from playtally.streaming.live import LedgerTable
+from playtally.validation import require_date
 
 _MEASURES = measures_of(METRICS)
 

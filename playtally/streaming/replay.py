@@ -27,6 +27,7 @@ from playtally.streaming.daily_stats import DailyStats
 from playtally.streaming.live import LiveTable
 from playtally.streaming.logins import AccountDays, LoginVisits
 from playtally.streaming.purchases import EarlyPurchases, HourlyRevenue
+from playtally.validation import require_positive
 
 DELIVERIES = 3
 
@@ -38,6 +39,7 @@ def replay(
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Feed the logs of `source` to a new live table in about equal `deliveries`, and return the table."""
+    require_positive(deliveries, "deliveries")
     # Every state partition is committed in every batch, and Spark cannot coalesce them.
     settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with working_folder(spark, shared_folder(spark)) as folder:

@@ -43,8 +43,13 @@ def test_a_live_table_can_be_run_by_name(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("now", "message"), [("2024-03-01T06:00+09:00", "zone"), ("2024-03-01", "signup_log is missing")]
+    ("command", "message"),
+    [
+        ("daily-report --now 2024-03-01T06:00+09:00", "without a zone"),
+        ("daily-report --now 2024-03-01", "signup_log is missing"),
+        ("ccu-sampling-gaps --longer-than 0", "longer_than must be at least 1"),
+    ],
 )
-def test_unusable_input_gives_a_message_and_a_failing_status(tmp_path, capsys, now, message):
-    assert main(["daily-report", "--source", str(tmp_path), "--now", now]) == 2
+def test_unusable_input_gives_a_message_and_a_failing_status(tmp_path, capsys, command, message):
+    assert main([*command.split(), "--source", str(tmp_path)]) == 2
     assert message in capsys.readouterr().err

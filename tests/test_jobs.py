@@ -187,3 +187,18 @@ def test_a_daily_run_opens_only_its_own_landed_dates(spark, leap_day_tables, tmp
         # Made-up damage: reading this file would fail the query.
         path.write_bytes(b"not parquet")
     assert_same_rows(report, daily_report(spark, leap_day_tables, NOW))
+
+
+def test_landing_from_a_first_day_leaves_earlier_dates_alone(spark, leap_day_tables, tmp_path):
+    land_logs_by_day(spark, leap_day_tables, str(tmp_path))
+    files_before = data_files(tmp_path / "signup_log")
+    written = land_logs_by_day(spark, leap_day_tables, str(tmp_path), first_day=on("03-01"))
+    signups = written.where("log_name = 'signup_log'").select("destination", "row_count")
+    assert rows_of(signups) == [("2024-03-01", 1), ("quarantine", 1)]
+    kept = files_before & data_files(tmp_path / "signup_log")
+    assert {name.split("/")[0] for name in kept} == {"log_date=2024-02-28", "log_date=2024-02-29"}
+
+
+def test_logs_are_not_landed_onto_themselves(spark, leap_day_tables):
+    with pytest.raises(ValueError, match="read from"):
+        land_logs_by_day(spark, leap_day_tables, f"{leap_day_tables}/")
