@@ -20,6 +20,9 @@ from playtally.streaming.ledger import Ledger
 
 FILES_PER_BATCH = 1000
 
+# Even a small batch creates files for many dates, so its writes should not be coalesced into one task.
+_STREAM_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class LiveTable(ABC):
     """A Parquet table at `path` that a stream keeps current.
@@ -65,7 +68,7 @@ class LiveTable(ABC):
         streams = concurrently(self.spark, lambda log: stream_log(self.spark, source, log, files_per_batch), self.logs)
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with overriding(self.spark, settings or {}):
+        with overriding(self.spark, {**_STREAM_SETTINGS, **(settings or {})}):
             return writer.option("checkpointLocation", f"{self.checkpoint_path}/stream").start()
 
     def read(self) -> DataFrame:
@@ -103,5 +106,5 @@ class LedgerTable(LiveTable):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         entries = self.condense(batch)
-        ledger = Ledger(self.spark, f"{self.checkpoint_path}/ledger", entries.schema)
+        ledger = Ledger(batch.sparkSession, f"{self.checkpoint_path}/ledger", entries.schema)
         self.rebuild(ledger, ledger.record(entries, batch_id))

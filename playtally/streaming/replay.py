@@ -24,7 +24,7 @@ from playtally.sources.schemas import Log
 from playtally.streaming.closures import WithdrawalState
 from playtally.streaming.concurrency import CcuWindows
 from playtally.streaming.daily_stats import DailyStats
-from playtally.streaming.live import LiveTable
+from playtally.streaming.live import AggregatedTable, LiveTable
 from playtally.streaming.logins import AccountDays, LoginVisits
 from playtally.streaming.purchases import EarlyPurchases, HourlyRevenue
 from playtally.validation import require_positive
@@ -40,18 +40,23 @@ def replay(
 ) -> DataFrame:
     """Feed the logs of `source` to a new live table in about equal `deliveries`, and return the table."""
     require_positive(deliveries, "deliveries")
-    # Every state partition is committed in every batch, and Spark cannot coalesce them.
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with working_folder(spark, shared_folder(spark)) as folder:
         live = make_table(spark, scratch_path(spark, "replayed"), f"{folder}/checkpoint")
         logs = read_tables(spark, source, live.logs)
         inbox = {log.name: f"{folder}/inbox/{log.name}" for log in logs}
         for is_due in _delivery_filters(logs.values(), deliveries):
             concurrently(spark, partial(_deliver, logs, is_due, inbox), logs)
-            live.start(inbox, settings=settings).awaitTermination()
+            live.start(inbox, settings=_state_settings(live)).awaitTermination()
     return live.read()
 
 
+def _state_settings(live: LiveTable) -> dict[str, str]:
+    """One state partition per core. Each is committed in every batch, and Spark cannot coalesce them."""
+    if not isinstance(live, AggregatedTable):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(live.spark.sparkContext.defaultParallelism)}
+
+
 def _delivery_filters(logs: Iterable[DataFrame], deliveries: int) -> list[Column]:
     """Conditions on `load_time` of which every row meets exactly one. Rows without it come first."""
     loaded = F.col("load_time")
