@@ -23,6 +23,16 @@ def date_range(first_day: date | None, last_day: date | None) -> list[date]:
     return [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
 
 
+def day_before(day: date) -> date:
+    """The previous date, if there is one. Logs may use the ends of the calendar as placeholders."""
+    return day - ONE_DAY if day > date.min else day
+
+
+def day_after(day: date) -> date:
+    """The next date, if there is one."""
+    return day + ONE_DAY if day < date.max else day
+
+
 def start_of(day: date) -> datetime:
     """00:00 on `day`."""
     return datetime.combine(day, time.min)

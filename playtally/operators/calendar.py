@@ -30,10 +30,11 @@ def to_date_total(value: ColumnOrName, *series: str, order: ColumnOrName = DATE)
 
 def is_one_of(day: ColumnOrName, days: Sequence[date]) -> Column:
     """Whether `day` is among `days`, as a plain range where they have no gap."""
-    day = as_column(day)
+    # As text, because PySpark cannot make a literal of a date before the year 1000.
+    texts = sorted(each.isoformat() for each in days)
     if days and not has_gaps(days):
-        return day.between(min(days), max(days))
-    return day.isin(list(days))
+        return as_column(day).between(texts[0], texts[-1])
+    return as_column(day).isin(texts)
 
 
 def calendar(spark: SparkSession, days: Sequence[date]) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import latest_peak, truncated_mean
-from playtally.functions.times import date_of, month_start
 from playtally.sources.schemas import CCU_LOG
 from playtally.streaming.live import AggregatedTable
 
@@ -17,7 +16,7 @@ class CcuWindows(AggregatedTable):
     logs = (CCU_LOG,)
     schema = (
         "window_start timestamp_ntz, samples bigint, avg_ccu bigint, peak_ccu bigint, "
-        "peak_ccu_time timestamp_ntz, month date"
+        "peak_ccu_time timestamp_ntz, month int"
     )
     key = ("window_start",)
     partition_column = "month"
@@ -37,4 +36,5 @@ class CcuWindows(AggregatedTable):
             )
         )
         start = F.col("window.start")
-        return windows.withColumns({"window_start": start, "month": month_start(date_of(start))}).drop("window")
+        month = F.year(start) * 100 + F.month(start)
+        return windows.withColumns({"window_start": start, "month": month}).drop("window")

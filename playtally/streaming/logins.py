@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.dates import day_before
 from playtally.functions.times import MINUTE, date_of, seconds, slot_number
 from playtally.operators.calendar import DATE, calendar, distinct_dates
 from playtally.operators.combine import stack
@@ -74,9 +75,9 @@ class LoginVisits(LiveTable):
         return super().read().where(F.col(ACCOUNT).isNotNull())
 
     def _recent_visits(self, arrived: DataFrame) -> DataFrame:
-        """The stored visits of the dates that the oldest new login can reach, and of all later ones."""
-        oldest_day = arrived.agg(date_of(F.min("first_login") - _gap())).first()[0] or date.max
-        return self.table.read([day for day in self.table.dates() if day >= oldest_day])
+        """The stored visits that end on the day before the oldest new login, or later."""
+        oldest_day = arrived.agg(date_of(F.min("first_login"))).first()[0]
+        return self.table.read([day for day in self.table.dates() if oldest_day and day >= day_before(oldest_day)])
 
     def _exchange(self, old: DataFrame, old_days: set[date], new: DataFrame) -> None:
         """Take the `old` visits out of the table and put the `new` ones in, as one update."""

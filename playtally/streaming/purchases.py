@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.dates import ONE_DAY
+from playtally.dates import day_after, day_before
 from playtally.functions.aggregates import distinct_count, total
 from playtally.functions.times import DAY, MINUTE, date_of, hour_start, seconds, slot_number
 from playtally.operators.calendar import DATE, is_one_of
@@ -71,8 +71,8 @@ class EarlyPurchases(LedgerTable):
         return per_instant.agg(F.count("*").alias("row_count"), F.sum("real_price").alias("revenue"))
 
     def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
-        signup_days = sorted({*days, *(day - ONE_DAY for day in days)})
-        entries = ledger.read({*signup_days, *(day + ONE_DAY for day in days)})
+        signup_days = sorted({*days, *map(day_before, days)})
+        entries = ledger.read({*signup_days, *map(day_after, days)})
         signups = entries.where(F.col("is_signup") & is_one_of(DATE, signup_days)).select(ACCOUNT, "log_time")
         purchases = (
             entries.where(~F.col("is_signup"))

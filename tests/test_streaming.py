@@ -1,6 +1,7 @@
 """Live tables under random arrival orders, stops and restarts."""
 
 import random
+from datetime import datetime
 from decimal import Decimal
 from functools import partial
 
@@ -71,8 +72,10 @@ def test_neither_arrival_order_nor_a_repeated_batch_changes_the_table(spark, tmp
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_a_batch_without_usable_rows_changes_nothing(spark, tmp_path, name):
+def test_placeholder_times_do_not_stop_a_stream_and_unusable_rows_change_nothing(spark, tmp_path, name):
     tables = awkward_rows(seed=3, size=60)
+    for log in LOGS:
+        tables[log.name] += [(time, *row[1:]) for row in tables[log.name][:5] for time in (datetime.min, datetime.max)]
     feed = Feed(spark, tmp_path, LIVE_TABLES[name])
     feed.deliver(**tables)
     files_before = data_files(feed.path)
