@@ -39,12 +39,20 @@ _NOT_FEATURES = (ACCOUNT, "lag", "has_paid", "logs_in", "pays")
 
 
 def churn_scores(spark: SparkSession, source: Source, cutoff: date = defaults.SCORING_DAY) -> DataFrame:
-    """For accounts with a login in the 14 days before `cutoff`, the probability of none in the next 14."""
+    """For accounts with a login in the 14 days before `cutoff`, the probability of none in the next 14.
+
+    A logistic regression weighs how long the account has been idle, its age, and how much it has lately
+    played and paid. `churned` is what the logs show so far, and is final only once the 14 days are over.
+    """
     return _score(_accounts_at_cutoffs(spark, source, cutoff), ~F.col("logs_in"), "churn_probability", "churned")
 
 
 def first_purchase_scores(spark: SparkSession, source: Source, cutoff: date = defaults.SCORING_DAY) -> DataFrame:
-    """For recently active accounts that never paid before `cutoff`, the probability of paying in the next 14 days."""
+    """For recently active accounts that never paid before `cutoff`, the probability of paying in the next 14 days.
+
+    A payment is a purchase with a positive price. The model and features are those of `churn_scores`.
+    `converted` is what the logs show so far, and is final only once the 14 days are over.
+    """
     non_payers = _accounts_at_cutoffs(spark, source, cutoff).where(~F.col("has_paid"))
     return _score(non_payers, F.col("pays"), "purchase_probability", "converted")
 

@@ -1,7 +1,7 @@
 """Window functions for keys too large for one task.
 
 A window partitioned by key sends all rows of a busy key to one task. These operators cut each key's
-order into stretches, such as hours, and work inside the stretches in parallel. Only one or two
+order into stretches, such as minutes, and work inside the stretches in parallel. Only one or two
 rows per stretch then meet in a task of their key, to pass on what the other stretches need to know.
 The results equal those of the plain window.
 

@@ -69,14 +69,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a short block, one thread at a time."""
     with _OVERRIDE_LOCK:
-        before = {name: spark.conf.get(name) for name in settings}
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

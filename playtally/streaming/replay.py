@@ -3,6 +3,9 @@
 The rows are delivered unchanged, in the order in which they were loaded. The stream is stopped after
 each delivery and resumed from its checkpoint for the next. Everything is written to new folders in the
 cluster's shared folder, of which only the final table is kept.
+
+A replay copies the logs. To build a table from logs that already lie in folders, start the live table
+on those folders instead.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -15,6 +16,7 @@ from playtally.operators.intervals import split_at_midnight
 from playtally.operators.ordered import with_next, with_running
 from playtally.operators.ranking import percentile, with_ranks
 from playtally.operators.skew import busy_keys, salted_join
+from playtally.session import overriding
 from tests.support import assert_same_rows, at, frame, on, rows_of
 
 
@@ -105,6 +107,25 @@ def test_salted_join_refuses_joins_that_it_would_distort(skewed_rows):
         salted_join(skewed_rows, skewed_rows, "key", "full")
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: with_next(rows, ["key"], ["id"], F.floor(F.col("id") / 200), ["id"]),
+        lambda rows: with_running(rows, ["key"], ["id"], F.floor(F.col("id") / 200), sums=["id"]),
+        lambda rows: with_ranks(rows.withColumn("count", F.lit(1)), ["key"], "id", "count"),
+        lambda rows: salted_join(rows, rows.groupBy("key").count(), "key", rows_per_lane=100),
+    ],
+    ids=["with_next", "with_running", "with_ranks", "salted_join"],
+)
+def test_a_key_with_half_of_all_rows_is_spread_over_the_tasks(spark, operator):
+    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
+    without_help = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overriding(spark, without_help):
+        tasks = operator(rows).withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    assert len(tasks) == 60_000
+    assert max(Counter(tasks).values()) < 0.2 * len(tasks)
+
+
 def reachable_sets(edges) -> set[frozenset[int]]:
     groups: list[set[int]] = []
     for edge in edges:

@@ -36,9 +36,9 @@ def test_concurrent_actions_keep_their_order_and_the_callers_job_properties(spar
 
 
 def test_overridden_settings_come_back_after_an_error(spark):
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    with pytest.raises(KeyError), overriding(spark, {setting: "3"}):
-        assert spark.conf.get(setting) == "3"
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.caseSensitive": "true"}
+    before = spark.conf.getAll
+    with pytest.raises(KeyError), overriding(spark, settings):
+        assert spark.conf.getAll == before | settings
         raise KeyError
-    assert spark.conf.get(setting) == before
+    assert spark.conf.getAll == before
