@@ -121,7 +121,7 @@ def test_a_key_with_half_of_all_rows_is_spread_over_the_tasks(spark, operator):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
     without_help = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with overriding(spark, without_help):
-        tasks = operator(rows).withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+        tasks = [row.task for row in operator(rows).withColumn("task", F.spark_partition_id()).collect()]
     assert len(tasks) == 60_000
     assert max(Counter(tasks).values()) < 0.2 * len(tasks)
 
