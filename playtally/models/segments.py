@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +18,28 @@ from playtally.validation import require_positive
 
 TRAITS = ("sessions", "login_days", "play_seconds", "revenue")
 
+# The number of training tasks depends on the players alone, never on the cluster.
+_PLAYERS_PER_TASK = 200_000
+_FEWEST_TASKS = 8
+
 
 def player_segments(spark: SparkSession, source: Source, segments: int = 5, attempts: int = 4) -> DataFrame:
     """Every account with a login, with its four traits and its k-means `segment`.
 
     The traits are taken as ln(1 + x) and standardised, so that no single one dominates. K-means can
     settle on a poor solution, so the tightest of several `attempts` is kept. Segments are numbered from
-    0 for the least engaged upward, which keeps their meaning steady from run to run.
+    0 for the least engaged upward.
     """
     require_positive(attempts, "attempts")
     players = materialize(_traits(activity_events(read_tables(spark, source, ACTIVITY_LOGS))))
     points = _with_points(players)
     if points is None:
         return players.withColumn("segment", F.lit(0))
+    examples = _in_fixed_order(points)
 
     def attempt(seed: int) -> KMeansModel:
         k_means = KMeans(featuresCol="point", predictionCol="cluster", k=segments, seed=seed, maxIter=50, tol=1e-2)
-        return k_means.fit(points)
+        return k_means.fit(examples)
 
     model = min(concurrently(spark, attempt, range(attempts)), key=lambda fitted: fitted.summary.trainingCost)
     engagement = [centre.sum() for centre in model.clusterCenters()]
@@ -41,6 +48,12 @@ def player_segments(spark: SparkSession, source: Source, segments: int = 5, atte
     return model.transform(points).select(*players.columns, segment.cast("int").alias("segment"))
 
 
+def _in_fixed_order(points: DataFrame) -> DataFrame:
+    """K-means samples its starting centres by position, so the same players must always lie the same way."""
+    tasks = max(math.ceil(points.count() / _PLAYERS_PER_TASK), _FEWEST_TASKS)
+    return materialize(points.repartition(tasks, ACCOUNT).sortWithinPartitions(ACCOUNT).select("point"))
+
+
 def _traits(events: DataFrame) -> DataFrame:
     # Only logins keep their date, so all other rows of an account combine into one before the shuffle.
     days = daily_totals(events.withColumn(DATE, F.when(F.col("sessions") > 0, F.col(DATE))))

@@ -13,8 +13,8 @@ from playtally.sources.logs import Source, read_table
 from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG
 from playtally.validation import require_positive
 
-# A KLL sketch of this size takes about 100 KB and is off by less than 0.1% in rank, 99 times in 100.
-QUANTILE_SKETCH_SIZE = 4000
+# The rank of an estimated percentile is off by at most one part in this many.
+PERCENTILE_ACCURACY = 1000
 
 # The sketches of the scanning tasks are merged in this many groups before one task merges the groups.
 _MERGE_GROUPS = 512
@@ -23,19 +23,15 @@ _MERGE_GROUPS = 512
 def approx_session_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """The estimated median, 90th and 99th percentile of session length per week, from Monday, and per month.
 
-    Each session enters the sketch of its date only; weeks and months are merged from those.
+    Each estimate is a length that occurs, within 0.1% of the true rank. That bound always holds, as the
+    sketch uses no randomness.
     """
-    sessions = measured_sessions(read_table(spark, source, LOGOUT_LOG))
-    days = sessions.groupBy(DATE).agg(
-        F.count("*").alias("sessions"), F.kll_sketch_agg_bigint("play_time_sec", QUANTILE_SKETCH_SIZE).alias("sketch")
+    sessions = measured_sessions(read_table(spark, source, LOGOUT_LOG)).select("play_time_sec", week_and_month(DATE))
+    estimates = F.percentile_approx("play_time_sec", [percent / 100 for percent in PERCENTS], PERCENTILE_ACCURACY)
+    return sessions.groupBy("period_kind", "period_start").agg(
+        F.count("*").alias("sessions"),
+        *[estimates[index].alias(f"p{percent}_seconds") for index, percent in enumerate(PERCENTS)],
     )
-    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
-    percentiles = [
-        F.kll_sketch_get_quantile_bigint(merged, F.lit(percent / 100)).alias(f"p{percent}_seconds")
-        for percent in PERCENTS
-    ]
-    periods = days.select("sessions", "sketch", week_and_month(DATE)).groupBy("period_kind", "period_start")
-    return periods.agg(F.sum("sessions").alias("sessions"), *percentiles)
 
 
 def approx_heavy_devices(spark: SparkSession, source: Source, one_in: int = 1000) -> DataFrame:

@@ -16,6 +16,7 @@ from playtally.models.propensity import churn_scores, first_purchase_scores
 from playtally.models.segments import TRAITS, player_segments
 from playtally.models.suspicion import suspicious_accounts
 from playtally.plans.events import first_signups
+from playtally.session import overriding
 from playtally.sources.logs import read_logs, read_tables, timed_between
 from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG, SIGNUP_LOG
 from playtally.sql import load_sql
@@ -118,6 +119,12 @@ def test_segments_are_tight_and_numbered_by_engagement(spark, medium_tables):
     assert (np.diff(centres.sum(axis=1)) > 0).all()
 
 
+def test_segments_do_not_depend_on_how_the_rows_are_partitioned(spark, medium_tables):
+    usual = player_segments(spark, medium_tables, attempts=1)
+    with overriding(spark, {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(player_segments(spark, medium_tables, attempts=1), usual)
+
+
 @pytest.mark.parametrize("source", ["small_tables", "awkward_tables", "leap_day_tables", "empty_tables"], indirect=True)
 def test_the_projection_equals_a_day_by_day_count(spark, source):
     active = defaultdict(set)
