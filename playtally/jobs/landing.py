@@ -18,9 +18,9 @@ from playtally.validation import require_date
 
 
 def land_logs_by_day(spark: SparkSession, source: Source, target: str, first_day: date | None = None) -> DataFrame:
-    """Write every log row, unchanged, to `<target>/<log>/log_date=<its date>`.
+    """Write every log row, unchanged, to `<target>/<log>/landed_date=<its date>`.
 
-    Rows without a time go to `log_date=quarantine`. A rerun replaces the partitions that it has rows
+    Rows without a time go to `landed_date=quarantine`. A rerun replaces the partitions that it has rows
     for, so the source must hold those dates in full; dates that have left the source stay landed.
     With `first_day`, earlier dates are left as they are, which suits a daily run over the dates that
     may still get late rows. `target` then serves as the source of any other job.

@@ -1,4 +1,4 @@
-"""A many-to-one join that spreads busy keys over many tasks."""
+"""Finding busy keys, setting their rows apart, and a many-to-one join that spreads them over many tasks."""
 
 from __future__ import annotations
 
@@ -23,6 +23,16 @@ def busy_keys(rows: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE) ->
     return busiest.select("_key_hash", F.ceil(F.col("count") / rows_per_lane).cast("int").alias("_lanes"))
 
 
+def split_busy(rows: DataFrame, key: str, busy_above: int = ROWS_PER_LANE) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of keys with more than `busy_above` rows. No key is in both.
+
+    It lets the bulk of a table take a cheap plan that only a busy key would overwhelm.
+    """
+    busy = F.broadcast(busy_keys(rows, key, busy_above))
+    is_busy = F.xxhash64(key) == F.col("_key_hash")
+    return rows.join(busy, is_busy, "left_anti"), rows.join(busy, is_busy, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:

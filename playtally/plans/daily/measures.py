@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import distinct_count, latest_peak
-from playtally.functions.times import date_of, midnight
+from playtally.functions.times import midnight
 from playtally.operators.calendar import DATE
+from playtally.sources.logs import event_date
 from playtally.sources.schemas import (
     CANCELLATION,
     CCU_LOG,
@@ -63,6 +64,12 @@ class Measure:
         value = F.expr(f"CASE WHEN {self.where} THEN {self.value} END" if self.where else self.value)
         return (F.sum(value) if self.fold is Fold.SUM else latest_peak(value, self.log.time)).alias(self.name)
 
+    def roll_up(self) -> Column:
+        """The measure of several groups together, from the measure of each."""
+        if self.fold is Fold.DISTINCT:
+            raise ValueError(f"{self.name} is a distinct count, and must be taken from the rows")
+        return (F.sum if self.fold is Fold.SUM else F.max)(self.name).alias(self.name)
+
 
 SIGNUPS = Measure("signups", SIGNUP_LOG)
 SIGNUP_HISTORY = Measure("signup_history", SIGNUP_LOG, cumulative=True)
@@ -97,9 +104,9 @@ def dated(rows: DataFrame, log: Log, run_delay: timedelta = NO_DELAY) -> DataFra
 
     `before_run` marks those timed between midnight and a run that starts `run_delay` later.
     """
-    time = F.col(log.time)
+    time, day = F.col(log.time), event_date(rows, log)
     before_run = time - midnight(time) < run_delay if run_delay else F.lit(False)
-    return rows.where(time.isNotNull()).withColumns({DATE: date_of(time), "before_run": before_run})
+    return rows.where(day.isNotNull()).withColumns({DATE: day, "before_run": before_run})
 
 
 def measure(rows: DataFrame, measures: Iterable[Measure], *keys: str) -> DataFrame:

@@ -76,6 +76,7 @@ def _measure_log(
     """A log's measures per date.
 
     Cumulative ones get a scan of their own, so that only the time column of the long history is read.
+    Of a landed history, the row counts in the files' footers are enough.
     """
     start, end = start_of(min(days)), start_of(max(days)) + ONE_DAY + run_delay
     current = timed_between(rows, log, start, end)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ _ACCOUNT_FIGURES = {
     "play_seconds": F.sum,
 }
 
+_PERIOD = ("period_kind", "period_start")
+
 
 def report_by_location_store(spark: SparkSession, source: Source) -> DataFrame:
     """Daily figures per location and app store, with subtotals in which -1 stands for all.
@@ -81,19 +83,26 @@ def period_report(spark: SparkSession, source: Source) -> DataFrame:
     """
     counted = (m.SIGNUPS, m.SIGNUP_DEVICES, m.ACTIVE_USERS, m.PAYING_USERS, m.REVENUE, m.SESSIONS, m.PLAY_SECONDS)
     measures = m.by_log([*counted, m.CCU_PEAK])
-    period = ("period_kind", "period_start")
-    measured = []
-    for log, rows in read_tables(spark, source, measures).items():
-        events = snapshot_rows(rows) if log is LOGIN_SNAPSHOT else timed_events(rows, log.time)
-        measured.append(m.measure(events.select("*", week_and_month(DATE)), measures[log], *period))
-    return align(measured, *period).select(
-        *period,
+    measured = [
+        _per_period(snapshot_rows(rows) if log is LOGIN_SNAPSHOT else timed_events(rows, log.time), measures[log])
+        for log, rows in read_tables(spark, source, measures).items()
+    ]
+    return align(measured, *_PERIOD).select(
+        *_PERIOD,
         *[or_zero(each.name).alias(each.name) for each in counted],
         METRICS_BY_NAME["peak_ccu"].column(),
         F.coalesce(F.col(m.CCU_PEAK.name)["time"], midnight("period_start")).alias("peak_ccu_time"),
     )
 
 
+def _per_period(events: DataFrame, measures: Sequence[m.Measure]) -> DataFrame:
+    """One log's measures per week and month. Only a distinct count needs each row in both of its periods."""
+    if any(each.fold is m.Fold.DISTINCT for each in measures):
+        return m.measure(events.select("*", week_and_month(DATE)), measures, *_PERIOD)
+    per_date = m.measure(events, measures, DATE).select("*", week_and_month(DATE))
+    return per_date.groupBy(*_PERIOD).agg(*[each.roll_up() for each in measures])
+
+
 def hourly_load_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Sessions, revenue and concurrent users in each of the week's 168 hours, over the whole history.
 

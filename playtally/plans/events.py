@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.times import DAY, date_of, is_midnight
+from playtally.operators.bitmaps import distinct_days
 from playtally.operators.calendar import DATE
 from playtally.sources.schemas import CANCELLATION, CLOSURE
 
@@ -43,7 +44,7 @@ def active_days(snapshot: DataFrame) -> DataFrame:
     Even the busiest account has no more of these than the history has dates, so windows and joins
     by account are safe from here on.
     """
-    return account_snapshot(snapshot).select(ACCOUNT, DATE).distinct()
+    return distinct_days(account_snapshot(snapshot), ACCOUNT)
 
 
 def first_signups(signups: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playtally.functions.aggregates import total
 from playtally.functions.columns import or_zero
 from playtally.functions.ratios import ratio
+from playtally.operators.bitmaps import distinct_days
 from playtally.operators.calendar import DATE, by_date, date_span, fill_missing_dates
 from playtally.plans.events import ACCOUNT, account_snapshot, active_days, snapshot_rows
 from playtally.sources.logs import Source, read_table
@@ -26,7 +27,7 @@ def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
     An active date vouches for its account until the account's next active date takes over, so each
     account is counted once per window. All null accounts count as one.
     """
-    visits = snapshot_rows(read_table(spark, source, LOGIN_SNAPSHOT)).select(ACCOUNT, DATE).distinct()
+    visits = distinct_days(snapshot_rows(read_table(spark, source, LOGIN_SNAPSHOT)), ACCOUNT)
     days_until_next = F.datediff(F.lead(DATE).over(by_date(ACCOUNT)), DATE)
     vouched = (
         visits.withColumn("days", F.least(days_until_next, F.lit(max(WINDOW_DAYS.values()))))

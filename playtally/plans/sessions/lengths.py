@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import distinct_count
@@ -12,20 +12,25 @@ from playtally.operators.combine import stack
 from playtally.operators.intervals import duration_seconds, split_at_midnight
 from playtally.operators.ordered import with_next
 from playtally.operators.ranking import percentile, with_ranks
+from playtally.operators.skew import ROWS_PER_LANE, split_busy
 from playtally.plans.events import ACCOUNT, account_events, is_plausible_session, measured_sessions, timed_events
 from playtally.sources.logs import Source, read_table, read_tables
 from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG
+from playtally.validation import require_positive
 
 PERCENTS = (50, 90, 99)
 
 
-def paired_sessions(spark: SparkSession, source: Source) -> DataFrame:
+def paired_sessions(spark: SparkSession, source: Source, busy_above: int = ROWS_PER_LANE) -> DataFrame:
     """Each distinct login with the first logout that follows it before the account's next login.
 
     No key ties the two logs together, so order is all there is to go by. `measured_seconds` is the time
     between the two, and `reported_seconds` the largest length that the client gave for that logout.
     A login without a logout keeps its row, with nulls.
+
+    An account with more than `busy_above` rows is spread over many tasks, which changes no result.
     """
+    require_positive(busy_above, "busy_above")
     logins, logouts = read_tables(spark, source, [LOGIN_LOG, LOGOUT_LOG]).values()
     events = stack(
         [
@@ -33,20 +38,32 @@ def paired_sessions(spark: SparkSession, source: Source) -> DataFrame:
             account_events(logouts).select(ACCOUNT, "log_time", F.lit(False).alias("is_login"), "play_time_sec"),
         ]
     )
-    instants = events.groupBy(ACCOUNT, "log_time").agg(
-        F.bool_or("is_login").alias("has_login"),
-        F.bool_or(~F.col("is_login")).alias("has_logout"),
-        F.max("play_time_sec").alias("reported"),
-    )
-    details = ["log_time", "has_login", "reported"]
-    linked = with_next(instants, [ACCOUNT], ["log_time"], slot_number("log_time", MINUTE), details)
-    logout = F.when(F.col("has_logout"), F.struct(*details)).when(~F.col("next.has_login"), F.col("next"))
-    return linked.where("has_login").select(
+    is_repeated = F.when(F.col("next.is_login"), F.col("next.log_time")).eqNullSafe(F.col("log_time"))
+    sessions = _with_next_event(events, busy_above).where(F.col("is_login") & ~is_repeated)
+    logout = F.when(~F.col("next.is_login"), F.col("next"))
+    return sessions.select(
         ACCOUNT,
         F.col("log_time").alias("login_time"),
         logout["log_time"].alias("logout_time"),
         seconds_between("log_time", logout["log_time"]).alias("measured_seconds"),
-        logout["reported"].alias("reported_seconds"),
+        logout["play_time_sec"].alias("reported_seconds"),
+    )
+
+
+def _with_next_event(events: DataFrame, busy_above: int) -> DataFrame:
+    """Add each account's `next` event. At one instant logins come first, then the longest logout.
+
+    Ordinary accounts cross the network once. Only busy ones pay for being cut into minutes.
+    """
+    order = ["log_time", F.desc("is_login"), F.desc_nulls_last("play_time_sec")]
+    details = ["log_time", "is_login", "play_time_sec"]
+    ordinary, busy = split_busy(events, ACCOUNT, busy_above)
+    busy = busy.groupBy(ACCOUNT, "log_time", "is_login").agg(F.max("play_time_sec").alias("play_time_sec"))
+    return stack(
+        [
+            ordinary.withColumn("next", F.lead(F.struct(*details)).over(Window.partitionBy(ACCOUNT).orderBy(*order))),
+            with_next(busy, [ACCOUNT], order, slot_number("log_time", MINUTE), details),
+        ]
     )
 
 

@@ -16,17 +16,19 @@ from datetime import date, datetime, timedelta
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from playtally.dates import start_of
 from playtally.functions.times import date_of, wall_clock
 from playtally.session import concurrently
 from playtally.sources import files
 from playtally.sources.schemas import LOGS, Log, Table
 
 # The partition column of landed logs: a row's date as YYYY-MM-DD, or QUARANTINE if it has no time.
-LANDED_DATE = "log_date"
+# It is trusted wherever it appears, so its name must be one that no log uses for a column of its own.
+LANDED_DATE = "landed_date"
 QUARANTINE = "quarantine"
 
 
@@ -138,19 +140,26 @@ def stream_log(spark: SparkSession, source: Source, log: Log, files_per_batch: i
     return conform(reader.load(location.path, location.format, schema, **location.options), log)
 
 
+def event_date(rows: DataFrame, log: Log) -> Column:
+    """The date of each row's time, null without one. Landed logs know it without reading any column."""
+    return F.col(LANDED_DATE).try_cast("date") if LANDED_DATE in rows.columns else date_of(log.time)
+
+
 def timed_between(rows: DataFrame, log: Log, start: datetime | None, end: datetime) -> DataFrame:
     """The rows timed in [start, end); with no `start`, all before `end`.
 
-    The bare time column is compared, so the filter reaches the scan. Landed logs also skip the
-    partitions of all other dates.
+    The bare time column is compared, so the filter reaches the scan. Landed logs skip the partitions
+    of all other dates, and for whole dates that is all it takes.
     """
+    if LANDED_DATE in rows.columns:
+        first, last = (start or datetime.min).date(), (end - timedelta.resolution).date()
+        rows = rows.where(F.col(LANDED_DATE).between(first.isoformat(), last.isoformat()))
+        if start in (None, start_of(first)) and end == start_of(end.date()):
+            return rows
     time = F.col(log.time)
     wanted = time < wall_clock(end)
     if start is not None:
         wanted &= time >= wall_clock(start)
-    if LANDED_DATE in rows.columns:
-        first, last = (start or datetime.min).date(), (end - timedelta.resolution).date()
-        wanted &= F.col(LANDED_DATE).between(first.isoformat(), last.isoformat())
     return rows.where(wanted)
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from playtally.plans.sessions.lengths import paired_sessions
 from playtally.session import concurrently
 from playtally.sql import load_sql
 from tests.queries import READ_ONLY, STREAMING, WRITING
@@ -16,3 +17,8 @@ def test_query_matches_its_sql(spark, name, medium_tables, awkward_tables, empty
         assert_matches_sql(QUERIES[name](spark, source), load_sql(name), source)
 
     concurrently(spark, compare, [medium_tables, awkward_tables, empty_tables])
+
+
+@pytest.mark.parametrize("busy_above", [1, 30])
+def test_sessions_pair_alike_whichever_accounts_count_as_busy(spark, awkward_tables, busy_above):
+    assert_matches_sql(paired_sessions(spark, awkward_tables, busy_above), load_sql("paired_sessions"), awkward_tables)

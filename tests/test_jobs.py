@@ -164,7 +164,7 @@ def landed_twice(spark, awkward_tables, tmp_path_factory):
 
 def test_landing_keeps_every_row_once(spark, awkward_tables, landed_twice):
     for log in LOGS:
-        assert_same_rows(read_table(spark, landed_twice, log).drop("log_date"), read_table(spark, awkward_tables, log))
+        assert_same_rows(read_table(spark, landed_twice, log).drop("landed_date"), read_table(spark, awkward_tables, log))
 
 
 def test_landed_logs_serve_as_a_source(spark, awkward_tables, landed_twice):
@@ -180,7 +180,7 @@ def test_landed_logs_serve_as_a_source(spark, awkward_tables, landed_twice):
 def test_a_daily_run_opens_only_its_own_landed_dates(spark, leap_day_tables, tmp_path):
     land_logs_by_day(spark, leap_day_tables, str(tmp_path))
     report = daily_report(spark, tmp_path, NOW)
-    next_date = tmp_path.glob("*/log_date=2024-03-01/*.parquet")
+    next_date = tmp_path.glob("*/landed_date=2024-03-01/*.parquet")
     other_dates = [path for path in next_date if "withdrawal_log" not in path.parts]
     assert len(other_dates) == 7
     for path in other_dates:
@@ -196,7 +196,7 @@ def test_landing_from_a_first_day_leaves_earlier_dates_alone(spark, leap_day_tab
     signups = written.where("log_name = 'signup_log'").select("destination", "row_count")
     assert rows_of(signups) == [("2024-03-01", 1), ("quarantine", 1)]
     kept = files_before & data_files(tmp_path / "signup_log")
-    assert {name.split("/")[0] for name in kept} == {"log_date=2024-02-28", "log_date=2024-02-29"}
+    assert {name.split("/")[0] for name in kept} == {"landed_date=2024-02-28", "landed_date=2024-02-29"}
 
 
 def test_logs_are_not_landed_onto_themselves(spark, leap_day_tables):

@@ -3,19 +3,20 @@
 import itertools
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from playtally.functions.times import epoch_micros, from_epoch_micros
+from playtally.operators.bitmaps import distinct_days
 from playtally.operators.calendar import calendar, fill_missing_dates
 from playtally.operators.combine import align
 from playtally.operators.components import connected_components
 from playtally.operators.intervals import split_at_midnight
 from playtally.operators.ordered import with_next, with_running
 from playtally.operators.ranking import percentile, with_ranks
-from playtally.operators.skew import busy_keys, salted_join
+from playtally.operators.skew import busy_keys, salted_join, split_busy
 from playtally.session import overriding
 from tests.support import assert_same_rows, at, frame, on, rows_of
 
@@ -102,6 +103,16 @@ def test_only_busy_keys_get_lanes_and_in_proportion(skewed_rows):
     assert rows_of(busy_keys(skewed_rows, "key", rows_per_lane=10).select("_lanes")) == [(3,), (5,), (30,)]
 
 
+@pytest.mark.parametrize(
+    ("busy_above", "keys"), [(300, []), (30, ["busy", "unmatched"]), (29, ["busy", "unmatched", None])]
+)
+def test_splitting_puts_every_row_on_the_side_of_its_key(skewed_rows, busy_above, keys):
+    ordinary, busy = split_busy(skewed_rows, "key", busy_above)
+    rows = skewed_rows.collect()
+    assert_same_rows(busy, [row for row in rows if row.key in keys])
+    assert_same_rows(ordinary, [row for row in rows if row.key not in keys])
+
+
 def test_salted_join_refuses_joins_that_it_would_distort(skewed_rows):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed_rows, skewed_rows, "key", "full")
@@ -168,6 +179,14 @@ def test_missing_dates_are_filled_within_each_series(spark):
     assert_same_rows(filled, [*rows, ("a", on("02-29"), None), ("a", on("03-01"), None)])
 
 
+def test_packed_dates_come_back_once_each(spark):
+    rng = random.Random(7)
+    around_epoch = [date(1970, 1, 1) + timedelta(days=offset) for offset in range(-130, 130)]
+    pairs = [(1, day) for day in around_epoch] * 2 + [(2, date(1000, 1, 1)), (2, date.max)]
+    pairs += [(rng.choice([None, 3, 4]), rng.choice(around_epoch)) for _ in range(300)]
+    assert_same_rows(distinct_days(frame(spark, "key int, created_date date", pairs), "key"), set(pairs))
+
+
 def test_calendar_holds_exactly_the_given_dates(spark):
     days = [date(2023, 12, 31), on("01-01"), on("03-10")]
     assert rows_of(calendar(spark, days)) == [(day,) for day in days]

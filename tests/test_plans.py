@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from playtally.jobs.landing import land_logs_by_day
 from playtally.plans.daily.report import daily_report
 from playtally.sources.schemas import LOGS
 from tests.queries import READ_ONLY
@@ -32,3 +33,10 @@ def test_the_report_scans_each_log_once_and_the_signup_history_by_time_alone(spa
     assert bounded == {log.name: 1 for log in LOGS}
     unbounded = [(table, columns) for table, filters, columns in scans if "GreaterThanOrEqual(" not in filters]
     assert unbounded == [("signup_log", ["log_time"])]
+
+
+def test_landed_logins_and_signup_history_are_counted_without_reading_a_column(spark, leap_day_tables, tmp_path):
+    land_logs_by_day(spark, leap_day_tables, str(tmp_path))
+    plan = plan_of(daily_report(spark, tmp_path, at("03-01 06:00")))
+    counted = re.findall(r"Location: .*/(\w+)\]\nPartitionFilters: .*\nReadSchema: struct<>", plan)
+    assert sorted(counted) == ["effective_signup", "login_log", "signup_log"]

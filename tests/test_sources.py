@@ -37,6 +37,12 @@ def test_extra_columns_stay_and_narrow_types_are_widened(spark):
     assert rows.dtypes == [("login_date", "timestamp_ntz"), ("account_idx", "bigint"), ("server", "string")]
 
 
+def test_a_date_column_of_the_log_itself_is_not_taken_for_a_partition(spark):
+    schema = "log_time timestamp_ntz, account_idx bigint, real_price bigint, log_date int"
+    source = {"purchase_cash_log": frame(spark, schema, [(at("02-29 23:00"), 1, 5, 20240301)])}
+    assert rows_of(daily_revenue(spark, source, now=at("03-01 06:00"))) == [(on("02-29"), 5)]
+
+
 def test_a_missing_log_is_named(spark, tmp_path):
     sources = [tmp_path, {}, {"purchase_cash_log": tmp_path / "nowhere"}, {"purchase_cash_log": Catalog("nowhere")}]
     for source in sources:
