@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +21,10 @@ from playtally.plans.dashboards import anomalies, breakdowns, wide
 from playtally.plans.estimates import distributions, uniques
 from playtally.plans.players import accounts, activity, closures, cohorts, devices
 from playtally.plans.quality import log_health, reconciliation, revisions
-from playtally.plans.revenue import monetization, payers
+from playtally.plans.revenue import bridge, monetization, payers
 from playtally.plans.sessions import concurrency, lengths
 from playtally.session import get_session
-from playtally.sources.logs import Catalog, Source
+from playtally.sources.logs import Catalog, Files, Source
 from playtally.streaming import replay, run
 
 COMMANDS = (
@@ -52,12 +54,14 @@ COMMANDS = (
     anomalies.metric_anomalies,
     monetization.daily_monetization,
     monetization.cohort_revenue,
+    bridge.revenue_bridge,
     payers.top_payers,
     payers.revenue_concentration,
     activity.rolling_active_users,
     activity.active_user_flow,
     activity.login_streaks,
     cohorts.signup_retention,
+    cohorts.retention_by_location_store,
     cohorts.signup_funnel,
     cohorts.player_survival,
     accounts.account_summary,
@@ -107,18 +111,41 @@ _CATALOG_PREFIX = "catalog:"
 
 
 def _source(text: str) -> Source:
+    """A folder, a database, or the tables that a JSON file lists one by one."""
+    if not text.endswith(".json"):
+        return _path_or_catalog(text)
+    try:
+        tables = json.loads(Path(text).read_text(encoding="utf-8"))
+    except (OSError, json.JSONDecodeError) as error:
+        raise argparse.ArgumentTypeError(f"cannot read {text}: {error}") from error
+    if not isinstance(tables, dict):
+        raise argparse.ArgumentTypeError(f"{text} must map table names to locations")
+    return {name: _location(name, entry) for name, entry in tables.items()}
+
+
+def _location(name: str, entry: object) -> str | Catalog | Files:
+    match entry:
+        case str():
+            return _path_or_catalog(entry)
+        case {"path": str(), **rest} if rest.keys() <= {"format", "options"}:
+            return Files(**entry)
+    raise argparse.ArgumentTypeError(f"{name} needs a path, and may have a format and options")
+
+
+def _path_or_catalog(text: str) -> str | Catalog:
     return Catalog(text.removeprefix(_CATALOG_PREFIX)) if text.startswith(_CATALOG_PREFIX) else text
 
 
 # How a parameter is read from the command line, by its annotation. Others keep their defaults.
 _OPTIONS = {
-    "Source": {"type": _source, "help": f"a folder of tables, or {_CATALOG_PREFIX}DATABASE"},
+    "Source": {"type": _source, "help": f"a folder of tables, {_CATALOG_PREFIX}DATABASE, or a .json file of locations"},
     "str": {},
     "int": {"type": int},
     "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "datetime": {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
+    "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "+", "metavar": "YYYY-MM-DD"},
     "tuple[date, date]": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")},
 }

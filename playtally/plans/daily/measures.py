@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from playtally.functions.aggregates import distinct_count, latest_peak
 from playtally.functions.times import midnight
 from playtally.operators.calendar import DATE
-from playtally.sources.logs import event_date
+from playtally.plans.events import timed_events
 from playtally.sources.schemas import (
     CANCELLATION,
     CCU_LOG,
@@ -104,9 +104,9 @@ def dated(rows: DataFrame, log: Log, run_delay: timedelta = NO_DELAY) -> DataFra
 
     `before_run` marks those timed between midnight and a run that starts `run_delay` later.
     """
-    time, day = F.col(log.time), event_date(rows, log)
+    time = F.col(log.time)
     before_run = time - midnight(time) < run_delay if run_delay else F.lit(False)
-    return rows.where(day.isNotNull()).withColumns({DATE: day, "before_run": before_run})
+    return timed_events(rows, log.time).withColumn("before_run", before_run)
 
 
 def measure(rows: DataFrame, measures: Iterable[Measure], *keys: str) -> DataFrame:

@@ -14,13 +14,10 @@ from playtally.operators.calendar import DATE
 from playtally.operators.combine import align, stack
 from playtally.plans.daily import measures as m
 from playtally.plans.daily.metrics import METRICS_BY_NAME
-from playtally.plans.events import ACCOUNT, account_events, snapshot_rows, timed_events
+from playtally.plans.events import ACCOUNT, UNKNOWN, signup_origins, snapshot_rows, timed_events
 from playtally.sources.logs import Source, read_tables
 from playtally.sources.schemas import ALL, LOGIN_LOG, LOGIN_SNAPSHOT, LOGOUT_LOG, PURCHASE_LOG, SIGNUP_LOG, Log
 
-# The location or app store of an account for which none is known.
-UNKNOWN = 0
-
 # How an account's rows of one date make up each figure. It is one user however many rows it has.
 _ACCOUNT_FIGURES = {
     "signups": F.sum,
@@ -45,7 +42,7 @@ def report_by_location_store(spark: SparkSession, source: Source) -> DataFrame:
     dimensions = ["location", "app_store"]
     details = (
         _account_days(logs)
-        .join(_account_codes(logs[SIGNUP_LOG]), ACCOUNT, "left")
+        .join(signup_origins(logs[SIGNUP_LOG]), ACCOUNT, "left")
         .fillna(UNKNOWN, dimensions)
         .groupBy(DATE, *dimensions)
         .agg(*[F.sum(name).alias(name) for name in _ACCOUNT_FIGURES])
@@ -69,13 +66,6 @@ def _account_days(logs: Mapping[Log, DataFrame]) -> DataFrame:
     return events.groupBy(ACCOUNT, DATE).agg(*[fold(name).alias(name) for name, fold in _ACCOUNT_FIGURES.items()])
 
 
-def _account_codes(signups: DataFrame) -> DataFrame:
-    """The codes of each account's earliest signup; the lowest codes win a tie."""
-    codes = [F.greatest(name, F.lit(UNKNOWN)).alias(name) for name in ("location", "app_store")]
-    earliest = account_events(signups).groupBy(ACCOUNT).agg(F.min(F.struct("log_time", *codes)).alias("signup"))
-    return earliest.select(ACCOUNT, "signup.location", "signup.app_store")
-
-
 def period_report(spark: SparkSession, source: Source) -> DataFrame:
     """The main metrics per week, from Monday, and per month.
 

@@ -1,11 +1,5 @@
-WITH coded_signups AS (
-    SELECT account_idx, log_time, if(location >= 0, location, 0) AS region, if(app_store >= 0, app_store, 0) AS store
-    FROM signup_log
-    WHERE log_time IS NOT NULL
-), codes AS (
-    SELECT account_idx, region, store FROM coded_signups
-    QUALIFY row_number() OVER (PARTITION BY account_idx ORDER BY log_time, region, store) = 1
-), activity (kind, event_time, account_idx, amount) AS (
+WITH codes AS (${signup_origins}),
+activity (kind, event_time, account_idx, amount) AS (
     SELECT 'signup', log_time, account_idx, NULL FROM signup_log
     UNION ALL SELECT 'active', login_date, account_idx, NULL FROM daily_unique_login WHERE login_date = login_date::DATE
     UNION ALL SELECT 'purchase', log_time, account_idx, real_price FROM purchase_cash_log

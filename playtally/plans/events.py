@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.times import DAY, date_of, is_midnight
 from playtally.operators.bitmaps import distinct_days
 from playtally.operators.calendar import DATE
+from playtally.sources.logs import LANDED_DATE
 from playtally.sources.schemas import CANCELLATION, CLOSURE
 
 ACCOUNT = "account_idx"
@@ -15,11 +16,16 @@ ACCOUNT = "account_idx"
 # What clients send in place of a device key that they may not reveal.
 HIDDEN_DEVICE = "0" * 32
 
+# The location or app store of an account for which none is known.
+UNKNOWN = 0
+
 LONGEST_SESSION_SECONDS = 7 * DAY
 
 
 def timed_events(rows: DataFrame, time: str = "log_time") -> DataFrame:
-    """The rows that have a time, with their `created_date`."""
+    """The rows that have a time, with their `created_date`. Landed logs know both from their partitions."""
+    if LANDED_DATE in rows.columns:
+        return rows.withColumn(DATE, F.col(LANDED_DATE).try_cast("date")).where(F.col(DATE).isNotNull())
     return rows.where(F.col(time).isNotNull()).withColumn(DATE, date_of(time))
 
 
@@ -53,6 +59,16 @@ def first_signups(signups: DataFrame) -> DataFrame:
     return earliest.withColumn("cohort_date", date_of("signup_time"))
 
 
+def signup_origins(signups: DataFrame) -> DataFrame:
+    """The `cohort_date`, `location` and `app_store` of each account's earliest signup.
+
+    Null and negative codes are UNKNOWN, and the lowest codes win a tie.
+    """
+    codes = [F.greatest(name, F.lit(UNKNOWN)).alias(name) for name in ("location", "app_store")]
+    earliest = account_events(signups).groupBy(ACCOUNT).agg(F.min(F.struct("log_time", *codes)).alias("first"))
+    return earliest.select(ACCOUNT, date_of("first.log_time").alias("cohort_date"), "first.location", "first.app_store")
+
+
 def closure_events(withdrawals: DataFrame) -> DataFrame:
     """The closures and cancellations of known accounts; rows with any other code are left out."""
     return account_events(withdrawals).where(F.col("log_type").isin(CLOSURE, CANCELLATION))

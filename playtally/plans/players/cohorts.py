@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from playtally.functions.times import MINUTE, date_of, seconds_between, slot_num
 from playtally.operators.calendar import DATE, by_date, date_span, to_date_total
 from playtally.operators.ordered import with_next
 from playtally.operators.ranking import percentile, with_ranks
-from playtally.plans.events import ACCOUNT, account_events, account_snapshot, active_days, first_signups
+from playtally.plans.events import ACCOUNT, account_events, account_snapshot, active_days, first_signups, signup_origins
 from playtally.sources.logs import Source, read_tables
-from playtally.sources.schemas import EFFECTIVE_SIGNUP_LOG, LOGIN_LOG, LOGIN_SNAPSHOT, PURCHASE_LOG, SIGNUP_LOG
+from playtally.sources.schemas import ALL, EFFECTIVE_SIGNUP_LOG, LOGIN_LOG, LOGIN_SNAPSHOT, PURCHASE_LOG, SIGNUP_LOG
 
 
 def signup_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,21 +24,42 @@ def signup_retention(spark: SparkSession, source: Source) -> DataFrame:
     A date without any snapshot gives no row, rather than a false zero.
     """
     signups, snapshot = read_tables(spark, source, [SIGNUP_LOG, LOGIN_SNAPSHOT]).values()
-    cohorts = first_signups(signups)
-    returned = active_days(snapshot).join(cohorts, ACCOUNT).groupBy("cohort_date", DATE).count()
+    triangle = _retained(first_signups(signups), snapshot)
+    return triangle.withColumn("retention", ratio("retained", "cohort_size"))
+
+
+def retention_by_location_store(spark: SparkSession, source: Source, ages: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Day 1, 7 and 30 retention by where accounts signed up, to show which markets bring players who stay.
+
+    An account takes the codes of its earliest signup, 0 where they are unknown; -1 stands for all. At
+    each of the `ages` it is among the `accounts` only if that date has a snapshot, so neither young
+    cohorts nor lost snapshots pull a rate down.
+    """
+    signups, snapshot = read_tables(spark, source, [SIGNUP_LOG, LOGIN_SNAPSHOT]).values()
+    dimensions = ["location", "app_store"]
+    cohorts = _retained(signup_origins(signups), snapshot, *dimensions).where(F.col("age_days").isin(list(ages)))
+    levels = [[*level, "age_days"] for level in (dimensions, ["location"], ["app_store"], [])]
+    return (
+        cohorts.groupingSets(levels, *dimensions, "age_days")
+        .agg(F.sum("cohort_size").alias("accounts"), F.sum("retained").alias("retained"))
+        .fillna(ALL, dimensions)
+        .withColumn("retention", ratio("retained", "accounts"))
+    )
+
+
+def _retained(members: DataFrame, snapshot: DataFrame, *dimensions: str) -> DataFrame:
+    """Each cohort's size and `retained` accounts, at every `age_days` that falls on a snapshot date."""
+    cohort = ["cohort_date", *dimensions]
+    returned = active_days(snapshot).join(members, ACCOUNT).groupBy(*cohort, DATE).count()
     snapshot_dates = account_snapshot(snapshot).agg(F.collect_set(DATE)).scalar()
     triangle = (
-        cohorts.groupBy("cohort_date")
+        members.groupBy(*cohort)
         .agg(F.count("*").alias("cohort_size"))
         .withColumn(DATE, F.explode(snapshot_dates))
         .where(F.col(DATE) >= F.col("cohort_date"))
     )
-    return triangle.join(returned, ["cohort_date", DATE], "left").select(
-        "cohort_date",
-        F.datediff(DATE, "cohort_date").alias("age_days"),
-        "cohort_size",
-        or_zero("count").alias("retained"),
-        ratio(or_zero("count"), "cohort_size").alias("retention"),
+    return triangle.join(returned, [*cohort, DATE], "left").select(
+        *cohort, F.datediff(DATE, "cohort_date").alias("age_days"), "cohort_size", or_zero("count").alias("retained")
     )
 
 

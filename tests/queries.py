@@ -9,7 +9,7 @@ from playtally.plans.daily.metrics import METRICS
 from playtally.plans.dashboards import anomalies, breakdowns, wide
 from playtally.plans.players import accounts, activity, closures, cohorts, devices
 from playtally.plans.quality import log_health, reconciliation, revisions
-from playtally.plans.revenue import monetization, payers
+from playtally.plans.revenue import bridge, monetization, payers
 from playtally.plans.sessions import concurrency, lengths
 from playtally.streaming import replay
 
@@ -38,12 +38,14 @@ READ_ONLY = {
     anomalies.metric_anomalies,
     monetization.daily_monetization,
     monetization.cohort_revenue,
+    bridge.revenue_bridge,
     payers.top_payers,
     payers.revenue_concentration,
     activity.rolling_active_users,
     activity.active_user_flow,
     activity.login_streaks,
     cohorts.signup_retention,
+    cohorts.retention_by_location_store,
     cohorts.signup_funnel,
     cohorts.player_survival,
     accounts.account_summary,

@@ -1,12 +1,13 @@
 """The command line."""
 
 import inspect
+import json
 
 import pytest
 
 from playtally.cli import COMMANDS, build_parser, main
 from playtally.sources.schemas import WITHDRAWAL_LOG
-from tests.support import at, rows_of, write_rows
+from tests.support import at, on, rows_of, write_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -35,6 +36,27 @@ def test_a_result_can_be_written_as_parquet(spark, leap_day_tables, tmp_path):
     assert rows_of(spark.read.parquet(output).select("account_idx", "revenue")) == [(1, 4_000_000_000), (3, 500)]
 
 
+def test_a_file_of_locations_can_mix_formats(spark, leap_day_tables, tmp_path):
+    export, locations, output = tmp_path / "logins.csv", tmp_path / "tables.json", str(tmp_path / "out")
+    export.write_text("log_time\n2024-02-29 10:00:00\n2024-02-29 11:00:00\n")
+    logins = {"path": str(export), "format": "csv", "options": {"header": "true"}}
+    locations.write_text(json.dumps({"login_log": logins, "logout_log": f"{leap_day_tables}/logout_log.parquet"}))
+    assert main(["avg-session-minutes", "--source", str(locations), "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output)) == [(on("02-29"), "8.50"), (on("03-01"), None)]
+
+
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [("{", "cannot read"), ("[]", "must map"), ('{"login_log": {"format": "csv"}}', "login_log needs a path")],
+)
+def test_a_faulty_file_of_locations_is_explained(tmp_path, capsys, text, message):
+    locations = tmp_path / "tables.json"
+    locations.write_text(text)
+    with pytest.raises(SystemExit, match="2"):
+        main(["daily-sessions", "--source", str(locations)])
+    assert message in capsys.readouterr().err
+
+
 def test_a_live_table_can_be_run_by_name(spark, tmp_path):
     write_rows(tmp_path / "withdrawal_log" / "1.parquet", WITHDRAWAL_LOG, [(at("01-01 10:00"), 1, 7)])
     paths = ["--source", str(tmp_path), "--path", f"{tmp_path}/table", "--checkpoint-path", f"{tmp_path}/checkpoint"]

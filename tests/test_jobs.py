@@ -15,6 +15,8 @@ from playtally.jobs.refresh import backfill_daily_stats, catch_up_missed_days, r
 from playtally.jobs.repair import repair_stored_stats
 from playtally.jobs.staged import upsert_stats
 from playtally.plans.daily.report import backfill_report, daily_report, report_on
+from playtally.plans.dashboards.breakdowns import report_by_location_store
+from playtally.plans.players.accounts import account_summary
 from playtally.plans.quality.log_health import log_quality_report
 from playtally.sources.logs import read_logs, read_table
 from playtally.sources.schemas import GAME_STAT, LOGS
@@ -164,7 +166,8 @@ def landed_twice(spark, awkward_tables, tmp_path_factory):
 
 def test_landing_keeps_every_row_once(spark, awkward_tables, landed_twice):
     for log in LOGS:
-        assert_same_rows(read_table(spark, landed_twice, log).drop("landed_date"), read_table(spark, awkward_tables, log))
+        landed = read_table(spark, landed_twice, log).drop("landed_date")
+        assert_same_rows(landed, read_table(spark, awkward_tables, log))
 
 
 def test_landed_logs_serve_as_a_source(spark, awkward_tables, landed_twice):
@@ -173,6 +176,8 @@ def test_landed_logs_serve_as_a_source(spark, awkward_tables, landed_twice):
         lambda source: daily_report(spark, source, NOW),
         lambda source: report_on(read_logs(spark, source), days),
         lambda source: log_quality_report(spark, source),
+        lambda source: report_by_location_store(spark, source),
+        lambda source: account_summary(spark, source),
     ):
         assert_same_rows(query(landed_twice), query(awkward_tables))
 

@@ -6,9 +6,10 @@ from playtally.models.cleaning import clean_logs
 from playtally.plans.players.accounts import account_summary
 from playtally.plans.players.activity import active_user_flow, login_streaks
 from playtally.plans.players.closures import net_user_base, withdrawal_periods
-from playtally.plans.players.cohorts import player_survival, signup_funnel
+from playtally.plans.players.cohorts import player_survival, retention_by_location_store, signup_funnel
 from playtally.plans.players.devices import account_device_clusters
 from playtally.plans.quality.revisions import report_revisions
+from playtally.plans.revenue.bridge import revenue_bridge
 from playtally.plans.revenue.payers import revenue_concentration, top_payers
 from playtally.plans.sessions.concurrency import ccu_from_sessions, ccu_sampling_gaps, time_weighted_ccu
 from playtally.plans.sessions.lengths import paired_sessions
@@ -137,3 +138,29 @@ def test_cleaning_gives_the_same_rows_with_and_without_a_broadcast(spark, tmp_pa
     logs = read_tables(spark, write_tables(tmp_path, logout_log=logouts), [LOGOUT_LOG])
     cleaned = clean_logs(logs, spark.range(7, 9).toDF("account_idx"), max_broadcast_accounts)[LOGOUT_LOG]
     assert rows_of(cleaned.select("account_idx", "play_time_sec")) == [(None, 60), (1, 60)]
+
+
+def test_the_revenue_bridge_adds_up_across_a_week_without_purchases(run):
+    purchases = [(at("01-01 00:00"), 1, 100), (at("01-03 12:00"), 2, 50), (at("01-07 23:59"), 3, 7)]
+    purchases += [(at("01-08 00:00"), 1, 130), (at("01-09 12:00"), 2, 40), (at("01-10 12:00"), 2, -20)]
+    purchases += [(at("01-22 12:00"), 3, 9), (at("01-22 12:00"), 4, 1), (at("01-22 12:00"), None, 500)]
+    assert run(revenue_bridge, purchase_cash_log=purchases) == [
+        (on("01-01"), 0, 157, 0, 0, 0, 0, 157),
+        (on("01-08"), 157, 0, 0, 30, 30, 7, 150),
+        (on("01-15"), 150, 0, 0, 0, 0, 150, 0),
+        (on("01-22"), 0, 1, 9, 0, 0, 0, 10),
+    ]
+
+
+def test_retention_leaves_out_accounts_whose_due_date_has_no_snapshot(run):
+    signups = [(at("01-01 10:00"), "a", 1, 5, 1), (at("01-01 10:00"), "b", 2, 5, None)]
+    signups += [(at("01-02 10:00"), "c", 3, 5, 1), (at("01-02 10:00"), "a", 1, 9, 2)]
+    snapshot = [(at("01-02 00:00"), 1), (at("01-02 00:00"), 1), (at("01-02 12:00"), 2)]
+    assert run(retention_by_location_store, signup_log=signups, daily_unique_login=snapshot) == [
+        (-1, -1, 1, 2, 1, 0.5),
+        (-1, 0, 1, 1, 0, 0.0),
+        (-1, 1, 1, 1, 1, 1.0),
+        (5, -1, 1, 2, 1, 0.5),
+        (5, 0, 1, 1, 0, 0.0),
+        (5, 1, 1, 1, 1, 1.0),
+    ]
