@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from playtally.jobs import landing, late_rows, migration, previews, refresh, repair, staged
@@ -24,6 +25,7 @@ from playtally.plans.quality import log_health, reconciliation, revisions
 from playtally.plans.revenue import bridge, monetization, payers
 from playtally.plans.sessions import concurrency, lengths
 from playtally.session import get_session
+from playtally.sources import files
 from playtally.sources.logs import Catalog, Files, Source
 from playtally.streaming import replay, run
 
@@ -193,11 +195,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("playtally").setLevel(logging.INFO)
     spark = get_session()
     spark.sparkContext.setLogLevel(arguments.pop("spark_log_level"))
+    if output and files.exists(spark, output):
+        return _refuse(f"{output} already exists")
     try:
         result = function(spark, **arguments)
     except ValueError as error:
-        print(f"playtally: {error}", file=sys.stderr)
-        return 2
+        return _refuse(str(error))
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        return _refuse(f"a table lacks the column {error.getMessageParameters()['objectName']}, which is needed here")
 
     if output:
         result.write.parquet(output)
@@ -206,3 +213,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif result is not None:
         print("dates written:", " ".join(map(str, result)) or "none")
     return 0
+
+
+def _refuse(reason: str) -> int:
+    print(f"playtally: {reason}", file=sys.stderr)
+    return 2

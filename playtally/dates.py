@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
-from playtally.validation import require_date, require_wall_clock
+from playtally.validation import require_date_range, require_wall_clock
 
 ONE_DAY = timedelta(days=1)
 
@@ -17,9 +17,7 @@ def stamp_or_now(refresh_time: datetime | None) -> datetime:
 
 def date_range(first_day: date | None, last_day: date | None) -> list[date]:
     """Every date from `first_day` to `last_day`, both included."""
-    first_day, last_day = require_date(first_day, "first_day"), require_date(last_day, "last_day")
-    if last_day < first_day:
-        raise ValueError(f"last_day {last_day} is before first_day {first_day}")
+    first_day, last_day = require_date_range(first_day, last_day)
     return [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.dates import ONE_DAY, date_range, start_of
-from playtally.functions.times import date_of, wall_clock
+from playtally.functions.times import wall_clock
 from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
 from playtally.plans.daily.report import report_on, reported_day
+from playtally.plans.events import timed_events
 from playtally.sources import files
 from playtally.sources.logs import Source, read_logs, timed_between
 from playtally.sources.schemas import SIGNUP_LOG, Log
@@ -86,12 +87,12 @@ def untouched_dates(logs: Mapping[Log, DataFrame], days: Sequence[date], loaded_
     """
     start, end = start_of(days[0]), start_of(days[-1]) + ONE_DAY
     is_new = F.col("load_time") >= wall_clock(loaded_since)
-    arrivals = stack(
-        timed_between(rows.where(is_new), log, None if log is SIGNUP_LOG else start, end).select(
-            date_of(log.time).alias(DATE), F.lit(log is SIGNUP_LOG).alias("is_signup")
-        )
-        for log, rows in logs.items()
-    )
+
+    def new_rows(log: Log) -> DataFrame:
+        in_range = timed_between(logs[log].where(is_new), log, None if log is SIGNUP_LOG else start, end)
+        return timed_events(in_range, log.time).select(DATE, F.lit(log is SIGNUP_LOG).alias("is_signup"))
+
+    arrivals = stack(map(new_rows, logs))
     touched = dict(arrivals.groupBy(DATE).agg(F.bool_or("is_signup")).collect())
     first_signup = min((day for day, has_signup in touched.items() if has_signup), default=date.max)
     return {day for day in days if day < first_signup and day not in touched}

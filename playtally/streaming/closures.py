@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtally.plans.events import ACCOUNT, closure_events, ends_closed
 from playtally.sources.schemas import CANCELLATION, CLOSURE, WITHDRAWAL_LOG
 from playtally.streaming.live import AggregatedTable
+from playtally.validation import require_positive
 
 
 class WithdrawalState(AggregatedTable):
@@ -25,10 +26,11 @@ class WithdrawalState(AggregatedTable):
     key = (ACCOUNT,)
     partition_column = "bucket"
     internal_columns = ("bucket",)
+    fixed_options = ("buckets",)
 
     def __init__(self, spark: SparkSession, path: str, checkpoint_path: str, buckets: int = 32):
         super().__init__(spark, path, checkpoint_path)
-        self.buckets = buckets
+        self.buckets = require_positive(buckets, "buckets")
 
     def transform(self, withdrawals: DataFrame) -> DataFrame:
         states = (

@@ -20,7 +20,7 @@ from playtally.sources.schemas import GAME_STAT, LOGS, Log
 from playtally.sources.stats_store import StatsStore
 from playtally.streaming.ledger import Ledger
 from playtally.streaming.live import LedgerTable
-from playtally.validation import require_date
+from playtally.validation import require_date, require_date_range
 
 _MEASURES = measures_of(METRICS)
 
@@ -36,6 +36,7 @@ class DailyStats(LedgerTable):
 
     logs = LOGS
     schema = GAME_STAT.schema.simpleString()
+    fixed_options = ("first_day", "last_day")
 
     def __init__(
         self, spark: SparkSession, path: str, checkpoint_path: str, first_day: date, last_day: date | None = None
@@ -43,6 +44,8 @@ class DailyStats(LedgerTable):
         super().__init__(spark, path, checkpoint_path)
         self.store = StatsStore(spark, path)
         self.first_day, self.last_day = require_date(first_day, "first_day"), last_day
+        if last_day is not None:
+            require_date_range(first_day, last_day)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         return stack(self._contributions(rows, log) for log, rows in zip(self.logs, streams))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from playtally.operators.calendar import DATE
 from playtally.session import concurrently, overriding
+from playtally.sources import files
 from playtally.sources.logs import Source, stream_log
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import Log
@@ -30,6 +31,8 @@ class LiveTable(ABC):
     `checkpoint_path` holds how far the logs were read, and whatever else the stream must remember. It
     belongs to this one table: to start over, take new paths for both. After a stop Spark repeats the
     unfinished batch, so `write_batch` must be safe to repeat.
+
+    The attributes named in `fixed_options` shape what is stored, so a stream refuses to resume with others.
     """
 
     logs: ClassVar[tuple[Log, ...]]
@@ -38,6 +41,7 @@ class LiveTable(ABC):
     small_partitions: ClassVar[bool] = False
     internal_columns: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
+    fixed_options: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, path: str, checkpoint_path: str):
         self.spark = spark
@@ -68,6 +72,7 @@ class LiveTable(ABC):
         streams = concurrently(self.spark, lambda log: stream_log(self.spark, source, log, files_per_batch), self.logs)
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        self._claim_checkpoint()
         with overriding(self.spark, {**_STREAM_SETTINGS, **(settings or {})}):
             return writer.option("checkpointLocation", f"{self.checkpoint_path}/stream").start()
 
@@ -75,6 +80,15 @@ class LiveTable(ABC):
         """The table as it stands."""
         return self.table.read().drop(*self.internal_columns)
 
+    def _claim_checkpoint(self) -> None:
+        """Note the kind of table and its fixed options in a new checkpoint, or check them against an old one."""
+        folder = f"{self.checkpoint_path}/owner"
+        owner = ",".join([type(self).__name__, *[f"{name}={getattr(self, name)}" for name in self.fixed_options]])
+        for earlier in files.children(self.spark, folder):
+            if earlier != owner:
+                raise ValueError(f"the checkpoint at {self.checkpoint_path} belongs to {earlier}, not to {owner}")
+        files.touch(self.spark, f"{folder}/{owner}")
+
 
 class AggregatedTable(LiveTable):
     """A streaming aggregation whose changed rows are upserted by `key`.
@@ -96,9 +110,12 @@ class LedgerTable(LiveTable):
     Spark's state would hold every event for ever; in the ledger, a date that no row touches costs nothing.
     """
 
-    @abstractmethod
     def condense(self, batch: DataFrame) -> DataFrame:
-        """What the ledger needs to keep of a batch, with each row's `created_date`."""
+        """What the ledger keeps of a batch, with each row's `created_date`.
+
+        By default that is every row: aggregating here costs a shuffle, and pays only if few rows remain.
+        """
+        return batch
 
     @abstractmethod
     def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:

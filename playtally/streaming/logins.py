@@ -33,9 +33,6 @@ class AccountDays(LedgerTable):
     def transform(self, logins: DataFrame) -> DataFrame:
         return account_events(logins).select(DATE, ACCOUNT, "log_time")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.distinct()
-
     def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
         self.table.replace(ledger.read(days).distinct().groupBy(DATE, ACCOUNT).agg(*_login_span()))
 

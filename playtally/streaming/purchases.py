@@ -34,9 +34,6 @@ class HourlyRevenue(LedgerTable):
     def transform(self, purchases: DataFrame) -> DataFrame:
         return timed_events(purchases).select(DATE, "log_time", ACCOUNT, "real_price", "order_key")
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.distinct()
-
     def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
         per_hour = ledger.read(days).distinct().groupBy(DATE, hour_start("log_time").alias("hour_start"))
         self.table.replace(
@@ -66,10 +63,6 @@ class EarlyPurchases(LedgerTable):
         purchases = purchases.select(ACCOUNT, "log_time", F.lit(False).alias("is_signup"), "real_price")
         return account_events(stack([signups, purchases]))
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        per_instant = batch.groupBy(DATE, ACCOUNT, "log_time", "is_signup")
-        return per_instant.agg(F.count("*").alias("row_count"), F.sum("real_price").alias("revenue"))
-
     def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
         signup_days = sorted({*days, *map(day_before, days)})
         entries = ledger.read({*signup_days, *map(day_after, days)})
@@ -77,7 +70,7 @@ class EarlyPurchases(LedgerTable):
         purchases = (
             entries.where(~F.col("is_signup"))
             .groupBy(ACCOUNT, "log_time")
-            .agg(F.sum("row_count").alias("purchases"), F.sum("revenue").alias("revenue"))
+            .agg(F.count("*").alias("purchases"), F.sum("real_price").alias("revenue"))
         )
         self.table.replace(_first_day_totals(signups.distinct(), purchases).withColumn(DATE, date_of("signup_time")))
 

@@ -21,6 +21,14 @@ def require_date(day: date | None, name: str) -> date:
     return day
 
 
+def require_date_range(first_day: date | None, last_day: date | None) -> tuple[date, date]:
+    """Two plain dates, of which the second is not the earlier."""
+    first_day, last_day = require_date(first_day, "first_day"), require_date(last_day, "last_day")
+    if last_day < first_day:
+        raise ValueError(f"last_day {last_day} is before first_day {first_day}")
+    return first_day, last_day
+
+
 def require_positive(number: int, name: str) -> int:
     """A count or length of at least 1."""
     if number < 1:

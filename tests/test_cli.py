@@ -7,7 +7,7 @@ import pytest
 
 from playtally.cli import COMMANDS, build_parser, main
 from playtally.sources.schemas import WITHDRAWAL_LOG
-from tests.support import at, on, rows_of, write_rows
+from tests.support import at, frame, on, rows_of, write_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -75,3 +75,18 @@ def test_a_live_table_can_be_run_by_name(spark, tmp_path):
 def test_unusable_input_gives_a_message_and_a_failing_status(tmp_path, capsys, command, message):
     assert main([*command.split(), "--source", str(tmp_path)]) == 2
     assert message in capsys.readouterr().err
+
+
+def test_a_job_does_not_start_if_its_output_folder_exists(leap_day_tables, tmp_path, capsys):
+    dates = ["--first-day", "2024-02-29", "--last-day", "2024-02-29"]
+    paths = ["--source", leap_day_tables, "--store-path", f"{tmp_path}/stats", "--output", str(tmp_path)]
+    assert main(["catch-up-missed-days", *dates, *paths]) == 2
+    assert "already exists" in capsys.readouterr().err
+    assert not (tmp_path / "stats").exists()
+
+
+def test_a_column_that_only_some_jobs_need_is_named_when_missing(spark, tmp_path, capsys):
+    frame(spark, "log_time timestamp_ntz, play_time_sec bigint", []).write.parquet(f"{tmp_path}/logout_log")
+    assert main(["daily-play-seconds", "--source", str(tmp_path)]) == 0
+    assert main(["play-time-by-calendar-day", "--source", str(tmp_path)]) == 2
+    assert "lacks the column `account_idx`" in capsys.readouterr().err

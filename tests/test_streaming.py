@@ -89,6 +89,22 @@ def test_a_stream_does_not_start_on_files_that_lack_a_required_column(spark, tmp
         HourlyRevenue(spark, f"{tmp_path}/table", f"{tmp_path}/checkpoint").start(tmp_path)
 
 
+def test_a_checkpoint_is_not_resumed_by_another_table_or_with_other_options(spark, tmp_path):
+    closure = {"withdrawal_log": [(at("01-01 10:00"), 1, 7)]}
+    feed = Feed(spark, tmp_path, partial(WithdrawalState, buckets=4))
+    feed.deliver(**closure)
+    (feed.inbox / LOGIN_LOG.name).mkdir()
+    for other in (partial(WithdrawalState, buckets=5), AccountDays):
+        with pytest.raises(ValueError, match="belongs to WithdrawalState,buckets=4"):
+            Feed(spark, tmp_path, other).open().start(feed.inbox)
+    assert rows_of(feed.deliver(**closure)) == [(7, True, at("01-01 10:00"), 2, 0)]
+
+
+def test_the_daily_stream_rejects_a_reversed_range_before_it_starts(spark, tmp_path):
+    with pytest.raises(ValueError, match="before first_day"):
+        DailyStats(spark, f"{tmp_path}/table", f"{tmp_path}/checkpoint", on("01-02"), on("01-01"))
+
+
 def test_streamed_decimal_prices_are_cut_once_from_the_total(spark, tmp_path):
     for log in LOGS:
         (tmp_path / log.name).mkdir()
