@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +34,19 @@ def holds_no_data(spark: SparkSession, path: str) -> bool:
     return all(name.startswith(("_", ".")) for name in children(spark, path))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
     file_system, location = _resolve(spark, path)
