@@ -34,6 +34,7 @@ _FORMS_PER_STEM = 3
 _LEAST_PRECISION = 0.75
 _MOST_CLEAN_SHARE = 0.02
 _VOTES_PER_DOCUMENT = 3
+_LEAST_VOTE_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def _learn_insults(examples: DataFrame, clean_examples: int, lexicon: Lexicon, work: str) -> Lexicon:
     """Each toxic document votes for its few most telling words, which bounds what is collected.
 
-    Without that limit, many near copies of one toxic text would turn all its rare words into insults.
+    A term needs the votes of some share of the documents that hold it. Otherwise many near copies of one
+    toxic text would turn all its rare words into insults.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_LETTERS), 0))
     postings = examples.select("example", "toxic", F.explode(words).alias("word"))
@@ -108,7 +110,8 @@ def _learn_insults(examples: DataFrame, clean_examples: int, lexicon: Lexicon, w
     most_telling = Window.partitionBy("example").orderBy(F.desc("best"), "word")
     ballots = postings.where("toxic").join(_telling_terms(vocabulary, clean_examples), "word")
     votes = ballots.withColumn("place", F.row_number().over(most_telling)).where(F.col("place") <= _VOTES_PER_DOCUMENT)
-    elected = votes.select("best.term", "best.is_stem").distinct().collect()
+    tallies = votes.groupBy("best.term", "best.is_stem", "best.holders").count()
+    elected = tallies.where(F.col("count") >= _LEAST_VOTE_SHARE * F.col("holders")).select("term", "is_stem").collect()
     return replace(
         lexicon,
         insults=lexicon.insults | {term for term, is_stem in elected if not is_stem},
@@ -144,8 +147,9 @@ def _telling_terms(vocabulary: DataFrame, clean_examples: int) -> DataFrame:
         & (clean <= _MOST_CLEAN_SHARE * clean_examples)
         & (~F.col("is_stem") | (F.col("forms") >= _FORMS_PER_STEM))
     )
-    best = F.max(F.struct("evidence", "length", "term", "is_stem")).alias("best")
-    return terms.where(toxic > 0).join(telling, ["term", "is_stem"]).groupBy("word").agg(best)
+    options = terms.where(toxic > 0).join(telling.withColumnRenamed("toxic", "holders"), ["term", "is_stem"])
+    best = F.max(F.struct("evidence", "length", "term", "is_stem", "holders"))
+    return options.groupBy("word").agg(best.alias("best"))
 
 
 def _fit_logistic(features: np.ndarray, outcomes: np.ndarray) -> tuple[float, ...]:
