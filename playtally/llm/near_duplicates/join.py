@@ -11,7 +11,7 @@ The join is exact for the shingles' 64-bit hashes, and no step lists the pairs i
 
 Counting links takes a comparison for every two nodes of a group, although spread over many tasks. Where only
 the groups are wanted, the nodes that are linked to the pivot of their cell are settled, and never compared
-with each other. A large group of close copies then costs time in proportion to its size.
+with those of that or a linked pivot. A large group of close copies then costs time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -69,6 +69,8 @@ def _groups(docs: DataFrame, similarity: Similarity, settle: bool, tile_nodes: i
         profiles = save(profile_documents(docs, similarity, slab_bytes), f"{work}/profiles")
         nodes = save(_merge_twins(profiles, similarity), f"{work}/nodes")
         tiled = save(_cut_tiles(nodes, similarity, settle, tile_nodes), f"{work}/tiled")
+        if settle:
+            tiled = save(_with_joined_pivots(tiled, similarity), f"{work}/settled")
         links = save(_compare(tiled, _meetings(tiled), similarity), f"{work}/links")
         components = connected_components(links.select("node", "root"))
         return stage(_label(profiles, nodes, links, components), "near-duplicates")
@@ -111,15 +113,23 @@ def _cut_tiles(nodes: DataFrame, similarity: Similarity, settle: bool, tile_node
     )
 
 
+def _with_joined_pivots(tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the pivots first. Cells whose pivots are in one group then share one pivot."""
+    pivots = tiled.where(F.col("pivot") == F.col("node"))
+    groups = connected_components(_compare(pivots, _meetings(pivots), similarity).select("node", "root"))
+    joined = tiled.join(groups.withColumnRenamed("node", "pivot"), "pivot", "left")
+    return joined.withColumn("pivot", F.coalesce("component", "pivot")).drop("component")
+
+
 def _meetings(tiled: DataFrame) -> DataFrame:
-    """Each `tile` and `other` that share a token in shortest prefixes, unless both are settled in one cell.
+    """Each `tile` and `other` that share a token in shortest prefixes, unless both are settled on one pivot.
 
-    The settled tiles of a cell form one party. Parties are paired first, so their own pairs never arise.
+    All tiles of a pivot form one party. Parties are paired first, so their own pairs never arise.
     """
-    party = F.struct("tile.cell", F.when(F.col("tile.settled"), -1).otherwise(F.col("tile.part")).alias("part"))
-    probes = tiled.select("tile", F.explode(F.slice("tokens", 1, F.col("probe"))).alias("token"))
-    postings = probes.distinct().withColumn("party", party)
-    others = postings.select("token", F.col("party").alias("other_party"), F.col("tile").alias("other"))
+    party = F.struct("pivot", F.when(F.col("pivot").isNull(), F.col("tile")).alias("tile"))
+    probes = tiled.select("tile", party.alias("party"), F.explode(F.slice("tokens", 1, F.col("probe"))).alias("token"))
+    postings = probes.distinct()
+    others = postings.toDF("other", "other_party", "token")
     invited = postings.join(others.drop("other").distinct(), "token").where(F.col("party") < F.col("other_party"))
     return invited.join(others, ["token", "other_party"]).select("tile", "other").distinct()
 
