@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import codecs
+
 # Bytes that are visible in Latin-1 stand for themselves; the others take the code points from 256 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _STAND_INS = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - _VISIBLE))}
+_SYMBOLS = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
 
 
 def to_symbols(text: str) -> str:
     """One character for each UTF-8 byte of `text`."""
-    return text.encode().decode("latin-1").translate(_STAND_INS)
+    return codecs.charmap_decode(text.encode(), "strict", _SYMBOLS)[0]

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from playtally.session import scratch_path
 from playtally.sources.files import write_bytes
 
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 8 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -48,16 +51,27 @@ def values_of(column: pa.Array | pa.ChunkedArray) -> Iterator[Any]:
 
 def per_text(spark: SparkSession, function: Callable[[str], Any], returns: str) -> Column:
     """`function` of each row's whole `text`. Null counts as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return per_batch(spark, lambda texts: map(function, values_of(texts)), returns)
+
+
+def per_batch(spark: SparkSession, function: Callable[[pa.Array], Iterable[Any]], returns: str) -> Column:
+    """Like `per_text`, for a function that takes a few megabytes of whole texts and gives a result for each."""
     ship_library(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def for_each_text(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text or "") for text in values_of(texts)], arrow_type)
+        return pa.concat_arrays([pa.array(function(part), arrow_type) for part in _parts(texts.fill_null(""))])
 
     return F.arrow_udf(for_each_text, spark_type)(F.make_valid_utf8("text"))
 
 
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    part_of = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
+    starts = np.flatnonzero(np.diff(part_of)) + 1
+    return (texts[start:end] for start, end in pairwise([0, *starts, len(texts)]))
+
+
 def as_blobs(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
     """The stretches of `numbers` that begin at `starts`, each as one binary value."""
     offsets = (np.append(starts, len(numbers)) * numbers.itemsize).astype(np.int32)
