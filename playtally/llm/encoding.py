@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import re
+import string
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playtally.llm.byte_level import to_symbols
 from playtally.llm.corpus import doc_id
-from playtally.llm.workers import per_text
+from playtally.llm.workers import per_batch, values_of
 from playtally.validation import require_positive
 
 ID_BYTES = 4
 
-_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:#*$%&]*)")
+# A plain word is Latin-1 letters and then, perhaps, punctuation. Any other goes through the whole tokenizer.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LOWER_CASE = "".join(filter(str.islower, _LETTERS))
+_PUNCTUATION = ".,!?;:#*$%&"
 
 # Encoding this word by word gives the right ids only if a tokenizer drops white space, folds case, sets
 # punctuation apart and spells words in bytes.
@@ -28,11 +33,11 @@ _CACHED_WORDS = 600_000
 _LONGEST_CACHED = 48
 
 
-class Encoder(dict[bytes, bytes]):
+class Encoder(dict[str, bytes]):
     """Gives a tokenizer's ids as little-endian 32-bit numbers. As a dictionary, it caches them by word.
 
-    Most of a tokenizer's time goes into tracking offsets. Where its words are independent of each other, a
-    cache and a direct call of its model give the same ids many times faster. Others encode whole texts.
+    Most of a tokenizer's time goes into tracking offsets. Where its words are independent of each other,
+    encoding each different word once gives the same ids many times faster. Others encode whole texts.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -41,27 +46,35 @@ class Encoder(dict[bytes, bytes]):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self.wordwise = self._by_word(_PROBE) == self._whole(_PROBE)
+        self.wordwise = self._by_word(pa.array([_PROBE])).to_pylist() == [self._whole(_PROBE)]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of `text`, without any added tokens."""
-        return self._by_word(text) if self.wordwise else self._whole(text)
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each of `texts`, without any added tokens."""
+        return values_of(self._by_word(texts)) if self.wordwise else map(self._whole, values_of(texts))
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _by_word(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        latin = _LATIN_WORD.fullmatch(text)
-        if not latin:
-            ids = self._whole(text)
-        elif (letters := latin[1].lower()) != text:
-            ids = self[letters.encode()] + self[latin[2].encode()]
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        forms = coded.dictionary
+        is_plain = pc.match_substring_regex(forms, f"^[{_LETTERS}]+[{_PUNCTUATION}]*$")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.utf8_rtrim(forms, _PUNCTUATION)), forms)
+        endings = pc.if_else(is_plain, pc.utf8_ltrim(forms, _LETTERS), "")
+        ids = pc.binary_join_element_wise(self._look_up(stems), self._look_up(endings), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        different = coded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(map(self.__getitem__, different), pa.binary()).take(coded.indices)
+
+    def __missing__(self, word: str) -> bytes:
+        if word.strip(_LOWER_CASE):
+            ids = self._whole(word)
         else:
-            ids = _packed([token.id for token in self._merge(to_symbols(letters))])
+            ids = _packed([token.id for token in self._merge(to_symbols(word))])
         if len(word) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
@@ -78,11 +91,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     """
     step = require_positive(capacity, "capacity") * ID_BYTES
 
-    def pieces_of(text: str) -> list[bytes]:
-        ids = _encoder(tokenizer_file).encode(text) + _packed([end_id])
-        return [ids[start : start + step] for start in range(0, len(ids), step)]
+    def pieces_of(texts: pa.Array) -> Iterator[list[bytes]]:
+        for ids in _encoder(tokenizer_file).encode(texts):
+            ids += _packed([end_id])
+            yield [ids[start : start + step] for start in range(0, len(ids), step)]
 
-    pieces = F.posexplode_outer(per_text(docs.sparkSession, pieces_of, "array<binary>")).alias("piece", "ids")
+    pieces = F.posexplode_outer(per_batch(docs.sparkSession, pieces_of, "array<binary>")).alias("piece", "ids")
     return docs.select(doc_id(), pieces).select(
         "doc_id",
         "piece",
