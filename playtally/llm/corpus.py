@@ -58,6 +58,16 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
+    """The `size` rows whose `doc_id` has the lowest hash, to train a model on.
+
+    A threshold that twice as many rows pass comes first. Without it, every task would hand in `size` rows.
+    """
+    draw = F.pmod(F.xxhash64("doc_id"), 2**53) / 2**53
+    likely = rows.where(draw * rows.count() < 2 * size + 100)
+    return likely.orderBy(draw, *rows.columns).limit(size)
+
+
 def repeat_rows(docs: DataFrame, key: Column, quotas: DataFrame) -> DataFrame:
     """Drop and repeat rows of `docs`, whose columns are passed on unchanged.
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.corpus import doc_id, whole_text
+from playtally.llm.corpus import doc_id, sample_by_id, whole_text
 from playtally.llm.staging import save
 from playtally.llm.toxicity.grammar import ABUSE, UNTARGETED, Lexicon
 from playtally.llm.workers import per_text
@@ -30,7 +30,6 @@ _PRIOR_STRENGTH = 0.2
 
 _LETTERS = r"\p{L}+(?:'\p{L}+)?"
 _STEM_LENGTHS = range(4, 10)
-_FORMS_PER_STEM = 3
 _LEAST_PRECISION = 0.75
 _MOST_CLEAN_SHARE = 0.02
 _VOTES_PER_DOCUMENT = 3
@@ -63,7 +62,7 @@ def train_toxicity(
     Null ids and labels are ignored. Without examples of both kinds, the model is `lexicon` with `PRIOR`.
     """
     known = labels.groupBy(doc_id()).agg(F.bool_or(F.col("toxic") == 1).alias("toxic")).dropna()
-    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    sample = F.broadcast(sample_by_id(known, max_examples))
     texts = docs.select(doc_id(), whole_text().alias("text")).join(sample, "doc_id")
     distinct = texts.groupBy(F.xxhash64("text").alias("example")).agg(
         F.first("text").alias("text"), F.bool_or("toxic").alias("toxic")
@@ -122,7 +121,8 @@ def _learn_insults(examples: DataFrame, clean_examples: int, lexicon: Lexicon, w
 def _telling_terms(vocabulary: DataFrame, clean_examples: int) -> DataFrame:
     """For each `word` that has one, its `best` term: itself or a stem, far likelier in toxic documents.
 
-    A term's likelihood ratio must exceed the number of words tried, so that few pass by chance.
+    A term's likelihood ratio must exceed the number of words tried, so that few pass by chance. A stem must
+    not owe half its count to one word, or "loser" would condemn "lose".
     """
     all_toxic, all_clean, words = vocabulary.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     chance = ((all_toxic or 0) + 1) / ((all_toxic or 0) + (all_clean or 0) + 2)
@@ -133,7 +133,7 @@ def _telling_terms(vocabulary: DataFrame, clean_examples: int) -> DataFrame:
         {"is_stem": is_stem, "term": F.when(is_stem, F.left("word", "length")).otherwise(F.col("word"))}
     )
     totals = terms.groupBy("term", "is_stem").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") > 0).alias("forms")
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.max("toxic").alias("commonest_form")
     )
 
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -145,7 +145,7 @@ def _telling_terms(vocabulary: DataFrame, clean_examples: int) -> DataFrame:
         (F.col("evidence") > math.log(words + 1))
         & (toxic >= max(_LEAST_PRECISION, chance) * (toxic + clean))
         & (clean <= _MOST_CLEAN_SHARE * clean_examples)
-        & (~F.col("is_stem") | (F.col("forms") >= _FORMS_PER_STEM))
+        & (~F.col("is_stem") | (2 * F.col("commonest_form") < toxic))
     )
     options = terms.where(toxic > 0).join(telling.withColumnRenamed("toxic", "holders"), ["term", "is_stem"])
     best = F.max(F.struct("evidence", "length", "term", "is_stem", "holders"))
