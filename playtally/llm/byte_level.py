@@ -1,15 +1,40 @@
-"""The alphabet in which byte-level tokenizers write their vocabularies."""
+"""The alphabet in which byte-level tokenizers write their vocabularies, and a cache of what words become."""
 
 from __future__ import annotations
 
 import codecs
+from collections.abc import Callable
+from typing import Any
 
 # Bytes that are visible in Latin-1 stand for themselves; the others take the code points from 256 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _STAND_INS = {byte: 256 + place for place, byte in enumerate(sorted(set(range(256)) - _VISIBLE))}
-_SYMBOLS = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
+SYMBOLS = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
+
+_CACHED_WORDS = 600_000
+_LONGEST_CACHED = 48
 
 
 def to_symbols(text: str) -> str:
     """One character for each UTF-8 byte of `text`."""
-    return codecs.charmap_decode(text.encode(), "strict", _SYMBOLS)[0]
+    return codecs.charmap_decode(text.encode(), "strict", SYMBOLS)[0]
+
+
+class WordCache(dict):
+    """Computes the value of a missing word, and remembers a bounded number of short ones.
+
+    Frequent words tend to be met early, so a full cache gives up its newer half.
+    """
+
+    def __init__(self, compute: Callable[[str], Any]) -> None:
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, word: str) -> Any:
+        value = self._compute(word)
+        if len(self) >= _CACHED_WORDS:
+            for _ in range(_CACHED_WORDS // 2):
+                self.popitem()
+        if len(word) <= _LONGEST_CACHED:
+            self[word] = value
+        return value

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playtally.llm.byte_level import to_symbols
+from playtally.llm.byte_level import WordCache, to_symbols
 from playtally.llm.corpus import doc_id
 from playtally.llm.workers import per_batch, values_of
 from playtally.validation import require_positive
@@ -29,23 +29,20 @@ _PUNCTUATION = ".,!?;:#*$%&"
 # punctuation apart and spells words in bytes.
 _PROBE = "Ab  cd,\nÉcole öl!! it's\t12 X. Unwordlike%% y?! "
 
-_CACHED_WORDS = 600_000
-_LONGEST_CACHED = 48
 
-
-class Encoder(dict[str, bytes]):
-    """Gives a tokenizer's ids as little-endian 32-bit numbers. As a dictionary, it caches them by word.
+class Encoder:
+    """Gives a tokenizer's ids as little-endian 32-bit numbers.
 
     Most of a tokenizer's time goes into tracking offsets. Where its words are independent of each other,
     encoding each different word once gives the same ids many times faster. Others encode whole texts.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
+        self._ids_of = WordCache(self._one_word)
         self.wordwise = self._by_word(pa.array([_PROBE])).to_pylist() == [self._whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -68,18 +65,12 @@ class Encoder(dict[str, bytes]):
     def _look_up(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
         different = coded.dictionary.to_numpy(zero_copy_only=False)
-        return pa.array(map(self.__getitem__, different), pa.binary()).take(coded.indices)
+        return pa.array(map(self._ids_of.__getitem__, different), pa.binary()).take(coded.indices)
 
-    def __missing__(self, word: str) -> bytes:
+    def _one_word(self, word: str) -> bytes:
         if word.strip(_LOWER_CASE):
-            ids = self._whole(word)
-        else:
-            ids = _packed([token.id for token in self._merge(to_symbols(word))])
-        if len(word) <= _LONGEST_CACHED:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+            return self._whole(word)
+        return _packed([token.id for token in self._merge(to_symbols(word))])
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
