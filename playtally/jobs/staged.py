@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from playtally.dates import stamp_or_now
 from playtally.functions.times import wall_clock
-from playtally.operators.skew import salted_join
 from playtally.session import materialize
 from playtally.sources.logs import Source, read_table
 from playtally.sources.schemas import STAGED_STAT, STAT_KEY, STAT_SLOTS
@@ -33,7 +32,7 @@ def upsert_stats(
     rejected.withColumn("refresh_time", wall_clock(refresh_time)).write.mode("append").parquet(rejects_path)
     logger.info("rejected batches are listed in %s", rejects_path)
 
-    accepted = salted_join(staged, rejected, "batch_id", "left_anti")
+    accepted = staged.join(rejected, "batch_id", "left_anti")
     newest = accepted.groupBy(*STAT_KEY).agg(F.max_by(F.struct(*STAT_SLOTS), "batch_id").alias("slots"))
     StatsStore(spark, store_path).upsert(newest.select(*STAT_KEY, "slots.*"), refresh_time)
     return rejected

@@ -13,16 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from playtally.operators.skew import salted_join
+from playtally.operators.skew import busy_keys, salted_join
 from playtally.session import materialize, shared_folder
 from playtally.sources.files import working_folder
 
 # A graph with this many edges has at most a million nodes, whose pointers take 16 MB.
 MAX_BROADCAST_EDGES = 500_000
 
-# How far pointers are followed when they are broadcast, and a step costs no shuffle. Stopping short of
-# the final pair only leaves more work to the next pass.
-_BROADCAST_STEPS = 3
+# How far pointers are followed. Stopping short of the final pair only leaves more work to the next pass.
+_STEPS = 3
 
 
 @dataclass(frozen=True)
@@ -32,15 +31,20 @@ class _Pointers:
     rows: DataFrame
     few: bool
 
-    def follow(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace each node in `column` by its target, if it has one."""
-        lookup = self.rows.toDF(column, "_target")
-        if self.few:
-            joined = rows.join(F.broadcast(lookup), column, "left")
-        else:
-            joined = salted_join(rows, lookup, column, "left")
-        followed = F.coalesce("_target", column).alias(column)
-        return joined.select(*[followed if name == column else name for name in rows.columns])
+    def follow(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Replace each node in `columns` by its target, if it has one. Size decides only how they are joined."""
+        busy = None
+        if not self.few:
+            rows = materialize(rows)
+            busy = busy_keys(rows.select(F.explode(F.array(*columns)).alias("node")), "node")
+        for column in columns:
+            lookup = self.rows.toDF(column, "_target")
+            if self.few:
+                joined = rows.join(F.broadcast(lookup), column, "left")
+            else:
+                joined = salted_join(rows, lookup, column, "left", busy=busy)
+            rows = joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
+        return rows
 
 
 def connected_components(edges: DataFrame, max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
@@ -56,7 +60,7 @@ def connected_components(edges: DataFrame, max_broadcast_edges: int = MAX_BROADC
         while edge_count:
             leaders = _choose_leaders(edges, seed=len(passes), few=edge_count <= max_broadcast_edges)
             passes.append(leaders)
-            contracted = leaders.follow(leaders.follow(edges, "a"), "b")
+            contracted = leaders.follow(edges, "a", "b")
             edges, edge_count = _save_edges(contracted, f"{folder}/{len(passes)}")
 
         final = passes.pop() if passes else _Pointers(edges, few=True)
@@ -83,7 +87,7 @@ def _choose_leaders(edges: DataFrame, seed: int, few: bool) -> _Pointers:
     neighbours = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "target"))
     favourites = _Pointers(neighbours.groupBy("node").agg(F.min_by("target", priority("target")).alias("target")), few)
     walk = favourites.rows
-    for _ in range(_BROADCAST_STEPS if few else 1):
+    for _ in range(_STEPS):
         walk = favourites.follow(walk.withColumn("previous", F.col("target")), "target")
     leader = F.when(priority("previous") < priority("target"), F.col("previous")).otherwise(F.col("target"))
     return _Pointers(materialize(walk.select("node", leader.alias("target"))), few)

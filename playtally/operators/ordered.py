@@ -3,11 +3,11 @@
 A window partitioned by key sends all rows of a busy key to one task. These operators cut each key's
 order into stretches, such as minutes, and work inside the stretches in parallel. Only one or two
 rows per stretch then meet in a task of their key, to pass on what the other stretches need to know.
-The results equal those of the plain window.
+All other rows are shuffled once. The results equal those of the plain window.
 
-`stretch` must not contradict `order`: the rows of one stretch must follow each other. `order` must
-tell any two rows of a key apart, so aggregate repeats first; that also keeps a flood of identical
-rows out of the shuffle.
+`stretch` must not contradict `order`: the rows of one stretch must follow each other. It may be null
+on all rows of a key that fits in one task, which then needs no second step. `order` should tell any two
+rows of a key apart, so aggregate repeats first; that also keeps a flood of identical rows out of the shuffle.
 """
 
 from __future__ import annotations
@@ -20,19 +20,23 @@ from pyspark.sql import functions as F
 from playtally.functions.columns import ColumnOrName
 
 
-def _inside_stretch(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_stretch").orderBy(*order)
-
-
-def _across_stretches(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
-    """Gathers each key's `_on_edge` rows and leaves the others apart in their stretches."""
-    return Window.partitionBy(*keys, "_on_edge", F.when(~F.col("_on_edge"), F.col("_stretch"))).orderBy(*order)
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def _position(rows: DataFrame, stretch: str, inside: WindowSpec) -> Column:
+    """A row's place in its stretch from 1, or 0 if its key is not cut.
+
+    Spark can neither push a filter on this below the window nor prune a column there. All frames that are
+    derived from it therefore begin with the same plan, and share one shuffle.
+    """
+    return F.count(F.when(F.col(stretch).isNotNull(), F.struct(*rows.columns))).over(_so_far(inside))
+
+
 def with_next(
     rows: DataFrame,
     keys: Sequence[str],
@@ -45,14 +49,15 @@ def with_next(
 
     For the previous row, reverse the order.
     """
-    values = F.struct(*columns)
-    inside = _inside_stretch(keys, order)
+    values, inside = F.struct(*columns), Window.partitionBy(*keys, "_stretch").orderBy(*order)
     near = rows.withColumn("_stretch", stretch).withColumns(
-        {"_near": F.lead(values).over(inside), "_position": F.row_number().over(inside)}
+        {name: F.lead(values).over(inside), "_position": _position(rows, "_stretch", inside)}
     )
-    marked = near.withColumn("_on_edge", (F.col("_position") == 1) | F.col("_near").isNull())
-    far = F.lead(values).over(_across_stretches(keys, order))
-    return marked.select(*rows.columns, F.coalesce("_near", far).alias(name))
+    ends_stretch = (F.col("_position") > 0) & F.col(name).isNull()
+    edges = near.where(ends_stretch | (F.col("_position") == 1))
+    far = edges.withColumn("_far", F.lead(values).over(Window.partitionBy(*keys).orderBy(*order, "_position")))
+    ends = far.where(ends_stretch).select(*rows.columns, "_far")
+    return near.where(~ends_stretch).select(*rows.columns, name).union(ends)
 
 
 def with_running(
@@ -69,25 +74,22 @@ def with_running(
     Columns in `sums` must not be null.
     """
     folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(minima, F.min)}
-    inside, across = _inside_stretch(keys, order), _across_stretches(keys, order)
-
-    summarised = rows.withColumn("_stretch", stretch).withColumns(
-        {"_on_edge": F.row_number().over(inside) == 1}
-        | {f"_{x}_near": fold(x).over(inside.rowsBetween(Window.unboundedPreceding, 0)) for x, fold in folds.items()}
+    inside, across = Window.partitionBy("_part").orderBy(*order), Window.partitionBy(*keys).orderBy(*order)
+    near = rows.withColumn("_part", F.struct(*keys, stretch.alias("_stretch"))).withColumns(
+        {"_position": _position(rows, "_part._stretch", inside)}
+        | {f"_{x}_near": fold(x).over(_so_far(inside)) for x, fold in folds.items()}
         | {f"_{x}_stretch": fold(x).over(_whole(inside)) for x, fold in folds.items()}
     )
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    exchanged = summarised.withColumns(
-        {f"_{x}_far": fold(f"_{x}_stretch").over(earlier) for x, fold in folds.items()}
-        | {f"_{x}_all": fold(f"_{x}_stretch").over(_whole(across)) for x, fold in folds.items()}
+    far = near.where(F.col("_position") == 1).select(
+        "_part",
+        *[fold(f"_{x}_stretch").over(earlier).alias(f"_{x}_far") for x, fold in folds.items()],
+        *[fold(f"_{x}_stretch").over(_whole(across)).alias(f"_{x}_all") for x, fold in folds.items()],
     )
-
-    def from_edge(name: str) -> Column:
-        return F.first(name).over(_whole(inside))
-
-    return exchanged.select(
+    is_cut = F.col("_position") > 0
+    return near.join(far, "_part", "left").select(
         *rows.columns,
-        *[(F.col(f"_{x}_near") + F.zeroifnull(from_edge(f"_{x}_far"))).alias(f"{x}_so_far") for x in sums],
-        *[F.least(f"_{x}_near", from_edge(f"_{x}_far")).alias(f"{x}_so_far") for x in minima],
-        *[from_edge(f"_{x}_all").alias(f"{x}_overall") for x in folds],
+        *[(F.col(f"_{x}_near") + F.zeroifnull(f"_{x}_far")).alias(f"{x}_so_far") for x in sums],
+        *[F.least(f"_{x}_near", f"_{x}_far").alias(f"{x}_so_far") for x in minima],
+        *[F.when(is_cut, F.col(f"_{x}_all")).otherwise(F.col(f"_{x}_stretch")).alias(f"{x}_overall") for x in folds],
     )

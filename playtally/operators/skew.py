@@ -1,56 +1,96 @@
-"""Finding busy keys, setting their rows apart, and a many-to-one join that spreads them over many tasks."""
+"""Finding busy keys, and joins and orders that spread their rows over many tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from dataclasses import dataclass
+from typing import ClassVar
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.session import materialize
+
+logger = logging.getLogger(__name__)
+
 ROWS_PER_LANE = 100_000
 
-# Bounds the broadcast at 12 bytes per key. A key beyond the busiest ten thousand holds less than a
-# ten-thousandth of the rows, and is joined in a single lane like any ordinary key.
-MAX_BUSY_KEYS = 10_000
+# Bounds the broadcast at 12 bytes per key. A key beyond the busiest hundred thousand holds less than a
+# hundred-thousandth of the rows, and gets a single lane like any ordinary key.
+MAX_BUSY_KEYS = 100_000
+
+# This many whole-number keys take 8 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
-def busy_keys(rows: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
-    """The `_key_hash` of each key that needs several lanes, and how many `_lanes`.
+def busy_keys(rows: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE, limit: int = MAX_BUSY_KEYS) -> DataFrame:
+    """Count `rows` now, and give the `_key_hash` of each key that needs several lanes, and how many `_lanes`.
 
     Hashes keep the size fixed however long the keys are. Keys with equal hashes merely share a lane
-    count.
+    count. If more than `limit` keys are busy, the busiest are returned and a warning is logged.
     """
-    counts = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count()
-    busiest = counts.where(F.col("count") > rows_per_lane).orderBy(F.desc("count"), "_key_hash").limit(MAX_BUSY_KEYS)
-    return busiest.select("_key_hash", F.ceil(F.col("count") / rows_per_lane).cast("int").alias("_lanes"))
+    counts = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count().where(F.col("count") > rows_per_lane)
+    busy = materialize(counts.select("_key_hash", F.ceil(F.col("count") / rows_per_lane).cast("int").alias("_lanes")))
+    found = busy.count()
+    if found > limit:
+        logger.warning("%d values of %s are busy, and only %d of them are spread over tasks", found, key, limit)
+    # With a limit of 0, Spark drops from the plan whatever only busy keys need.
+    return busy.orderBy(F.desc("_lanes"), "_key_hash").limit(min(found, limit))
 
 
-def split_busy(rows: DataFrame, key: str, busy_above: int = ROWS_PER_LANE) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of keys with more than `busy_above` rows. No key is in both.
+def with_lanes(rows: DataFrame, key: str, busy: DataFrame) -> DataFrame:
+    """Add the `_lanes` of each row's key, which is null unless it is among the `busy_keys`."""
+    return rows.join(F.broadcast(busy), F.xxhash64(key) == F.col("_key_hash"), "left").drop("_key_hash")
 
-    It lets the bulk of a table take a cheap plan that only a busy key would overwhelm.
-    """
-    busy = F.broadcast(busy_keys(rows, key, busy_above))
-    is_busy = F.xxhash64(key) == F.col("_key_hash")
-    return rows.join(busy, is_busy, "left_anti"), rows.join(busy, is_busy, "left_semi")
+
+def if_busy(value: Column) -> Column:
+    """`value` on the rows of busy keys and null on all others, for rows `with_lanes`."""
+    return F.when(F.col("_lanes").isNotNull(), value)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    rows_per_lane: int = ROWS_PER_LANE,
+    busy: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` of one row per key, splitting each busy key into lanes.
 
     The lookup's row is repeated once per lane, and only for busy keys. A row's lane is a hash of its
     content and of the partition it comes from. That spreads even identical rows, and a retried task
     sends each the same way as before. `how` may be any join that keeps no unmatched lookup rows.
+    Unless the `busy` keys are given, `rows` is read once more to find them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
-    busy = F.broadcast(busy_keys(rows, key, rows_per_lane))
+    busy = busy_keys(rows, key, rows_per_lane) if busy is None else busy
     lanes = F.coalesce("_lanes", F.lit(1))
-
-    def with_lanes(frame: DataFrame) -> DataFrame:
-        return frame.withColumn("_key_hash", F.xxhash64(key)).join(busy, "_key_hash", "left")
-
     lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes).cast("int")
-    left = with_lanes(rows).select(*rows.columns, lane.alias("_lane"))
-    right = with_lanes(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("_lane"))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    left = with_lanes(rows, key, busy).select(*rows.columns, lane.alias("_lane"))
+    right = with_lanes(lookup, key, busy).select(*lookup.columns, every_lane.alias("_lane"))
     return left.join(right, [key, "_lane"], how).drop("_lane")
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct whole-number keys, counted once so that each join with them knows if it may broadcast them."""
+
+    MEMBER: ClassVar[str] = "_is_member"
+
+    keys: DataFrame
+    key: str
+    few: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> KeySet:
+        keys = materialize(rows.select(key, F.lit(True).alias(cls.MEMBER)).distinct())
+        return cls(keys, key, keys.count() <= max_broadcast_keys)
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join `rows` to the keys. A left join adds the column `MEMBER`, which is true or null."""
+        if self.few:
+            return rows.join(F.broadcast(self.keys), self.key, how)
+        return salted_join(rows, self.keys, self.key, how)

@@ -10,7 +10,7 @@ from playtally.functions.times import MINUTE, slot_number
 from playtally.operators.calendar import DATE, by_date, fill_missing_dates, to_date_total
 from playtally.operators.combine import stack
 from playtally.operators.ordered import with_next, with_running
-from playtally.operators.skew import salted_join
+from playtally.operators.skew import busy_keys, if_busy, salted_join, with_lanes
 from playtally.plans.events import ACCOUNT, account_events, closure_events, ends_closed
 from playtally.sources.logs import Source, read_tables
 from playtally.sources.schemas import CANCELLATION, CLOSURE, LOGIN_LOG, SIGNUP_LOG, WITHDRAWAL_LOG
@@ -54,10 +54,12 @@ def withdrawal_periods(spark: SparkSession, source: Source) -> DataFrame:
     """
     withdrawals, logins = read_tables(spark, source, [WITHDRAWAL_LOG, LOGIN_LOG]).values()
     events = closure_events(withdrawals)
-    timeline = stack([_state_changes(events), _logins_after_first_closure(logins, events)]).fillna(0)
+    logins = account_events(logins).select(ACCOUNT, "log_time")
+    busy = busy_keys(stack([events, logins]), ACCOUNT)
+    timeline = stack([_state_changes(events, busy), _logins_after_first_closure(logins, events, busy)]).fillna(0)
     # Sorting a reopening first and a closure last keeps the logins of that instant outside the period.
     order = ["log_time", F.col("closes") - F.col("reopens")]
-    counted = with_running(timeline, [ACCOUNT], order, _minute(), sums=["closes", "reopens"])
+    counted = with_running(with_lanes(timeline, ACCOUNT, busy), [ACCOUNT], order, _minute(), sums=["closes", "reopens"])
 
     closed, reopened = F.col("closes_so_far"), F.col("reopens_so_far")
     closes, reopens = F.col("closes") == 1, F.col("reopens") == 1
@@ -75,12 +77,13 @@ def withdrawal_periods(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _minute() -> Column:
-    return slot_number("log_time", MINUTE)
+    """Only busy accounts are cut into stretches."""
+    return if_busy(slot_number("log_time", MINUTE))
 
 
-def _state_changes(events: DataFrame) -> DataFrame:
+def _state_changes(events: DataFrame, busy: DataFrame) -> DataFrame:
     """The events that differ from the one before, flagged as `closes` or `reopens`. Accounts start open."""
-    distinct = events.select(ACCOUNT, "log_time", "log_type").distinct()
+    distinct = with_lanes(events.select(ACCOUNT, "log_time", "log_type").distinct(), ACCOUNT, busy)
     latest_first = [F.desc("log_time"), F.col("log_type") == CLOSURE]
     linked = with_next(distinct, [ACCOUNT], latest_first, _minute(), ["log_type"], name="previous")
     return linked.where(F.col("log_type") != F.coalesce("previous.log_type", F.lit(CANCELLATION))).select(
@@ -91,9 +94,9 @@ def _state_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def _logins_after_first_closure(logins: DataFrame, events: DataFrame) -> DataFrame:
+def _logins_after_first_closure(logins: DataFrame, events: DataFrame, busy: DataFrame) -> DataFrame:
     """The `logins` per account and instant that might fall into a period, which are few."""
     closures = events.where(F.col("log_type") == CLOSURE).groupBy(ACCOUNT).agg(F.min("log_time").alias("first_closure"))
-    candidates = salted_join(account_events(logins).select(ACCOUNT, "log_time"), closures, ACCOUNT)
+    candidates = salted_join(logins, closures, ACCOUNT, busy=busy)
     later = candidates.where(F.col("log_time") > F.col("first_closure"))
     return later.groupBy(ACCOUNT, "log_time").agg(F.count("*").alias("logins"))

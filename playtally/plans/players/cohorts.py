@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import or_zero
 from playtally.functions.ratios import ratio
-from playtally.functions.times import MINUTE, date_of, seconds_between, slot_number
+from playtally.functions.times import date_of, seconds_between
 from playtally.operators.calendar import DATE, by_date, date_span, to_date_total
-from playtally.operators.ordered import with_next
+from playtally.operators.combine import stack
 from playtally.operators.ranking import percentile, with_ranks
+from playtally.operators.skew import salted_join
 from playtally.plans.events import ACCOUNT, account_events, account_snapshot, active_days, first_signups, signup_origins
 from playtally.sources.logs import Source, read_tables
 from playtally.sources.schemas import ALL, EFFECTIVE_SIGNUP_LOG, LOGIN_LOG, LOGIN_SNAPSHOT, PURCHASE_LOG, SIGNUP_LOG
@@ -37,7 +38,7 @@ def retention_by_location_store(spark: SparkSession, source: Source, ages: Seque
     """
     signups, snapshot = read_tables(spark, source, [SIGNUP_LOG, LOGIN_SNAPSHOT]).values()
     dimensions = ["location", "app_store"]
-    cohorts = _retained(signup_origins(signups), snapshot, *dimensions).where(F.col("age_days").isin(list(ages)))
+    cohorts = _retained(signup_origins(signups), snapshot, *dimensions, ages=ages)
     levels = [[*level, "age_days"] for level in (dimensions, ["location"], ["app_store"], [])]
     return (
         cohorts.groupingSets(levels, *dimensions, "age_days")
@@ -47,15 +48,16 @@ def retention_by_location_store(spark: SparkSession, source: Source, ages: Seque
     )
 
 
-def _retained(members: DataFrame, snapshot: DataFrame, *dimensions: str) -> DataFrame:
-    """Each cohort's size and `retained` accounts, at every `age_days` that falls on a snapshot date."""
+def _retained(members: DataFrame, snapshot: DataFrame, *dimensions: str, ages: Sequence[int] = ()) -> DataFrame:
+    """Each cohort's size and `retained` accounts, at those `ages`, or else all, that fall on a snapshot date."""
     cohort = ["cohort_date", *dimensions]
     returned = active_days(snapshot).join(members, ACCOUNT).groupBy(*cohort, DATE).count()
     snapshot_dates = account_snapshot(snapshot).agg(F.collect_set(DATE)).scalar()
+    anniversaries = F.array(*[F.date_add("cohort_date", age) for age in ages])
     triangle = (
         members.groupBy(*cohort)
         .agg(F.count("*").alias("cohort_size"))
-        .withColumn(DATE, F.explode(snapshot_dates))
+        .withColumn(DATE, F.explode(F.array_intersect(anniversaries, snapshot_dates) if ages else snapshot_dates))
         .where(F.col(DATE) >= F.col("cohort_date"))
     )
     return triangle.join(returned, [*cohort, DATE], "left").select(
@@ -71,21 +73,22 @@ def signup_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """
     logs = read_tables(spark, source, [SIGNUP_LOG, EFFECTIVE_SIGNUP_LOG, PURCHASE_LOG])
     signups, effective, purchases = logs.values()
-    arrivals = first_signups(signups).select(ACCOUNT, F.col("signup_time").alias("time"), F.lit(1).alias("step"))
-    qualifications = account_events(effective, "create_time").select(
-        ACCOUNT, F.col("create_time").alias("time"), F.lit(2).alias("step")
+    arrivals = first_signups(signups)
+    effective = account_events(effective, "create_time").select(ACCOUNT, "create_time")
+    qualified = salted_join(effective, arrivals, ACCOUNT).where(F.col("create_time") >= F.col("signup_time"))
+    steps = stack([arrivals, qualified, account_events(purchases).select(ACCOUNT, "log_time")]).groupBy(ACCOUNT)
+    accounts = steps.agg(
+        F.min("signup_time").alias("signup"),
+        F.min("create_time").alias("effective"),
+        F.max("log_time").alias("last_purchase"),
     )
-    timeline = arrivals.unionByName(qualifications.distinct())
-    steps = with_next(timeline, [ACCOUNT], ["time", "step"], slot_number("time", MINUTE), ["time"])
-    last_purchases = account_events(purchases).groupBy(ACCOUNT).agg(F.max("log_time").alias("last_purchase"))
     waits = (
-        steps.where(F.col("step") == 1)
-        .join(last_purchases, ACCOUNT, "left")
-        .groupBy(date_of("time").alias("cohort_date"), seconds_between("time", "next.time").alias("wait"))
+        accounts.where(F.col("signup").isNotNull())
+        .groupBy(date_of("signup").alias("cohort_date"), seconds_between("signup", "effective").alias("wait"))
         .agg(
             F.count("*").alias("signed_up"),
-            F.count("next.time").alias("became_effective"),
-            F.count_if(F.col("last_purchase") >= F.col("next.time")).alias("purchased"),
+            F.count("effective").alias("became_effective"),
+            F.count_if(F.col("last_purchase") >= F.col("effective")).alias("purchased"),
         )
     )
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import distinct_count
@@ -12,7 +12,7 @@ from playtally.operators.combine import stack
 from playtally.operators.intervals import duration_seconds, split_at_midnight
 from playtally.operators.ordered import with_next
 from playtally.operators.ranking import percentile, with_ranks
-from playtally.operators.skew import ROWS_PER_LANE, split_busy
+from playtally.operators.skew import ROWS_PER_LANE, busy_keys, if_busy, with_lanes
 from playtally.plans.events import ACCOUNT, account_events, is_plausible_session, measured_sessions, timed_events
 from playtally.sources.logs import Source, read_table, read_tables
 from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG
@@ -53,18 +53,12 @@ def paired_sessions(spark: SparkSession, source: Source, busy_above: int = ROWS_
 def _with_next_event(events: DataFrame, busy_above: int) -> DataFrame:
     """Add each account's `next` event. At one instant logins come first, then the longest logout.
 
-    Ordinary accounts cross the network once. Only busy ones pay for being cut into minutes.
+    After a count of the accounts, the events are read and shuffled once. Only busy accounts are cut into minutes.
     """
     order = ["log_time", F.desc("is_login"), F.desc_nulls_last("play_time_sec")]
     details = ["log_time", "is_login", "play_time_sec"]
-    ordinary, busy = split_busy(events, ACCOUNT, busy_above)
-    busy = busy.groupBy(ACCOUNT, "log_time", "is_login").agg(F.max("play_time_sec").alias("play_time_sec"))
-    return stack(
-        [
-            ordinary.withColumn("next", F.lead(F.struct(*details)).over(Window.partitionBy(ACCOUNT).orderBy(*order))),
-            with_next(busy, [ACCOUNT], order, slot_number("log_time", MINUTE), details),
-        ]
-    )
+    marked = with_lanes(events, ACCOUNT, busy_keys(events, ACCOUNT, busy_above))
+    return with_next(marked, [ACCOUNT], order, if_busy(slot_number("log_time", MINUTE)), details)
 
 
 def play_time_by_calendar_day(spark: SparkSession, source: Source) -> DataFrame:

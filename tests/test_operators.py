@@ -16,7 +16,7 @@ from playtally.operators.components import connected_components
 from playtally.operators.intervals import split_at_midnight
 from playtally.operators.ordered import with_next, with_running
 from playtally.operators.ranking import percentile, with_ranks
-from playtally.operators.skew import busy_keys, salted_join, split_busy
+from playtally.operators.skew import busy_keys, if_busy, salted_join, with_lanes
 from playtally.session import overriding
 from tests.support import assert_same_rows, at, frame, on, rows_of
 
@@ -37,12 +37,16 @@ def timeline_frame(spark, by_key):
     return frame(spark, "key int, position int, amount bigint, mark int", rows).repartition(5)
 
 
+def stretches_except_for_key_two(width):
+    return F.when(~F.col("key").eqNullSafe(2), F.floor(F.col("position") / width))
+
+
 @pytest.mark.parametrize("width", [1, 2, 7, 1000])
 @pytest.mark.parametrize("descending", [False, True])
 def test_with_next_equals_a_plain_lead(spark, width, descending):
     by_key = timelines(width)
     order = F.desc("position") if descending else "position"
-    stretch = F.floor(F.col("position") / width)
+    stretch = stretches_except_for_key_two(width)
     linked = with_next(timeline_frame(spark, by_key), ["key"], [order], stretch, ["position", "mark"])
     expected = []
     for key, rows in by_key.items():
@@ -54,7 +58,7 @@ def test_with_next_equals_a_plain_lead(spark, width, descending):
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_with_running_equals_plain_running_aggregates(spark, width):
     by_key = timelines(width)
-    events, stretch = timeline_frame(spark, by_key), F.floor(F.col("position") / width)
+    events, stretch = timeline_frame(spark, by_key), stretches_except_for_key_two(width)
     result = with_running(events, ["key"], ["position"], stretch, sums=["amount"], minima=["mark"])
 
     def folded(rows):
@@ -106,11 +110,15 @@ def test_only_busy_keys_get_lanes_and_in_proportion(skewed_rows):
 @pytest.mark.parametrize(
     ("busy_above", "keys"), [(300, []), (30, ["busy", "unmatched"]), (29, ["busy", "unmatched", None])]
 )
-def test_splitting_puts_every_row_on_the_side_of_its_key(skewed_rows, busy_above, keys):
-    ordinary, busy = split_busy(skewed_rows, "key", busy_above)
-    rows = skewed_rows.collect()
-    assert_same_rows(busy, [row for row in rows if row.key in keys])
-    assert_same_rows(ordinary, [row for row in rows if row.key not in keys])
+def test_exactly_the_rows_of_busy_keys_are_marked(skewed_rows, busy_above, keys):
+    marked = with_lanes(skewed_rows, "key", busy_keys(skewed_rows, "key", busy_above))
+    expected = [(row.id, 1 if row.key in keys else None) for row in skewed_rows.collect()]
+    assert_same_rows(marked.select("id", if_busy(F.lit(1))), expected)
+
+
+def test_reaching_the_limit_of_busy_keys_is_reported_and_keeps_the_busiest(skewed_rows, caplog):
+    assert rows_of(busy_keys(skewed_rows, "key", rows_per_lane=10, limit=2).select("_lanes")) == [(5,), (30,)]
+    assert "3 values of key are busy, and only 2" in caplog.text
 
 
 def test_salted_join_refuses_joins_that_it_would_distort(skewed_rows):
@@ -154,13 +162,15 @@ def component_sets(labels) -> set[frozenset[int]]:
     return set(map(frozenset, members.values()))
 
 
-def test_components_of_long_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("max_broadcast_edges", [100, 10_000])
+def test_components_of_long_chains_stars_and_loops(spark, max_broadcast_edges):
     rng = random.Random(5)
     edges = list(itertools.pairwise(range(1500)))
     edges += [(10_000, 10_000 + leaf) for leaf in range(300)]
     edges += [(-rng.randrange(1, 400), -rng.randrange(1, 400)) for _ in range(250)]
     edges += [(2**62, 2**62), (1, 0), (0, 1)]
-    assert component_sets(connected_components(frame(spark, "a bigint, b bigint", edges))) == reachable_sets(edges)
+    labels = connected_components(frame(spark, "a bigint, b bigint", edges), max_broadcast_edges)
+    assert component_sets(labels) == reachable_sets(edges)
 
 
 def test_components_when_leaders_are_too_many_to_broadcast(spark):
