@@ -16,7 +16,7 @@ from playtally.plans.daily.metrics import METRICS
 from playtally.plans.daily.report import daily_report, report_on
 from playtally.plans.stored import overall_rows
 from playtally.session import materialize
-from playtally.sources.logs import Source, read_logs
+from playtally.sources.logs import Catalog, Source, partitioned_by, read_logs
 from playtally.sources.schemas import STAT_KEY
 from playtally.sources.stats_store import StatsStore
 from playtally.validation import require_positive
@@ -37,6 +37,24 @@ def refresh_daily_stats(
     return StatsStore(spark, store_path).upsert(daily_report(spark, source, now), refresh_time)
 
 
+def refresh_warehouse_tables(
+    spark: SparkSession,
+    source: Source,
+    date_column: str,
+    stats_table: str,
+    now: datetime,
+    refresh_time: datetime | None = None,
+) -> list[date]:
+    """The scheduled job in an existing warehouse: from logs partitioned by `date_column` to a named table.
+
+    The logs are read where they lie. A run opens the partitions of its date, the next date of the withdrawal
+    log and the earlier dates of the signup log, and no others. `stats_table` is created if need be, partitioned
+    by date, and a query by its name sees each finished run. After a stop, the next run finishes the write.
+    """
+    report = daily_report(spark, partitioned_by(source, date_column), now)
+    return StatsStore(spark, Catalog(stats_table)).upsert(report, stamp_or_now(refresh_time))
+
+
 def backfill_daily_stats(
     spark: SparkSession,
     source: Source,
@@ -61,7 +79,7 @@ def backfill_daily_stats(
         store.recover()
         days = incomplete_dates(store.read(days).where(F.col("refresh_time") == wall_clock(refresh_time)), days)
 
-    logs = read_logs(spark, source)
+    logs = read_logs(spark, source, last_day)
     for start in range(0, len(days), days_per_write):
         part = days[start : start + days_per_write]
         store.upsert(report_on(logs, part), refresh_time)
@@ -91,7 +109,7 @@ def catch_up_missed_days(
         return stored.drop("refresh_time").withColumn("action", F.lit(None).cast("string"))
 
     known_keys = stored.select(*STAT_KEY, F.lit("updated").alias("action")).distinct()
-    report = report_on(read_logs(spark, source), missed)
+    report = report_on(read_logs(spark, source, missed[-1]), missed)
     written = materialize(report.join(known_keys, list(STAT_KEY), "left").fillna({"action": "inserted"}))
     store.upsert(written, refresh_time)
     logger.info("caught up on %d dates", len(missed))

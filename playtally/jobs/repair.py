@@ -17,18 +17,18 @@ def repair_stored_stats(spark: SparkSession, store_path: str, repaired_path: str
 
     Old revenue rows first get their missing location. Of the rows of one key the latest refresh
     wins, then the greatest values. The original store is left as it is, for readers to use until
-    they switch over. Returns the kept rows, with the number of `copies` that each stands for.
+    they switch over. A stopped or finished repair can be run again, until something else is written to
+    the new store. Returns the kept rows, with the number of `copies` that each stands for.
     """
     store, repaired = StatsStore(spark, store_path), StatsStore(spark, repaired_path)
-    repaired.require_empty()
     store.recover()
     stats = materialize(with_revenue_location(store.read()))
 
-    reason = F.when(F.col("created_date").isNull(), "no_date").otherwise("incomplete_key")
-    write_partitions(stats.where(has_null_key()).withColumn("reason", reason), quarantine_path, ["reason"])
-
     per_key = stats.where(~has_null_key()).groupBy(*STAT_KEY)
     winners = per_key.agg(F.max(F.struct("refresh_time", *STAT_SLOTS)).alias("winner"), F.count("*").alias("copies"))
     kept = winners.select(*STAT_KEY, "winner.*", "copies").select(*GAME_STAT.types, "copies")
-    repaired.load(kept)
+    repaired.complete(kept)
+
+    reason = F.when(F.col("created_date").isNull(), "no_date").otherwise("incomplete_key")
+    write_partitions(stats.where(has_null_key()).withColumn("reason", reason), quarantine_path, ["reason"])
     return kept

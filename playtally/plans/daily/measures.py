@@ -5,7 +5,7 @@ They are declared once here and shared by the daily, weekly, monthly and streami
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum, auto
@@ -13,10 +13,13 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.dates import day_before
 from playtally.functions.aggregates import distinct_count, latest_peak
 from playtally.functions.times import midnight
-from playtally.operators.calendar import DATE
+from playtally.operators.calendar import DATE, calendar
+from playtally.operators.combine import stack
 from playtally.plans.events import timed_events
+from playtally.sources.logs import archived_part
 from playtally.sources.schemas import (
     CANCELLATION,
     CCU_LOG,
@@ -112,3 +115,22 @@ def dated(rows: DataFrame, log: Log, run_delay: timedelta = NO_DELAY) -> DataFra
 def measure(rows: DataFrame, measures: Iterable[Measure], *keys: str) -> DataFrame:
     """One row per key of a log's `dated` rows, with a column for each of that log's `measures`."""
     return rows.groupBy(*keys).agg(*[each.aggregate() for each in measures])
+
+
+def with_archived(per_date: DataFrame, rows: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Add to the `measures` of each date, where they are cumulative counts, the log's archived rows.
+
+    `rows` is the log as it was read. All that it has lost to the archive is put on the last archived date.
+    """
+    archived, counts = archived_part(rows, measures[0].log), [each.name for each in measures if each.cumulative]
+    if not (archived and counts):
+        return per_date
+    totals = dict.fromkeys(counts, F.lit(archived.rows))
+    opening = calendar(rows.sparkSession, [day_before(archived.before)]).withColumns(totals)
+    folds = [(F.sum if each.cumulative else F.max)(each.name).alias(each.name) for each in measures]
+    return stack([per_date, opening]).groupBy(DATE).agg(*folds)
+
+
+def measure_by_date(rows: DataFrame, measures: Sequence[Measure], run_delay: timedelta = NO_DELAY) -> DataFrame:
+    """One row for each date of a log's `rows`, with a column for each of that log's `measures`."""
+    return with_archived(measure(dated(rows, measures[0].log, run_delay), measures, DATE), rows, measures)

@@ -6,18 +6,20 @@ Each log is filtered at the scan and reduced to one row per date before it meets
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally.dates import ONE_DAY, date_range, has_gaps, start_of
-from playtally.operators.calendar import DATE, calendar, is_one_of
+from playtally.operators.calendar import DATE, calendar, fill_missing_dates, is_one_of
 from playtally.operators.combine import align
-from playtally.plans.daily.measures import NO_DELAY, Measure, by_log, dated, measure
+from playtally.plans.daily.measures import NO_DELAY, Measure, by_log, measure_by_date
 from playtally.plans.daily.metrics import METRICS, Metric, measures_of, to_long_form
-from playtally.sources.logs import Source, read_logs, timed_between, timed_on
-from playtally.sources.schemas import WITHDRAWAL_LOG, Log
-from playtally.validation import require_wall_clock
+from playtally.sources.logs import Source, archived_part, read_logs, timed_between, timed_on
+from playtally.sources.schemas import SIGNUP_LOG, WITHDRAWAL_LOG, Log
+from playtally.validation import require_date_range, require_wall_clock
 
 
 def daily_report(spark: SparkSession, source: Source, now: datetime) -> DataFrame:
@@ -26,13 +28,13 @@ def daily_report(spark: SparkSession, source: Source, now: datetime) -> DataFram
     Closures and their cancellations are counted up to `now`, all else up to the midnight before it.
     """
     day, run_delay = reported_day(now)
-    return to_long_form(metrics_on(read_logs(spark, source), METRICS, [day], run_delay))
+    return to_long_form(metrics_on(read_logs(spark, source, day), METRICS, [day], run_delay))
 
 
 def backfill_report(spark: SparkSession, source: Source, first_day: date, last_day: date) -> DataFrame:
     """The daily report of every date from `first_day` to `last_day`, as if run at each following midnight."""
     days = date_range(first_day, last_day)
-    return report_on(read_logs(spark, source), days)
+    return report_on(read_logs(spark, source, last_day), days)
 
 
 def report_on(logs: Mapping[Log, DataFrame], days: Sequence[date]) -> DataFrame:
@@ -70,6 +72,30 @@ def derive_metrics(measured: Sequence[DataFrame], metrics: Sequence[Metric], day
     return per_date.select(DATE, *[metric.column() for metric in metrics]).where(is_one_of(DATE, days))
 
 
+@dataclass(frozen=True)
+class Period:
+    """The dates from `first_day` to `last_day`. A bound that is left out is wherever the logs end."""
+
+    first_day: date | None = None
+    last_day: date | None = None
+
+    def __post_init__(self) -> None:
+        require_date_range(self.first_day or date.min, self.last_day or date.max)
+
+    def needed_rows(self, logs: Mapping[Log, DataFrame]) -> dict[Log, DataFrame]:
+        """The rows that the period's metrics depend on: its own, and all earlier signups."""
+        start = self.first_day and start_of(self.first_day)
+        end = self.last_day and start_of(self.last_day) + ONE_DAY
+        return {log: timed_between(rows, log, None if log is SIGNUP_LOG else start, end) for log, rows in logs.items()}
+
+    def derive(self, measured: Sequence[DataFrame], metrics: Sequence[Metric]) -> DataFrame:
+        """The `metrics` of each of the dates, from frames of measures with one row per date."""
+        bounds = [calendar(measured[0].sparkSession, [day]) for day in (self.first_day, self.last_day) if day]
+        per_date = fill_missing_dates(align([*bounds, *measured], DATE))
+        inside = F.col(DATE).between((self.first_day or date.min).isoformat(), (self.last_day or date.max).isoformat())
+        return per_date.select(DATE, *[metric.column() for metric in metrics]).where(inside)
+
+
 def _measure_log(
     rows: DataFrame, log: Log, measures: Sequence[Measure], days: Sequence[date], run_delay: timedelta
 ) -> list[DataFrame]:
@@ -78,13 +104,15 @@ def _measure_log(
     Cumulative ones get a scan of their own, so that only the time column of the long history is read.
     Of a landed history, the row counts in the files' footers are enough.
     """
+    if (archived := archived_part(rows, log)) and min(days) < archived.before:
+        raise ValueError(f"{min(days)} cannot be reported on: {log.name} is archived up to {archived.before}")
     start, end = start_of(min(days)), start_of(max(days)) + ONE_DAY + run_delay
     current = timed_between(rows, log, start, end)
     if has_gaps(days) and not run_delay:
         current = timed_on(current, log, days)
     frames = []
     if daily := [each for each in measures if not each.cumulative]:
-        frames.append(measure(dated(current, log, run_delay), daily, DATE))
+        frames.append(measure_by_date(current, daily, run_delay))
     if cumulative := [each for each in measures if each.cumulative]:
-        frames.append(measure(dated(timed_between(rows, log, None, end), log), cumulative, DATE))
+        frames.append(measure_by_date(timed_between(rows, log, None, end), cumulative))
     return frames

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.calendar import DATE, fill_missing_dates
 from playtally.operators.combine import align
-from playtally.plans.daily.measures import by_log, dated, measure
+from playtally.plans.daily.measures import by_log, measure_by_date
 from playtally.plans.daily.metrics import METRICS_BY_NAME
 from playtally.plans.daily.report import metrics_on, reported_day
 from playtally.sources.logs import Source, read_tables
@@ -29,7 +29,7 @@ def metric_series(spark: SparkSession, source: Source, name: str, run_delay: tim
     metric = METRICS_BY_NAME[name]
     measures = by_log(metric.measures)
     logs = read_tables(spark, source, measures)
-    per_date = align([measure(dated(rows, log, run_delay), measures[log], DATE) for log, rows in logs.items()], DATE)
+    per_date = align([measure_by_date(rows, measures[log], run_delay) for log, rows in logs.items()], DATE)
     return fill_missing_dates(per_date).select(DATE, metric.column())
 
 
@@ -38,7 +38,7 @@ def _metric(spark: SparkSession, source: Source, name: str, now: datetime | None
         return metric_series(spark, source, name)
     day, run_delay = reported_day(now)
     metric = METRICS_BY_NAME[name]
-    return metrics_on(read_tables(spark, source, by_log(metric.measures)), [metric], [day], run_delay)
+    return metrics_on(read_tables(spark, source, by_log(metric.measures), day), [metric], [day], run_delay)
 
 
 def total_users(spark: SparkSession, source: Source, now: datetime | None = None) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -29,6 +30,21 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The sizes of the data files directly inside a folder; none if it does not exist."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    listed = file_system.listStatus(location)
+    return [status.getLen() for status in listed if not status.getPath().getName().startswith(("_", "."))]
+
+
+def subfolders_with(spark: SparkSession, path: str, marker: str) -> set[str]:
+    """The names of the folders directly inside `path` that hold a file called `marker`."""
+    file_system, pattern = _resolve(spark, f"{path}/*/{marker}")
+    return {status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()}
+
+
 def holds_no_data(spark: SparkSession, path: str) -> bool:
     """Whether a folder is missing or has only the marker and hidden files that Spark skips."""
     return all(name.startswith(("_", ".")) for name in children(spark, path))
@@ -41,12 +57,30 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file."""
+    """Give a small file its content."""
     file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location, False)) as file:
+    with closing(file_system.create(location)) as file:
         file.write(content)
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Keep a few facts as JSON."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What `write_note` kept; None if it never ran, or was stopped half way."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        content = file.readAllBytes()
+    try:
+        return json.loads(content)
+    except json.JSONDecodeError:
+        return None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
     file_system, location = _resolve(spark, path)
@@ -61,3 +95,12 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.mkdirs(location)
     yield path
     file_system.delete(location, True)
+
+
+@contextmanager
+def staged(rows: DataFrame, path: str) -> Iterator[None]:
+    """Write `rows` as the staging table at `path`. What this wrote is removed if the block succeeds."""
+    rows.write.mode("overwrite").parquet(path)
+    yield
+    file_system, location = _resolve(rows.sparkSession, path)
+    file_system.delete(location, True)

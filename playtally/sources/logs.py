@@ -2,32 +2,39 @@
 
 Jobs name their input with a *source*, which is one of:
 
-* a folder that holds each table as `<name>.parquet` or `<name>`;
+* a folder that holds each table as `<name>.parquet` or `<name>`, given as a path or as `Files(folder, ...)`;
 * `Catalog("db")`, a database that holds each table under its name;
 * a mapping from table name to a path, `Files(path, "csv")`, `Catalog("db.table")` or a DataFrame.
+
+If logs are partitioned by the date of their time, name that column as the `date_column` of `Files` or
+`Catalog`, and jobs read only the dates that they need. It must be a date or text such as 2024-02-29, and
+null where the time is null.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from playtally.dates import start_of
 from playtally.functions.times import date_of, wall_clock
 from playtally.session import concurrently
 from playtally.sources import files
+from playtally.sources.manifest import Manifest
+from playtally.sources.partitioned import PartitionedTable, label_of
 from playtally.sources.schemas import LOGS, Log, Table
 
 # The partition column of landed logs: a row's date as YYYY-MM-DD, or QUARANTINE if it has no time.
 # It is trusted wherever it appears, so its name must be one that no log uses for a column of its own.
+# A log with a `date_column` is read with a copy of it under this name.
 LANDED_DATE = "landed_date"
 QUARANTINE = "quarantine"
 
@@ -41,35 +48,66 @@ class Catalog:
     """A name in Spark's catalog: a database when it is the source, a table inside a mapping."""
 
     name: str
+    date_column: str | None = None
 
 
 @dataclass(frozen=True)
 class Files:
-    """A table kept as files in any format that Spark reads. CSV needs the `header` option."""
+    """Files in any format that Spark reads: a folder of tables when it is the source, a table inside a mapping.
+
+    CSV needs the `header` option.
+    """
 
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    date_column: str | None = None
+
+
+@dataclass(frozen=True)
+class Archived:
+    """So many of a log's `rows`, all timed `before` a date, were moved to an archive."""
+
+    rows: int
+    before: date
 
 
 Location = Files | Catalog | DataFrame
-Source = str | os.PathLike | Catalog | Mapping[str, Location | str | os.PathLike]
+Source = str | os.PathLike | Files | Catalog | Mapping[str, Location | str | os.PathLike]
 AnyTable = TypeVar("AnyTable", bound=Table)
 
+CATALOG_PREFIX = "catalog:"
+
+
+def path_or_catalog(text: str) -> str | Catalog:
+    """A name in the catalog if `text` is written as catalog:NAME, and otherwise a path."""
+    return Catalog(text.removeprefix(CATALOG_PREFIX)) if text.startswith(CATALOG_PREFIX) else text
+
+
+def partitioned_by(source: Source | Location, date_column: str) -> Source | Location:
+    """`source`, with `date_column` for all its logs that name none."""
+    if isinstance(source, Mapping):
+        return {name: partitioned_by(location, date_column) for name, location in source.items()}
+    if isinstance(source, DataFrame):
+        return source.withColumn(LANDED_DATE, F.col(date_column)) if date_column in source.columns else source
+    location = source if isinstance(source, Files | Catalog) else Files(os.fspath(source))
+    return replace(location, date_column=location.date_column or date_column)
+
 
 def locate(spark: SparkSession, source: Source, table: Table) -> Location:
     """Where `source` keeps `table`."""
     if isinstance(source, Catalog):
-        return Catalog(f"{source.name}.{table.name}")
+        return replace(source, name=f"{source.name}.{table.name}")
     if isinstance(source, Mapping):
         if table.name not in source:
             raise SourceError(f"no location is given for {table.name}")
         location = source[table.name]
         return location if isinstance(location, Location) else Files(os.fspath(location))
-    folder = os.fspath(source).rstrip("/")
-    for path in (f"{folder}/{table.name}.parquet", f"{folder}/{table.name}"):
+    tables = source if isinstance(source, Files) else Files(os.fspath(source))
+    folder = tables.path.rstrip("/")
+    for path in (f"{folder}/{table.name}.{tables.format}", f"{folder}/{table.name}"):
         if files.exists(spark, path):
-            return Files(path)
+            return replace(tables, path=path)
     raise SourceError(f"{table.name} is missing from {folder}")
 
 
@@ -108,20 +146,91 @@ def open_location(spark: SparkSession, location: Location, table: Table) -> Data
         raise
 
 
-def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """One table of `source`, with its declared types."""
-    return conform(open_location(spark, locate(spark, source, table), table), table)
-
+def read_table(spark: SparkSession, source: Source, table: Table, day: date | None = None) -> DataFrame:
+    """One table of `source`, with its declared types.
 
-def read_tables(spark: SparkSession, source: Source, tables: Iterable[AnyTable]) -> dict[AnyTable, DataFrame]:
+    A job that names a `day` learns the columns of date-partitioned files from that date, and opens no other.
+    """
+    location = locate(spark, source, table)
+    if isinstance(location, DataFrame) or not isinstance(table, Log):
+        return conform(open_location(spark, location, table), table)
+
+    manifest = read_manifest(spark, location)
+    if schema := _known_schema(spark, location, table, manifest, day):
+        rows = spark.read.load(location.path, location.format, schema, **location.options)
+    else:
+        rows = open_location(spark, location, table)
+    if location.date_column:
+        rows = _with_landed_date(rows, location, table)
+    return _without_archived(conform(rows, table), table, manifest)
+
+
+def read_tables(
+    spark: SparkSession, source: Source, tables: Iterable[AnyTable], day: date | None = None
+) -> dict[AnyTable, DataFrame]:
     """Several tables of `source`. Their files are listed and checked side by side."""
     tables = list(dict.fromkeys(tables))
-    return dict(zip(tables, concurrently(spark, lambda table: read_table(spark, source, table), tables)))
+    return dict(zip(tables, concurrently(spark, lambda table: read_table(spark, source, table, day), tables)))
 
 
-def read_logs(spark: SparkSession, source: Source) -> dict[Log, DataFrame]:
+def read_logs(spark: SparkSession, source: Source, day: date | None = None) -> dict[Log, DataFrame]:
     """All eight logs of `source`, with their declared types."""
-    return read_tables(spark, source, LOGS)
+    return read_tables(spark, source, LOGS, day)
+
+
+def read_manifest(spark: SparkSession, location: Location) -> Manifest:
+    """The manifest of a log, which is empty unless it is a folder that was landed or archived."""
+    return Manifest.read(spark, location.path) if isinstance(location, Files) else Manifest()
+
+
+def archived_part(rows: DataFrame, log: Log) -> Archived | None:
+    """What has been archived of the log that `rows` were read from, if anything."""
+    notes = rows.select(log.time).schema[0].metadata
+    return Archived(notes["archived_rows"], date.fromisoformat(notes["before"])) if "archived_rows" in notes else None
+
+
+def stored_log(spark: SparkSession, folder: str, log: Log, date_column: str = LANDED_DATE) -> PartitionedTable:
+    """A log that lies in `folder` as Parquet partitioned by `date_column`, for jobs that change it."""
+    location = locate(spark, folder, log)
+    known = _known_schema(spark, location, log, read_manifest(spark, location), None)
+    schema = known or open_location(spark, location, log).schema
+    if not all(name.startswith(("_", ".", f"{date_column}=")) for name in files.children(spark, location.path)):
+        raise SourceError(f"{log.name} in {folder} is not partitioned by {date_column}; land it first")
+    columns = StructType([column for column in schema if column.name != date_column]).add(date_column, "string")
+    return PartitionedTable(spark, location.path, columns, date_column)
+
+
+def _known_schema(
+    spark: SparkSession, location: Files | Catalog, log: Log, manifest: Manifest, day: date | None
+) -> StructType | None:
+    """The stored columns, where they can be had without Spark opening a file of its own choice."""
+    if manifest.schema:
+        return StructType.fromJson(manifest.schema)
+    if not (isinstance(location, Files) and location.date_column and day):
+        return None
+    partition = replace(location, path=f"{location.path}/{location.date_column}={day}")
+    if files.exists(spark, partition.path):
+        return open_location(spark, partition, log).schema
+    return log.schema if location.format == "parquet" and files.exists(spark, location.path) else None
+
+
+def _with_landed_date(rows: DataFrame, location: Files | Catalog, log: Log) -> DataFrame:
+    if location.date_column.lower() in map(str.lower, rows.columns):
+        return rows.withColumn(LANDED_DATE, F.col(location.date_column))
+    if isinstance(location, Files) and not rows.inputFiles():
+        return rows
+    raise SourceError(f"{log.name} lacks its date column {location.date_column}")
+
+
+def _without_archived(rows: DataFrame, log: Log, manifest: Manifest) -> DataFrame:
+    """The count of archived rows travels as metadata of the time column, which filters leave intact."""
+    if not manifest.archived_rows:
+        return rows
+    if manifest.moving and LANDED_DATE in rows.columns:
+        rows = rows.where(~label_of(LANDED_DATE).isin(list(manifest.moving)))
+    elif manifest.moving:
+        rows = rows.where(F.col(log.time).isNull() | ~date_of(log.time).isin(list(manifest.moving)))
+    return rows.withMetadata(log.time, {"archived_rows": manifest.archived_rows, "before": manifest.archived_before})
 
 
 def stream_log(spark: SparkSession, source: Source, log: Log, files_per_batch: int) -> DataFrame:
@@ -140,26 +249,26 @@ def stream_log(spark: SparkSession, source: Source, log: Log, files_per_batch: i
     return conform(reader.load(location.path, location.format, schema, **location.options), log)
 
 
-def timed_between(rows: DataFrame, log: Log, start: datetime | None, end: datetime) -> DataFrame:
-    """The rows timed in [start, end); with no `start`, all before `end`.
+def timed_between(rows: DataFrame, log: Log, start: datetime | None, end: datetime | None) -> DataFrame:
+    """The rows timed in [start, end), where either bound may be left open.
 
-    The bare time column is compared, so the filter reaches the scan. Landed logs skip the partitions
-    of all other dates, and for whole dates that is all it takes.
+    Logs partitioned by date skip the partitions of all other dates, and for whole dates that is all it
+    takes. Other logs are read in full, since Spark cannot skip row groups by a time without a zone.
     """
     if LANDED_DATE in rows.columns:
-        first, last = (start or datetime.min).date(), (end - timedelta.resolution).date()
+        first, last = (start or datetime.min).date(), ((end or datetime.max) - timedelta.resolution).date()
         rows = rows.where(F.col(LANDED_DATE).between(first.isoformat(), last.isoformat()))
-        if start in (None, start_of(first)) and end == start_of(end.date()):
+        if all(bound is None or bound == start_of(bound.date()) for bound in (start, end)):
             return rows
     time = F.col(log.time)
-    wanted = time < wall_clock(end)
+    wanted = time.isNotNull() if end is None else time < wall_clock(end)
     if start is not None:
         wanted &= time >= wall_clock(start)
     return rows.where(wanted)
 
 
 def timed_on(rows: DataFrame, log: Log, days: Sequence[date]) -> DataFrame:
-    """The rows timed on any of `days`. Landed logs read only the partitions of those dates."""
+    """The rows timed on any of `days`. Logs partitioned by date read only those partitions."""
     if LANDED_DATE in rows.columns:
         return rows.where(F.col(LANDED_DATE).cast("string").isin([day.isoformat() for day in days]))
     return rows.where(date_of(log.time).isin(list(days)))

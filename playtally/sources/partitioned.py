@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,31 @@ from playtally.sources import files
 
 PartitionValues = Collection[date | int | str]
 
+# How Spark names the folder of a partition whose value is null.
+NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
-def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], small: bool = False) -> None:
-    """Replace the partitions in which `rows` fall, and leave all others alone.
+_EMPTY_MARK = "_empty"
+
+
+def label_of(column: str) -> Column:
+    """A partition's value as its folder spells it."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_LABEL))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Spark knows to be empty."""
+    return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
+
+
+def write_partitions(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    small: bool = False,
+    sort_by: Sequence[str] = (),
+    mode: str = "overwrite",
+) -> list[str]:
+    """Replace or append to the partitions in which `rows` fall, and return the labels of the outer ones.
 
     Rebalancing splits a large partition over several tasks and files. Partitions known to be `small`
     get one file each, and are written by all cores at once.
@@ -26,20 +48,12 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], sm
         rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     else:
         rows = rows.hint("rebalance", *partition_by)
-    _overwrite(rows, path, partition_by)
-
-
-def write_and_list_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> list:
-    """Write like `write_partitions`, noting on the way which values the first partition column takes."""
     written = Observation()
     # Observed after the shuffle: Spark drops all that precedes an empty one, observations included.
-    observed = rows.hint("rebalance", *partition_by).observe(written, F.collect_set(partition_by[0]).alias("values"))
-    _overwrite(observed, path, partition_by)
-    return sorted(written.get["values"])
-
-
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    observed = rows.observe(written, F.collect_set(label_of(partition_by[0])).alias("labels"))
+    writer = observed.sortWithinPartitions(*partition_by, *sort_by).write.partitionBy(*partition_by)
+    writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
+    return sorted(written.get["labels"])
 
 
 @dataclass(frozen=True)
@@ -55,25 +69,44 @@ class PartitionedTable:
     schema: StructType
     partition_column: str
     small_partitions: bool = False
+    sort_by: Sequence[str] = ()
 
     def read(self, partitions: PartitionValues | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table not yet written has no rows."""
-        folders = self._folders(partitions)
-        if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        """All rows, or those of some partitions. A table not yet written has no rows.
 
-    def dates(self) -> list[date]:
-        """The partitions of a table that is partitioned by a date and has no null one."""
-        prefix = f"{self.partition_column}="
+        If an update was stopped after its rows were saved, they are read in place of the partitions.
+        """
+        wanted = None if partitions is None else set(map(str, partitions))
+        swapping = self._swapping()
+        if not swapping:
+            return self._stored(wanted)
+        wanted = {*self.labels(), *swapping} if wanted is None else wanted
+        saved = self._saved().where(label_of(self.partition_column).isin(wanted))
+        return self._stored(wanted.difference(swapping)).unionByName(saved)
+
+    def labels(self) -> list[str]:
+        """The partitions as their folders spell them, except those that were emptied and got no file since."""
+        prefix, marked = f"{self.partition_column}=", files.subfolders_with(self.spark, self.path, _EMPTY_MARK)
+        emptied = {name for name in marked if len(files.file_sizes(self.spark, f"{self.path}/{name}")) == 1}
         names = files.children(self.spark, self.path)
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix) and name not in emptied]
+
+    def append(self, rows: DataFrame) -> list[str]:
+        """Add `rows` in new files, and return the labels of their partitions."""
+        return self._write(rows, "append")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions in which `rows` fall. For rows that can be computed again after a stop."""
-        write_partitions(rows.select(*self.schema.names), self.path, [self.partition_column], self.small_partitions)
+    def replace(self, rows: DataFrame, partitions: PartitionValues = ()) -> list[str]:
+        """Replace the partitions in which `rows` fall, and return their labels.
+
+        Any others among `partitions` are rewritten without rows. For rows that can be computed again after a stop.
+        """
+        written = self._write(rows, "overwrite")
+        if unwritten := set(map(str, partitions)).difference(written):
+            nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
+            for folder in map(self.folder_of, unwritten.intersection(self.labels())):
+                nothing.write.mode("overwrite").parquet(folder)
+                files.touch(self.spark, f"{folder}/{_EMPTY_MARK}")
+        return written
 
     def update(self, partitions: PartitionValues, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows of `partitions` to `change`, and replace those partitions by the rows it returns.
@@ -85,37 +118,49 @@ class PartitionedTable:
         self.recover()
         if not partitions:
             return
-        rows = change(self.read(partitions))
-        with files.working_folder(self.spark, self._pending) as folder:
-            rows.select(*self.schema.names).write.parquet(f"{folder}/rows")
-            files.touch(self.spark, f"{folder}/ready")
-            self._publish(folder)
+        with files.staged(change(self.read(partitions)).select(*self.schema.names), f"{self._pending}/rows"):
+            self._note_swap(partitions)
+            self.recover()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace or add `rows` by their non-null `key`, which must determine the partition."""
         rows = materialize(rows.select(*self.schema.names))
-        partitions = [row[0] for row in rows.select(self.partition_column).distinct().collect()]
+        partitions = [row[0] for row in rows.select(label_of(self.partition_column)).distinct().collect()]
         self.update(partitions, lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows))
 
     def recover(self) -> None:
-        """Finish an update that was stopped after its rows were saved. Its folder stays, marked done."""
-        for name in files.children(self.spark, self._pending):
-            folder = f"{self._pending}/{name}"
-            marks = files.children(self.spark, folder)
-            if "ready" in marks and "done" not in marks:
-                self._publish(folder)
+        """Finish an update whose rows are saved."""
+        if swapping := self._swapping():
+            self.replace(self._saved(), swapping)
+            self._note_swap([])
+
+    def folder_of(self, label: str) -> str:
+        """Where a partition lies."""
+        return f"{self.path}/{self.partition_column}={label}"
 
     @property
     def _pending(self) -> str:
         return f"{self.path}/_pending"
 
-    def _publish(self, folder: str) -> None:
-        self.replace(self.spark.read.schema(self.schema).parquet(f"{folder}/rows"))
-        files.touch(self.spark, f"{folder}/done")
+    def _note_swap(self, partitions: PartitionValues) -> None:
+        files.write_note(self.spark, f"{self._pending}/swap.json", {"partitions": sorted(map(str, partitions))})
 
-    def _folders(self, partitions: PartitionValues | None) -> list[str]:
+    def _swapping(self) -> list[str]:
+        """A note cut short was being written either before a swap or after it, so none is under way."""
+        return (files.read_note(self.spark, f"{self._pending}/swap.json") or {}).get("partitions", [])
+
+    def _saved(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self._pending}/rows")
+
+    def _stored(self, labels: Collection[str] | None) -> DataFrame:
         """Naming the wanted folders spares Spark from listing the files of all others."""
-        if partitions is None:
-            return [self.path] if files.exists(self.spark, self.path) else []
-        wanted = {f"{self.partition_column}={value}" for value in partitions}
-        return [f"{self.path}/{name}" for name in files.children(self.spark, self.path) if name in wanted]
+        candidates = [self.path] if labels is None else map(self.folder_of, sorted(labels))
+        folders = [folder for folder in candidates if files.exists(self.spark, folder)]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, mode: str) -> list[str]:
+        rows = rows.select(*self.schema.names)
+        return write_partitions(rows, self.path, [self.partition_column], self.small_partitions, self.sort_by, mode)

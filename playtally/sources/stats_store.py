@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from playtally.functions.times import wall_clock
 from playtally.session import materialize
 from playtally.sources import files
-from playtally.sources.partitioned import PartitionedTable
+from playtally.sources.logs import Catalog, path_or_catalog
+from playtally.sources.named import NamedTable
+from playtally.sources.partitioned import PartitionedTable, no_rows
 from playtally.sources.schemas import GAME_STAT, REPORT_COLUMNS, STAT_KEY, STAT_SLOTS
 from playtally.validation import require_date, require_wall_clock
 
@@ -41,15 +44,33 @@ def merge_stats(stored: DataFrame, fresh: DataFrame, refresh_time: datetime) ->
 
 
 class StatsStore:
-    """The statistics table at one path. It is created by the first write."""
+    """The statistics table at a path, or under a name as `Catalog("db.table")` or "catalog:db.table".
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+    It is created by the first write.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | os.PathLike | Catalog):
         self.spark = spark
-        self.path = os.fspath(path).rstrip("/")
-        self._table = PartitionedTable(spark, self.path, GAME_STAT.schema, "created_date", small_partitions=True)
+        self.location = location if isinstance(location, Catalog) else path_or_catalog(os.fspath(location).rstrip("/"))
+
+    @cached_property
+    def _table(self) -> PartitionedTable:
+        if isinstance(self.location, Catalog):
+            return NamedTable.open(self.spark, self.location.name, GAME_STAT.schema, "created_date")
+        return PartitionedTable(self.spark, self.location, GAME_STAT.schema, "created_date", small_partitions=True)
+
+    @property
+    def path(self) -> str:
+        """The folder that holds the table."""
+        return self._table.path
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The stored rows as they are, repeats included: all of them, or those of `days`."""
+        """The stored rows as they are, repeats included: all of them, or those of `days`.
+
+        The rows of an upsert that was stopped half way are included.
+        """
+        if isinstance(self.location, Catalog) and not self.spark.catalog.tableExists(self.location.name):
+            return no_rows(self.spark, GAME_STAT.schema)
         return self._table.read(None if days is None else [require_date(day, "day") for day in days])
 
     def load(self, rows: DataFrame) -> None:
@@ -57,6 +78,15 @@ class StatsStore:
         self.require_empty()
         self._table.replace(rows)
 
+    def complete(self, rows: DataFrame) -> None:
+        """Like `load`, but the store may already hold some or all of `rows`, and nothing else."""
+        self.recover()
+        if not self._table.labels():
+            self.require_empty()
+        if not self.read().exceptAll(rows.select(*GAME_STAT.types)).isEmpty():
+            raise ValueError(f"the store at {self.path} is not empty, and holds other rows")
+        self._table.replace(rows)
+
     def require_empty(self) -> None:
         """Raise an error if anything is stored, so that a wrong path cannot cost a table."""
         self.recover()

@@ -23,6 +23,10 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
+            # On tiny inputs, the optimising compiler and checksum files cost more time than anything else.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "4g",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -64,7 +64,17 @@ def write_rows(path: Path, table: Table, rows: Iterable[Sequence]) -> None:
 
 def data_files(folder: Path | str) -> set[str]:
     """The Parquet files in a table's partitions. Spark gives every file that it writes a new name."""
-    return {str(path.relative_to(folder)) for path in Path(folder).glob("*=*/*.parquet")}
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*=*/*.parquet")}
+
+
+def rows_in(folder: Path | str, names: Iterable[str]) -> int:
+    """How many rows some of a folder's `data_files` hold."""
+    return sum(pq.read_metadata(Path(folder, name)).num_rows for name in names)
+
+
+def damage(paths: Iterable[Path]) -> int:
+    """Overwrite files with made-up bytes, so that whatever opens them fails. Returns their number."""
+    return len([path.write_bytes(b"not parquet") for path in list(paths)])
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -1,9 +1,11 @@
 """The statistics store: upserts, and what is left after a stop."""
 
+import uuid
 from pathlib import Path
 
 import pytest
 
+from playtally.sources.logs import Catalog
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import GAME_STAT
 from playtally.sources.stats_store import InvalidKeyError, StatsStore
@@ -69,19 +71,44 @@ def test_loading_never_replaces_stored_rows(store, stats):
         store.load(stats(stat(DAY, 2, 2)))
 
 
-def test_a_stop_while_partitions_are_swapped_loses_nothing(store, stats, monkeypatch):
+@pytest.fixture
+def named_store(spark):
+    return StatsStore(spark, Catalog(f"stats_{uuid.uuid4().hex}"))
+
+
+def test_a_named_store_is_created_by_its_first_write_and_shows_new_dates_by_name(spark, named_store, stats):
+    name = named_store.location.name
+    assert named_store.read().isEmpty() and not spark.catalog.tableExists(name)
+    for day in (DAY, DAY, OTHER_DAY):
+        StatsStore(spark, f"catalog:{name}").upsert(stats(stat(day, 2, 8)), NEW)
+    expected = [stat(day, 2, 8, refreshed=NEW) for day in (DAY, OTHER_DAY)]
+    assert_same_rows(spark.table(name).select(*GAME_STAT.types), expected)
+    assert_same_rows(named_store.read([DAY]), expected[:1])
+
+
+def test_a_named_table_that_an_overwrite_would_wipe_is_refused(named_store, stats):
+    stats(stat(OTHER_DAY, 2, 1)).write.saveAsTable(named_store.location.name)
+    with pytest.raises(ValueError, match="partitioned by created_date"):
+        named_store.upsert(stats(stat(DAY, 2, 8)), NEW)
+
+
+@pytest.mark.parametrize("kind", ["store", "named_store"])
+def test_a_stop_while_partitions_are_swapped_loses_nothing(request, kind, stats, monkeypatch):
+    store = request.getfixturevalue(kind)
     foreign = stat(DAY, 2, 1, location=7)
     store.load(stats(stat(DAY, 2, 1), foreign))
     replace = PartitionedTable.replace
 
-    def swap_half_and_stop(table, rows):
+    def swap_half_and_stop(table, rows, partitions):
         replace(table, rows.where("location = -1"))
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(PartitionedTable, "replace", swap_half_and_stop)
         store.upsert(stats(stat(DAY, 2, 8)), NEW)
-    assert store.read().count() == 1
+    for days in (None, [DAY]):
+        assert_same_rows(store.read(days), [stat(DAY, 2, 8, refreshed=NEW), foreign])
+    assert store.read([OTHER_DAY]).isEmpty()
 
     store.upsert(stats(stat(OTHER_DAY, 2, 4)), NEW)
     assert_same_rows(store.read(), [stat(DAY, 2, 8, refreshed=NEW), foreign, stat(OTHER_DAY, 2, 4, refreshed=NEW)])
