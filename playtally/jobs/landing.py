@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.dates import start_of
-from playtally.functions.times import date_of, wall_clock
+from playtally.functions.times import date_of
 from playtally.operators.combine import stack
-from playtally.session import concurrently
-from playtally.sources.logs import LANDED_DATE, QUARANTINE, Source, read_logs
-from playtally.sources.partitioned import PartitionedTable, write_and_list_partitions
+from playtally.session import concurrently, materialize
+from playtally.sources.logs import LANDED_DATE, QUARANTINE, Files, Source, locate, read_logs
+from playtally.sources.manifest import Manifest
+from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import LOGS, Log
 from playtally.validation import require_date
 
@@ -20,27 +20,53 @@ from playtally.validation import require_date
 def land_logs_by_day(spark: SparkSession, source: Source, target: str, first_day: date | None = None) -> DataFrame:
     """Write every log row, unchanged, to `<target>/<log>/landed_date=<its date>`.
 
-    Rows without a time go to `landed_date=quarantine`. A rerun replaces the partitions that it has rows
-    for, so the source must hold those dates in full; dates that have left the source stay landed.
-    With `first_day`, earlier dates are left as they are, which suits a daily run over the dates that
-    may still get late rows. `target` then serves as the source of any other job.
+    Rows without a time go to `landed_date=quarantine`. A rerun replaces all that was landed before, so a
+    partition whose rows have left the source ends up empty. With `first_day`, that holds for the quarantine
+    and the dates from then on, and earlier dates are left as they are. If the source names a date column,
+    they are not read either. `target` then serves as the source of any other job.
 
     Returns the `row_count`, `first_time` and `last_time` of each `log_name` and `destination` that
     this run wrote, read back from its files.
     """
-    if str(source).rstrip("/") == target.rstrip("/"):
-        raise ValueError("logs cannot be landed into the folder that they are read from")
-    logs = read_logs(spark, source)
-    if first_day is not None:
-        start = wall_clock(start_of(require_date(first_day, "first_day")))
-        logs = {log: rows.where(F.col(log.time).isNull() | (F.col(log.time) >= start)) for log, rows in logs.items()}
-    return stack(concurrently(spark, lambda log: _land(logs[log], log, f"{target}/{log.name}"), LOGS))
-
-
-def _land(rows: DataFrame, log: Log, path: str) -> DataFrame:
-    addressed = rows.withColumn(LANDED_DATE, F.coalesce(date_of(log.time).cast("string"), F.lit(QUARANTINE)))
-    destinations = write_and_list_partitions(addressed, path, [LANDED_DATE])
-    landed = PartitionedTable(rows.sparkSession, path, addressed.schema, LANDED_DATE).read(destinations)
+    paths = {log: f"{target.rstrip('/')}/{log.name}" for log in LOGS}
+    since = "" if first_day is None else require_date(first_day, "first_day").isoformat()
+    for log, path in paths.items():
+        origin = locate(spark, source, log)
+        if isinstance(origin, Files) and origin.path.rstrip("/").removesuffix(".parquet") == path:
+            raise ValueError("logs cannot be landed into the folder that they are read from")
+        if since < (archived_before := Manifest.read(spark, path).archived_before or ""):
+            raise ValueError(f"{log.name} is archived up to {archived_before}, so first_day must not be earlier")
+
+    logs = read_logs(spark, source, first_day)
+    return stack(concurrently(spark, lambda log: _land(logs[log], log, paths[log], since), LOGS))
+
+
+def _land(rows: DataFrame, log: Log, path: str, since: str) -> DataFrame:
+    """Replace the partitions from `since` on. As text, the quarantine comes after every date."""
+    spark = rows.sparkSession
+    day = F.col(LANDED_DATE) if LANDED_DATE in rows.columns else date_of(log.time)
+    addressed = rows.withColumn(LANDED_DATE, F.coalesce(day.cast("string"), F.lit(QUARANTINE)))
+    table = PartitionedTable(spark, path, addressed.schema, LANDED_DATE)
+    table.recover()
+
+    before = Manifest.read(spark, path)
+    under_way = before.amend(spark, path, schema=addressed.schema.jsonValue(), latest_loads=None)
+    stale = [label for label in table.labels() if label >= since]
+    written = table.replace(addressed.where(F.col(LANDED_DATE) >= since) if since else addressed, stale)
+
+    # After a run that was stopped, nothing is known about any partition.
+    summary = materialize(_summarise(table.read(None if before.latest_loads is None else written), log))
+    loads = {label: latest for label, latest in (before.latest_loads or {}).items() if label < since}
+    loads |= {row.destination: row.latest_load for row in summary.collect() if row.latest_load and row.first_time}
+    under_way.amend(spark, path, latest_loads=loads)
+    return summary.where(F.col("destination") >= since).drop("latest_load")
+
+
+def _summarise(landed: DataFrame, log: Log) -> DataFrame:
+    load_time = F.col("load_time") if "load_time" in map(str.lower, landed.columns) else F.lit(None)
     return landed.groupBy(F.lit(log.name).alias("log_name"), F.col(LANDED_DATE).alias("destination")).agg(
-        F.count("*").alias("row_count"), F.min(log.time).alias("first_time"), F.max(log.time).alias("last_time")
+        F.count("*").alias("row_count"),
+        F.min(log.time).alias("first_time"),
+        F.max(log.time).alias("last_time"),
+        F.max(load_time).cast("string").alias("latest_load"),
     )

@@ -14,11 +14,12 @@ from playtally.dates import ONE_DAY, date_range, start_of
 from playtally.functions.times import wall_clock
 from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
-from playtally.plans.daily.report import report_on, reported_day
+from playtally.plans.daily.metrics import METRIC_CODES, METRICS_BY_NAME
+from playtally.plans.daily.report import metrics_on, report_on, reported_day
 from playtally.plans.events import timed_events
 from playtally.sources import files
-from playtally.sources.logs import Source, read_logs, timed_between
-from playtally.sources.schemas import SIGNUP_LOG, Log
+from playtally.sources.logs import Source, locate, read_logs, read_manifest, timed_between, timed_on
+from playtally.sources.schemas import ALL, REPORT_COLUMNS, SIGNUP_LOG, STAT_KEY, Log
 from playtally.sources.stats_store import StatsStore
 from playtally.validation import require_wall_clock
 
@@ -54,14 +55,15 @@ def refresh_late_rows(
     a later run; set it a little in the past if loads take time to become visible. A row without a
     `load_time` counts whenever its date is computed, but never causes a rerun.
 
-    New rows are looked for from `first_day` on, and among all signups. With landed logs, a `first_day`
-    that moves along with the runs therefore spares them from reading the older dates at all.
+    New rows are looked for from `first_day` on, and among all signups. Of landed logs, only the partitions
+    whose manifest shows a newer load are opened. Where a date is touched only by an earlier signup, total
+    users is counted again and the other fifteen values are taken from the store.
 
     Progress is saved last, so a run that stops is simply repeated by the next one.
     """
     yesterday, _ = reported_day(now)
     days = date_range(first_day, last_day or yesterday)
-    logs = read_logs(spark, source)
+    logs = read_logs(spark, source, days[-1])
     if loaded_before is not None:
         cutoff = wall_clock(require_wall_clock(loaded_before, "loaded_before"))
         is_loaded = F.col("load_time").isNull() | (F.col("load_time") < cutoff)
@@ -71,31 +73,43 @@ def refresh_late_rows(
     store.recover()
     previous = read_progress(store)
     covered = [day for day in days if previous and previous.first_day <= day <= previous.last_day]
-    current = untouched_dates(logs, covered, previous.loaded_before) if covered else set()
-    due = [day for day in days if day not in current]
-    if due:
-        store.upsert(report_on(logs, due), now)
+    touched = _touched_dates(spark, source, logs, covered, previous.loaded_before) if covered else {}
+    first_signup = min((day for day, has_signup in touched.items() if has_signup), default=date.max)
+    recomputed = sorted(set(days).difference(covered) | touched.keys() & set(days))
+    recounted = [day for day in covered if day > first_signup and day not in touched]
+
+    reports = [report_on(logs, recomputed)] if recomputed else []
+    reports += [_with_new_total_users(store, logs, recounted)] if recounted else []
+    due = store.upsert(stack(reports), now) if reports else []
     _save_progress(store, Progress(previous.run_no + 1 if previous else 1, loaded_before or now, days[0], days[-1]))
     logger.info("wrote %d of %d dates", len(due), len(days))
     return due
 
 
-def untouched_dates(logs: Mapping[Log, DataFrame], days: Sequence[date], loaded_since: datetime) -> set[date]:
-    """Those of the ordered `days` on which no row loaded from `loaded_since` on has a bearing.
-
-    A row touches the date it is timed on. A signup also touches all later dates, through total users.
-    """
+def _touched_dates(
+    spark: SparkSession, source: Source, logs: Mapping[Log, DataFrame], days: Sequence[date], loaded_since: datetime
+) -> dict[date, bool]:
+    """The dates of the rows loaded from `loaded_since` on that bear on `days`, and whether each has such a signup."""
     start, end = start_of(days[0]), start_of(days[-1]) + ONE_DAY
-    is_new = F.col("load_time") >= wall_clock(loaded_since)
 
     def new_rows(log: Log) -> DataFrame:
-        in_range = timed_between(logs[log].where(is_new), log, None if log is SIGNUP_LOG else start, end)
-        return timed_events(in_range, log.time).select(DATE, F.lit(log is SIGNUP_LOG).alias("is_signup"))
-
-    arrivals = stack(map(new_rows, logs))
-    touched = dict(arrivals.groupBy(DATE).agg(F.bool_or("is_signup")).collect())
-    first_signup = min((day for day, has_signup in touched.items() if has_signup), default=date.max)
-    return {day for day in days if day < first_signup and day not in touched}
+        rows = timed_between(logs[log], log, None if log is SIGNUP_LOG else start, end)
+        if (loads := read_manifest(spark, locate(spark, source, log)).latest_loads) is not None:
+            reloaded = [day for day, latest in loads.items() if datetime.fromisoformat(latest) >= loaded_since]
+            rows = timed_on(rows, log, list(map(date.fromisoformat, reloaded)))
+        new = timed_events(rows.where(F.col("load_time") >= wall_clock(loaded_since)), log.time)
+        return new.select(DATE, F.lit(log is SIGNUP_LOG).alias("is_signup"))
+
+    return dict(stack(map(new_rows, logs)).groupBy(DATE).agg(F.bool_or("is_signup")).collect())
+
+
+def _with_new_total_users(store: StatsStore, logs: Mapping[Log, DataFrame], days: Sequence[date]) -> DataFrame:
+    """The stored reports of `days`, with total users counted again. Of the logs, only signups are read."""
+    metric = METRICS_BY_NAME["total_users"]
+    is_own = (F.col("location") == ALL) & (F.col("app_store") == ALL) & F.col("type").isin(METRIC_CODES)
+    stored = store.read(days).where(is_own).dropDuplicates(list(STAT_KEY))
+    value = F.when(F.col("type") == metric.code, F.col(metric.name)).otherwise(F.col(metric.slot))
+    return stored.join(metrics_on(logs, [metric], days), DATE).withColumn(metric.slot, value).select(*REPORT_COLUMNS)
 
 
 def read_progress(store: StatsStore) -> Progress | None:

@@ -11,18 +11,23 @@ from playtally.dates import date_range
 from playtally.jobs.landing import land_logs_by_day
 from playtally.jobs.late_rows import refresh_late_rows
 from playtally.jobs.migration import import_stats, read_stats
-from playtally.jobs.refresh import backfill_daily_stats, catch_up_missed_days, refresh_daily_stats
+from playtally.jobs.refresh import (
+    backfill_daily_stats,
+    catch_up_missed_days,
+    refresh_daily_stats,
+    refresh_warehouse_tables,
+)
 from playtally.jobs.repair import repair_stored_stats
 from playtally.jobs.staged import upsert_stats
 from playtally.plans.daily.report import backfill_report, daily_report, report_on
 from playtally.plans.dashboards.breakdowns import report_by_location_store
 from playtally.plans.players.accounts import account_summary
 from playtally.plans.quality.log_health import log_quality_report
-from playtally.sources.logs import read_logs, read_table
+from playtally.sources.logs import Catalog, Files, read_logs, read_table
 from playtally.sources.schemas import GAME_STAT, LOGS
 from playtally.sources.stats_store import StatsStore
 from tests.datasets import LEAP_DAY_LOGS
-from tests.support import Stopped, assert_same_rows, at, data_files, on, rows_of, write_tables
+from tests.support import Stopped, assert_same_rows, at, damage, data_files, on, rows_of, write_tables
 
 NOW, STAMP = at("03-01 06:00"), at("04-15 06:00")
 
@@ -155,6 +160,13 @@ def test_a_repair_accounts_for_every_row(spark, awkward_tables, store_path, tmp_
     assert_same_rows(read_stats(spark, repaired_path), kept.drop("copies"))
     assert_same_rows(read_stats(spark, store_path), original)
 
+    assert_same_rows(repair_stored_stats(spark, store_path, repaired_path, quarantine_path), kept)
+    assert_same_rows(read_stats(spark, repaired_path), kept.drop("copies"))
+    assert spark.read.parquet(quarantine_path).count() == quarantined
+    refresh_daily_stats(spark, awkward_tables, repaired_path, NOW)
+    with pytest.raises(ValueError, match="holds other rows"):
+        repair_stored_stats(spark, store_path, repaired_path, quarantine_path)
+
 
 @pytest.fixture(scope="module")
 def landed_twice(spark, awkward_tables, tmp_path_factory):
@@ -207,3 +219,68 @@ def test_landing_from_a_first_day_leaves_earlier_dates_alone(spark, leap_day_tab
 def test_logs_are_not_landed_onto_themselves(spark, leap_day_tables):
     with pytest.raises(ValueError, match="read from"):
         land_logs_by_day(spark, leap_day_tables, f"{leap_day_tables}/")
+
+
+@pytest.mark.parametrize("first_day", [None, on("01-02")])
+def test_landing_again_after_corrections_leaves_no_stale_row(spark, tmp_path, first_day):
+    target, untouched = str(tmp_path / "landed"), (at("01-01 10:00"), "a")
+    faulty = write_tables(tmp_path / "faulty", signup_log=[untouched, (None, "b"), (at("01-09"), "c")])
+    land_logs_by_day(spark, faulty, target)
+    corrected = write_tables(tmp_path / "corrected", signup_log=[untouched, (at("01-02"), "b"), (at("01-03"), "c")])
+    land_logs_by_day(spark, corrected, target, first_day)
+    assert_same_rows(read_table(spark, target, LOGS[0]).drop("landed_date"), read_table(spark, corrected, LOGS[0]))
+
+
+def partition_by_date(spark, source, folder, database=None):
+    """Lay the logs out as a warehouse would, with a `log_date` of its own."""
+    for log, rows in read_logs(spark, source).items():
+        writer = rows.withColumn("log_date", F.col(log.time).cast("date")).write.partitionBy("log_date")
+        writer = writer.option("path", f"{folder}/{log.name}")
+        if database:
+            writer.saveAsTable(f"{database}.{log.name}")
+        else:
+            writer.save()
+
+
+@pytest.mark.parametrize("database", [None, "lake"])
+def test_a_warehouse_run_opens_only_the_partitions_that_it_needs(spark, leap_day_tables, tmp_path, database):
+    spark.sql("CREATE DATABASE IF NOT EXISTS lake")
+    partition_by_date(spark, leap_day_tables, tmp_path, database)
+    needed = ["*/log_date=2024-02-29/*", "withdrawal_log/log_date=2024-03-01/*", "signup_log/log_date=2024-02-28/*"]
+    assert damage(path for path in tmp_path.glob("*/*/*.parquet") if not any(map(path.match, needed))) == 9
+
+    source, table = (Catalog(database), "lake.stats_of_tables") if database else (tmp_path, "lake.stats_of_files")
+    for _ in range(2):
+        assert refresh_warehouse_tables(spark, source, "log_date", table, NOW) == [on("02-29")]
+    expected = daily_report(spark, leap_day_tables, NOW)
+    assert_same_rows(spark.table(table).select(*expected.columns), expected)
+
+
+def test_landing_from_a_first_day_opens_no_earlier_partition_of_the_source(spark, leap_day_tables, tmp_path):
+    partition_by_date(spark, leap_day_tables, tmp_path / "lake")
+    assert damage(tmp_path.glob("lake/*/log_date=2024-02-*/*.parquet")) == 10
+    source = Files(f"{tmp_path}/lake", date_column="log_date")
+    written = land_logs_by_day(spark, source, f"{tmp_path}/landed", first_day=on("03-01"))
+    assert rows_of(written.groupBy("destination").sum("row_count")) == [("2024-03-01", 9), ("quarantine", 1)]
+
+
+def test_an_old_signup_opens_no_untouched_partition_of_the_other_landed_logs(spark, store_path, tmp_path):
+    days, landed = [at(f"01-0{day} 00:00") for day in range(1, 6)], tmp_path / "landed"
+    others = {
+        "login_log": [(day, 1, None, day) for day in days],
+        "daily_unique_login": [(day, 1, day) for day in days],
+        "purchase_cash_log": [(day, 1, day.day, None, day) for day in days],
+        "ccu_log": [(day, day.day, day) for day in days],
+    }
+    land_logs_by_day(spark, write_tables(tmp_path / "before", others), str(landed))
+    refresh_late_rows(spark, landed, store_path, at("01-06 06:00"), on("01-01"))
+    after = write_tables(tmp_path / "after", others, signup_log=[(at("01-02 10:00"), "a", 1, 1, 1, at("01-06 07:00"))])
+    land_logs_by_day(spark, after, str(landed))
+    assert damage(landed.glob("*/landed_date=2024-01-0[1345]/*.parquet")) == 16
+
+    written = refresh_late_rows(spark, landed, store_path, at("01-06 08:00"), on("01-01"))
+
+    assert written == date_range(on("01-02"), on("01-05"))
+    stored = read_stats(spark, store_path)
+    assert rows_of(stored.groupBy("refresh_time").count()) == [(at("01-06 06:00"), 16), (at("01-06 08:00"), 64)]
+    assert_same_rows(stored.drop("refresh_time"), backfill_report(spark, after, on("01-01"), on("01-05")))
