@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from playtally.plans.events import ACCOUNT, closure_events, ends_closed
 from playtally.sources.schemas import CANCELLATION, CLOSURE, WITHDRAWAL_LOG
-from playtally.streaming.live import AggregatedTable
+from playtally.streaming.live import KeyedTable
+from playtally.streaming.versioned import VersionedTable
 from playtally.validation import require_positive
 
 
-class WithdrawalState(AggregatedTable):
+class WithdrawalState(KeyedTable):
     """Whether each account is closed, going by the times of its events and not by their order of arrival.
 
-    Accounts are hashed into `buckets`, and a batch rewrites the buckets of its accounts. For a large table
-    choose more buckets than a batch has accounts. The number must stay the same when the stream is resumed.
+    Spark's state has a row per account, and a batch appends those that it changed. Accounts are hashed into
+    `buckets`, which are compacted one by one. The number must stay the same when the stream is resumed.
     """
 
     logs = (WITHDRAWAL_LOG,)
@@ -26,6 +27,7 @@ class WithdrawalState(AggregatedTable):
     key = (ACCOUNT,)
     partition_column = "bucket"
     internal_columns = ("bucket",)
+    output_mode = "update"
     fixed_options = ("buckets",)
 
     def __init__(self, spark: SparkSession, path: str, checkpoint_path: str, buckets: int = 32):
@@ -44,3 +46,6 @@ class WithdrawalState(AggregatedTable):
             )
         )
         return states.withColumn("bucket", F.pmod(F.xxhash64(ACCOUNT), F.lit(self.buckets)).cast("int"))
+
+    def changes(self, batch: DataFrame, batch_id: int, table: VersionedTable) -> DataFrame:
+        return batch

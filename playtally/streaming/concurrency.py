@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import latest_peak, truncated_mean
 from playtally.sources.schemas import CCU_LOG
-from playtally.streaming.live import AggregatedTable
+from playtally.streaming.live import PlainTable
 
 
-class CcuWindows(AggregatedTable):
+class CcuWindows(PlainTable):
     """Mean and peak concurrent users over an hour that slides by quarters. The state is 96 rows a day."""
 
     logs = (CCU_LOG,)
@@ -18,10 +18,9 @@ class CcuWindows(AggregatedTable):
         "window_start timestamp_ntz, samples bigint, avg_ccu bigint, peak_ccu bigint, "
         "peak_ccu_time timestamp_ntz, month int"
     )
-    key = ("window_start",)
     partition_column = "month"
-    small_partitions = True
     internal_columns = ("month",)
+    output_mode = "update"
 
     def transform(self, samples: DataFrame) -> DataFrame:
         peak = latest_peak("ccu_count", "ccu_time")
@@ -38,3 +37,6 @@ class CcuWindows(AggregatedTable):
         start = F.col("window.start")
         month = F.year(start) * 100 + F.month(start)
         return windows.withColumns({"window_start": start, "month": month}).drop("window")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, ["window_start"])

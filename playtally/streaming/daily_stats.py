@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,32 +9,30 @@ from pyspark.sql import functions as F
 
 from playtally.dates import ONE_DAY, date_range
 from playtally.functions.aggregates import latest_peak
-from playtally.operators.calendar import DATE, is_one_of
+from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
 from playtally.plans.daily.measures import Fold, Measure, by_log, dated
 from playtally.plans.daily.metrics import METRICS, measures_of, to_long_form
 from playtally.plans.daily.report import derive_metrics
-from playtally.sources.partitioned import PartitionedTable
-from playtally.sources.schemas import GAME_STAT, LOGS, Log
+from playtally.session import materialize
+from playtally.sources.schemas import LOGS, Log
 from playtally.sources.stats_store import StatsStore
-from playtally.streaming.ledger import Ledger
-from playtally.streaming.live import LedgerTable
+from playtally.streaming.live import LiveTable
 from playtally.validation import require_date, require_date_range
 
 _MEASURES = measures_of(METRICS)
 
 
-class DailyStats(LedgerTable):
+class DailyStats(LiveTable):
     """The sixteen metrics of every date from `first_day` to `last_day`, which by default is always today.
 
-    The ledger holds partial sums and, for exact distinct counts, each date's keys. A batch recomputes
-    the measures of the dates it touches. The metrics then follow from the measures of all dates, a row
+    A batch adds one partial per date and measure to running totals. For exact distinct counts a ledger holds
+    each date's keys, and only new keys count. The metrics then follow from the totals of all dates, a few rows
     each, so a late signup also raises total users on every later date. Only changed rows are upserted.
     The dates are part of the checkpoint, and must stay the same when the stream is resumed.
     """
 
     logs = LOGS
-    schema = GAME_STAT.schema.simpleString()
     fixed_options = ("first_day", "last_day")
 
     def __init__(
@@ -50,24 +47,31 @@ class DailyStats(LedgerTable):
     def transform(self, *streams: DataFrame) -> DataFrame:
         return stack(self._contributions(rows, log) for log, rows in zip(self.logs, streams))
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(DATE, "measure", "key").agg(F.sum("amount").alias("amount"), F.max("time").alias("time"))
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        per_key = batch.groupBy(DATE, "measure", "key")
+        entries = materialize(per_key.agg(F.sum("amount").alias("amount"), F.max("time").alias("time")))
+        added = materialize(_partials(self._without_seen_keys(entries, batch_id)))
+        totals = self.ledger("totals", added, [DATE, "measure"], by="year")
+        combined = stack([totals.lookup(added, batch_id), added]).groupBy("year", DATE, "measure")
+        amount = F.sum("amount").cast(added.schema["amount"].dataType).alias("amount")
+        totals.append(combined.agg(amount, F.max("peak").alias("peak")), batch_id)
 
-    def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
         reported = date_range(self.first_day, self.last_day or date.today())
-        report = to_long_form(derive_metrics([self._remeasure(ledger, days)], METRICS, reported))
-        self.store.recover()
-        changed = report.subtract(self.store.read(reported).select(*report.columns))
-        self.store.upsert(changed, datetime.now())
-
-    def _remeasure(self, ledger: Ledger, days: Sequence[date]) -> DataFrame:
-        """Recompute and keep the measures of `days`, and return those of all dates."""
-        entries = self.condense(ledger.read(days))
-        per_date = self.condense(_count_each_key_once(entries)).groupBy(DATE)
-        fresh = per_date.agg(*map(_from_entries, _MEASURES), F.year(DATE).alias("year"))
-        measures = PartitionedTable(self.spark, f"{self.checkpoint_path}/measures", fresh.schema, "year")
-        measures.update({day.year for day in days}, lambda kept: kept.where(~is_one_of(DATE, days)).unionByName(fresh))
-        return measures.read()
+        measures = totals.read().groupBy(DATE).agg(*map(_from_totals, _MEASURES))
+        report = to_long_form(derive_metrics([measures], METRICS, reported))
+        self.store.upsert(report.subtract(self.store.read(reported).select(*report.columns)), datetime.now())
+
+    def read(self) -> DataFrame:
+        return self.store.read()
+
+    def _without_seen_keys(self, entries: DataFrame, batch_id: int) -> DataFrame:
+        """Remember the keys of distinct counts, and turn each that is new to its date into an amount of 1."""
+        is_counted = F.col("measure").isin([each.name for each in _MEASURES if each.fold is Fold.DISTINCT])
+        keys = entries.where(is_counted).select(DATE, "measure", "key")
+        seen = self.ledger("keys", keys, ["measure", "key"])
+        new = materialize(keys.subtract(seen.lookup(keys, batch_id)))
+        seen.append(new, batch_id)
+        return stack([entries.where(~is_counted), new.select(DATE, "measure", F.lit(1).alias("amount"))])
 
     def _contributions(self, rows: DataFrame, log: Log) -> DataFrame:
         """A row for each measure that a log row counts toward.
@@ -95,17 +99,13 @@ def _entry(measure: Measure) -> Column:
     return F.when(F.expr(measure.where or "true"), entry)
 
 
-def _count_each_key_once(entries: DataFrame) -> DataFrame:
-    """Given one entry per key, turn those of the distinct counts into amounts of 1."""
-    is_counted = F.col("measure").isin([each.name for each in _MEASURES if each.fold is Fold.DISTINCT])
-    return entries.withColumns(
-        {"key": F.when(~is_counted, F.col("key")), "amount": F.when(is_counted, 1).otherwise(F.col("amount"))}
-    )
+def _partials(entries: DataFrame) -> DataFrame:
+    """One `amount` or `peak` for each date and measure. The only keys left are the values of peaks."""
+    peak = latest_peak(F.col("key").cast("long"), "time").alias("peak")
+    return entries.groupBy(F.year(DATE).alias("year"), DATE, "measure").agg(F.sum("amount").alias("amount"), peak)
 
 
-def _from_entries(measure: Measure) -> Column:
-    """Aggregate of a date's entries: the value of `measure`."""
-    is_own = F.col("measure") == measure.name
-    if measure.fold is Fold.PEAK:
-        return latest_peak(F.when(is_own, F.col("key").cast("long")), "time").alias(measure.name)
-    return F.sum(F.when(is_own, F.col("amount"))).alias(measure.name)
+def _from_totals(measure: Measure) -> Column:
+    """Aggregate of a date's totals: the value of `measure`."""
+    value = F.col("peak" if measure.fold is Fold.PEAK else "amount")
+    return F.max(F.when(F.col("measure") == measure.name, value)).alias(measure.name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from datetime import date
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,13 @@ from playtally.sources import files
 from playtally.sources.logs import Source, stream_log
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import Log
-from playtally.streaming.ledger import Ledger
+from playtally.streaming.versioned import VersionedTable
 
 FILES_PER_BATCH = 1000
 
+# Raised whenever tables or ledgers are stored in a new way, so that older checkpoints are refused.
+_LAYOUT = 2
+
 # Even a small batch creates files for many dates, so its writes should not be coalesced into one task.
 _STREAM_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -38,16 +41,12 @@ class LiveTable(ABC):
     logs: ClassVar[tuple[Log, ...]]
     schema: ClassVar[str]
     partition_column: ClassVar[str] = DATE
-    small_partitions: ClassVar[bool] = False
     internal_columns: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
     fixed_options: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, path: str, checkpoint_path: str):
-        self.spark = spark
-        self.checkpoint_path = checkpoint_path
-        schema = StructType.fromDDL(self.schema)
-        self.table = PartitionedTable(spark, path, schema, self.partition_column, self.small_partitions)
+        self.spark, self.path, self.checkpoint_path = spark, path, checkpoint_path
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -76,52 +75,66 @@ class LiveTable(ABC):
         with overriding(self.spark, {**_STREAM_SETTINGS, **(settings or {})}):
             return writer.option("checkpointLocation", f"{self.checkpoint_path}/stream").start()
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self.table.read().drop(*self.internal_columns)
+
+    def ledger(
+        self, name: str, like: DataFrame, key: Sequence[str], found_by: Sequence[str] | None = None, by: str = DATE
+    ) -> VersionedTable:
+        """A table in the checkpoint, with the columns of `like`, for what the stream must remember.
+
+        Without a watermark Spark's state would hold every event for ever. In a ledger, a date that no row
+        touches costs nothing.
+        """
+        ledger = VersionedTable(like.sparkSession, f"{self.checkpoint_path}/{name}", like.schema, by, key, found_by)
+        ledger.recover()
+        return ledger
 
     def _claim_checkpoint(self) -> None:
         """Note the kind of table and its fixed options in a new checkpoint, or check them against an old one."""
         folder = f"{self.checkpoint_path}/owner"
         owner = ",".join([type(self).__name__, *[f"{name}={getattr(self, name)}" for name in self.fixed_options]])
+        owner += f",layout={_LAYOUT}"
         for earlier in files.children(self.spark, folder):
             if earlier != owner:
                 raise ValueError(f"the checkpoint at {self.checkpoint_path} belongs to {earlier}, not to {owner}")
         files.touch(self.spark, f"{folder}/{owner}")
 
 
-class AggregatedTable(LiveTable):
-    """A streaming aggregation whose changed rows are upserted by `key`.
+class PlainTable(LiveTable):
+    """A live table with a few rows per partition, which a batch simply rewrites. Any Parquet reader can use it."""
 
-    For results that can be updated from their own rows, so that Spark's state is no larger than the table.
-    """
-
-    key: ClassVar[tuple[str, ...]]
-    output_mode = "update"
+    @cached_property
+    def table(self) -> PartitionedTable:
+        schema = StructType.fromDDL(self.schema)
+        return PartitionedTable(self.spark, self.path, schema, self.partition_column, small_partitions=True)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, self.key)
+    def read(self) -> DataFrame:
+        return self.table.read().drop(*self.internal_columns)
 
 
-class LedgerTable(LiveTable):
-    """A table whose touched dates are rebuilt from a ledger of everything seen for them.
+class KeyedTable(LiveTable):
+    """A live table that grows with the accounts, to which a batch appends only the rows that it changes.
 
-    For results that must remember single events, to drop repeats or to match them. Without a watermark
-    Spark's state would hold every event for ever; in the ledger, a date that no row touches costs nothing.
+    It is a `VersionedTable`: a plain Parquet reader also sees the earlier versions of a row.
     """
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        """What the ledger keeps of a batch, with each row's `created_date`.
+    key: ClassVar[tuple[str, ...]]
+    found_by: ClassVar[tuple[str, ...] | None] = None
 
-        By default that is every row: aggregating here costs a shuffle, and pays only if few rows remain.
-        """
-        return batch
+    def table(self, spark: SparkSession) -> VersionedTable:
+        schema = StructType.fromDDL(self.schema)
+        return VersionedTable(spark, self.path, schema, self.partition_column, self.key, self.found_by)
 
     @abstractmethod
-    def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
-        """Rewrite whatever depends on the ledger's entries for `days`."""
+    def changes(self, batch: DataFrame, batch_id: int, table: VersionedTable) -> DataFrame:
+        """The new versions of the rows that a batch changes."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        entries = self.condense(batch)
-        ledger = Ledger(batch.sparkSession, f"{self.checkpoint_path}/ledger", entries.schema)
-        self.rebuild(ledger, ledger.record(entries, batch_id))
+        table = self.table(batch.sparkSession)
+        table.recover()
+        table.append(self.changes(batch, batch_id, table), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table(self.spark).read().drop(*self.internal_columns)

@@ -2,94 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.dates import day_before
 from playtally.functions.times import MINUTE, date_of, seconds, slot_number
-from playtally.operators.calendar import DATE, calendar, distinct_dates
+from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
 from playtally.plans.events import ACCOUNT, account_events
 from playtally.session import materialize
 from playtally.sources.schemas import LOGIN_LOG
-from playtally.streaming.ledger import Ledger
-from playtally.streaming.live import LedgerTable, LiveTable
+from playtally.streaming.live import KeyedTable
+from playtally.streaming.versioned import VersionedTable
 
 VISIT_GAP_SECONDS = 30 * MINUTE
 
 
-class AccountDays(LedgerTable):
+class AccountDays(KeyedTable):
     """Each account's logins per date, as a live source of active users.
 
-    Rows with the same account and time are one login, however far apart they arrive.
+    Rows with the same account and time are one login, however far apart they arrive. A ledger of the
+    logins seen tells which are new, and only those are added to their accounts' rows.
     """
 
     logs = (LOGIN_LOG,)
     schema = "created_date date, account_idx bigint, logins bigint, first_login timestamp_ntz, last_login timestamp_ntz"
+    key = (ACCOUNT,)
 
     def transform(self, logins: DataFrame) -> DataFrame:
         return account_events(logins).select(DATE, ACCOUNT, "log_time")
 
-    def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
-        self.table.replace(ledger.read(days).distinct().groupBy(DATE, ACCOUNT).agg(*_login_span()))
+    def changes(self, batch: DataFrame, batch_id: int, table: VersionedTable) -> DataFrame:
+        seen = self.ledger("logins", batch, [ACCOUNT, "log_time"])
+        new = materialize(batch.distinct().join(seen.lookup(batch, batch_id), batch.columns, "left_anti"))
+        seen.append(new, batch_id)
+        added = new.groupBy(DATE, ACCOUNT).agg(*_login_span())
+        return stack([table.lookup(new, batch_id), added]).groupBy(DATE, ACCOUNT).agg(*_joined_spans())
 
 
-class LoginVisits(LiveTable):
+class LoginVisits(KeyedTable):
     """Each account's logins grouped into visits, so that quick reconnects do not count as new sessions.
 
     A login more than 30 minutes after the previous one starts a new visit. A late login may join two
-    stored visits into one.
+    stored visits into one, and the later of them is then deleted.
 
-    Visits are filed under the date of their last login, so a batch has no business with dates before its
-    oldest row. Each visit records the batch that last changed it, by which a repeated batch knows that
-    its work is done. A date whose visits have all moved on keeps one row without an account.
+    A visit is filed under every date that it reaches into. So a batch looks only at the dates and accounts
+    within 30 minutes of its own logins, however old those are.
     """
 
     logs = (LOGIN_LOG,)
-    schema = (
-        "account_idx bigint, first_login timestamp_ntz, last_login timestamp_ntz, logins bigint, "
-        "batch_id bigint, created_date date"
-    )
-    internal_columns = ("batch_id", DATE)
+    schema = "account_idx bigint, first_login timestamp_ntz, last_login timestamp_ntz, logins bigint, created_date date"
+    key = (ACCOUNT, "first_login")
+    found_by = (ACCOUNT,)
 
     def transform(self, logins: DataFrame) -> DataFrame:
         return account_events(logins).select(ACCOUNT, "log_time")
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.recover()
+    def changes(self, batch: DataFrame, batch_id: int, table: VersionedTable) -> DataFrame:
         arrived = materialize(_bursts(batch))
-        reached = materialize(_within_reach(self._recent_visits(arrived), arrived))
-        last_change = dict(reached.groupBy(DATE).agg(F.max("batch_id")).collect())
-        if batch_id not in last_change.values():
-            filing = {"batch_id": F.lit(batch_id).cast("long"), DATE: date_of("last_login")}
-            merged = materialize(_merge_visits(stack([reached, arrived])).withColumns(filing))
-            self._exchange(reached, set(last_change), merged)
+        reached = table.lookup(_on_each_date(arrived, margin=_gap()), batch_id).drop(DATE).distinct()
+        visits = _merge_visits(stack([reached.withColumn("is_stored", F.lit(True)), arrived]))
+        merged = F.struct("first_login", "last_login", "logins", F.lit(False).alias("deleted"))
+        absorbed = F.filter("stored", lambda part: part["first_login"] != F.col("first_login"))
+        return _on_each_date(visits.where("has_grown").select(ACCOUNT, F.inline(F.array_append(absorbed, merged))))
 
     def read(self) -> DataFrame:
-        return super().read().where(F.col(ACCOUNT).isNotNull())
-
-    def _recent_visits(self, arrived: DataFrame) -> DataFrame:
-        """The stored visits that end on the day before the oldest new login, or later."""
-        oldest_day = arrived.agg(date_of(F.min("first_login"))).first()[0]
-        return self.table.read([day for day in self.table.dates() if oldest_day and day >= day_before(oldest_day)])
-
-    def _exchange(self, old: DataFrame, old_days: set[date], new: DataFrame) -> None:
-        """Take the `old` visits out of the table and put the `new` ones in, as one update."""
-        new_days = set(distinct_dates(new))
-        vacated = sorted(old_days - new_days)
-
-        def change(stored: DataFrame) -> DataFrame:
-            kept = stored.where(F.col(ACCOUNT).isNotNull()).join(old, [ACCOUNT, "first_login"], "left_anti")
-            if not vacated:
-                return stack([kept, new])
-            # Spark replaces a partition only if some row is written to it.
-            emptied = calendar(self.spark, vacated).join(kept.select(DATE).distinct(), DATE, "left_anti")
-            return stack([kept, new, emptied])
-
-        self.table.update(old_days | new_days, change)
+        return super().read().where(F.col(DATE) == date_of("first_login")).drop(DATE)
 
 
 def _gap() -> Column:
@@ -106,23 +83,30 @@ def _bursts(logins: DataFrame) -> DataFrame:
     return logins.groupBy(ACCOUNT, slot).agg(*_login_span()).drop("slot")
 
 
-def _within_reach(visits: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored visits that lie among, or within the gap of, their account's new logins."""
-    reach = arrived.groupBy(ACCOUNT).agg(
-        (F.min("first_login") - _gap()).alias("since"), (F.max("last_login") + _gap()).alias("until")
-    )
-    overlaps = (F.col("last_login") >= F.col("since")) & (F.col("first_login") <= F.col("until"))
-    return visits.join(reach, ACCOUNT).where(overlaps).select(*visits.columns)
+def _joined_spans() -> list[Column]:
+    folds = {"first_login": F.min, "last_login": F.max, "logins": F.sum}
+    return [fold(name).alias(name) for name, fold in folds.items()]
+
+
+def _on_each_date(visits: DataFrame, margin: Column | None = None) -> DataFrame:
+    first, last = F.col("first_login"), F.col("last_login")
+    if margin is not None:
+        first, last = first - margin, last + margin
+    return visits.withColumn(DATE, F.explode(F.sequence(date_of(first), date_of(last))))
 
 
 def _merge_visits(parts: DataFrame) -> DataFrame:
-    """Join an account's parts of visits wherever they overlap or come within the gap of each other."""
+    """Join an account's parts of visits wherever they overlap or come within the gap of each other.
+
+    Each visit lists its `stored` parts as deletions, and says whether it `has_grown` by a new part.
+    """
     history = Window.partitionBy(ACCOUNT).orderBy("first_login")
     latest_before = F.max("last_login").over(history.rowsBetween(Window.unboundedPreceding, -1))
     marked = parts.withColumn("starts_visit", F.col("first_login") > latest_before + _gap())
     visits = marked.withColumn("visit", F.count_if("starts_visit").over(history)).groupBy(ACCOUNT, "visit")
+    deletion = F.struct("first_login", "last_login", "logins", F.lit(True).alias("deleted"))
     return visits.agg(
-        F.min("first_login").alias("first_login"),
-        F.max("last_login").alias("last_login"),
-        F.sum("logins").alias("logins"),
-    ).drop("visit")
+        *_joined_spans(),
+        F.collect_list(F.when(F.col("is_stored"), deletion)).alias("stored"),
+        F.bool_or(F.col("is_stored").isNull()).alias("has_grown"),
+    )

@@ -2,53 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.dates import day_after, day_before
-from playtally.functions.aggregates import distinct_count, total
+from playtally.functions.aggregates import total
+from playtally.functions.columns import or_zero
 from playtally.functions.times import DAY, MINUTE, date_of, hour_start, seconds, slot_number
-from playtally.operators.calendar import DATE, is_one_of
+from playtally.operators.calendar import DATE
 from playtally.operators.combine import stack
 from playtally.operators.ordered import with_running
 from playtally.plans.events import ACCOUNT, account_events, timed_events
+from playtally.session import materialize
 from playtally.sources.schemas import PURCHASE_LOG, SIGNUP_LOG
-from playtally.streaming.ledger import Ledger
-from playtally.streaming.live import LedgerTable
+from playtally.streaming.live import KeyedTable, PlainTable
+from playtally.streaming.versioned import VersionedTable
 
 
-class HourlyRevenue(LedgerTable):
+class HourlyRevenue(PlainTable):
     """Purchases, payers and revenue per clock hour.
 
-    Rows that differ only in their load time are one purchase, delivered twice.
+    Rows that differ only in their load time are one purchase, delivered twice. A ledger of the purchases
+    seen tells which purchases and payers are new to their hour, and those are added to the hour's totals.
     """
 
     logs = (PURCHASE_LOG,)
     schema = "hour_start timestamp_ntz, purchases bigint, paying_users bigint, revenue bigint, created_date date"
-    small_partitions = True
     internal_columns = (DATE,)
 
     def transform(self, purchases: DataFrame) -> DataFrame:
-        return timed_events(purchases).select(DATE, "log_time", ACCOUNT, "real_price", "order_key")
-
-    def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
-        per_hour = ledger.read(days).distinct().groupBy(DATE, hour_start("log_time").alias("hour_start"))
-        self.table.replace(
-            per_hour.agg(
-                F.count("*").alias("purchases"),
-                distinct_count(ACCOUNT).alias("paying_users"),
-                total("real_price").alias("revenue"),
-            )
-        )
+        hour = hour_start("log_time").alias("hour_start")
+        return timed_events(purchases).select(DATE, hour, ACCOUNT, "log_time", "real_price", "order_key")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        seen = self.ledger("purchases", batch, batch.columns[1:], found_by=["hour_start", ACCOUNT])
+        sightings = stack([seen.lookup(batch, batch_id).withColumn("is_known", F.lit(True)), batch])
+        purchases = materialize(sightings.groupBy(*batch.columns).agg((F.count("is_known") == 0).alias("is_new")))
+        seen.append(purchases.where("is_new"), batch_id)
+
+        added = _added_per_hour(purchases)
+        hours = self.ledger("hours", added, ["hour_start"])
+        sums = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in added.schema[2:]]
+        before = hours.lookup(purchases.where("is_new"), batch_id)
+        if days := hours.append(stack([before, added]).groupBy(DATE, "hour_start").agg(*sums), batch_id):
+            self.table.replace(hours.read(days).withColumn("revenue", or_zero("revenue")))
 
 
-class EarlyPurchases(LedgerTable):
+class EarlyPurchases(KeyedTable):
     """The signups whose account made a purchase within 24 hours, with those purchases added up.
 
     Signups with the same account and time count as one; purchase rows all count. Either may arrive first.
+    A ledger keeps both, and a batch looks up only its own accounts, within a day of their new rows.
     """
 
     logs = (SIGNUP_LOG, PURCHASE_LOG)
@@ -56,6 +59,7 @@ class EarlyPurchases(LedgerTable):
         "account_idx bigint, signup_time timestamp_ntz, purchases bigint, revenue bigint, "
         "first_purchase_time timestamp_ntz, created_date date"
     )
+    key = (ACCOUNT, "signup_time")
     internal_columns = (DATE,)
 
     def transform(self, signups: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -63,16 +67,35 @@ class EarlyPurchases(LedgerTable):
         purchases = purchases.select(ACCOUNT, "log_time", F.lit(False).alias("is_signup"), "real_price")
         return account_events(stack([signups, purchases]))
 
-    def rebuild(self, ledger: Ledger, days: Sequence[date]) -> None:
-        signup_days = sorted({*days, *map(day_before, days)})
-        entries = ledger.read({*signup_days, *map(day_after, days)})
-        signups = entries.where(F.col("is_signup") & is_one_of(DATE, signup_days)).select(ACCOUNT, "log_time")
-        purchases = (
-            entries.where(~F.col("is_signup"))
-            .groupBy(ACCOUNT, "log_time")
-            .agg(F.count("*").alias("purchases"), F.sum("real_price").alias("revenue"))
-        )
-        self.table.replace(_first_day_totals(signups.distinct(), purchases).withColumn(DATE, date_of("signup_time")))
+    def changes(self, batch: DataFrame, batch_id: int, table: VersionedTable) -> DataFrame:
+        key = [ACCOUNT, "log_time", "is_signup", "arrival"]
+        per_instant = batch.withColumn("arrival", F.lit(batch_id).cast("long")).groupBy(DATE, *key)
+        arrived = materialize(per_instant.agg(F.count("*").alias("purchases"), F.sum("real_price").alias("revenue")))
+        ledger = self.ledger("events", arrived, key, found_by=[ACCOUNT])
+        events = materialize(stack([ledger.lookup(_around(arrived, -1, 0, 1), batch_id), arrived]))
+        ledger.append(arrived, batch_id)
+
+        signups = events.where("is_signup").join(_around(arrived, -1, 0).distinct(), [DATE, ACCOUNT], "left_semi")
+        sums = [F.sum(name).alias(name) for name in ("purchases", "revenue")]
+        purchases = events.where(~F.col("is_signup")).groupBy(ACCOUNT, "log_time").agg(*sums)
+        totals = _first_day_totals(signups.select(ACCOUNT, "log_time").distinct(), purchases)
+        return totals.withColumn(DATE, date_of("signup_time"))
+
+
+def _added_per_hour(purchases: DataFrame) -> DataFrame:
+    """What the new purchases add to their hours. A payer is new if all their purchases of the hour are."""
+    is_new = F.col("is_new")
+    per_payer = purchases.groupBy(DATE, "hour_start", ACCOUNT).agg(
+        F.count_if(is_new).alias("purchases"),
+        F.bool_and(is_new).cast("long").alias("paying_users"),
+        F.sum(F.when(is_new, F.col("real_price"))).alias("revenue"),
+    )
+    sums = [F.sum(name).alias(name) for name in ("purchases", "paying_users", "revenue")]
+    return per_payer.where(F.col("purchases") > 0).groupBy(DATE, "hour_start").agg(*sums)
+
+
+def _around(events: DataFrame, *offsets: int) -> DataFrame:
+    return events.select(ACCOUNT, F.explode(F.array(*[F.date_add(DATE, offset) for offset in offsets])).alias(DATE))
 
 
 def _first_day_totals(signups: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from playtally.sources.schemas import Log
 from playtally.streaming.closures import WithdrawalState
 from playtally.streaming.concurrency import CcuWindows
 from playtally.streaming.daily_stats import DailyStats
-from playtally.streaming.live import AggregatedTable, LiveTable
+from playtally.streaming.live import LiveTable
 from playtally.streaming.logins import AccountDays, LoginVisits
 from playtally.streaming.purchases import EarlyPurchases, HourlyRevenue
 from playtally.validation import require_positive
@@ -55,7 +55,7 @@ def replay(
 
 def _state_settings(live: LiveTable) -> dict[str, str]:
     """One state partition per core. Each is committed in every batch, and Spark cannot coalesce them."""
-    if not isinstance(live, AggregatedTable):
+    if live.output_mode == "append":
         return {}
     return {"spark.sql.shuffle.partitions": str(live.spark.sparkContext.defaultParallelism)}
 

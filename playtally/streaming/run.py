@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.sources.logs import Source
 from playtally.streaming.closures import WithdrawalState
 from playtally.streaming.concurrency import CcuWindows
 from playtally.streaming.daily_stats import DailyStats
+from playtally.streaming.live import LiveTable
 from playtally.streaming.logins import AccountDays, LoginVisits
 from playtally.streaming.purchases import EarlyPurchases, HourlyRevenue
 
@@ -32,9 +33,12 @@ def keep_table_current(
     withdrawal-state. A batch runs `every` interval, such as "5 minutes". Without one, the stream takes
     in what has arrived and stops.
     """
-    if table not in LIVE_TABLES:
-        raise ValueError(f"table must be one of {', '.join(LIVE_TABLES)}, got {table!r}")
-    LIVE_TABLES[table](spark, path, checkpoint_path).start(source, every).awaitTermination()
+    _named(table)(spark, path, checkpoint_path).start(source, every).awaitTermination()
+
+
+def read_live_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """The current rows of a table that `keep_table_current` keeps at `path`, without their earlier versions."""
+    return _named(table)(spark, path, checkpoint_path="").read()
 
 
 def keep_stats_current(
@@ -52,3 +56,9 @@ def keep_stats_current(
     and stops.
     """
     DailyStats(spark, store_path, checkpoint_path, first_day, last_day).start(source, every).awaitTermination()
+
+
+def _named(table: str) -> type[LiveTable]:
+    if table not in LIVE_TABLES:
+        raise ValueError(f"table must be one of {', '.join(LIVE_TABLES)}, got {table!r}")
+    return LIVE_TABLES[table]

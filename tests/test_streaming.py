@@ -1,7 +1,7 @@
 """Live tables under random arrival orders, stops and restarts."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -9,15 +9,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtally.sources.logs import SourceError
+from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import LOGIN_LOG, LOGS
 from playtally.sql import load_sql
+from playtally.streaming import versioned
 from playtally.streaming.closures import WithdrawalState
 from playtally.streaming.concurrency import CcuWindows
 from playtally.streaming.daily_stats import DailyStats
 from playtally.streaming.logins import AccountDays, LoginVisits
 from playtally.streaming.purchases import EarlyPurchases, HourlyRevenue
 from tests.datasets import awkward_rows
-from tests.support import Stopped, assert_matches_sql, at, data_files, frame, on, rows_of, write_rows, write_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    at,
+    damage,
+    data_files,
+    frame,
+    on,
+    rows_in,
+    rows_of,
+    write_rows,
+    write_tables,
+)
 
 LIVE_TABLES = {
     "stream_daily_stats": partial(DailyStats, first_day=on("01-01"), last_day=on("03-31")),
@@ -126,9 +140,10 @@ def test_a_late_login_joins_two_visits_across_midnight(spark, tmp_path):
     joined = feed.deliver(login_log=[(at("01-06 00:10"), 1)])
 
     assert rows_of(joined) == [old_visit, (1, at("01-05 23:40"), at("01-06 00:40"), 3)]
-    assert [name[:23] for name in files_before & data_files(feed.path)] == ["created_date=2024-01-01"]
+    assert files_before < data_files(feed.path)
+    assert rows_in(feed.path, data_files(feed.path) - files_before) == 3
     refilled = feed.deliver(login_log=[(at("01-05 23:09:59.999999"), 1)])
-    assert refilled.count() == spark.read.parquet(str(feed.path)).count() == 3
+    assert refilled.count() == 3
 
 
 def test_a_purchase_may_arrive_before_its_signup(spark, tmp_path):
@@ -151,3 +166,96 @@ def test_only_changed_statistics_are_stamped_again(spark, tmp_path):
         (on("01-03"), 11, 1),
         (on("01-04"), 1, 1),
     ]
+
+
+def busy_day(accounts):
+    """A row in every log for each of `accounts`, all on one date."""
+    times = {account: at("01-10 00:00") + timedelta(seconds=20 * account) for account in accounts}
+    return {
+        "signup_log": [(time, f"device-{account}", account) for account, time in times.items()],
+        "login_log": [(time, account) for account, time in times.items()],
+        "daily_unique_login": [(at("01-10 00:00"), account) for account in times],
+        "purchase_cash_log": [(time, account, 100, f"order-{account}") for account, time in times.items()],
+        "withdrawal_log": [(time, 1, account) for account, time in times.items()],
+    }
+
+
+@pytest.mark.parametrize(
+    "make_table",
+    [partial(DailyStats, first_day=on("01-10"), last_day=on("01-10")), AccountDays, LoginVisits]
+    + [HourlyRevenue, EarlyPurchases, WithdrawalState],
+    ids=["stats", "account_days", "visits", "hourly_revenue", "early_purchases", "withdrawals"],
+)
+def test_a_small_batch_writes_few_rows_however_many_are_stored(spark, tmp_path, make_table):
+    feed = Feed(spark, tmp_path, make_table)
+    feed.deliver(**busy_day(range(4000)))
+    files_before = data_files(tmp_path)
+    feed.deliver(**busy_day(range(3995, 4006)))
+    assert 0 < rows_in(tmp_path, data_files(tmp_path) - files_before) <= 50
+
+
+def test_a_very_old_login_opens_no_date_between_it_and_today(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LoginVisits)
+    feed.deliver(login_log=[(at(f"01-{day:02} 12:00"), 1) for day in range(1, 10)])
+    assert damage(feed.path.glob("*/created_date=2024-01-0[2-8]/*.parquet")) == 7
+    visits = feed.deliver(login_log=[(at("01-01 12:10"), 1), (at("01-09 12:10"), 1)])
+    assert visits.columns == ["account_idx", "first_login", "last_login", "logins"]
+    assert rows_of(feed.open().table(spark).read(["2024-01-01", "2024-01-09"]).select("logins")) == [(2,), (2,)]
+
+
+@pytest.mark.parametrize("stop_at_swap", [None, 0, 1], ids=["unbroken", "stopped_in_base", "stopped_in_recent"])
+def test_compaction_bounds_the_files_and_survives_a_stop(spark, tmp_path, monkeypatch, stop_at_swap):
+    monkeypatch.setattr(versioned, "MAX_RECENT_FILES", 3)
+    replace, swaps = PartitionedTable.replace, iter(range(100))
+
+    def maybe_stop(table, rows, partitions):
+        if next(swaps) == stop_at_swap:
+            replace(table, rows.limit(0), partitions)
+            raise Stopped
+        return replace(table, rows, partitions)
+
+    monkeypatch.setattr(PartitionedTable, "replace", maybe_stop)
+    many = [(1, key, hash(str(key))) for key in range(10, 5000)]
+    batches = [[(1, 1, 10), (1, 2, 20), *many], [(1, 2, None, True)], *[[(1, 1, value)] for value in range(12, 16)]]
+    schema = "part int, key int, value bigint"
+    table = versioned.VersionedTable(spark, str(tmp_path), frame(spark, schema, []).schema, "part", ["key"])
+    for batch_id, rows in enumerate(batches):
+        changes = frame(spark, f"{schema}, deleted boolean", rows)
+        try:
+            table.append(changes, batch_id)
+        except Stopped:
+            table.recover()
+            assert rows_of(table.lookup(changes, batch_id)) == [(1, 1, 10)]
+            table.append(changes, batch_id)
+        assert len(data_files(tmp_path)) <= 3
+    assert rows_of(table.read()) == [(1, 1, 15), *many]
+    assert rows_in(tmp_path, [name for name in data_files(tmp_path) if "recent" in name]) <= 4
+
+
+def test_a_redelivered_login_counts_once_and_a_late_one_widens_its_day(spark, tmp_path):
+    feed = Feed(spark, tmp_path, AccountDays)
+    feed.deliver(login_log=[(at("01-01 10:00"), 1, "a"), (at("01-02 00:00"), 1), (at("01-01 09:00"), None), (None, 1)])
+    days = feed.deliver(login_log=[(at("01-01 10:00"), 1, "b"), (at("01-01 08:00"), 1), (at("01-01 08:00"), 1)])
+    assert rows_of(days) == [
+        (on("01-01"), 1, 2, at("01-01 08:00"), at("01-01 10:00")),
+        (on("01-02"), 1, 1, at("01-02 00:00"), at("01-02 00:00")),
+    ]
+
+
+def test_hourly_revenue_counts_redeliveries_once_and_all_null_accounts_as_one_payer(spark, tmp_path):
+    feed, ten = Feed(spark, tmp_path, HourlyRevenue), at("01-01 10:00")
+    feed.deliver(purchase_cash_log=[(ten, 1, 100, "a"), (ten, None, 5, None), (at("01-01 11:00"), 1, None, "b")])
+    later = [(ten, 1, 100, "a", at("01-02")), (ten, None, 5, None), (ten, 1, 100, "A"), (ten, None, -20, None)]
+    hours = feed.deliver(purchase_cash_log=[*later, (at("01-01 10:59:59.9"), 2, 1, "c"), (None, 3, 999, "d")])
+    assert rows_of(hours) == [(ten, 5, 3, 186), (at("01-01 11:00"), 1, 1, 0)]
+
+
+def test_a_sample_lies_in_four_windows_and_the_later_of_tied_peaks_wins(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CcuWindows)
+    feed.deliver(ccu_log=[(at("01-01 10:15"), 2), (at("01-01 10:20"), None), (None, 50)])
+    windows = feed.deliver(ccu_log=[(at("01-01 10:00"), 2), (at("01-01 10:14:59"), -9)])
+    assert rows_of(windows) == [
+        (at("01-01 09:15"), 2, -3, 2, at("01-01 10:00")),
+        *[(at(f"01-01 {start}"), 3, -1, 2, at("01-01 10:15")) for start in ("09:30", "09:45", "10:00")],
+        (at("01-01 10:15"), 1, 2, 2, at("01-01 10:15")),
+    ]
