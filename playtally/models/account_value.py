@@ -33,8 +33,7 @@ def account_value_forecast(
     """Predicted and actual revenue on days 7 to 29 for the accounts that signed up within `scored_cohorts`.
 
     The models are fitted on the accounts of `training_cohorts` alone. Most accounts spend nothing and a
-    few a great deal, so the prediction is the chance of spending times the typical amount if they do.
-    That aims at each account's error; the sum over accounts falls short of total revenue.
+    few a great deal, so the prediction is the chance of spending times the expected amount if they do.
     """
     cohorts = date_range(*training_cohorts) + date_range(*scored_cohorts)
     start, end = start_of(min(cohorts)), start_of(max(cohorts)) + timedelta(days=REST_OF_MONTH[1] + 1)

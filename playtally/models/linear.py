@@ -25,14 +25,17 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: Colum
 
 
 def fit_amount(examples: DataFrame, features: Sequence[str], amount: Column) -> Column:
-    """The typical size of a positive `amount`, by least squares on its logarithm; 0 without examples.
+    """The expected size of a positive `amount`, by least squares on its logarithm; 0 without examples.
 
     The logarithm keeps a few huge amounts from dominating. No prediction exceeds the largest example.
+    Undoing it gives a median rather than a mean, so the result is scaled to the examples' total.
     """
     smallest, largest = examples.agg(F.min(amount), F.max(amount)).first()
     if smallest == largest:
         return F.lit(float(largest or 0))
-    return F.least(F.exp(_fit(examples, features, F.log(amount), "gaussian")), F.lit(float(largest)))
+    typical = F.exp(_fit(examples, features, F.log(amount), "gaussian"))
+    scale = examples.agg(F.sum(amount) / F.sum(typical)).first()[0]
+    return F.least(typical * scale, F.lit(float(largest)))
 
 
 def _fit(examples: DataFrame, features: Sequence[str], label: Column, family: str) -> Column:

@@ -1,7 +1,8 @@
 """Accounts that look automated or fraudulent.
 
 The logs carry no labels to learn from, and someone must be able to say why an account was kept out of
-the metrics. So the score is built from a few plain signals, each reported beside it.
+the metrics. So the score is built from a few plain signals, each reported beside it. None is a lifetime
+count, so an account that keeps behaving in the same way does not grow more suspicious with age.
 """
 
 from __future__ import annotations
@@ -9,18 +10,23 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import total
 from playtally.functions.ratios import ratio
-from playtally.functions.times import HOUR
+from playtally.functions.times import HOUR, date_of, month_start
 from playtally.operators.calendar import DATE
-from playtally.operators.combine import align
+from playtally.operators.combine import align, stack
 from playtally.operators.ranking import percentile, with_ranks
 from playtally.operators.skew import salted_join
-from playtally.plans.events import ACCOUNT, LONGEST_SESSION_SECONDS, account_events, is_plausible_session
-from playtally.plans.players.devices import account_devices
+from playtally.plans.events import (
+    ACCOUNT,
+    LONGEST_SESSION_SECONDS,
+    account_events,
+    is_known_device,
+    is_plausible_session,
+)
 from playtally.session import materialize
 from playtally.sources.logs import Source, read_tables
 from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG, SIGNUP_LOG
@@ -29,15 +35,18 @@ from playtally.sources.schemas import LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG, SIGNU
 SIGNAL_LIMITS = {
     "most_logins_in_a_day": (12, 36),
     "most_hours_in_a_day": (10, 18),
-    "overfull_days": (2, 8),
-    "impossible_lengths": (4, 16),
-    "devices": (4, 16),
+    "overfull_day_share": (0.25, 0.75),
+    "impossible_length_share": (0.25, 0.75),
+    "devices_per_month": (4, 16),
     "most_accounts_on_a_device": (4, 16),
-    "borrowed_orders": (0, 4),
-    "refunds": (3, 13),
+    "borrowed_order_share": (0.25, 0.75),
+    "refund_share": (0.25, 0.75),
     "largest_price_in_medians": (100, 1000),
 }
 
+# The least that a month with any activity adds to the divisor of a share.
+LEAST_DAYS, LEAST_SESSIONS, LEAST_ORDERS, LEAST_PURCHASES = 10, 20, 4, 10
+
 
 def suspicious_accounts(
     spark: SparkSession,
@@ -88,6 +97,11 @@ def _login_signals(logins: DataFrame) -> DataFrame:
     )
 
 
+def _share(part: str, whole: str, least_per_month: int) -> Column:
+    """Aggregate of an account's months. A quiet month counts as `least_per_month`, so one mishap proves little."""
+    return F.sum(part) / F.sum(F.greatest(whole, F.lit(least_per_month)))
+
+
 def _play_signals(logouts: DataFrame) -> DataFrame:
     """Parallel clients report more than 24 hours a date; tampered ones report negative or endless sessions."""
     length = F.col("play_time_sec")
@@ -95,23 +109,36 @@ def _play_signals(logouts: DataFrame) -> DataFrame:
         account_events(logouts)
         .groupBy(ACCOUNT, DATE)
         .agg(
+            F.count("*").alias("sessions"),
             total(F.when(is_plausible_session(), length)).alias("played"),
             F.count_if(~length.between(0, LONGEST_SESSION_SECONDS)).alias("impossible"),
         )
     )
-    return days.groupBy(ACCOUNT).agg(
-        F.count_if(F.col("played") > 24 * HOUR).alias("overfull_days"), F.sum("impossible").alias("impossible_lengths")
+    months = days.groupBy(ACCOUNT, month_start(DATE)).agg(
+        F.count("*").alias("days"),
+        F.count_if(F.col("played") > 24 * HOUR).alias("overfull"),
+        *[F.sum(name).alias(name) for name in ("sessions", "impossible")],
+    )
+    return months.groupBy(ACCOUNT).agg(
+        _share("overfull", "days", LEAST_DAYS).alias("overfull_day_share"),
+        _share("impossible", "sessions", LEAST_SESSIONS).alias("impossible_length_share"),
     )
 
 
 def _device_signals(signups: DataFrame, logins: DataFrame) -> DataFrame:
-    """Shared accounts use many devices; farms run many accounts on one."""
-    uses = materialize(account_devices(signups, logins))
-    crowds = uses.dropna().groupBy("device_key").agg(F.count("*").alias("accounts"))
+    """Within a month, shared accounts use many devices, and farms run many accounts on one."""
+    device, month = F.when(is_known_device(), F.col("device_key")), month_start(date_of("log_time"))
+    sightings = stack(rows.select(ACCOUNT, device.alias("device"), month.alias("month")) for rows in (signups, logins))
+    place = F.when(F.col("device").isNotNull(), F.struct("device", "month")).alias("place")
+    uses = materialize(sightings.where(F.col(ACCOUNT).isNotNull()).distinct().select(ACCOUNT, "month", place))
+    crowds = uses.where(F.col("place").isNotNull()).groupBy("place").agg(F.count("*").alias("accounts"))
     return (
-        salted_join(uses, crowds, "device_key", "left")
+        salted_join(uses, crowds, "place", "left")
         .groupBy(ACCOUNT)
-        .agg(F.count("device_key").alias("devices"), F.max("accounts").alias("most_accounts_on_a_device"))
+        .agg(
+            ratio(F.count("place.month"), F.size(F.collect_set("place.month"))).alias("devices_per_month"),
+            F.max("accounts").alias("most_accounts_on_a_device"),
+        )
     )
 
 
@@ -119,9 +146,13 @@ def _order_signals(purchases: DataFrame) -> DataFrame:
     """An order is borrowed if another account presented its token first."""
     orders = account_events(purchases).where(F.col("order_key") != "")
     claims = orders.groupBy("order_key", ACCOUNT).agg(F.min("log_time").alias("log_time"))
-    owners = claims.groupBy("order_key").agg(F.min(F.struct("log_time", ACCOUNT))[ACCOUNT].alias(ACCOUNT))
-    borrowed = claims.join(owners, ["order_key", ACCOUNT], "left_anti")
-    return borrowed.groupBy(ACCOUNT).agg(F.count("*").alias("borrowed_orders"))
+    firsts = claims.groupBy("order_key").agg(F.min(F.struct("log_time", ACCOUNT)).alias("first")).select("first.*")
+    # Every claim counts as borrowed, and each order's first claim is then taken off again.
+    tallies = stack([claims.withColumn("borrowed", F.lit(1)), firsts.withColumn("borrowed", F.lit(-1))])
+    months = tallies.groupBy(ACCOUNT, month_start(date_of("log_time"))).agg(
+        F.count("order_key").alias("orders"), F.sum("borrowed").alias("borrowed")
+    )
+    return months.groupBy(ACCOUNT).agg(_share("borrowed", "orders", LEAST_ORDERS).alias("borrowed_order_share"))
 
 
 def _price_signals(purchases: DataFrame) -> DataFrame:
@@ -129,6 +160,11 @@ def _price_signals(purchases: DataFrame) -> DataFrame:
     purchases, price = account_events(purchases), F.col("real_price")
     price_list = with_ranks(purchases.where(price > 0).groupBy("real_price").count(), [], "real_price", "count")
     median_price = price_list.agg(percentile("real_price", 50)).scalar()
-    per_account = purchases.groupBy(ACCOUNT).agg(F.count_if(price < 0).alias("refunds"), F.max(price).alias("largest"))
+    months = purchases.groupBy(ACCOUNT, month_start(DATE)).agg(
+        F.count("*").alias("purchases"), F.count_if(price < 0).alias("refunds"), F.max(price).alias("largest")
+    )
+    per_account = months.groupBy(ACCOUNT).agg(
+        _share("refunds", "purchases", LEAST_PURCHASES).alias("refund_share"), F.max("largest").alias("largest")
+    )
     in_medians = ratio(F.greatest("largest", F.lit(0)), median_price)
-    return per_account.select(ACCOUNT, "refunds", in_medians.alias("largest_price_in_medians"))
+    return per_account.select(ACCOUNT, "refund_share", in_medians.alias("largest_price_in_medians"))

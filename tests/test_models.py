@@ -170,11 +170,11 @@ def test_each_kind_of_abuse_is_flagged_with_its_reason(spark, tmp_path):
     assert {row.account_idx: row.reasons for row in rows if row.is_suspicious} == {
         100: "most_logins_in_a_day,most_hours_in_a_day",
         **dict.fromkeys(range(200, 220), "most_accounts_on_a_device"),
-        300: "devices",
-        400: "overfull_days",
-        500: "impossible_lengths",
-        600: "borrowed_orders",
-        700: "refunds",
+        300: "devices_per_month",
+        400: "overfull_day_share",
+        500: "impossible_length_share",
+        600: "borrowed_order_share",
+        700: "refund_share",
         800: "largest_price_in_medians",
     }
 
@@ -185,3 +185,25 @@ def test_few_accounts_are_suspicious_and_the_guest_account_is_one(spark, medium_
     assert accounts.suspicion_score.between(0, 1).all()
     assert accounts.is_suspicious[1001]
     assert accounts.is_suspicious.mean() < 0.05
+
+
+def test_behaving_alike_for_four_quarters_makes_nobody_suspicious(spark, medium_tables):
+    def repeated(rows):
+        quarters = rows.withColumn("quarter", F.explode(F.lit([0, 1, 2, 3])))
+        later = quarters.withColumn("log_time", F.col("log_time") + F.make_ym_interval(4 * F.col("quarter")))
+        fresh_orders = {"order_key": F.when(F.col("order_key") != "", F.concat("order_key", "quarter"))}
+        return later.withColumns(fresh_orders if "order_key" in rows.columns else {}).drop("quarter")
+
+    logs = read_tables(spark, medium_tables, [SIGNUP_LOG, LOGIN_LOG, LOGOUT_LOG, PURCHASE_LOG])
+    once, four_times = (
+        suspicious_accounts(spark, source).select("account_idx", "suspicion_score")
+        for source in (medium_tables, {log.name: repeated(rows) for log, rows in logs.items()})
+    )
+    assert_same_rows(four_times, once)
+
+
+def test_a_big_spender_with_an_occasional_refund_stays_unsuspected(spark, tmp_path):
+    days = [at("01-01 12:00") + timedelta(days=offset) for offset in range(700)]
+    purchases = [(day, 1, -100 if number % 10 == 0 else 100, f"order-{number}") for number, day in enumerate(days)]
+    [account] = suspicious_accounts(spark, write_tables(tmp_path, purchase_cash_log=purchases)).collect()
+    assert (account.refund_share, account.suspicion_score) == (0.1, 0)
