@@ -8,56 +8,56 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally import defaults
-from playtally.dates import ONE_DAY, date_range, start_of
 from playtally.models.suspicion import suspicious_accounts
-from playtally.operators.skew import salted_join
-from playtally.plans.daily.report import report_on
+from playtally.operators.skew import MAX_BROADCAST_KEYS, KeySet
+from playtally.plans.daily.measures import by_log, measure_by_date
+from playtally.plans.daily.metrics import METRICS, measures_of, to_long_form
+from playtally.plans.daily.report import Period
 from playtally.plans.events import ACCOUNT, is_plausible_session, is_successful_probe
-from playtally.session import materialize
-from playtally.sources.logs import Source, read_logs, timed_between
-from playtally.sources.schemas import CCU_LOG, LOGOUT_LOG, SIGNUP_LOG, Log
-
-# This many account numbers take 8 MB.
-MAX_BROADCAST_ACCOUNTS = 1_000_000
+from playtally.sources.logs import Source, read_logs
+from playtally.sources.schemas import CCU_LOG, LOGOUT_LOG, PURCHASE_LOG, Log
 
 _VALID_ROWS = {LOGOUT_LOG: is_plausible_session, CCU_LOG: is_successful_probe}
 
 
 def cleaned_report(
-    spark: SparkSession, source: Source, first_day: date = defaults.FIRST_DAY, last_day: date = defaults.LAST_DAY
+    spark: SparkSession, source: Source, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """The sixteen metrics of each date in the range, without suspicious accounts and faulty rows.
+    """The sixteen metrics of each date, without suspicious accounts and faulty rows.
+
+    The official report counts the logs as they stand. This one leaves out the rows of suspicious accounts,
+    redelivered rows, orders that were sent again, implausible session lengths and failed concurrency probes.
+    Concurrency samples name no account, so they still include everyone. The dates run from the first to the
+    last of the remaining rows, unless `first_day` or `last_day` is given.
+    """
+    period, logs = Period(first_day, last_day), read_logs(spark, source)
+    logs[PURCHASE_LOG] = original_orders(logs[PURCHASE_LOG])
+    cleaned = clean_logs(period.needed_rows(logs), suspicious_accounts(spark, source).where("is_suspicious"))
+    measured = [measure_by_date(cleaned[log], measures) for log, measures in by_log(measures_of(METRICS)).items()]
+    return to_long_form(period.derive(measured, METRICS))
 
-    The official report counts the logs as they stand. This one leaves out the rows of suspicious
-    accounts, redelivered rows, implausible session lengths and failed concurrency probes. Concurrency
-    samples name no account, so they still include everyone.
+
+def original_orders(purchases: DataFrame) -> DataFrame:
+    """One row for each order key, and all rows that have none.
+
+    The original is the earliest row, those without a time last, then the dearest, then that of the lowest account.
     """
-    days = date_range(first_day, last_day)
-    start, end = start_of(first_day), start_of(last_day) + ONE_DAY
-    logs = {
-        log: timed_between(rows, log, None if log is SIGNUP_LOG else start, end)
-        for log, rows in read_logs(spark, source).items()
-    }
-    return report_on(clean_logs(logs, suspicious_accounts(spark, source).where("is_suspicious")), days)
+    has_key = F.coalesce(F.col("order_key") != "", F.lit(False))
+    precedence = F.struct(F.col("log_time").isNull(), "log_time", -F.zeroifnull("real_price"), ACCOUNT)
+    originals = purchases.where(has_key).groupBy("order_key").agg(F.min_by(F.struct("*"), precedence).alias("row"))
+    return purchases.where(~has_key).unionByName(originals.select("row.*"))
 
 
 def clean_logs(
-    logs: Mapping[Log, DataFrame], excluded: DataFrame, max_broadcast_accounts: int = MAX_BROADCAST_ACCOUNTS
+    logs: Mapping[Log, DataFrame], excluded: DataFrame, max_broadcast_accounts: int = MAX_BROADCAST_KEYS
 ) -> dict[Log, DataFrame]:
     """Each log's distinct valid rows, without `load_time` and without the accounts in `excluded`."""
-    accounts = materialize(excluded.select(ACCOUNT).distinct())
-    few = accounts.count() <= max_broadcast_accounts
-
-    def without_excluded(rows: DataFrame) -> DataFrame:
-        if few:
-            return rows.join(F.broadcast(accounts), ACCOUNT, "left_anti")
-        return salted_join(rows, accounts, ACCOUNT, "left_anti")
+    accounts = KeySet.of(excluded, ACCOUNT, max_broadcast_accounts)
 
     def clean(rows: DataFrame, log: Log) -> DataFrame:
         rows = rows.drop("load_time")
         if log in _VALID_ROWS:
             rows = rows.where(_VALID_ROWS[log]())
-        return (without_excluded(rows) if ACCOUNT in log.types else rows).distinct()
+        return (accounts.join(rows, "left_anti") if ACCOUNT in log.types else rows).distinct()
 
     return {log: clean(rows, log) for log, rows in logs.items()}

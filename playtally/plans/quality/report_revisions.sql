@@ -1,4 +1,5 @@
-WITH signups AS (FROM signup_log WHERE (load_time < log_time::DATE + INTERVAL 30 HOUR) IS NOT false),
+WITH dated AS (SELECT unnest([event_time::DATE, load_time::DATE]) AS day FROM (${log_times})),
+signups AS (FROM signup_log WHERE (load_time < log_time::DATE + INTERVAL 30 HOUR) IS NOT false),
 effective AS (FROM effective_signup WHERE (load_time < create_time::DATE + INTERVAL 30 HOUR) IS NOT false),
 logins AS (FROM login_log WHERE (load_time < log_time::DATE + INTERVAL 30 HOUR) IS NOT false),
 logouts AS (FROM logout_log WHERE (load_time < log_time::DATE + INTERVAL 30 HOUR) IS NOT false),
@@ -16,7 +17,7 @@ early AS (
     purchase_cash_log AS (FROM payments),
     withdrawal_log AS (FROM withdrawals),
     ccu_log AS (FROM samples)
-    SELECT * FROM (${quarter_report})
+    SELECT * FROM (${spanned_report})
 )
 SELECT
     created_date,
@@ -28,5 +29,5 @@ SELECT
         nullif(concat(early.value_int, early.value_bigint, early.value_nvarchar, early.value_date), '')
     ) AS first_value,
     nullif(concat(late.value_int, late.value_bigint, late.value_nvarchar, late.value_date), '') AS settled_value
-FROM early JOIN (${quarter_report}) AS late USING (created_date, type)
+FROM early JOIN (${spanned_report}) AS late USING (created_date, type)
 WHERE first_value IS DISTINCT FROM settled_value

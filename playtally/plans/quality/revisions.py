@@ -2,51 +2,62 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally import defaults
-from playtally.dates import ONE_DAY, date_range, start_of
 from playtally.functions.times import HOUR, date_of, seconds
 from playtally.operators.calendar import DATE
-from playtally.plans.daily.measures import SIGNUP_HISTORY, dated, measure
-from playtally.plans.daily.metrics import METRICS, measures_of, to_long_form
-from playtally.plans.daily.report import derive_metrics, measures_on, report_on
-from playtally.sources.logs import Source, read_logs, timed_between
-from playtally.sources.schemas import SIGNUP_LOG, STAT_SLOTS
+from playtally.plans.daily.measures import SIGNUP_HISTORY, Measure, by_log, dated, measure, with_archived
+from playtally.plans.daily.metrics import METRICS, Metric, measures_of
+from playtally.plans.daily.report import Period
+from playtally.sources.logs import Source, read_logs
+from playtally.sources.schemas import SIGNUP_LOG
 
 
 def report_revisions(
-    spark: SparkSession,
-    source: Source,
-    first_day: date = defaults.FIRST_DAY,
-    last_day: date = defaults.LAST_DAY,
-    run_hour: int = 6,
+    spark: SparkSession, source: Source, first_day: date | None = None, last_day: date | None = None, run_hour: int = 6
 ) -> DataFrame:
     """The metrics that a rerun would change, with their `first_value` and `settled_value` as text.
 
     The first value counts only the rows loaded before `run_hour` of the next date, and those without a
-    load time. The settled value counts all rows. Both cover calendar days.
+    load time. The settled value counts all rows. Both cover calendar days, and come from the same scan of
+    each log. All dates are compared, unless `first_day` or `last_day` is given.
     """
-    days = date_range(first_day, last_day)
-    logs = read_logs(spark, source)
-    # The earliest date whose run finds a row loaded.
-    visible_from = date_of(F.col("load_time") - seconds(run_hour * HOUR))
-    punctual = {
-        log: rows.where(visible_from.isNull() | (visible_from <= date_of(log.time))) for log, rows in logs.items()
-    }
-    measured = measures_on(punctual, [each for each in measures_of(METRICS) if each is not SIGNUP_HISTORY], days)
+    period = Period(first_day, last_day)
+    logs = period.needed_rows(read_logs(spark, source))
+    # The earliest date whose run counts a row.
+    counted_from = F.greatest(DATE, date_of(F.col("load_time") - seconds(run_hour * HOUR)))
+    events = {log: dated(rows, log).withColumn("counted_from", counted_from) for log, rows in logs.items()}
+
+    measured = []
+    for log, settled in by_log(measures_of(METRICS)).items():
+        both = [*settled, *[_as_first_seen(each) for each in settled if not each.cumulative]]
+        measured.append(with_archived(measure(events[log], both, DATE), logs[log], both))
 
     # A late signup misses its own report, but is among the total users of every run that finds it.
-    signups = dated(timed_between(logs[SIGNUP_LOG], SIGNUP_LOG, None, start_of(last_day) + ONE_DAY), SIGNUP_LOG)
-    measured.append(measure(signups.withColumn(DATE, F.greatest(DATE, visible_from)), [SIGNUP_HISTORY], DATE))
+    history, signups = [_as_first_seen(SIGNUP_HISTORY)], events[SIGNUP_LOG].withColumn(DATE, F.col("counted_from"))
+    measured.append(with_archived(measure(signups, history, DATE), logs[SIGNUP_LOG], history))
+
+    first = list(map(_as_first_reported, METRICS))
+    pairs = [
+        F.struct(
+            F.lit(settled.code).alias("type"),
+            F.col(early.name).cast("string").alias("first_value"),
+            F.col(settled.name).cast("string").alias("settled_value"),
+        )
+        for early, settled in zip(first, METRICS)
+    ]
+    compared = period.derive(measured, [*first, *METRICS]).select(DATE, F.inline(F.array(*pairs)))
+    return compared.where(~F.col("first_value").eqNullSafe(F.col("settled_value")))
+
 
-    first = _as_text(to_long_form(derive_metrics(measured, METRICS, days)), "first_value")
-    settled = _as_text(report_on(logs, days), "settled_value")
-    return first.join(settled, [DATE, "type"]).where(~F.col("first_value").eqNullSafe(F.col("settled_value")))
+def _as_first_seen(settled: Measure) -> Measure:
+    in_time = f"({settled.where or 'true'}) AND counted_from = {DATE}"
+    return replace(settled, name=f"first_{settled.name}", where=in_time)
 
 
-def _as_text(report: DataFrame, name: str) -> DataFrame:
-    return report.select(DATE, "type", F.coalesce(*[F.col(slot).cast("string") for slot in STAT_SLOTS]).alias(name))
+def _as_first_reported(settled: Metric) -> Metric:
+    return replace(settled, name=f"first_{settled.name}", measures=tuple(map(_as_first_seen, settled.measures)))

@@ -4,12 +4,21 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.jobs.landing import land_logs_by_day
+from playtally.operators.ordered import with_running
 from playtally.plans.daily.report import daily_report
+from playtally.plans.daily.series import daily_sessions
+from playtally.plans.players.closures import withdrawal_periods
+from playtally.plans.players.cohorts import signup_funnel
+from playtally.plans.quality.revisions import report_revisions
+from playtally.plans.sessions.lengths import paired_sessions
+from playtally.session import overriding
+from playtally.sources.logs import Files
 from playtally.sources.schemas import LOGS
 from tests.queries import READ_ONLY
-from tests.support import at, plan_of
+from tests.support import at, frame, plan_of
 
 
 def scans_of(plan: str) -> list[tuple[str, str, list[str]]]:
@@ -40,3 +49,41 @@ def test_landed_logins_and_signup_history_are_counted_without_reading_a_column(s
     plan = plan_of(daily_report(spark, tmp_path, at("03-01 06:00")))
     counted = re.findall(r"Location: .*/(\w+)\]\nPartitionFilters: .*\nReadSchema: struct<>", plan)
     assert sorted(counted) == ["effective_signup", "login_log", "signup_log"]
+
+
+def test_a_date_column_of_the_users_own_becomes_a_partition_filter(spark, tmp_path):
+    logins = frame(spark, "log_time timestamp_ntz, dt string", [(at("02-29 10:00"), "2024-02-29")])
+    logins.write.partitionBy("dt").parquet(f"{tmp_path}/login_log")
+    plan = plan_of(daily_sessions(spark, Files(str(tmp_path), date_column="dt"), at("03-01 06:00")))
+    assert re.search(r"PartitionFilters: .*dt#\d+ >= 2024-02-29.*dt#\d+ <= 2024-02-29", plan)
+
+
+def work_done(rows) -> tuple[int, int]:
+    """Run `rows`, and count the scans and shuffles that took place. One that is reused counts once."""
+    rows.collect()
+    final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return final.count("FileScan parquet"), len(re.findall(r"- Exchange ", final))
+
+
+@pytest.mark.parametrize(
+    ("query", "most_scans", "most_shuffles"),
+    [
+        (paired_sessions, 2, 1),
+        (lambda spark, source: paired_sessions(spark, source, busy_above=100), 2, 2),
+        (withdrawal_periods, 3, 6),
+        (signup_funnel, 4, 8),
+        (report_revisions, 9, 13),
+    ],
+    ids=["sessions", "sessions_of_busy_accounts", "withdrawal_periods", "funnel", "revisions"],
+)
+def test_no_log_is_scanned_or_shuffled_more_often_than_needed(spark, small_tables, query, most_scans, most_shuffles):
+    scans, shuffles = work_done(query(spark, small_tables))
+    assert scans <= most_scans and shuffles <= most_shuffles, (scans, shuffles)
+
+
+def test_running_sums_shuffle_all_rows_once_and_then_only_a_row_per_stretch(spark):
+    rows = spark.range(10_000).withColumn("key", F.col("id") % 2)
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        running = with_running(rows, ["key"], ["id"], F.floor(F.col("id") / 100), sums=["id"])
+        assert work_done(running) == (0, 3)
+    assert Counter(re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan_of(running))) == {"1.00E+4": 2, "200": 2}
