@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from playtally.jobs import landing, late_rows, migration, previews, refresh, repair, staged
+from playtally.jobs import archive, erasure, landing, late_rows, migration, previews, refresh, repair, staged
 from playtally.models import account_value, ccu_forecast, cleaning, projection, propensity, segments, suspicion
 from playtally.plans.daily import report, series
 from playtally.plans.daily.metrics import METRICS
@@ -26,13 +26,14 @@ from playtally.plans.revenue import bridge, monetization, payers
 from playtally.plans.sessions import concurrency, lengths
 from playtally.session import get_session
 from playtally.sources import files
-from playtally.sources.logs import Catalog, Files, Source
+from playtally.sources.logs import CATALOG_PREFIX, Catalog, Files, Source, partitioned_by, path_or_catalog
 from playtally.streaming import replay, run
 
 COMMANDS = (
     report.daily_report,
     report.backfill_report,
     refresh.refresh_daily_stats,
+    refresh.refresh_warehouse_tables,
     refresh.backfill_daily_stats,
     refresh.catch_up_missed_days,
     late_rows.refresh_late_rows,
@@ -41,6 +42,9 @@ COMMANDS = (
     staged.upsert_stats,
     repair.repair_stored_stats,
     landing.land_logs_by_day,
+    archive.archive_old_logs,
+    archive.archive_summary,
+    erasure.erase_closed_accounts,
     *[getattr(series, metric.name) for metric in METRICS],
     log_health.log_inventory,
     log_health.log_quality_report,
@@ -93,6 +97,7 @@ COMMANDS = (
     cleaning.cleaned_report,
     run.keep_stats_current,
     run.keep_table_current,
+    run.read_live_table,
     previews.preview_refresh,
     previews.preview_backfill,
     previews.preview_catch_up,
@@ -100,6 +105,8 @@ COMMANDS = (
     previews.preview_upsert,
     previews.preview_rejected_batches,
     previews.preview_repair,
+    previews.preview_erasure,
+    previews.preview_archiving,
     replay.stream_daily_stats,
     replay.stream_account_days,
     replay.stream_login_visits,
@@ -109,13 +116,11 @@ COMMANDS = (
     replay.stream_withdrawal_state,
 )
 
-_CATALOG_PREFIX = "catalog:"
-
 
 def _source(text: str) -> Source:
     """A folder, a database, or the tables that a JSON file lists one by one."""
     if not text.endswith(".json"):
-        return _path_or_catalog(text)
+        return path_or_catalog(text)
     try:
         tables = json.loads(Path(text).read_text(encoding="utf-8"))
     except (OSError, json.JSONDecodeError) as error:
@@ -128,19 +133,15 @@ def _source(text: str) -> Source:
 def _location(name: str, entry: object) -> str | Catalog | Files:
     match entry:
         case str():
-            return _path_or_catalog(entry)
-        case {"path": str(), **rest} if rest.keys() <= {"format", "options"}:
+            return path_or_catalog(entry)
+        case {"path": str(), **rest} if rest.keys() <= {"format", "options", "date_column"}:
             return Files(**entry)
-    raise argparse.ArgumentTypeError(f"{name} needs a path, and may have a format and options")
-
-
-def _path_or_catalog(text: str) -> str | Catalog:
-    return Catalog(text.removeprefix(_CATALOG_PREFIX)) if text.startswith(_CATALOG_PREFIX) else text
+    raise argparse.ArgumentTypeError(f"{name} needs a path, and may have a format, options and a date_column")
 
 
 # How a parameter is read from the command line, by its annotation. Others keep their defaults.
 _OPTIONS = {
-    "Source": {"type": _source, "help": f"a folder of tables, {_CATALOG_PREFIX}DATABASE, or a .json file of locations"},
+    "Source": {"type": _source, "help": f"a folder of tables, {CATALOG_PREFIX}DATABASE, or a .json file of locations"},
     "str": {},
     "int": {"type": int},
     "float": {"type": float},
@@ -181,6 +182,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         elif parameter.default is not None:
             option = {"default": parameter.default, "help": "default: %(default)s", **option}
         command.add_argument(f"--{name.replace('_', '-')}", **option)
+    if "source" in signature.parameters and "date_column" not in signature.parameters:
+        hint = "the date column by which the logs are partitioned"
+        command.add_argument("--date-column", dest="source_date_column", metavar="NAME", help=hint)
     if signature.return_annotation == "DataFrame":
         command.add_argument("--output", help="write the whole result to this new folder as Parquet")
         command.add_argument("--show", type=int, metavar="ROWS", help="without --output, print this many rows")
@@ -191,6 +195,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 0 on success and 2 for unusable arguments or tables."""
     arguments = vars(build_parser().parse_args(argv))
     function, output, show = (arguments.pop(name) for name in ("function", "output", "show"))
+    if date_column := arguments.pop("source_date_column", None):
+        arguments["source"] = partitioned_by(arguments["source"], date_column)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
     spark = get_session()

@@ -16,6 +16,9 @@ BACKFILL_END = date(2024, 4, 2)
 RUN_TIME = datetime(2024, 3, 1, 6)
 REFRESH_TIME = datetime(2024, 4, 15, 6)
 
+# The morning after the quarter, when old rows are archived and closed accounts erased.
+HOUSEKEEPING_TIME = datetime(2024, 4, 1, 6)
+
 LOOKUP_DAYS = (date(2024, 2, 28), date(2024, 2, 29), date(2024, 4, 1))
 
 # Cutoffs that leave enough of the quarter to compare each model's predictions with what happened.

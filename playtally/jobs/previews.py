@@ -13,6 +13,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import defaults
+from playtally.jobs.archive import RETENTION_DAYS, archive_old_logs, archive_summary
+from playtally.jobs.erasure import WAITING_DAYS, erase_closed_accounts
 from playtally.jobs.landing import land_logs_by_day
 from playtally.jobs.late_rows import refresh_late_rows
 from playtally.jobs.migration import import_stats, read_stats
@@ -121,6 +123,33 @@ def preview_landing(spark: SparkSession, source: Source) -> DataFrame:
     return land_logs_by_day(spark, source, scratch_path(spark, "landed"))
 
 
+def preview_erasure(
+    spark: SparkSession, source: Source, now: datetime = defaults.HOUSEKEEPING_TIME, waiting_days: int = WAITING_DAYS
+) -> DataFrame:
+    """What erasing closed accounts changes and leaves in a landed copy of the logs."""
+    return erase_closed_accounts(spark, _copy_of_logs(spark, source), now, waiting_days)
+
+
+def preview_archiving(
+    spark: SparkSession,
+    source: Source,
+    first_run: datetime = defaults.RUN_TIME,
+    second_run: datetime = defaults.HOUSEKEEPING_TIME,
+    retention_days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """A landed copy of the logs and its archive after two runs, of which the second is then repeated."""
+    logs_path, archive_path = _copy_of_logs(spark, source), scratch_path(spark, "archive")
+    for now in (first_run, second_run, second_run):
+        archive_old_logs(spark, logs_path, archive_path, now, retention_days)
+    return archive_summary(spark, logs_path, archive_path, second_run)
+
+
+def _copy_of_logs(spark: SparkSession, source: Source) -> str:
+    logs_path = scratch_path(spark, "landed")
+    land_logs_by_day(spark, source, logs_path)
+    return logs_path
+
+
 def _copy_of_stats(spark: SparkSession, source: Source) -> str:
     store_path = scratch_path(spark, "stats")
     import_stats(spark, source, store_path)

@@ -72,6 +72,8 @@ WRITING = {
     "upsert_stats": previews.preview_upsert,
     "repair_stored_stats": previews.preview_repair,
     "land_logs_by_day": previews.preview_landing,
+    "erase_closed_accounts": previews.preview_erasure,
+    "archive_old_logs": previews.preview_archiving,
 }
 
 STREAMING = _by_name(
