@@ -154,16 +154,16 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per entry of `COMMANDS`."""
+def build_parser(functions: Sequence[Callable] = COMMANDS) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of `functions`."""
     parser = argparse.ArgumentParser(prog="playtally", description="Daily statistics and player analytics on Spark.")
     parser.add_argument("--spark-log-level", default="ERROR", metavar="LEVEL", help="default: %(default)s")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for function in COMMANDS:
+    for function in functions:
         description = inspect.getdoc(function)
         command = commands.add_parser(
             function.__name__.replace("_", "-"),
-            help=description.splitlines()[0],
+            help=description.splitlines()[0].replace("%", "%%"),
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
@@ -191,9 +191,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     command.set_defaults(function=function, output=None, show=50)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS) -> int:
     """Run one command. The exit status is 0 on success and 2 for unusable arguments or tables."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands).parse_args(argv))
     function, output, show = (arguments.pop(name) for name in ("function", "output", "show"))
     if date_column := arguments.pop("source_date_column", None):
         arguments["source"] = partitioned_by(arguments["source"], date_column)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -23,13 +24,17 @@ MAX_BUSY_KEYS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def busy_keys(rows: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE, limit: int = MAX_BUSY_KEYS) -> DataFrame:
+def busy_keys(
+    rows: DataFrame, key: str, rows_per_lane: int = ROWS_PER_LANE, limit: int = MAX_BUSY_KEYS, weight: str | None = None
+) -> DataFrame:
     """Count `rows` now, and give the `_key_hash` of each key that needs several lanes, and how many `_lanes`.
 
     Hashes keep the size fixed however long the keys are. Keys with equal hashes merely share a lane
     count. If more than `limit` keys are busy, the busiest are returned and a warning is logged.
+    With `weight`, each row stands for as many as that column says.
     """
-    counts = rows.groupBy(F.xxhash64(key).alias("_key_hash")).count().where(F.col("count") > rows_per_lane)
+    per_key = rows.groupBy(F.xxhash64(key).alias("_key_hash")).agg(F.sum(weight or F.lit(1)).alias("count"))
+    counts = per_key.where(F.col("count") > rows_per_lane)
     busy = materialize(counts.select("_key_hash", F.ceil(F.col("count") / rows_per_lane).cast("int").alias("_lanes")))
     found = busy.count()
     if found > limit:
@@ -55,19 +60,20 @@ def salted_join(
     how: str = "inner",
     rows_per_lane: int = ROWS_PER_LANE,
     busy: DataFrame | None = None,
+    salt: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` of one row per key, splitting each busy key into lanes.
 
-    The lookup's row is repeated once per lane, and only for busy keys. A row's lane is a hash of its
-    content and of the partition it comes from. That spreads even identical rows, and a retried task
-    sends each the same way as before. `how` may be any join that keeps no unmatched lookup rows.
+    The lookup's row is repeated once per lane, and only for busy keys. A row's lane is a hash of its `salt`
+    columns, by default all, and of the partition it comes from. That spreads even identical rows, and a retried
+    task sends each the same way as before. `how` may be any join that keeps no unmatched lookup rows.
     Unless the `busy` keys are given, `rows` is read once more to find them.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
     busy = busy_keys(rows, key, rows_per_lane) if busy is None else busy
     lanes = F.coalesce("_lanes", F.lit(1))
-    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), lanes).cast("int")
+    lane = F.pmod(F.xxhash64(F.spark_partition_id(), *(salt or rows.columns)), lanes).cast("int")
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     left = with_lanes(rows, key, busy).select(*rows.columns, lane.alias("_lane"))
     right = with_lanes(lookup, key, busy).select(*lookup.columns, every_lane.alias("_lane"))

@@ -96,8 +96,8 @@ def write_tables(folder: Path, rows: Mapping[str, Iterable[Sequence]] | None = N
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each table in `folder`."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
