@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.llm.lookups import join_groups
+from playtally.llm.staging import stage
 from playtally.sources.files import total_bytes
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -72,11 +74,12 @@ def repeat_rows(docs: DataFrame, key: Column, quotas: DataFrame) -> DataFrame:
     """Drop and repeat rows of `docs`, whose columns are passed on unchanged.
 
     `quotas` says, once for each `key`, that its `rows` are to become `copies` rows in all. Rows without a
-    quota stay once. It is read twice, so it should come from a table.
+    quota stay once.
     """
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    changed = quotas.where(F.col("copies") != F.col("rows"))
-    even = keyed.join(changed, "key", "left").select("row", F.expr("coalesce(copies div rows, 1)").alias("copies"))
+    changed = stage(quotas.where(F.col("copies") != F.col("rows")), "quotas")
+    matched = join_groups(keyed, changed.withColumn("members", F.col("rows")), "key", salt="key", how="left")
+    even = matched.select("row", F.expr("coalesce(copies div rows, 1)").alias("copies"))
 
     # Where equal rows cannot all get the same number of copies, one of them supplies the rest.
     rest = changed.select("key", (F.col("copies") % F.col("rows")).alias("rest")).where(F.col("rest") > 0)

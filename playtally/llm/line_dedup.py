@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.corpus import bind, doc_id, row_key, whole_text
+from playtally.llm.lookups import join_groups
 from playtally.llm.staging import stage
 from playtally.validation import require_positive
 
@@ -37,15 +38,19 @@ def hashed_lines(docs: DataFrame, site: Column | str = "source") -> DataFrame:
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """Of `hashed_lines`, each `line` on `min_sites` or more sites, with its `sites` and whether that is `exact`."""
+    """Of `hashed_lines`, each `line` on `min_sites` or more sites.
+
+    It comes with its number of `sites`, whether that is `exact`, and its number of occurrences as `members`.
+    """
     require_positive(min_sites, "min_sites")
     margin = 1 + min_sites * _STANDARD_ERRORS * 1.04 / 2 ** (sketch_bits / 2)
-    spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)).alias("sites"))
+    estimate, occurrences = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits)), F.count("*").alias("members")
+    spread = lines.groupBy("line").agg(estimate.alias("sites"), occurrences)
     widespread = stage(spread.where(F.col("sites") >= min_sites - margin), "widespread-lines")
 
     certain = F.col("sites") > min_sites + margin
-    doubtful = lines.join(widespread.where(~certain), "line", "left_semi")
-    counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"))
+    doubtful = join_groups(lines.select("line", "site"), widespread.where(~certain), "line", "site", "left_semi")
+    counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"), occurrences)
     confirmed = counted.where(F.col("sites") >= min_sites).withColumn("exact", F.lit(True))
     return confirmed.union(widespread.where(certain).withColumn("exact", F.lit(False)))
 
@@ -59,7 +64,8 @@ def remove_boilerplate(
     line, and a text of nothing but boilerplate becomes empty. Repeated rows add no sites and each get a row.
     """
     lines = stage(hashed_lines(docs, site), "lines")
-    unwanted = lines.join(boilerplate_lines(lines, min_sites, sketch_bits), "line", "left_semi")
+    boilerplate = stage(boilerplate_lines(lines, min_sites, sketch_bits), "boilerplate")
+    unwanted = join_groups(lines, boilerplate, "line", salt="key", how="left_semi")
     removals = unwanted.groupBy("key").agg(F.collect_set("position").alias("removed"))
 
     def remaining(split: Column) -> Column:

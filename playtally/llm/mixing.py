@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.corpus import WORD, repeat_rows, row_key, whole_text
+from playtally.llm.lookups import join_groups
 from playtally.llm.prefix_sums import with_prefix_sums
 from playtally.llm.staging import stage
 from playtally.session import materialize
@@ -57,7 +58,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of `docs`, with all its columns, as often as `plan_mix` takes it."""
     quotas = _sample(docs, recipe).groupBy("key").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
-    return repeat_rows(docs, row_key("source"), stage(quotas, "mix"))
+    return repeat_rows(docs, row_key("source"), quotas)
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -74,7 +75,7 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         unspent = F.sum("source_size") * float(recipe.budget) - F.sum(F.when(full, limit).otherwise(0))
         higher = weighted.agg(F.try_divide(unspent, F.sum(F.when(~full, weight)))).first()[0]
         if higher is None or higher <= level:
-            return weighted.select("source", "source_size", F.least(limit, weight * level).alias("target"))
+            return weighted.select(*sources.columns, F.least(limit, weight * level).alias("target"))
         level = higher
 
 
@@ -89,11 +90,12 @@ def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequ
 def _sample(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     sizes = stage(docs.select(row_key("source").alias("key"), "source", size.alias("size")), "sizes")
-    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), recipe)
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("members"))
 
     expected = F.zeroifnull(F.try_divide("target", "source_size")).cast(_EXACT)
-    rates = targets.select(F.struct("source").alias("origin"), "source_size", "target", expected.alias("expected"))
-    rated = sizes.withColumn("origin", F.struct("source")).join(rates, "origin").drop("origin")
+    origin = {"origin": F.struct("source")}
+    rates = source_targets(sources, recipe).withColumns({**origin, "expected": expected}).drop("source")
+    rated = join_groups(sizes.withColumns(origin), rates, "origin", salt="key").drop("origin")
     order = ["size", F.xxhash64(F.lit(recipe.seed), "key")]
     summed = with_prefix_sums(rated, order, {"before": F.col("expected")}, within=["source"])
 

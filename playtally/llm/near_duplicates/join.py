@@ -22,17 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.corpus import repeat_rows, row_key
+from playtally.llm.lookups import join_groups
 from playtally.llm.near_duplicates.matching import LINKS_SCHEMA, link_tiles
 from playtally.llm.near_duplicates.prefixes import SLAB_BYTES, Similarity, profile_documents
 from playtally.llm.staging import save, stage
 from playtally.llm.workers import ship_library
 from playtally.operators.components import connected_components
-from playtally.session import shared_folder
+from playtally.session import materialize, shared_folder
 from playtally.sources.files import working_folder
 
 TILE_NODES = 512
 TILE_TOKENS = 200_000
 
+_TILES_PER_LANE = 16
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -97,13 +100,13 @@ def _cut_tiles(nodes: DataFrame, similarity: Similarity, settle: bool, tile_node
     parts = F.ceil(F.greatest(F.count("*") / tile_nodes, F.sum(F.size("tokens")) / TILE_TOKENS))
     centrality = F.struct(F.size("tokens") / F.col("size"), "busiest", "twin")
     pivot = F.max_by(F.struct("node", "size", "tokens"), centrality)
-    cells = outgoing.groupBy("cell").agg(parts.alias("parts"), pivot.alias("pivot"))
+    cells = outgoing.groupBy("cell").agg(parts.alias("parts"), pivot.alias("pivot"), F.count("*").alias("members"))
 
     overlap = F.size(F.array_intersect("tokens", "pivot.tokens")).cast("long")
     settled = F.lit(settle) & similarity.links(overlap, F.col("size"), F.col("pivot.size"))
     tile = F.struct("cell", F.col("settled"), F.pmod(F.xxhash64("twin"), F.col("parts")).alias("part"))
     return (
-        outgoing.join(cells, "cell")
+        join_groups(outgoing, materialize(cells), "cell", salt="twin", rows_per_lane=_TILES_PER_LANE * tile_nodes)
         .withColumn("settled", settled)
         .select(
             *["node", "rows", "size", "tokens", "probe", "prefix"],
@@ -148,19 +151,22 @@ def _compare(tiled: DataFrame, meetings: DataFrame, similarity: Similarity) -> D
 def _label(profiles: DataFrame, nodes: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
     """Twins that are linked neither to each other nor to anything else stay apart."""
     among_twins = F.when(F.col("mutual"), F.col("rows") - 1).otherwise(0)
-    grouped = (
+    grouped = materialize(
         nodes.join(components, "node", "left")
         .where(F.col("mutual") | F.col("component").isNotNull())
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .select(
             "twin",
             "first",
+            "rows",
             F.coalesce("component", "node").alias("component"),
             (F.zeroifnull("links") + among_twins).alias("n_links"),
         )
     )
-    keepers = grouped.groupBy("component").agg(F.min_by("first", _precedence("first")).alias("keeper"))
-    twinned = profiles.where(F.col("twin").isNotNull()).join(grouped.join(keepers, "component"), "twin", "left")
+    keeper = F.min_by("first", _precedence("first")).alias("keeper")
+    keepers = grouped.groupBy("component").agg(keeper, F.count("*").alias("members"))
+    verdicts = join_groups(grouped, keepers, "component", salt="twin").withColumnRenamed("rows", "members")
+    twinned = join_groups(profiles.where(F.col("twin").isNotNull()), verdicts, "twin", salt="key", how="left")
     alone = profiles.where(F.col("twin").isNull())
     return twinned.unionByName(alone, allowMissingColumns=True).select(
         "key",

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from playtally.llm.corpus import WORD, bind, doc_id, whole_text
 from playtally.llm.risk_control import Guarantee, certify_cutoffs
 from playtally.llm.staging import stage
+from playtally.operators.skew import salted_join
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -115,7 +116,7 @@ def judge_quality(
     cutoffs = stage(certify_cutoffs(holdout, guarantee), "quality-cutoffs")
 
     kept = ~F.col("base_failed") & F.coalesce(F.col("score") <= F.col("cutoff"), F.lit(True))
-    verdicts = scored.join(cutoffs.select("stratum", "cutoff"), "stratum", "left").withColumn("kept", kept)
+    verdicts = salted_join(scored, cutoffs.select("stratum", "cutoff"), "stratum", "left").withColumn("kept", kept)
     return QualityReport(verdicts.drop("stratum", "content"), cutoffs.withColumn("stratum", F.col("stratum.value")))
 
 
