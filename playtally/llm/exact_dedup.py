@@ -125,10 +125,10 @@ class DedupIndex:
 
     def documents(self) -> DataFrame:
         """The row that stays for each different text, with all its columns."""
-        finished = self._finished()
-        if not finished:
-            raise ValueError(f"nothing has been added to the index at {self.path}")
-        return self._stored(self.directory().pages()).select("row.*")
+        pages = self.directory().pages()
+        if not pages:
+            raise ValueError(f"the index at {self.path} holds no documents")
+        return self._stored(pages).select("row.*")
 
     def directory(self) -> Directory:
         """The directory as the last finished `add` left it."""

@@ -117,3 +117,17 @@ def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
+QUERIES = (
+    personal_data,
+    near_duplicate_groups,
+    texts_without_boilerplate,
+    token_counts,
+    quality_verdicts,
+    source_mix,
+    packed_pieces,
+    toxicity_scores,
+    exact_duplicates,
+    shard_layout,
+)

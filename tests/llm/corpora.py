@@ -6,12 +6,11 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.sql import load_sql
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, connect, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -66,9 +65,7 @@ def write_corpus(spark: SparkSession, folder: Path, docs: Iterable[Sequence], la
 
 def assert_matches_corpus_sql(result: DataFrame, name: str, folder: str) -> None:
     """The same columns and rows as DuckDB gives for the named statement over the folder's documents."""
-    path = Path(folder, "documents.parquet")
-    with duckdb.connect() as connection:
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view("documents")
+    with connect(folder) as connection:
         expected = connection.sql(load_sql(name))
         assert result.columns[: len(expected.columns)] == expected.columns
         assert_same_rows(result.select(*expected.columns), expected.fetchall())

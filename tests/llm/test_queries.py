@@ -6,24 +6,13 @@ import zlib
 
 import pytest
 
+from playtally.cli import main
 from playtally.llm import queries
 from playtally.llm.corpus import read_labels
 from playtally.session import concurrently
 from tests.llm.corpora import ODD_TEXTS, assert_matches_corpus_sql, prose, write_corpus
 from tests.support import rows_of
 
-QUERIES = [
-    queries.personal_data,
-    queries.near_duplicate_groups,
-    queries.texts_without_boilerplate,
-    queries.token_counts,
-    queries.quality_verdicts,
-    queries.source_mix,
-    queries.packed_pieces,
-    queries.toxicity_scores,
-    queries.exact_duplicates,
-    queries.shard_layout,
-]
 STATED_IN_SQL = {
     queries.near_duplicate_groups: "near_duplicate_groups",
     queries.texts_without_boilerplate: "texts_without_boilerplate",
@@ -43,7 +32,7 @@ def empty_corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("empty"), [])
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_every_odd_document_gets_a_result_and_an_empty_table_none(spark, odd_corpus, empty_corpus, query):
     result, nothing = query(spark, odd_corpus), query(spark, empty_corpus)
     assert {row.doc_id for row in result.collect()} == set(range(2 * len(ODD_TEXTS)))
@@ -91,3 +80,8 @@ def test_quality_rules_reject_junk_and_keep_good_documents(spark, large_tables):
     assert not judged.kept[judged.base_failed].any()
     assert judged.kept[(judged.quality == 1) & ~judged.base_failed].mean() > 0.98
     assert judged.kept[judged.quality == 0].mean() < 0.05
+
+
+def test_an_operator_can_be_run_from_the_command_line(spark, odd_corpus, tmp_path):
+    assert main(["token-counts", "--folder", odd_corpus, "--output", f"{tmp_path}/counts"], queries.QUERIES) == 0
+    assert spark.read.parquet(f"{tmp_path}/counts").where("over_limit").count() == 4
