@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from playtally.llm.byte_level import to_symbols
+from playtally.llm.byte_level import SYMBOLS, WordCache
 from playtally.llm.corpus import doc_id, whole_text
 from playtally.llm.workers import per_text
 
@@ -31,51 +32,63 @@ _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 _CHUNK_START = re.compile(r" (?=\S)")
 
 # From here on, libraries built on different versions of Unicode may disagree on what a letter is.
-_FIRST_UNSETTLED_CHARACTER = "\u0530"
+_UNSETTLED = re.compile(r"[^\x00-\u052f]")
 
-_CACHED_CHUNKS = 600_000
-_LONGEST_CACHED = 48
+# For each left and right symbol that can merge: the rank of that merge, and the symbol that it makes.
+MergeTable = Sequence[Mapping[int, tuple[int, int]]]
 
+_GONE = -1
 
-def count_merges(symbols: str, ranks: Mapping[tuple[str, str], int]) -> int:
+
+def merge_table(merges: Iterable[Sequence[str]]) -> MergeTable:
+    """Number the symbols, single bytes by their value. The last entry, that of `_GONE`, is empty."""
+    numbers = {symbol: byte for byte, symbol in enumerate(SYMBOLS)}
+    partners = defaultdict(dict)
+    for rank, pair in enumerate(merges):
+        left, right, merged = (numbers.setdefault(symbol, len(numbers)) for symbol in (*pair, "".join(pair)))
+        partners[left][right] = (rank, merged)
+    return [partners[left] for left in range(len(numbers) + 1)]
+
+
+def count_merges(symbols: bytes, table: MergeTable) -> int:
     """How many merges BPE makes among `symbols`. Of pairs with equal rank, the leftmost goes first."""
-    heap = [(rank, left) for left, rank in enumerate(map(ranks.get, pairwise(symbols))) if rank is not None]
+    heap = [(merge, at) for at, (left, right) in enumerate(pairwise(symbols)) if (merge := table[left].get(right))]
     heapify(heap)
-    # The empty part at the end also precedes the first. No pair that includes an empty part has a rank.
-    parts = [*symbols, ""]
+    # The list's last node is gone from the start, and also precedes the first.
+    parts = [*symbols, _GONE]
     following, preceding = list(range(1, len(parts) + 1)), list(range(-1, len(symbols)))
     merges = 0
     while heap:
-        rank, left = heappop(heap)
+        merge, left = heappop(heap)
         right = following[left]
-        if ranks.get((parts[left], parts[right])) != rank:
+        if table[parts[left]].get(parts[right]) is not merge:
             continue
-        merged = parts[left] = parts[left] + parts[right]
-        parts[right] = ""
+        merged = parts[left] = merge[1]
+        parts[right] = _GONE
         merges += 1
         before, after = preceding[left], following[right]
         following[left], preceding[after] = after, left
-        if (rank := ranks.get((parts[before], merged))) is not None:
-            heappush(heap, (rank, before))
-        if (rank := ranks.get((merged, parts[after]))) is not None:
-            heappush(heap, (rank, left))
+        if merge := table[parts[before]].get(merged):
+            heappush(heap, (merge, before))
+        if merge := table[merged].get(parts[after]):
+            heappush(heap, (merge, left))
     return merges
 
 
-class TokenCounter(dict[str, int]):
-    """Counts tokens by a tokenizer file. As a dictionary, it caches the counts of chunks that follow a space."""
+class TokenCounter:
+    """Counts tokens as the tokenizer in a file of the `tokenizers` library would."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        super().__init__()
         with open(tokenizer_file, encoding="utf-8") as file:
             tokenizer = json.load(file)
         if not _is_plain_byte_level(tokenizer):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in tokenizer["model"]["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        merges = tokenizer["model"]["merges"]
+        self._table = merge_table(merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
         specials = sorted((token["content"] for token in tokenizer["added_tokens"]), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._splitter = ByteLevel(add_prefix_space=False)
+        self._after_space, self._of_piece = WordCache(self._count_after_space), WordCache(self._count_piece)
 
     def count(self, text: str) -> int:
         """The tokens of `text`. The string of a special token counts as that one token."""
@@ -83,28 +96,24 @@ class TokenCounter(dict[str, int]):
         total = len(stretches) - 1
         for stretch in stretches:
             first, *chunks = _CHUNK_START.split(stretch)
-            total += self._count_pieces(first) + sum(map(self.__getitem__, chunks))
+            total += self._count_chunk(first) + sum(map(self._after_space.__getitem__, chunks))
         return total
 
-    def __missing__(self, chunk: str) -> int:
-        word = chunk.rstrip(".,")
-        if word != chunk and word[-1:].isalpha() and word[-1] < _FIRST_UNSETTLED_CHARACTER:
-            count = self[word] + self._count_symbols(chunk[len(word) :])
+    def _count_after_space(self, chunk: str) -> int:
+        if chunk.isascii() and chunk.isalpha():
+            return self._of_piece[" " + chunk]
+        return self._count_chunk(" " + chunk)
+
+    def _count_chunk(self, chunk: str) -> int:
+        if _UNSETTLED.search(chunk):
+            pieces = [chunk[start:end] for _, (start, end) in self._splitter.pre_tokenize_str(chunk)]
         else:
-            count = self._count_pieces(" " + chunk)
-        if len(chunk) <= _LONGEST_CACHED:
-            if len(self) >= _CACHED_CHUNKS:
-                self.clear()
-            self[chunk] = count
-        return count
-
-    def _count_pieces(self, chunk: str) -> int:
-        if max(chunk, default="") < _FIRST_UNSETTLED_CHARACTER:
-            return sum(self._count_symbols(to_symbols(piece)) for piece in _PIECES.findall(chunk))
-        return sum(self._count_symbols(symbols) for symbols, _ in self._splitter.pre_tokenize_str(chunk))
-
-    def _count_symbols(self, symbols: str) -> int:
-        return len(symbols) - count_merges(symbols, self._ranks) if len(symbols) > 1 else 1
+            pieces = _PIECES.findall(chunk)
+        return sum(map(self._of_piece.__getitem__, pieces))
+
+    def _count_piece(self, piece: str) -> int:
+        symbols = piece.encode()
+        return len(symbols) - count_merges(symbols, self._table)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:

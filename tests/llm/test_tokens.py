@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from playtally.llm.corpus import tokenizer_path
 from playtally.llm.encoding import Encoder
 from playtally.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
-from playtally.llm.token_counts import TokenCounter, count_merges, count_tokens
+from playtally.llm.token_counts import TokenCounter, count_merges, count_tokens, merge_table
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose
 from tests.support import assert_same_rows
 
@@ -39,10 +39,10 @@ def ids_of(library, text):
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
-    assert count_merges("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
-    assert count_merges("aaa", {("a", "a"): 0, ("aa", "a"): 1}) == 2
-    assert count_merges("aaa", {("a", "a"): 0, ("a", "aa"): 1}) == 1
-    assert count_merges("", {}) == 0
+    assert count_merges(b"abc", merge_table([("b", "c"), ("a", "b"), ("ab", "c")])) == 1
+    assert count_merges(b"aaa", merge_table([("a", "a"), ("aa", "a")])) == 2
+    assert count_merges(b"aaa", merge_table([("a", "a"), ("a", "aa")])) == 1
+    assert count_merges(b"", merge_table([])) == 0
 
 
 @settings(deadline=None, max_examples=500)
