@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.corpus import bind, doc_id, whole_text
+from playtally.llm.corpus import bind, doc_id, sample_by_id, whole_text
 from playtally.llm.pii.patterns import KINDS, Span, pattern_spans
 from playtally.llm.pii.segments import LONGEST, lattices
 from playtally.llm.pii.semi_crf import SemiCrf
@@ -37,15 +37,14 @@ def fit_span_model(examples: Iterable[Example]) -> SemiCrf:
 
 
 def train_span_model(docs: DataFrame, examples: int = TRAINING_EXAMPLES) -> SemiCrf:
-    """Train without annotations, on surrogates planted in at most `examples` lines of `docs`, chosen by hash.
+    """Train without annotations, on surrogates planted in a line from each of at most `examples` documents.
 
     Only short lines without digits or at signs are used, since others might hold unlabelled personal data.
     """
     lines = F.split(F.make_valid_utf8(whole_text()), "\n")
     one_line = bind(lines, lambda lines: lines[F.pmod(F.hash(lines[0]), F.size(lines))])
-    plain = docs.select(F.explode(F.array(one_line)).alias("line")).where(F.col("line").rlike(_PLAIN_LINE))
-    sample = plain.orderBy(F.xxhash64("line"), "line").limit(examples).collect()
-    return fit_span_model(surrogate_examples(sorted({row.line for row in sample}), examples))
+    sample = sample_by_id(docs.select(doc_id(), F.regexp_extract(one_line, _PLAIN_LINE, 0).alias("line")), examples)
+    return fit_span_model(surrogate_examples(sorted({row.line for row in sample.collect() if row.line}), examples))
 
 
 def find_spans(model: SemiCrf, text: str) -> list[Span]:
