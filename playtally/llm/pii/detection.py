@@ -52,7 +52,11 @@ def find_spans(model: SemiCrf, text: str) -> list[Span]:
     spans, taken = pattern_spans(text), bytearray(len(text))
     for _, start, end in spans:
         taken[start:end] = b"\1" * (end - start)
-    added = [span for span in _decoded(model, text) if span.kind not in KINDS and not any(taken[span.start : span.end])]
+    added = []
+    for span in _decoded(model, text):
+        if span.kind not in KINDS and not any(taken[span.start : span.end]):
+            taken[span.start : span.end] = b"\1" * (span.end - span.start)
+            added.append(span)
     return spans + sorted(added, key=lambda span: (_KIND_ORDER[span.kind], span.start))
 
 

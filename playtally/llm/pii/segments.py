@@ -10,8 +10,9 @@ from __future__ import annotations
 import ipaddress
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, lru_cache
+from itertools import accumulate, starmap
 from typing import NamedTuple
 
 import ahocorasick
@@ -64,6 +65,7 @@ _CLASS_OF = dict.fromkeys(GIVEN_NAMES, "Given") | dict.fromkeys(MONTHS, "Month")
 _SPELLED_AT = ("[at]", "(at)")
 _SPELLED = {*_SPELLED_AT, "[dot]", "(dot)"}
 _CUE_REACH, _TITLE_REACH = 4, 2
+_LONGEST_SPAN, _LONGEST_RUN = max(LONGEST.values()), 1000
 
 _TOKEN = re.compile(
     r"""[\[(](?:at|dot)[\])] | \([0-9]{1,5}\) | [0-9a-fA-F]{1,4}(?:::?[0-9a-fA-F]{1,4}){2,7}(?!\w)
@@ -82,11 +84,14 @@ class Token(NamedTuple):
 
 
 def lattices(text: str) -> Iterator[tuple[Sequence[Token], Lattice]]:
-    """Each run of overlapping or touching candidates in `text`, with its tokens."""
+    """Each run of overlapping or touching candidates in `text`, with its tokens.
+
+    To bound memory, an endless run, as in a table of numbers, comes in parts. Every candidate is in one of them.
+    """
     for start, end in _anchored_lines(text):
         tokens = [Token(match[0], *match.span()) for match in _TOKEN.finditer(text, start, end)]
         words = [token.text for token in tokens]
-        for run in _runs(sorted(_spans(words))):
+        for run in _runs(_spans(words)):
             first, last = run[0][0], max(end for _, end in run)
             candidates = [Candidate(start - first, end - first, _features(words, start, end)) for start, end in run]
             yield tokens[first:last], Lattice(last - first, candidates)
@@ -119,24 +124,32 @@ def _anchored_lines(text: str) -> Iterator[tuple[int, int]]:
         yield text.rfind("\n", 0, last) + 1, line_end
 
 
-def _spans(words: Sequence[str]) -> set[tuple[int, int]]:
-    """Spans around each anchor whose ends stand out from prose; around a spelled at sign, any words do."""
-    longest, spans = max(LONGEST.values()), set()
+def _spans(words: Sequence[str]) -> Iterator[tuple[int, int]]:
+    """In order, the spans with an anchor whose ends stand out from prose. Around a spelled at sign, any words do."""
     stands_out = [word[0].isupper() or _DIGIT_OR_AT.search(word) is not None for word in words]
-    for at, word in enumerate(words):
-        titled = stands_out[at] and "title" in _cues_before(words, at, _TITLE_REACH)
-        if not (titled or word in _SPELLED_AT or _CLASS_OF.get(word) == "Given" or _DIGIT_OR_AT.search(word)):
+
+    def is_anchor(at: int, word: str) -> bool:
+        if not stands_out[at]:
+            return word in _SPELLED_AT
+        is_name = _CLASS_OF.get(word) == "Given" or "title" in _cues_before(words, at, _TITLE_REACH)
+        return is_name or _DIGIT_OR_AT.search(word) is not None
+
+    anchors = [0, *accumulate(starmap(is_anchor, enumerate(words)))]
+    spelled = [0, *accumulate(word in _SPELLED_AT for word in words)]
+    for start in range(len(words)):
+        furthest = min(start + _LONGEST_SPAN, len(words))
+        if anchors[furthest] == anchors[start]:
             continue
-        near = range(max(0, at - longest + 1), min(len(words), at + longest))
-        edges = [edge for edge in near if stands_out[edge] or (word in _SPELLED_AT and words[edge][0].isalnum())]
-        spans.update((first, last + 1) for first in edges for last in edges if first <= at <= last < first + longest)
-    return spans
+        for end in range(start + 1, furthest + 1):
+            is_spelled = spelled[end] > spelled[start] and words[start][0].isalnum() and words[end - 1][0].isalnum()
+            if is_spelled or (anchors[end] > anchors[start] and stands_out[start] and stands_out[end - 1]):
+                yield start, end
 
 
-def _runs(spans: Sequence[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+def _runs(spans: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
     run, reach = [], 0
     for start, end in spans:
-        if run and start > reach:
+        if run and (start > reach or start >= run[0][0] + _LONGEST_RUN):
             yield run
             run = []
         run.append((start, end))
@@ -197,7 +210,7 @@ def _short_shape(word: str) -> tuple[str, str]:
 
 def _validity(text: str) -> str:
     """Which check the span passes as a whole."""
-    for span in pattern_spans(text):
+    for span in pattern_spans(text) if " " not in text or len(digits_of(text)) >= 9 else ():
         if (span.start, span.end) == (0, len(text)):
             return span.kind
     if _IBAN.fullmatch(compact := text.replace(" ", "")) and iban_remainder(compact) == 1:

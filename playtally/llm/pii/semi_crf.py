@@ -59,11 +59,10 @@ class SemiCrf:
     def scores(self, lattice: Lattice) -> np.ndarray:
         """Each candidate's score for each label; minus infinity where it cannot have the label."""
         scores = np.full((len(lattice.candidates), len(self.transitions)), -np.inf)
-        longest = np.array(list(self.longest.values()))
         for row, candidate in zip(scores, lattice.candidates):
-            fits = candidate.end - candidate.start <= longest
-            row[1:][fits] = self.weights[self._rows(candidate)].sum(axis=0)[fits]
-        return scores
+            row[1:] = self.weights.take(self._rows(candidate), axis=0).sum(axis=0)
+        lengths = [candidate.end - candidate.start for candidate in lattice.candidates]
+        return np.where(np.less_equal.outer(lengths, [0, *self.longest.values()]), scores, -np.inf)
 
     def decode(self, lattice: Lattice) -> list[Span]:
         """The entities of the best segmentation, in tokens. Boundaries and kinds are chosen together."""

@@ -125,6 +125,11 @@ def test_whole_spans_and_their_context_decide(model, text, expected):
     assert [(kind, text[start:end]) for kind, start, end in find_spans(model, text)] == expected
 
 
+def test_a_line_of_nothing_but_numbers_is_decoded_in_parts_without_losing_a_span(model):
+    spans = find_spans(model, ", ".join(["078-05-1120"] * 1500))
+    assert spans == [("ssn", 13 * at, 13 * at + 11) for at in range(1500)]
+
+
 def test_a_span_at_the_end_of_a_very_long_text_is_found_and_odd_texts_have_none(spark, model):
     long_text = "word " * 200_000 + "10.0.0.1"
     found = find_personal_data(numbered(spark, [*ODD_TEXTS, long_text]), model)
