@@ -17,12 +17,11 @@ def with_prefix_sums(
 
     Spark cuts the order into ranges of about equal length, however large one group or one tie is. Each
     range is summed on its own, and only the ranges' totals meet. Tied rows come in their order of arrival.
-    `rows` is read twice, first for a sample, so it should come from a table.
     """
     order = [*order, "_arrival"]
-    numbered = rows.withColumns(
-        {"_group": F.struct(F.lit(0).alias("_all"), *within), "_arrival": F.monotonically_increasing_id()}
-    )
+    group = F.struct(F.lit(0).alias("_all"), *within)
+    # Saved, because a task that is run again must send each tied row to the same range as before.
+    numbered = materialize(rows.withColumns({"_group": group, "_arrival": F.monotonically_increasing_id()}))
     ranged = materialize(numbered.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
 
     earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
