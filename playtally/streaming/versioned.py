@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.operators.skew import KeySet
+from playtally.operators.skew import MAX_BROADCAST_KEYS, KeySet
 from playtally.sources import files
 from playtally.sources.partitioned import PartitionedTable, label_of, no_rows
 
@@ -64,13 +64,13 @@ class VersionedTable:
         stored = {*self._base.labels(), *self._recent.labels()}
         if not stored:
             return no_rows(self.spark, self.schema)
-        sought = [F.collect_set(label_of(self.partition_column)), F.collect_set(self._bucket())]
-        partitions, buckets = probes.agg(*sought).first()
+        sought = [F.collect_set(label_of(self.partition_column)), F.collect_set(self._bucket()), F.count("*")]
+        partitions, buckets, count = probes.agg(*sought).first()
         if stored.isdisjoint(partitions):
             return no_rows(self.spark, self.schema)
         in_buckets = F.expr(f"key_bucket IN ({', '.join(map(str, buckets))})")
         versions = self._versions(partitions).where(in_buckets & (F.col("batch_id") < batch_id))
-        hashes = KeySet.of(probes.select(self._hash().alias("_hash")), "_hash")
+        hashes = KeySet(probes.select(self._hash().alias("_hash")).distinct(), "_hash", few=count <= MAX_BROADCAST_KEYS)
         return self._current(hashes.join(versions.withColumn("_hash", self._hash()), "left_semi"))
 
     def append(self, changes: DataFrame, batch_id: int) -> list[str]:

@@ -28,9 +28,17 @@ def scans_of(plan: str) -> list[tuple[str, str, list[str]]]:
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_query_runs_python_or_pairs_every_row_with_every_other(spark, small_tables, name):
-    plan = plan_of(READ_ONLY[name](spark, small_tables))
-    assert not re.search(r"EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
+def test_no_query_runs_python_or_pairs_every_row_with_every_other(spark, small_tables, name, monkeypatch):
+    plans, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", recording)
+    plans.append(plan_of(READ_ONLY[name](spark, small_tables)))
+    assert not re.search(r"EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", "".join(plans))
 
 
 def test_the_report_scans_each_log_once_and_the_signup_history_by_time_alone(spark, small_tables):
