@@ -8,8 +8,9 @@ writing do not lose their good documents. The texts are read once and never shuf
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -129,23 +130,33 @@ def _worst_rule(rules: Mapping[str, Rule]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together, in O(n log n). Texts whose hashes all differ skip that."""
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
+    """Sorting the windows brings equal ones together, in O(n log n).
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *[F.element_at(words, start + place) for place in range(WINDOW_WORDS)])
+    They are first sorted as plain numbers, of a short hash and the start. Only those whose hash recurs are
+    spelled out and sorted again, which makes the count exact.
+    """
+
+    def recurring(items: Column, part: Callable[[Column], Column]) -> Column:
+        def has_equal_neighbour(ordered: Column, own: Column, at: Column) -> Column:
+            return (part(own) == part(F.get(ordered, at - 1))) | (part(own) == part(F.get(ordered, at + 1)))
+
+        return bind(F.sort_array(items), lambda ordered: F.filter(ordered, partial(has_equal_neighbour, ordered)))
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + place) for place in range(WINDOW_WORDS)]
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_equal_neighbour(own: Column, at: Column) -> Column:
-            return (own["words"] == F.get(windows, at - 1)["words"]) | (own["words"] == F.get(windows, at + 1)["words"])
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        return F.sort_array(F.filter(windows, has_equal_neighbour)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(repeated: Column) -> Column:
         fresh = F.transform(repeated, lambda start, at: F.least(start - F.get(repeated, at - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    different = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
-    windows = F.transform(starts, lambda start: F.struct(window(start).alias("words"), start.alias("start")))
-    counted = bind(bind(F.sort_array(windows), repeated_starts), covered)
-    return F.when(different == F.size(words) - WINDOW_WORDS + 1, 0).otherwise(counted)
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    suspects = recurring(F.transform(starts, hashed), lambda number: F.shiftright(number, 32))
+    repeats = recurring(F.transform(suspects, spelled), lambda suspect: suspect["words"])
+    return bind(F.sort_array(repeats["start"]), covered)
