@@ -21,7 +21,7 @@ from playtally.plans.daily.metrics import METRICS
 from playtally.plans.dashboards import anomalies, breakdowns, wide
 from playtally.plans.estimates import distributions, uniques
 from playtally.plans.players import accounts, activity, closures, cohorts, devices
-from playtally.plans.quality import log_health, reconciliation, revisions
+from playtally.plans.quality import exclusions, log_health, reconciliation, revisions
 from playtally.plans.revenue import bridge, monetization, payers
 from playtally.plans.sessions import concurrency, lengths
 from playtally.session import get_session
@@ -53,6 +53,7 @@ COMMANDS = (
     reconciliation.repeated_orders,
     reconciliation.audit_stored_stats,
     revisions.report_revisions,
+    exclusions.exclusion_impact,
     wide.stats_wide,
     breakdowns.report_by_location_store,
     breakdowns.period_report,

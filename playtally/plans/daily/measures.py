@@ -6,7 +6,7 @@ They are declared once here and shared by the daily, weekly, monthly and streami
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum, auto
 
@@ -67,6 +67,10 @@ class Measure:
         value = F.expr(f"CASE WHEN {self.where} THEN {self.value} END" if self.where else self.value)
         return (F.sum(value) if self.fold is Fold.SUM else latest_peak(value, self.log.time)).alias(self.name)
 
+    def restricted(self, prefix: str, condition: str) -> Measure:
+        """The measure, under another name, of only the rows that meet the SQL `condition`."""
+        return replace(self, name=f"{prefix}_{self.name}", where=f"({self.where or 'true'}) AND {condition}")
+
     def roll_up(self) -> Column:
         """The measure of several groups together, from the measure of each."""
         if self.fold is Fold.DISTINCT:

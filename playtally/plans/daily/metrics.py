@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ class Metric:
         """The metric over a frame of measures with one row per date."""
         return self.formula(*[F.col(each.name) for each in self.measures]).alias(self.name)
 
+    def restricted(self, prefix: str, condition: str) -> Metric:
+        """The metric, under another name, of only the rows that meet the SQL `condition`."""
+        measures = tuple(each.restricted(prefix, condition) for each in self.measures)
+        return replace(self, name=f"{prefix}_{self.name}", measures=measures)
+
 
 def _so_far(count: Column) -> Column:
     return or_zero(to_date_total(count))
@@ -95,3 +100,13 @@ def to_long_form(wide: DataFrame) -> DataFrame:
 
     rows = wide.withColumn("type", F.explode(F.lit(METRIC_CODES)))
     return rows.selectExpr(DATE, "type", *map(slot_value, STAT_SLOTS), f"{ALL} AS location", f"{ALL} AS app_store")
+
+
+def side_by_side(wide: DataFrame, **versions: Sequence[Metric]) -> DataFrame:
+    """One row per date and `type`, with a text column for each of several `versions` of the sixteen metrics."""
+
+    def row(place: int) -> Column:
+        texts = [F.col(metrics[place].name).cast("string").alias(name) for name, metrics in versions.items()]
+        return F.struct(F.lit(METRIC_CODES[place]).alias("type"), *texts)
+
+    return wide.select(DATE, F.inline(F.array(*map(row, range(len(METRICS))))))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import HOUR, date_of, seconds
 from playtally.operators.calendar import DATE
-from playtally.plans.daily.measures import SIGNUP_HISTORY, Measure, by_log, dated, measure, with_archived
-from playtally.plans.daily.metrics import METRICS, Metric, measures_of
+from playtally.plans.daily.measures import SIGNUP_HISTORY, by_log, dated, measure, with_archived
+from playtally.plans.daily.metrics import METRICS, measures_of, side_by_side
 from playtally.plans.daily.report import Period
 from playtally.sources.logs import Source, read_logs
 from playtally.sources.schemas import SIGNUP_LOG
@@ -32,32 +31,14 @@ def report_revisions(
     counted_from = F.greatest(DATE, date_of(F.col("load_time") - seconds(run_hour * HOUR)))
     events = {log: dated(rows, log).withColumn("counted_from", counted_from) for log, rows in logs.items()}
 
-    measured = []
-    for log, settled in by_log(measures_of(METRICS)).items():
-        both = [*settled, *[_as_first_seen(each) for each in settled if not each.cumulative]]
-        measured.append(with_archived(measure(events[log], both, DATE), logs[log], both))
+    in_time = ("first", f"counted_from = {DATE}")
+    first, history = [metric.restricted(*in_time) for metric in METRICS], SIGNUP_HISTORY.restricted(*in_time)
+    per_log = by_log(each for each in measures_of([*first, *METRICS]) if each != history)
+    measured = [with_archived(measure(events[log], own, DATE), logs[log], own) for log, own in per_log.items()]
 
     # A late signup misses its own report, but is among the total users of every run that finds it.
-    history, signups = [_as_first_seen(SIGNUP_HISTORY)], events[SIGNUP_LOG].withColumn(DATE, F.col("counted_from"))
-    measured.append(with_archived(measure(signups, history, DATE), logs[SIGNUP_LOG], history))
-
-    first = list(map(_as_first_reported, METRICS))
-    pairs = [
-        F.struct(
-            F.lit(settled.code).alias("type"),
-            F.col(early.name).cast("string").alias("first_value"),
-            F.col(settled.name).cast("string").alias("settled_value"),
-        )
-        for early, settled in zip(first, METRICS)
-    ]
-    compared = period.derive(measured, [*first, *METRICS]).select(DATE, F.inline(F.array(*pairs)))
-    return compared.where(~F.col("first_value").eqNullSafe(F.col("settled_value")))
-
-
-def _as_first_seen(settled: Measure) -> Measure:
-    in_time = f"({settled.where or 'true'}) AND counted_from = {DATE}"
-    return replace(settled, name=f"first_{settled.name}", where=in_time)
+    signups = events[SIGNUP_LOG].withColumn(DATE, F.col("counted_from"))
+    measured.append(with_archived(measure(signups, [history], DATE), logs[SIGNUP_LOG], [history]))
 
-
-def _as_first_reported(settled: Metric) -> Metric:
-    return replace(settled, name=f"first_{settled.name}", measures=tuple(map(_as_first_seen, settled.measures)))
+    compared = side_by_side(period.derive(measured, [*first, *METRICS]), first_value=first, settled_value=METRICS)
+    return compared.where(~F.col("first_value").eqNullSafe(F.col("settled_value")))

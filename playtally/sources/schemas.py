@@ -99,3 +99,5 @@ REPORT_COLUMNS = {"created_date": DAY, "type": INT, **STAT_SLOTS, "location": IN
 
 GAME_STAT = Table("game_stat", required={**REPORT_COLUMNS, "refresh_time": TIME})
 STAGED_STAT = Table("staged_stat", required={"batch_id": BIGINT, "row_no": INT, **REPORT_COLUMNS})
+
+EXCLUDED_ACCOUNT = Table("excluded_account", {"account_idx": BIGINT}, optional={"reason": TEXT, "listed_time": TIME})

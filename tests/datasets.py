@@ -123,4 +123,5 @@ def awkward_rows(seed: int, size: int = 300) -> dict[str, list[tuple]]:
         "ccu_log": log(time, one_of(None, -7, -1, 0, 3, 10, 10, 2**31 - 1)),
         "game_stat": whole_day + [(*stat(null_keys=True), pick([-1, -1, 2]), refreshed()) for _ in range(size // 2)],
         "staged_stat": [row for batch_id in batch_ids for row in batch(batch_id)],
+        "excluded_account": [(7,), (7,), (None,), (12,), (2**40,), (999_999_999,)],
     }

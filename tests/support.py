@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playtally.sources.schemas import GAME_STAT, LOGS, STAGED_STAT, Table
+from playtally.sources.schemas import EXCLUDED_ACCOUNT, GAME_STAT, LOGS, STAGED_STAT, Table
 
-TABLES = {table.name: table for table in (*LOGS, GAME_STAT, STAGED_STAT)}
+TABLES = {table.name: table for table in (*LOGS, GAME_STAT, STAGED_STAT, EXCLUDED_ACCOUNT)}
 
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",

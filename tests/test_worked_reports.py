@@ -12,6 +12,7 @@ from playtally.plans.dashboards.wide import stats_wide
 from playtally.plans.players.activity import rolling_active_users
 from playtally.plans.players.cohorts import signup_retention
 from playtally.plans.players.devices import signup_device_reuse
+from playtally.plans.quality.exclusions import exclusion_impact
 from playtally.plans.quality.log_health import log_lateness, log_quality_report
 from playtally.plans.quality.reconciliation import audit_stored_stats, repeated_orders, snapshot_reconciliation
 from playtally.plans.quality.revisions import report_revisions
@@ -219,6 +220,14 @@ def test_percentiles_round_their_rank_up_and_never_interpolate(run):
     ]
 
 
+def test_a_listed_account_is_left_out_once_and_a_null_entry_excludes_nobody(run):
+    listed = [(1, "staff", LATER), (1, "again", LATER), (None, "unknown", None)]
+    purchases = [(NOON, 1, 100), (NOON, 2, 10), (NOON, None, 1)]
+    rows = run(exclusion_impact, excluded_account=listed, purchase_cash_log=purchases)
+    assert len(rows) == 16
+    assert [row[1:] for row in rows if row[2] != row[3]] == [(4, "3", "2"), (5, "111", "11")]
+
+
 def in_2025(text):
     return at(text).replace(year=2025)
 
