@@ -28,13 +28,15 @@ from playtally.llm.near_duplicates.prefixes import SLAB_BYTES, Similarity, profi
 from playtally.llm.staging import save, stage
 from playtally.llm.workers import ship_library
 from playtally.operators.components import connected_components
+from playtally.operators.skew import busy_keys, salted_join
 from playtally.session import materialize, shared_folder
 from playtally.sources.files import working_folder
 
-TILE_NODES = 512
+TILE_NODES = 256
 TILE_TOKENS = 200_000
 
-_TILES_PER_LANE = 16
+# Nodes and tiles are heavy rows, so a large cell or a much visited tile is split early.
+_NODES_PER_LANE, _MEETINGS_PER_LANE = 100, 4
 
 
 def find_near_duplicates(
@@ -106,7 +108,7 @@ def _cut_tiles(nodes: DataFrame, similarity: Similarity, settle: bool, tile_node
     settled = F.lit(settle) & similarity.links(overlap, F.col("size"), F.col("pivot.size"))
     tile = F.struct("cell", F.col("settled"), F.pmod(F.xxhash64("twin"), F.col("parts")).alias("part"))
     return (
-        join_groups(outgoing, materialize(cells), "cell", salt="twin", rows_per_lane=_TILES_PER_LANE * tile_nodes)
+        join_groups(outgoing, materialize(cells), "cell", salt="twin", rows_per_lane=_NODES_PER_LANE)
         .withColumn("settled", settled)
         .select(
             *["node", "rows", "size", "tokens", "probe", "prefix"],
@@ -140,11 +142,13 @@ def _meetings(tiled: DataFrame) -> DataFrame:
 def _compare(tiled: DataFrame, meetings: DataFrame, similarity: Similarity) -> DataFrame:
     member = F.struct("node", "rows", "size", "prefix", "tokens")
     tiles = tiled.groupBy("tile").agg(F.collect_list(member).alias("left"))
-    across = meetings.join(tiles, "tile").join(tiles.toDF("other", "right"), "other").select("left", "right")
+    meetings = materialize(meetings)
+    busy = busy_keys(meetings.select(F.explode(F.array("tile", "other")).alias("tile")), "tile", _MEETINGS_PER_LANE)
+    with_left = salted_join(meetings, tiles, "tile", busy=busy)
+    across = salted_join(with_left, tiles.toDF("other", "right"), "other", busy=busy, salt=["tile"])
     inside = tiles.where(~F.col("tile.settled") & (F.size("left") > 1)).select("left")
-    compared = across.unionByName(inside, allowMissingColumns=True).mapInArrow(
-        partial(link_tiles, similarity), LINKS_SCHEMA
-    )
+    pairs = across.select("left", "right").unionByName(inside, allowMissingColumns=True)
+    compared = pairs.mapInArrow(partial(link_tiles, similarity), LINKS_SCHEMA)
     return compared.union(tiled.where(F.col("pivot") != F.col("node")).select("node", "pivot", F.lit(0)))
 
 
