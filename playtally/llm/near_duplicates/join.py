@@ -122,7 +122,7 @@ def _with_joined_pivots(tiled: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the pivots first. Cells whose pivots are in one group then share one pivot."""
     pivots = tiled.where(F.col("pivot") == F.col("node"))
     groups = connected_components(_compare(pivots, _meetings(pivots), similarity).select("node", "root"))
-    joined = tiled.join(groups.withColumnRenamed("node", "pivot"), "pivot", "left")
+    joined = salted_join(tiled, groups.toDF("pivot", "component"), "pivot", "left", _NODES_PER_LANE, salt=["node"])
     return joined.withColumn("pivot", F.coalesce("component", "pivot")).drop("component")
 
 
