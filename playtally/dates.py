@@ -26,11 +26,6 @@ def day_before(day: date) -> date:
     return day - ONE_DAY if day > date.min else day
 
 
-def day_after(day: date) -> date:
-    """The next date, if there is one."""
-    return day + ONE_DAY if day < date.max else day
-
-
 def start_of(day: date) -> datetime:
     """00:00 on `day`."""
     return datetime.combine(day, time.min)

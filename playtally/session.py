@@ -27,6 +27,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_MOST_THREADS = 8
+
 _OVERRIDE_LOCK = threading.RLock()
 
 
@@ -86,11 +88,11 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run a handful of independent Spark actions side by side, under the caller's job group."""
+    """Run independent Spark actions, a handful at a time, under the caller's job group."""
     items = list(items)
     if len(items) < 2:
         return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(_MOST_THREADS) as pool:
         # Wrapping per item gives each thread its own copy of the caller's job properties.
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.session import materialize
+from playtally.session import concurrently, materialize
 from playtally.sources import files
 
 PartitionValues = Collection[date | int | str]
@@ -103,9 +104,7 @@ class PartitionedTable:
         written = self._write(rows, "overwrite")
         if unwritten := set(map(str, partitions)).difference(written):
             nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
-            for folder in map(self.folder_of, unwritten.intersection(self.labels())):
-                nothing.write.mode("overwrite").parquet(folder)
-                files.touch(self.spark, f"{folder}/{_EMPTY_MARK}")
+            concurrently(self.spark, partial(self._write_empty, nothing), unwritten.intersection(self.labels()))
         return written
 
     def update(self, partitions: PartitionValues, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -164,3 +163,9 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str) -> list[str]:
         rows = rows.select(*self.schema.names)
         return write_partitions(rows, self.path, [self.partition_column], self.small_partitions, self.sort_by, mode)
+
+    def _write_empty(self, nothing: DataFrame, label: str) -> None:
+        """A dynamic overwrite replaces a partition only if some row falls in it, so this one is named."""
+        writer = nothing.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(self.folder_of(label))
+        files.touch(self.spark, f"{self.folder_of(label)}/{_EMPTY_MARK}")
