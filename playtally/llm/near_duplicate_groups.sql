@@ -1,11 +1,6 @@
-WITH RECURSIVE folded AS (
-    SELECT doc_id, [translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR word IN words] AS words
-    FROM (${document_words}) WHERE len(words) > 0
-), shingles AS (
-    SELECT DISTINCT
-        doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM folded
+WITH RECURSIVE shingles AS (
+    SELECT DISTINCT doc_id, translate(five, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
+    FROM (${word_windows}) WHERE place <= greatest(n_words - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (

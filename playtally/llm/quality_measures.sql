@@ -2,14 +2,7 @@ WITH texts AS (
     SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM (${document_words})
 ), repeated AS (
-    SELECT doc_id, place
-    FROM (
-        SELECT
-            doc_id,
-            unnest(range(1, len(words) - 3)) AS place,
-            unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS five
-        FROM texts
-    )
+    SELECT doc_id, place FROM (${word_windows}) WHERE place <= n_words - 4
     QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT word_no) AS words_covered
