@@ -111,7 +111,7 @@ def judge_quality(
     scored = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
     scored = scored.withColumn("worst", _worst_rule(rules)).select(*scored.columns, "worst.*")
 
-    known = labels.where(F.col("quality").isNotNull()).select(doc_id(), (F.col("quality") == 1).alias("good"))
+    known = labels.groupBy(doc_id()).agg(F.bool_or(F.col("quality") == 1).alias("good")).dropna()
     labelled = scored.where(~F.col("base_failed")).join(known, "doc_id")
     holdout = labelled.groupBy("stratum", "content", "score").agg(F.bool_or("good").alias("good"))
     cutoffs = stage(certify_cutoffs(holdout, guarantee), "quality-cutoffs")
