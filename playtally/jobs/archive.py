@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.dates import ONE_DAY
 from playtally.operators.combine import align, stack
 from playtally.plans.daily.series import total_users
 from playtally.session import concurrently
@@ -36,7 +37,7 @@ def archive_old_logs(
 
     A move copies its rows to `<archive_path>/<log>/<date partition>/move=<number>`, records that in the
     manifest, and then rewrites the live partitions without them. After a stop at any point, readers see each
-    row once, and the next run finishes the move.
+    row once, and the next run finishes the move. Nothing else may write to the expired dates until then.
     """
     if logs_path.rstrip("/") == archive_path.rstrip("/"):
         raise ValueError("the archive cannot be the folder of the live logs")
@@ -75,15 +76,17 @@ def _move(live: PartitionedTable, archive: str, cutoff: str) -> list[str]:
     """As text, the partitions of rows without a time come after every date."""
     live.recover()
     manifest = _vacate(live, Manifest.read(live.spark, live.path))
-    expired = [label for label in live.labels() if label < cutoff]
+    expired = [label for label in live.labels() if label < cutoff or label in manifest.copying]
     if expired:
+        manifest = manifest.amend(live.spark, live.path, copying=expired)
         rows, move = live.read(expired), manifest.moves + 1
         write_partitions(rows.withColumn("move", F.lit(move)), archive, [live.partition_column, "move"])
+        after_last = (date.fromisoformat(max(expired)) + ONE_DAY).isoformat()
         archived = {
             "archived_rows": manifest.archived_rows + rows.count(),
-            "archived_before": max(cutoff, manifest.archived_before or cutoff),
+            "archived_before": max(cutoff, after_last, manifest.archived_before or cutoff),
         }
-        _vacate(live, manifest.amend(live.spark, live.path, moves=move, moving=expired, **archived))
+        _vacate(live, manifest.amend(live.spark, live.path, moves=move, copying=(), moving=expired, **archived))
     return expired
 
 

@@ -31,6 +31,7 @@ def erase_closed_accounts(
     The rows stay, so signup, session and revenue totals stand. `logs_path` holds the logs as Parquet
     partitioned by `date_column`, as landing leaves them. Only partitions with such rows are rewritten, and
     no earlier version of them remains there. Erase the accounts upstream too, or landing brings them back.
+    An archive is neither consulted nor changed, so erase before archiving the closures that are due.
 
     The withdrawal log, which says who is due, is changed last. A run after a stop therefore finds the same
     accounts and finishes the work, without a list of them being kept with the logs.

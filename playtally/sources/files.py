@@ -40,7 +40,7 @@ def file_sizes(spark: SparkSession, path: str) -> list[int]:
 
 
 def subfolders_with(spark: SparkSession, path: str, marker: str) -> set[str]:
-    """The names of the folders directly inside `path` that hold a file called `marker`."""
+    """The names of the folders directly inside `path` that hold something whose name matches the glob `marker`."""
     file_system, pattern = _resolve(spark, f"{path}/*/{marker}")
     return {status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()}
 

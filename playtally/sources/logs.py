@@ -196,6 +196,8 @@ def stored_log(spark: SparkSession, folder: str, log: Log, date_column: str = LA
     schema = known or open_location(spark, location, log).schema
     if not all(name.startswith(("_", ".", f"{date_column}=")) for name in files.children(spark, location.path)):
         raise SourceError(f"{log.name} in {folder} is not partitioned by {date_column}; land it first")
+    if files.subfolders_with(spark, location.path, "*=*"):
+        raise SourceError(f"{log.name} in {folder} is partitioned by more than {date_column}")
     columns = StructType([column for column in schema if column.name != date_column]).add(date_column, "string")
     return PartitionedTable(spark, location.path, columns, date_column)
 

@@ -28,6 +28,9 @@ class Manifest:
     archived_rows: int = 0
     archived_before: str | None = None
 
+    # Partitions that the next move has begun to copy. It takes them along, whatever its own cutoff.
+    copying: Sequence[str] = ()
+
     # Partitions that are counted as archived but may still be here. Readers leave them out.
     moving: Sequence[str] = ()
 

@@ -64,6 +64,9 @@ def test_kept_dates_are_reported_alike_without_reading_the_archive(spark, landed
     archive_old_logs(spark, live, archive_path, NOW)
     assert signup_summary(spark, live, archive_path) == (2, 4, at("03-02"), at("03-01 23:59:59.9"), 5)
 
+    with pytest.raises(SourceError, match="more than landed_date"):
+        erase_closed_accounts(spark, archive_path, NOW)
+
     assert damage(tmp_path.glob("archive/*/*/*/*.parquet")) == 3
     whole = write_tables(tmp_path / "whole", signup_log=SIGNUPS + SIGNUPS[:1], login_log=LOGINS)
     assert_same_rows(daily_report(spark, live, at("03-03")), daily_report(spark, whole, at("03-03")))
@@ -89,7 +92,8 @@ def test_a_stopped_move_neither_loses_nor_doubles_a_signup(spark, landed, tmp_pa
         archive_old_logs(spark, live, archive_path, NOW)
     assert rows_of(total_users(spark, live, NOW)) == [(on("03-31"), 4)]
 
-    archive_old_logs(spark, live, archive_path, NOW)
+    for now in (at("03-01"), NOW):
+        archive_old_logs(spark, live, archive_path, now)
     assert signup_summary(spark, live, archive_path) == (2, 3, at("03-02"), at("03-01 23:59:59.9"), 4)
 
 
