@@ -30,9 +30,9 @@ def hashed_lines(docs: DataFrame, site: Column | str = "source") -> DataFrame:
 
     White space at the ends of a line is ignored. Rows without a site count as one site.
     """
-    lines = docs.select(
-        row_key().alias("key"), F.xxhash64(site).alias("site"), F.posexplode(_lines()).alias("position", "text")
-    )
+    # In a step of its own, or Spark would hash the whole text again for every line.
+    keyed = docs.select(row_key().alias("key"), F.xxhash64(site).alias("site"), "text")
+    lines = keyed.select("key", "site", F.posexplode(_lines()).alias("position", "text"))
     content = F.btrim("text", F.lit(_WHITE_SPACE))
     return lines.where(content != "").select("key", "position", F.unhex(F.md5(content)).alias("line"), "site")
 
