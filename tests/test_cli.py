@@ -6,6 +6,7 @@ import json
 import pytest
 
 from playtally.cli import COMMANDS, build_parser, main
+from playtally.sources.logs import read_logs
 from playtally.sources.schemas import WITHDRAWAL_LOG
 from tests.support import at, frame, on, rows_of, write_rows
 
@@ -90,3 +91,14 @@ def test_a_column_that_only_some_jobs_need_is_named_when_missing(spark, tmp_path
     assert main(["daily-play-seconds", "--source", str(tmp_path)]) == 0
     assert main(["play-time-by-calendar-day", "--source", str(tmp_path)]) == 2
     assert "lacks the column `account_idx`" in capsys.readouterr().err
+
+
+def test_a_date_column_and_a_named_store_can_be_given(spark, leap_day_tables, tmp_path):
+    for log, rows in read_logs(spark, leap_day_tables).items():
+        rows.withColumn("dt", rows[log.time].cast("date")).write.partitionBy("dt").parquet(f"{tmp_path}/{log.name}")
+    source = ["--source", str(tmp_path), "--date-column", "dt", "--first-day", "2024-02-29", "--last-day", "2024-02-29"]
+    late_rows = ["refresh-late-rows", "--store-path", "catalog:refreshed", "--now", "2024-03-01T06:00"]
+    stream = ["keep-stats-current", "--store-path", "catalog:streamed", "--checkpoint-path", f"{tmp_path}/checkpoint"]
+    assert [main([*command, *source]) for command in (late_rows, late_rows, stream)] == [0, 0, 0]
+    refreshed, streamed = (rows_of(spark.table(name).drop("refresh_time")) for name in ("refreshed", "streamed"))
+    assert len(refreshed) == 16 and refreshed == streamed
