@@ -9,9 +9,10 @@ The join is exact for the shingles' 64-bit hashes, and no step lists the pairs i
    Two tiles meet if their nodes' shortest prefixes have a token in common.
 4. Each meeting reports one edge for each linked node, and the edges' components are the groups.
 
-Counting links takes a comparison for every two nodes of a group, although spread over many tasks. Where only
-the groups are wanted, the nodes that are linked to the pivot of their cell are settled, and never compared
-with those of that or a linked pivot. A large group of close copies then costs time in proportion to its size.
+Each node is first compared with the pivot of its cell. Nodes that are settled on one pivot are never compared
+with each other, so a crowd of close copies costs time in proportion to its size. Where only the groups are
+wanted, a link to the pivot settles a node. Where links are counted, it must be so close that all settled nodes
+are provably linked to each other; looser ones are compared with all their candidates, over many tasks.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ TILE_TOKENS = 200_000
 # Nodes and tiles are heavy rows, so a large cell or a much visited tile is split early.
 _NODES_PER_LANE, _MEETINGS_PER_LANE = 100, 4
 
+_NODE = ("node", "rows", "size", "tokens", "probe", "prefix")
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -53,30 +56,31 @@ def find_near_duplicates(
     with null or repeated ids are compared like any others, and a null id leads a group only if all are null.
     `tile_nodes` and `slab_bytes` bound the memory of a task and cannot change the result.
     """
-    groups = _groups(docs, similarity, not count_links, tile_nodes, slab_bytes)
+    groups = _groups(docs, similarity, count_links, tile_nodes, slab_bytes)
     counted = ["n_links"] if count_links else []
     return groups.select("key.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), *counted)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, that with the smallest id, with all its columns. Of repeated rows, one stays."""
-    groups = _groups(docs, similarity, True, TILE_NODES, SLAB_BYTES)
+    groups = _groups(docs, similarity, False, TILE_NODES, SLAB_BYTES)
     stays = (F.col("key") == F.col("keeper")).cast("long")
     quotas = groups.groupBy("key").agg(F.count("*").alias("rows"), F.max(stays).alias("copies"))
     return repeat_rows(docs, row_key(), quotas)
 
 
-def _groups(docs: DataFrame, similarity: Similarity, settle: bool, tile_nodes: int, slab_bytes: int) -> DataFrame:
-    """Each row's `key`, `n_shingles`, the key of its group's `keeper`, and `n_links` unless nodes are settled."""
+def _groups(docs: DataFrame, similarity: Similarity, counting: bool, tile_nodes: int, slab_bytes: int) -> DataFrame:
+    """Each row's `key`, `n_shingles`, the key of its group's `keeper`, and `n_links`, which is whole if `counting`."""
     spark = docs.sparkSession
     ship_library(spark)
     with working_folder(spark, shared_folder(spark)) as work:
         profiles = save(profile_documents(docs, similarity, slab_bytes), f"{work}/profiles")
         nodes = save(_merge_twins(profiles, similarity), f"{work}/nodes")
-        tiled = save(_cut_tiles(nodes, similarity, settle, tile_nodes), f"{work}/tiled")
-        if settle:
+        tiled = save(_cut_tiles(nodes, similarity, counting, tile_nodes), f"{work}/tiled")
+        if not counting:
             tiled = save(_with_joined_pivots(tiled, similarity), f"{work}/settled")
-        links = save(_compare(tiled, _meetings(tiled), similarity), f"{work}/links")
+        compared = _compare(tiled, _meetings(tiled), similarity)
+        links = save(compared.union(_links_of_settled(tiled, counting)), f"{work}/links")
         components = connected_components(links.select("node", "root"))
         return stage(_label(profiles, nodes, links, components), "near-duplicates")
 
@@ -96,36 +100,54 @@ def _merge_twins(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     return twins.withColumns({"node": F.monotonically_increasing_id(), "mutual": mutual})
 
 
-def _cut_tiles(nodes: DataFrame, similarity: Similarity, settle: bool, tile_nodes: int) -> DataFrame:
+def _cut_tiles(nodes: DataFrame, similarity: Similarity, counting: bool, tile_nodes: int) -> DataFrame:
     """Give a `tile` to each node whose prefix reaches beyond its own twins, and a `pivot` to settled ones."""
     outgoing = nodes.where(F.col("busiest") > F.col("rows"))
     parts = F.ceil(F.greatest(F.count("*") / tile_nodes, F.sum(F.size("tokens")) / TILE_TOKENS))
     centrality = F.struct(F.size("tokens") / F.col("size"), "busiest", "twin")
-    pivot = F.max_by(F.struct("node", "size", "tokens"), centrality)
-    cells = outgoing.groupBy("cell").agg(parts.alias("parts"), pivot.alias("pivot"), F.count("*").alias("members"))
+    pivot = F.max_by(F.struct(*_NODE), centrality).alias("pivot")
+    cells = materialize(outgoing.groupBy("cell").agg(parts.alias("parts"), pivot, F.count("*").alias("members")))
 
     overlap = F.size(F.array_intersect("tokens", "pivot.tokens")).cast("long")
-    settled = F.lit(settle) & similarity.links(overlap, F.col("size"), F.col("pivot.size"))
+    settled = similarity.links(F.col("overlap"), F.col("size"), F.col("pivot.size"))
+    if counting:
+        cells = _with_shared_pivots(cells, similarity)
+        settled &= similarity.links_all_as_close(F.col("overlap"), F.col("size"), F.size("pivot.tokens"))
     tile = F.struct("cell", F.col("settled"), F.pmod(F.xxhash64("twin"), F.col("parts")).alias("part"))
     return (
-        join_groups(outgoing, materialize(cells), "cell", salt="twin", rows_per_lane=_NODES_PER_LANE)
-        .withColumn("settled", settled)
-        .select(
-            *["node", "rows", "size", "tokens", "probe", "prefix"],
-            tile.alias("tile"),
-            F.when(F.col("settled"), F.col("pivot.node")).alias("pivot"),
-        )
+        join_groups(outgoing, cells, "cell", salt="twin", rows_per_lane=_NODES_PER_LANE)
+        .withColumn("overlap", overlap)
+        .withColumn("settled", F.col("pivot").isNotNull() & settled)
+        .select(*_NODE, tile.alias("tile"), F.when(F.col("settled"), F.col("pivot.node")).alias("pivot"))
     )
 
 
+def _with_shared_pivots(cells: DataFrame, similarity: Similarity) -> DataFrame:
+    """Crowded cells whose pivots are in one group take that of the largest. A cell of one tile needs none."""
+    is_crowded = F.col("parts") > 1
+    crowded, others = cells.where(is_crowded), cells.where(~is_crowded).drop("pivot")
+    if crowded.count() > 1:
+        tile = F.struct("cell", F.lit(True).alias("settled")).alias("tile")
+        groups = _pivot_groups(crowded.select("pivot.*", tile, F.col("pivot.node").alias("pivot")), similarity)
+        grouped = crowded.withColumn("node", F.col("pivot.node")).join(groups, "node", "left")
+        grouped = materialize(grouped.withColumn("component", F.coalesce("component", "node")))
+        largest = F.max_by("pivot", F.struct("members", "cell")).alias("pivot")
+        leaders = grouped.groupBy("component").agg(largest, F.count("*").alias("members"))
+        crowded = materialize(join_groups(grouped.drop("pivot"), leaders, "component", "cell").select(*cells.columns))
+    return crowded.unionByName(others, allowMissingColumns=True)
+
+
 def _with_joined_pivots(tiled: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the pivots first. Cells whose pivots are in one group then share one pivot."""
-    pivots = tiled.where(F.col("pivot") == F.col("node"))
-    groups = connected_components(_compare(pivots, _meetings(pivots), similarity).select("node", "root"))
+    groups = _pivot_groups(tiled.where(F.col("pivot") == F.col("node")), similarity)
     joined = salted_join(tiled, groups.toDF("pivot", "component"), "pivot", "left", _NODES_PER_LANE, salt=["node"])
     return joined.withColumn("pivot", F.coalesce("component", "pivot")).drop("component")
 
 
+def _pivot_groups(pivots: DataFrame, similarity: Similarity) -> DataFrame:
+    return connected_components(_compare(pivots, _meetings(pivots), similarity).select("node", "root"))
+
+
 def _meetings(tiled: DataFrame) -> DataFrame:
     """Each `tile` and `other` that share a token in shortest prefixes, unless both are settled on one pivot.
 
@@ -148,8 +170,16 @@ def _compare(tiled: DataFrame, meetings: DataFrame, similarity: Similarity) -> D
     across = salted_join(with_left, tiles.toDF("other", "right"), "other", busy=busy, salt=["tile"])
     inside = tiles.where(~F.col("tile.settled") & (F.size("left") > 1)).select("left")
     pairs = across.select("left", "right").unionByName(inside, allowMissingColumns=True)
-    compared = pairs.mapInArrow(partial(link_tiles, similarity), LINKS_SCHEMA)
-    return compared.union(tiled.where(F.col("pivot") != F.col("node")).select("node", "pivot", F.lit(0)))
+    return pairs.mapInArrow(partial(link_tiles, similarity), LINKS_SCHEMA)
+
+
+def _links_of_settled(tiled: DataFrame, counting: bool) -> DataFrame:
+    """An edge from each settled node to its pivot, and if `counting`, the rows of the others settled there."""
+    settled = tiled.where(F.col("pivot").isNotNull()).select("node", "pivot", "rows")
+    if not counting:
+        return settled.select("node", "pivot", F.lit(0))
+    crowds = settled.groupBy("pivot").agg(F.sum("rows").alias("crowd"), F.count("*").alias("members"))
+    return join_groups(settled, crowds, "pivot", salt="node").select("node", "pivot", F.col("crowd") - F.col("rows"))
 
 
 def _label(profiles: DataFrame, nodes: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:

@@ -64,6 +64,14 @@ class Similarity:
         """Whether sets of these sizes and this overlap are linked, for numbers, arrays or columns."""
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
+    def links_all_as_close(self, overlap, size, pivot_size):
+        """Whether a set with this overlap with a pivot is linked to every other set of which that is true.
+
+        Two sets share at least the sum of their overlaps less the pivot's size. The test for a link is linear
+        in sizes and overlap, so it holds for both together if each passes it with a set just like itself.
+        """
+        return self.links(2 * overlap - pivot_size, size, size)
+
     def least_overlap(self, size: int) -> int:
         """The fewest tokens that a set of `size` shares with any set linked to it."""
         return -(-self.percent * size // 100)

@@ -67,7 +67,8 @@ def test_settling_on_pivots_gives_the_same_groups(spark):
     assert_same_rows(found, [row[:3] for row in brute_force(texts)])
 
 
-def test_a_crowd_of_close_copies_is_grouped_without_comparing_its_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_crowd_of_close_copies_is_grouped_without_comparing_its_tiles(spark, monkeypatch, count_links):
     rng, meetings, find_meetings = random.Random(3), [], join._meetings
     hub = prose(rng, 300)
     texts = [edited(rng, hub, 2) for _ in range(1500)]
@@ -77,8 +78,10 @@ def test_a_crowd_of_close_copies_is_grouped_without_comparing_its_tiles(spark, m
         return find_meetings(tiled)
 
     monkeypatch.setattr(join, "_meetings", counted)
-    found = find_near_duplicates(numbered(spark, texts), count_links=False, tile_nodes=10)
+    found = find_near_duplicates(numbered(spark, texts), count_links=count_links, tile_nodes=10)
     assert rows_of(found.groupBy("component_id").count()) == [(0, 1500)]
+    if count_links:
+        assert rows_of(found.select("n_links").distinct()) == [(1499,)]
     met, tiles = meetings[-1]
     assert tiles > 100 and met < 5 * tiles
 
@@ -110,6 +113,15 @@ def test_no_choice_of_prefixes_loses_a_link(one, other, matches, other_matches,
     assert hopeful[0, 0] or not similarity.links(len(one & other), len(one), len(other))
 
 
+@settings(deadline=None, max_examples=500)
+@given(*[st.sets(st.integers(0, 24), max_size=5)] * 2, st.integers(30, 100))
+def test_sets_close_enough_to_one_pivot_are_linked_to_each_other(changes, other_changes, percent):
+    similarity, pivot = Similarity(percent=percent), set(range(20))
+    one, other = pivot ^ changes, pivot ^ other_changes
+    close = [similarity.links_all_as_close(len(tokens & pivot), len(tokens), len(pivot)) for tokens in (one, other)]
+    assert similarity.links(len(one & other), len(one), len(other)) or not all(close)
+
+
 def test_longer_prefixes_reject_a_pair_that_one_match_lets_through():
     one, other, similarity = set(range(100)), {0, *range(1000, 1079)}, Similarity()
     pairs = [(tile_of(0, one, matches, similarity), tile_of(1, other, matches, similarity)) for matches in (1, 2)]
