@@ -60,12 +60,12 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
-    """The `size` rows whose `doc_id` has the lowest hash, to train a model on.
+def sample_by_id(rows: DataFrame, size: int, id_column: str = "doc_id") -> DataFrame:
+    """The `size` rows whose id has the lowest hash, to train a model on.
 
     A threshold that twice as many rows pass comes first. Without it, every task would hand in `size` rows.
     """
-    draw = F.pmod(F.xxhash64("doc_id"), 2**53) / 2**53
+    draw = F.pmod(F.xxhash64(id_column), 2**53) / 2**53
     likely = rows.where(draw * rows.count() < 2 * size + 100)
     return likely.orderBy(draw, *rows.columns).limit(size)
 
@@ -82,9 +82,9 @@ def repeat_rows(docs: DataFrame, key: Column, quotas: DataFrame) -> DataFrame:
     even = matched.select("row", F.expr("coalesce(copies div rows, 1)").alias("copies"))
 
     # Where equal rows cannot all get the same number of copies, one of them supplies the rest.
-    rest = changed.select("key", (F.col("copies") % F.col("rows")).alias("rest")).where(F.col("rest") > 0)
-    if not rest.isEmpty():
-        countdown = F.explode(F.sequence("rest", F.lit(1), F.lit(-_COPIES_PER_BLOCK)))
-        blocks = keyed.join(rest, "key").dropDuplicates(["key"]).select("row", countdown.alias("left"))
+    rest = F.col("copies") % F.col("rows")
+    if not changed.where(rest > 0).isEmpty():
+        countdown = F.explode(F.sequence(rest, F.lit(1), F.lit(-_COPIES_PER_BLOCK)))
+        blocks = matched.where(rest > 0).dropDuplicates(["key"]).select("row", countdown.alias("left"))
         even = even.union(blocks.hint("rebalance").select("row", F.least("left", F.lit(_COPIES_PER_BLOCK))))
     return even.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")

@@ -66,7 +66,10 @@ def remove_boilerplate(
     lines = stage(hashed_lines(docs, site), "lines")
     boilerplate = stage(boilerplate_lines(lines, min_sites, sketch_bits), "boilerplate")
     unwanted = join_groups(lines, boilerplate, "line", salt="key", how="left_semi")
-    removals = unwanted.groupBy("key").agg(F.collect_set("position").alias("removed"))
+    removed = F.collect_set("position")
+    # Rows with one key have one text, so each of them loses the same lines.
+    repeats = (F.count("*") / F.size(removed)).alias("members")
+    removals = stage(unwanted.groupBy("key").agg(removed.alias("removed"), repeats), "removals")
 
     def remaining(split: Column) -> Column:
         positions = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "removed")
@@ -74,7 +77,7 @@ def remove_boilerplate(
 
     untouched = F.col("removed").isNull()
     texts = docs.select(doc_id(), row_key().alias("key"), whole_text().alias("text"))
-    return texts.join(removals, "key", "left").select(
+    return join_groups(texts, removals, "key", salt="key", how="left").select(
         "doc_id",
         F.when(untouched, F.col("text")).otherwise(bind(_lines(), remaining)).alias("text"),
         F.size(_lines()).cast("long").alias("n_lines"),

@@ -112,7 +112,7 @@ def judge_quality(
     scored = scored.withColumn("worst", _worst_rule(rules)).select(*scored.columns, "worst.*")
 
     known = labels.groupBy(doc_id()).agg(F.bool_or(F.col("quality") == 1).alias("good")).dropna()
-    labelled = scored.where(~F.col("base_failed")).join(known, "doc_id")
+    labelled = salted_join(scored.where(~F.col("base_failed")), known, "doc_id", salt=["content"])
     holdout = labelled.groupBy("stratum", "content", "score").agg(F.bool_or("good").alias("good"))
     cutoffs = stage(certify_cutoffs(holdout, guarantee), "quality-cutoffs")
 
