@@ -56,10 +56,11 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, lexicon: Lexicon = Lexicon(), max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Extend `lexicon` and fit the scores on at most `max_examples` ids for which `labels` gives `toxic`.
+    """Extend `lexicon` and fit the scores on at most `max_examples` texts for whose ids `labels` gives `toxic`.
 
-    The sample is chosen by a hash of the id. Equal texts count once, and as toxic if any label says so.
-    Null ids and labels are ignored. Without examples of both kinds, the model is `lexicon` with `PRIOR`.
+    The sample is chosen by a hash of the id, and then of the text if repeated ids bring too many. Equal texts
+    count once, and as toxic if any label says so. Null ids and labels are ignored. Without examples of both
+    kinds, the model is `lexicon` with `PRIOR`.
     """
     known = labels.groupBy(doc_id()).agg(F.bool_or(F.col("toxic") == 1).alias("toxic")).dropna()
     sample = F.broadcast(sample_by_id(known, max_examples))
@@ -70,6 +71,9 @@ def train_toxicity(
     spark = docs.sparkSession
     with working_folder(spark, shared_folder(spark)) as work:
         examples = save(distinct, f"{work}/examples")
+        if examples.count() > max_examples:
+            chosen = F.broadcast(sample_by_id(examples.select("example"), max_examples, "example"))
+            examples = save(examples.join(chosen, "example"), f"{work}/chosen")
         toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         if not (toxic and clean):
             return ToxicityModel(lexicon)

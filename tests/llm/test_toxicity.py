@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from playtally.llm.toxicity import classifier
 from playtally.llm.toxicity.classifier import ToxicityModel, drop_toxic, score_toxicity, toxic_clauses, train_toxicity
 from playtally.llm.toxicity.grammar import Lexicon
 from playtally.llm.toxicity.transducers import Arc, Transducer
@@ -63,6 +64,14 @@ def test_insults_and_stems_are_learnt_but_not_the_words_of_a_much_copied_text(sp
     assert model.score(f"{prose(rng, 60)}. She said zorp, zorp.") < 0.5 < model.score("I will hurt you")
 
 
+def test_ids_with_many_texts_cannot_exceed_the_bound_on_examples(spark, monkeypatch):
+    rng, fitted = random.Random(2), []
+    docs = documents(spark, [(at % 2, prose(rng, 20)) for at in range(300)])
+    monkeypatch.setattr(classifier, "_fit_logistic", lambda features, outcomes: fitted.append(len(outcomes)))
+    train_toxicity(docs, frame(spark, LABELS, [(0, None, 0), (1, None, 1)]), max_examples=40)
+    assert fitted == [40]
+
+
 def test_odd_texts_score_low_and_labels_of_one_kind_leave_the_prior(spark):
     docs = numbered(spark, ODD_TEXTS)
     model = train_toxicity(docs, frame(spark, LABELS, [(3, None, 0)]), LEXICON)
