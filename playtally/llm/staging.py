@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.session import overriding, scratch_path
+from playtally.sources.files import exists
 
 # Once a step is written, nothing can need its shuffle files again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -20,6 +21,20 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def save_once(spark: SparkSession, compute: Callable[[], DataFrame], path: str) -> DataFrame:
+    """The table that an earlier run finished at `path`, or else the rows of `compute`, saved there now.
+
+    What a stopped run half wrote is left alone. The next attempts are saved beside it, as `path`-2 and so on.
+    """
+    folder, attempt = path, 1
+    while exists(spark, folder):
+        if exists(spark, f"{folder}/_SUCCESS"):
+            return spark.read.parquet(folder)
+        attempt += 1
+        folder = f"{path}-{attempt}"
+    return save(compute(), folder)
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Save `rows` under the shared folder. Unlike a checkpoint, a table can be read column by column."""
     return save(rows, scratch_path(rows.sparkSession, purpose))
