@@ -7,6 +7,8 @@ nulls are passed on, and an empty table gives an empty table.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.llm.corpus import DOCUMENT_COLUMNS, read_documents
@@ -14,9 +16,10 @@ from playtally.llm.exact_dedup import drop_exact_duplicates
 from playtally.llm.mixing import mix_sources
 from playtally.llm.near_duplicates.join import drop_near_duplicates
 from playtally.llm.queries import MIX, packing_plan, toxicity_model
-from playtally.llm.staging import save
+from playtally.llm.staging import save_once
 from playtally.llm.toxicity.classifier import drop_toxic
 from playtally.session import scratch_path
+from playtally.sources.files import read_note, total_bytes, write_note
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +56,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read from there."""
-    folder, docs = scratch_path(spark, "pipeline"), read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written to `work_folder` and read from there.
+
+    By default that is a new folder under the shared one. A run that is given the folder of a stopped run
+    goes on after its last finished stage. It refuses the folder if the input's place or size has changed.
+    """
+    folder, docs = work_folder or scratch_path(spark, "pipeline"), read_documents(spark, sf_dir)
+    _claim(spark, folder, sf_dir)
     for name, apply in STAGES:
-        docs = save(apply(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = save_once(spark, partial(apply, spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def _claim(spark: SparkSession, folder: str, sf_dir: str) -> None:
+    tables = [f"{sf_dir.rstrip('/')}/{name}.parquet" for name in ("documents", "labels")]
+    sizes, earlier = {table: total_bytes(spark, table) for table in tables}, read_note(spark, f"{folder}/_input.json")
+    if earlier is None:
+        write_note(spark, f"{folder}/_input.json", sizes)
+    elif earlier != sizes:
+        raise ValueError(f"{folder} holds the stages of another input, {earlier}; take a new folder")

@@ -8,7 +8,7 @@ import corpus_pipeline
 from playtally.llm.corpus import DOCUMENT_COLUMNS
 from playtally.session import overriding
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, write_corpus
-from tests.support import rows_of
+from tests.support import Stopped, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,30 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, planted, tmp_p
     assert [doc_id for (doc_id,) in rows_of(pieces.select("doc_id"))] == ids_after("mixing")
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, planted, tmp_path, monkeypatch):
+    work, calls = f"{tmp_path}/work", []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id < 10")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        if calls.count("second") == 1:
+            docs.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{work}/second")
+            raise Stopped
+        return docs.where("doc_id > 7")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, planted, work)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, planted, work).select("doc_id")) == [(8,), (9,)]
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "other", [(1, "text")]), work)
+
+
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, planted, name, apply):
     rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "no id"), (None, None)]
