@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playtally.dates import ONE_DAY
 from playtally.operators.combine import align, stack
@@ -20,6 +21,8 @@ from playtally.validation import require_positive, require_wall_clock
 
 RETENTION_DAYS = 30
 
+_MOVE = "move"
+
 
 def archive_old_logs(
     spark: SparkSession,
@@ -57,7 +60,7 @@ def archive_summary(
 
     def both_sides(log: Log) -> DataFrame:
         live, name = stored_log(spark, logs_path, log, date_column), F.lit(log.name).alias("log_name")
-        archived = replace(live, path=f"{archive_path}/{log.name}").read()
+        archived = archive_of(live, f"{archive_path}/{log.name}").read()
         return stack(
             [
                 live.read().agg(name, F.count("*").alias("live_rows"), F.min(log.time).alias("first_live_time")),
@@ -72,15 +75,21 @@ def archive_summary(
     )
 
 
+def archive_of(live: PartitionedTable, path: str) -> PartitionedTable:
+    """The rows that were moved from `live` to `path`, each with the number of its `move`."""
+    return replace(live, path=path, schema=StructType([*live.schema]).add(_MOVE, "integer"), nested_by=[_MOVE])
+
+
 def _move(live: PartitionedTable, archive: str, cutoff: str) -> list[str]:
     """As text, the partitions of rows without a time come after every date."""
     live.recover()
+    archive_of(live, archive).recover()
     manifest = _vacate(live, Manifest.read(live.spark, live.path))
     expired = [label for label in live.labels() if label < cutoff or label in manifest.copying]
     if expired:
         manifest = manifest.amend(live.spark, live.path, copying=expired)
         rows, move = live.read(expired), manifest.moves + 1
-        write_partitions(rows.withColumn("move", F.lit(move)), archive, [live.partition_column, "move"])
+        write_partitions(rows.withColumn(_MOVE, F.lit(move)), archive, [live.partition_column, _MOVE])
         after_last = (date.fromisoformat(max(expired)) + ONE_DAY).isoformat()
         archived = {
             "archived_rows": manifest.archived_rows + rows.count(),

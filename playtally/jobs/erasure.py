@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.times import date_of, wall_clock
+from playtally.jobs.archive import archive_of
 from playtally.operators.combine import align, stack
 from playtally.operators.skew import KeySet
 from playtally.plans.events import ACCOUNT, closure_events, ends_closed
 from playtally.session import concurrently, materialize
-from playtally.sources.logs import LANDED_DATE, conform, stored_log, timed_between
+from playtally.sources.files import exists
+from playtally.sources.logs import LANDED_DATE, SourceError, conform, stored_log, timed_between
+from playtally.sources.manifest import Manifest
 from playtally.sources.partitioned import PartitionedTable, label_of
 from playtally.sources.schemas import LOGS, WITHDRAWAL_LOG, Log
 from playtally.validation import require_wall_clock
@@ -24,27 +29,39 @@ _COUNTS = ("row_count", "erased_rows", "erased_accounts", "remaining_accounts",
 
 
 def erase_closed_accounts(
-    spark: SparkSession, logs_path: str, now: datetime, waiting_days: int = WAITING_DAYS, date_column: str = LANDED_DATE
+    spark: SparkSession,
+    logs_path: str,
+    now: datetime,
+    waiting_days: int = WAITING_DAYS,
+    date_column: str = LANDED_DATE,
+    archive_path: str | None = None,
 ) -> DataFrame:
     """Set the account, device and order keys to null in all rows of accounts closed for `waiting_days`.
 
     The rows stay, so signup, session and revenue totals stand. `logs_path` holds the logs as Parquet
     partitioned by `date_column`, as landing leaves them. Only partitions with such rows are rewritten, and
     no earlier version of them remains there. Erase the accounts upstream too, or landing brings them back.
-    An archive is neither consulted nor changed, so erase before archiving the closures that are due.
+    Once rows have been archived, `archive_path` is required: closures there count, and rows there are erased.
 
     The withdrawal log, which says who is due, is changed last. A run after a stop therefore finds the same
     accounts and finishes the work, without a list of them being kept with the logs.
 
     Returns, per `log_name` and `log_day`, what this run erased and what is left, read back from the files.
     """
-    tables = {log: stored_log(spark, logs_path, log, date_column) for log in LOGS if ACCOUNT in log.types}
-    concurrently(spark, PartitionedTable.recover, tables.values())
-    due = KeySet.of(due_accounts(conform(tables[WITHDRAWAL_LOG].read(), WITHDRAWAL_LOG), now, waiting_days), ACCOUNT)
+    live = {log: stored_log(spark, logs_path, log, date_column) for log in LOGS if ACCOUNT in log.types}
+    places = {log: [*_archives(table, log, archive_path), table] for log, table in live.items()}
+    concurrently(spark, PartitionedTable.recover, chain(*places.values()))
 
-    others = [log for log in tables if log is not WITHDRAWAL_LOG]
-    summaries = concurrently(spark, lambda log: _erase(tables[log], log, due), others)
-    return stack([*summaries, _erase(tables[WITHDRAWAL_LOG], WITHDRAWAL_LOG, due)])
+    def due_by(tables: Sequence[PartitionedTable]) -> DataFrame:
+        return due_accounts(conform(_rows_of(tables), WITHDRAWAL_LOG), now, waiting_days)
+
+    withdrawals = places.pop(WITHDRAWAL_LOG)
+    due = KeySet.of(due_by(withdrawals), ACCOUNT)
+    summaries = concurrently(spark, lambda log: _erase(places[log], log, due), places)
+
+    # An account must stay due until its last row is erased. If only the archive says so, its live rows go first.
+    ahead = KeySet.of(due_by(withdrawals).subtract(due_by(withdrawals[-1:])), ACCOUNT) if archive_path else None
+    return stack([*summaries, _erase(withdrawals, WITHDRAWAL_LOG, due, ahead)])
 
 
 def due_accounts(withdrawals: DataFrame, now: datetime, waiting_days: int = WAITING_DAYS) -> DataFrame:
@@ -59,33 +76,57 @@ def due_accounts(withdrawals: DataFrame, now: datetime, waiting_days: int = WAIT
     return events.groupBy(ACCOUNT).agg((ends_closed() & has_waited).alias("is_due")).where("is_due").select(ACCOUNT)
 
 
-def _erase(table: PartitionedTable, log: Log, due: KeySet) -> DataFrame:
-    keys = [name for name in table.schema.names if name.lower() in _KEYS]
+def _archives(live: PartitionedTable, log: Log, archive_path: str | None) -> list[PartitionedTable]:
+    """The log's archive, if it has one. Missing it would leave identifiers behind unnoticed."""
+    if archive_path and exists(live.spark, f"{archive_path}/{log.name}"):
+        return [archive_of(live, f"{archive_path}/{log.name}")]
+    if Manifest.read(live.spark, live.path).archived_rows:
+        raise SourceError(f"rows of {log.name} were archived; give the archive_path that holds them")
+    return []
+
+
+def _rows_of(tables: Sequence[PartitionedTable]) -> DataFrame:
+    return stack(table.read() for table in tables)
+
+
+def _keys_of(table: PartitionedTable) -> list[str]:
+    return [name for name in table.schema.names if name.lower() in _KEYS]
+
+
+def _erase(tables: Sequence[PartitionedTable], log: Log, due: KeySet, ahead: KeySet | None = None) -> DataFrame:
+    """Change the `tables` of one log in turn. The last is the live one, where those `ahead` are erased first."""
+    live = tables[-1]
     log_day = F.coalesce(date_of(log.time).cast("string"), F.lit("untimed")).alias("log_day")
     erased = materialize(
-        due.join(table.read(), "left_semi")
+        due.join(_rows_of(tables), "left_semi")
         .groupBy(log_day)
         .agg(
             F.count("*").alias("erased_rows"),
             F.count_distinct(ACCOUNT).alias("erased_accounts"),
-            F.collect_set(label_of(table.partition_column)).alias("partitions"),
+            F.collect_set(label_of(live.partition_column)).alias("partitions"),
         )
     )
 
-    def anonymised(rows: DataFrame) -> DataFrame:
-        return due.join(rows, "left").withColumns({name: _unless_member(name) for name in (ACCOUNT, *keys)})
-
-    table.update({label for row in erased.collect() for label in row.partitions}, anonymised)
+    labels = {label for row in erased.collect() for label in row.partitions}
+    if ahead:
+        _anonymise(live, labels, ahead)
+    for table in tables:
+        _anonymise(table, labels, due)
 
-    per_day = table.read().groupBy(log_day)
+    per_day = _rows_of(tables).groupBy(log_day)
     remaining = per_day.agg(
         F.count("*").alias("row_count"),
         F.count_distinct(ACCOUNT).alias("remaining_accounts"),
-        F.count(F.coalesce(*keys, F.lit(None))).alias("remaining_keys"),
+        F.count(F.coalesce(*_keys_of(live), F.lit(None))).alias("remaining_keys"),
     )
     counts = align([erased, remaining], "log_day").fillna(0)
     return counts.select(F.lit(log.name).alias("log_name"), "log_day", *_COUNTS)
 
 
+def _anonymise(table: PartitionedTable, labels: set[str], accounts: KeySet) -> None:
+    blanked = {name: _unless_member(name) for name in (ACCOUNT, *_keys_of(table))}
+    table.update(labels.intersection(table.labels()), lambda rows: accounts.join(rows, "left").withColumns(blanked))
+
+
 def _unless_member(name: str) -> Column:
     return F.when(F.col(KeySet.MEMBER).isNull(), F.col(name))

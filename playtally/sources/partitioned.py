@@ -62,7 +62,8 @@ class PartitionedTable:
     """A table partitioned by a date, a number or a plain word, with one writer at a time.
 
     Any Parquet reader can read it, but one that reads during a write may miss a partition, and a
-    DataFrame read before a write must be read anew after it.
+    DataFrame read before a write must be read anew after it. Partitions may be subdivided by the columns
+    `nested_by`; a write then replaces only the subfolders in which its rows fall.
     """
 
     spark: SparkSession
@@ -71,6 +72,7 @@ class PartitionedTable:
     partition_column: str
     small_partitions: bool = False
     sort_by: Sequence[str] = ()
+    nested_by: Sequence[str] = ()
 
     def read(self, partitions: PartitionValues | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table not yet written has no rows.
@@ -161,8 +163,8 @@ class PartitionedTable:
         return reader.parquet(*folders).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str) -> list[str]:
-        rows = rows.select(*self.schema.names)
-        return write_partitions(rows, self.path, [self.partition_column], self.small_partitions, self.sort_by, mode)
+        rows, folders = rows.select(*self.schema.names), [self.partition_column, *self.nested_by]
+        return write_partitions(rows, self.path, folders, self.small_partitions, self.sort_by, mode)
 
     def _write_empty(self, nothing: DataFrame, label: str) -> None:
         """A dynamic overwrite replaces a partition only if some row falls in it, so this one is named."""

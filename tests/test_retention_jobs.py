@@ -35,14 +35,14 @@ def landed(spark, tmp_path):
     return land
 
 
-def stop_at_swap_of(log_name):
-    """A stand-in for `PartitionedTable.replace` that drops one of the log's partitions and then stops."""
+def stop_at_swap_of(log_name, dropping=1):
+    """A stand-in for `PartitionedTable.replace` that drops some of the log's partitions and then stops."""
     replace = PartitionedTable.replace
 
     def swap(table, rows, partitions):
         if not table.path.endswith(log_name):
             return replace(table, rows, partitions)
-        replace(table, rows.limit(0), list(partitions)[:1])
+        replace(table, rows.limit(0), list(partitions)[:dropping])
         raise Stopped
 
     return swap
@@ -134,3 +134,25 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_earlier_version(spark, land
     assert_same_rows(read_table(spark, live, LOGIN_LOG).select("log_time", "account_idx", "device_key"), ERASED_LOGINS)
     every_file = duckdb.read_parquet(f"{live}/**/*.parquet", union_by_name=True)
     assert rows_of(every_file.select("account_idx").distinct().fetchall()) == [(None,), (2,), (3,), (4,)]
+
+
+def test_erasure_reaches_into_the_archive_even_if_it_stops_between_the_two_withdrawal_tables(
+    spark, landed, tmp_path, monkeypatch
+):
+    # Account 5 closed in the archive and has a live row; account 6 cancelled in the archive and closed since.
+    withdrawals = [(at("01-01"), 1, 5), (NOW, 0, 5), (at("01-01"), 0, 6), (at("03-02"), 1, 6), (at("01-01"), 0, 7)]
+    live, archive_path = landed(withdrawal_log=withdrawals, login_log=[(at("01-01"), 6, "a")]), f"{tmp_path}/archive"
+    archive_old_logs(spark, live, archive_path, NOW)
+    for wrong in (None, f"{tmp_path}/elsewhere"):
+        with pytest.raises(SourceError, match="give the archive_path"):
+            erase_closed_accounts(spark, live, NOW, archive_path=wrong)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(PartitionedTable, "replace", stop_at_swap_of("archive/withdrawal_log", dropping=0))
+        erase_closed_accounts(spark, live, NOW, archive_path=archive_path)
+
+    summary = erase_closed_accounts(spark, live, NOW, archive_path=archive_path)
+
+    assert rows_of(summary.groupBy("log_name").sum("row_count")) == [("login_log", 1), ("withdrawal_log", 5)]
+    patterns = [f"{folder}/**/*.parquet" for folder in (live, archive_path)]
+    every_file = duckdb.read_parquet(patterns, union_by_name=True, hive_partitioning=False)
+    assert rows_of(every_file.select("account_idx", "device_key").distinct().fetchall()) == [(None, None), (7, None)]
