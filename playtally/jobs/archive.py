@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 from playtally.dates import ONE_DAY
 from playtally.operators.combine import align, stack
 from playtally.plans.daily.series import total_users
-from playtally.session import concurrently
+from playtally.session import concurrently, overriding
 from playtally.sources.logs import LANDED_DATE, partitioned_by, stored_log
 from playtally.sources.manifest import Manifest
-from playtally.sources.partitioned import PartitionedTable, no_rows, write_partitions
+from playtally.sources.partitioned import SMALL_SPLITS, PartitionedTable, no_rows, write_partitions
 from playtally.sources.schemas import LOGS, SIGNUP_LOG, Log
 from playtally.validation import require_positive, require_wall_clock
 
@@ -45,8 +45,9 @@ def archive_old_logs(
     if logs_path.rstrip("/") == archive_path.rstrip("/"):
         raise ValueError("the archive cannot be the folder of the live logs")
     cutoff = require_wall_clock(now, "now").date() - timedelta(days=require_positive(retention_days, "retention_days"))
-    tables = {log: stored_log(spark, logs_path, log, date_column) for log in LOGS}
-    moved = concurrently(spark, lambda log: _move(tables[log], f"{archive_path}/{log.name}", cutoff.isoformat()), LOGS)
+    live = {log.name: stored_log(spark, logs_path, log, date_column) for log in LOGS}
+    with overriding(spark, SMALL_SPLITS):
+        moved = concurrently(spark, lambda name: _move(live[name], f"{archive_path}/{name}", cutoff.isoformat()), live)
     return sorted({date.fromisoformat(label) for labels in moved for label in labels})
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from playtally.functions.times import date_of, wall_clock
 from playtally.jobs.archive import archive_of
 from playtally.operators.combine import align, stack
+from playtally.operators.sieve import sift
 from playtally.operators.skew import KeySet
 from playtally.plans.events import ACCOUNT, closure_events, ends_closed
-from playtally.session import concurrently, materialize
+from playtally.session import concurrently, materialize, overriding
 from playtally.sources.files import exists
 from playtally.sources.logs import LANDED_DATE, SourceError, conform, stored_log, timed_between
 from playtally.sources.manifest import Manifest
-from playtally.sources.partitioned import PartitionedTable, label_of
+from playtally.sources.partitioned import SMALL_SPLITS, PartitionedTable, gathered, label_of
 from playtally.sources.schemas import LOGS, WITHDRAWAL_LOG, Log
 from playtally.validation import require_wall_clock
 
@@ -50,18 +51,19 @@ def erase_closed_accounts(
     """
     live = {log: stored_log(spark, logs_path, log, date_column) for log in LOGS if ACCOUNT in log.types}
     places = {log: [*_archives(table, log, archive_path), table] for log, table in live.items()}
-    concurrently(spark, PartitionedTable.recover, chain(*places.values()))
 
     def due_by(tables: Sequence[PartitionedTable]) -> DataFrame:
         return due_accounts(conform(_rows_of(tables), WITHDRAWAL_LOG), now, waiting_days)
 
-    withdrawals = places.pop(WITHDRAWAL_LOG)
-    due = KeySet.of(due_by(withdrawals), ACCOUNT)
-    summaries = concurrently(spark, lambda log: _erase(places[log], log, due), places)
+    with overriding(spark, SMALL_SPLITS):
+        concurrently(spark, PartitionedTable.recover, chain(*places.values()))
+        withdrawals = places.pop(WITHDRAWAL_LOG)
+        due = KeySet.of(due_by(withdrawals), ACCOUNT)
+        summaries = concurrently(spark, lambda log: _erase(places[log], log, due), places)
 
-    # An account must stay due until its last row is erased. If only the archive says so, its live rows go first.
-    ahead = KeySet.of(due_by(withdrawals).subtract(due_by(withdrawals[-1:])), ACCOUNT) if archive_path else None
-    return stack([*summaries, _erase(withdrawals, WITHDRAWAL_LOG, due, ahead)])
+        # An account must stay due until its last row is erased. If only the archive says so, its live rows go first.
+        ahead = KeySet.of(due_by(withdrawals).subtract(due_by(withdrawals[-1:])), ACCOUNT) if archive_path else None
+        return stack([*summaries, _erase(withdrawals, WITHDRAWAL_LOG, due, ahead)])
 
 
 def due_accounts(withdrawals: DataFrame, now: datetime, waiting_days: int = WAITING_DAYS) -> DataFrame:
@@ -97,8 +99,9 @@ def _erase(tables: Sequence[PartitionedTable], log: Log, due: KeySet, ahead: Key
     """Change the `tables` of one log in turn. The last is the live one, where those `ahead` are erased first."""
     live = tables[-1]
     log_day = F.coalesce(date_of(log.time).cast("string"), F.lit("untimed")).alias("log_day")
+    candidates = _rows_of(tables) if due.few else sift(_rows_of(tables), due.keys, ACCOUNT)[0]
     erased = materialize(
-        due.join(_rows_of(tables), "left_semi")
+        due.join(candidates, "left_semi")
         .groupBy(log_day)
         .agg(
             F.count("*").alias("erased_rows"),
@@ -124,8 +127,17 @@ def _erase(tables: Sequence[PartitionedTable], log: Log, due: KeySet, ahead: Key
 
 
 def _anonymise(table: PartitionedTable, labels: set[str], accounts: KeySet) -> None:
+    """Rows stay in the task that read them. If the `accounts` are too many to broadcast, their likely rows move."""
     blanked = {name: _unless_member(name) for name in (ACCOUNT, *_keys_of(table))}
-    table.update(labels.intersection(table.labels()), lambda rows: accounts.join(rows, "left").withColumns(blanked))
+
+    def blank(rows: DataFrame) -> DataFrame:
+        return accounts.join(rows, "left").withColumns(blanked).drop(KeySet.MEMBER)
+
+    def blank_candidates(rows: DataFrame) -> DataFrame:
+        candidates, others = sift(rows, accounts.keys, ACCOUNT)
+        return others.unionByName(gathered(blank(candidates), table.folder_columns))
+
+    table.update(labels.intersection(table.labels()), blank if accounts.few else blank_candidates)
 
 
 def _unless_member(name: str) -> Column:

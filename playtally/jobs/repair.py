@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.plans.stored import with_revenue_location
 from playtally.session import materialize
-from playtally.sources.partitioned import write_partitions
+from playtally.sources.partitioned import gathered, write_partitions
 from playtally.sources.schemas import GAME_STAT, STAT_KEY, STAT_SLOTS
 from playtally.sources.stats_store import StatsStore, has_null_key
 
@@ -30,5 +30,6 @@ def repair_stored_stats(spark: SparkSession, store_path: str, repaired_path: str
     repaired.complete(kept)
 
     reason = F.when(F.col("created_date").isNull(), "no_date").otherwise("incomplete_key")
-    write_partitions(stats.where(has_null_key()).withColumn("reason", reason), quarantine_path, ["reason"])
+    quarantined = stats.where(has_null_key()).withColumn("reason", reason)
+    write_partitions(gathered(quarantined, ["reason"]), quarantine_path, ["reason"])
     return kept

@@ -10,6 +10,9 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark's default, Snappy, hardly shrinks the random device and order keys that make up most of a log.
+COMPRESSION = "zstd"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -100,7 +103,7 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 @contextmanager
 def staged(rows: DataFrame, path: str) -> Iterator[None]:
     """Write `rows` as the staging table at `path`. What this wrote is removed if the block succeeds."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=COMPRESSION)
     yield
     file_system, location = _resolve(rows.sparkSession, path)
     file_system.delete(location, True)

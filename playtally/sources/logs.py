@@ -199,7 +199,7 @@ def stored_log(spark: SparkSession, folder: str, log: Log, date_column: str = LA
     if files.subfolders_with(spark, location.path, "*=*"):
         raise SourceError(f"{log.name} in {folder} is partitioned by more than {date_column}")
     columns = StructType([column for column in schema if column.name != date_column]).add(date_column, "string")
-    return PartitionedTable(spark, location.path, columns, date_column)
+    return PartitionedTable(spark, location.path, columns, date_column, keeps_layout=True)
 
 
 def _known_schema(

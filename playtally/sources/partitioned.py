@@ -19,6 +19,9 @@ PartitionValues = Collection[date | int | str]
 # How Spark names the folder of a partition whose value is null.
 NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
+# A task sorts its rows before it writes them to partitions. So much of compressed files sorts without spilling.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 _EMPTY_MARK = "_empty"
 
 
@@ -32,28 +35,29 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
 
 
-def write_partitions(
-    rows: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    small: bool = False,
-    sort_by: Sequence[str] = (),
-    mode: str = "overwrite",
-) -> list[str]:
-    """Replace or append to the partitions in which `rows` fall, and return the labels of the outer ones.
+def gathered(rows: DataFrame, partition_by: Sequence[str], small: bool = False) -> DataFrame:
+    """Shuffle `rows` so that those of a partition lie together.
 
     Rebalancing splits a large partition over several tasks and files. Partitions known to be `small`
     get one file each, and are written by all cores at once.
     """
     if small:
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    else:
-        rows = rows.hint("rebalance", *partition_by)
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return rows.hint("rebalance", *partition_by)
+
+
+def write_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), mode: str = "overwrite"
+) -> list[str]:
+    """Replace or append to the partitions in which `rows` fall, and return the labels of the outer ones.
+
+    Each task writes a file to every partition of which it holds rows, so scattered rows should be `gathered` first.
+    """
     written = Observation()
-    # Observed after the shuffle: Spark drops all that precedes an empty one, observations included.
+    # Observed after any shuffle: Spark drops all that precedes an empty one, observations included.
     observed = rows.observe(written, F.collect_set(label_of(partition_by[0])).alias("labels"))
     writer = observed.sortWithinPartitions(*partition_by, *sort_by).write.partitionBy(*partition_by)
-    writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path, compression=files.COMPRESSION)
     return sorted(written.get["labels"])
 
 
@@ -64,6 +68,9 @@ class PartitionedTable:
     Any Parquet reader can read it, but one that reads during a write may miss a partition, and a
     DataFrame read before a write must be read anew after it. Partitions may be subdivided by the columns
     `nested_by`; a write then replaces only the subfolders in which its rows fall.
+
+    A table that `keeps_layout` writes rows without a shuffle. That is for rows read from its own partitions,
+    which lie together already.
     """
 
     spark: SparkSession
@@ -73,6 +80,12 @@ class PartitionedTable:
     small_partitions: bool = False
     sort_by: Sequence[str] = ()
     nested_by: Sequence[str] = ()
+    keeps_layout: bool = False
+
+    @property
+    def folder_columns(self) -> list[str]:
+        """The columns whose values name the folders, outermost first."""
+        return [self.partition_column, *self.nested_by]
 
     def read(self, partitions: PartitionValues | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table not yet written has no rows.
@@ -163,8 +176,10 @@ class PartitionedTable:
         return reader.parquet(*folders).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str) -> list[str]:
-        rows, folders = rows.select(*self.schema.names), [self.partition_column, *self.nested_by]
-        return write_partitions(rows, self.path, folders, self.small_partitions, self.sort_by, mode)
+        rows = rows.select(*self.schema.names)
+        if not self.keeps_layout:
+            rows = gathered(rows, self.folder_columns, self.small_partitions)
+        return write_partitions(rows, self.path, self.folder_columns, self.sort_by, mode)
 
     def _write_empty(self, nothing: DataFrame, label: str) -> None:
         """A dynamic overwrite replaces a partition only if some row falls in it, so this one is named."""

@@ -1,18 +1,35 @@
 """Archiving old rows and erasing closed accounts: boundaries, reruns and stops."""
 
+import re
+from functools import partial
+
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from playtally.jobs import archive
 from playtally.jobs.archive import archive_old_logs, archive_summary
 from playtally.jobs.erasure import erase_closed_accounts
 from playtally.jobs.landing import land_logs_by_day
+from playtally.operators.skew import KeySet
 from playtally.plans.daily.report import daily_report
 from playtally.plans.daily.series import total_users
+from playtally.session import overriding
 from playtally.sources.logs import SourceError, read_table
 from playtally.sources.partitioned import PartitionedTable
 from playtally.sources.schemas import LOGIN_LOG, PURCHASE_LOG, SIGNUP_LOG
-from tests.support import Stopped, assert_same_rows, at, damage, data_files, on, rows_of, write_rows, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    at,
+    damage,
+    data_files,
+    on,
+    plan_of,
+    rows_of,
+    write_rows,
+    write_tables,
+)
 
 NOW = at("04-01 06:00")
 
@@ -156,3 +173,32 @@ def test_erasure_reaches_into_the_archive_even_if_it_stops_between_the_two_withd
     patterns = [f"{folder}/**/*.parquet" for folder in (live, archive_path)]
     every_file = duckdb.read_parquet(patterns, union_by_name=True, hive_partitioning=False)
     assert rows_of(every_file.select("account_idx", "device_key").distinct().fetchall()) == [(None, None), (7, None)]
+
+
+def test_stored_rows_are_archived_and_erased_without_a_shuffle(spark, landed, tmp_path, monkeypatch):
+    live, archive_path = landed(withdrawal_log=WITHDRAWALS, login_log=LOGINS), f"{tmp_path}/archive"
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    archive_old_logs(spark, live, archive_path, NOW)
+    erase_closed_accounts(spark, live, NOW, archive_path=archive_path)
+
+    assert plans and not re.search(r"\bExchange", "".join(plans))
+    assert {name.split(".")[-2] for name in data_files(live) if "2024-03-20" in name} == {"zstd"}
+
+
+def test_accounts_too_many_to_broadcast_are_erased_alike(spark, landed, monkeypatch):
+    logins = [*LOGINS, *[(at("03-22"), account, "d") for account in range(10, 300)]]
+    expected = rows_of(erase_closed_accounts(spark, landed(withdrawal_log=WITHDRAWALS, login_log=logins), NOW))
+    live = landed(withdrawal_log=WITHDRAWALS, login_log=logins)
+
+    monkeypatch.setattr(KeySet, "of", partial(KeySet.of, max_broadcast_keys=1))
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(erase_closed_accounts(spark, live, NOW), expected)
+
+    stored = read_table(spark, live, LOGIN_LOG).select("log_time", "account_idx", "device_key")
+    assert_same_rows(stored, ERASED_LOGINS + logins[len(LOGINS) :])
