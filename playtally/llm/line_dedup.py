@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from playtally.llm.corpus import bind, doc_id, row_key, whole_text
 from playtally.llm.lookups import join_groups
 from playtally.llm.staging import stage
+from playtally.operators.combine import stack
+from playtally.operators.sieve import sift
 from playtally.validation import require_positive
 
 MIN_SITES = 10
@@ -62,6 +64,7 @@ def remove_boilerplate(
 
     All other lines, blank ones included, stay as they are and in order. A null or empty text is one blank
     line, and a text of nothing but boilerplate becomes empty. Repeated rows add no sites and each get a row.
+    Texts that lose a line are shuffled once, and most others not at all.
     """
     lines = stage(hashed_lines(docs, site), "lines")
     boilerplate = stage(boilerplate_lines(lines, min_sites, sketch_bits), "boilerplate")
@@ -75,9 +78,13 @@ def remove_boilerplate(
         positions = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "removed")
         return F.array_join(F.transform(positions, lambda position: split[position]), "\n")
 
-    untouched = F.col("removed").isNull()
     texts = docs.select(doc_id(), row_key().alias("key"), whole_text().alias("text"))
-    return join_groups(texts, removals, "key", salt="key", how="left").select(
+    candidates, others = sift(texts, removals, "key")
+    # The removals grow with the corpus, so they are not broadcast. A merge join would sort and spill the texts.
+    matched = join_groups(candidates, removals, "key", salt="key", how="left", strategy="shuffle_hash")
+
+    untouched = F.col("removed").isNull()
+    return stack([matched, others]).select(
         "doc_id",
         F.when(untouched, F.col("text")).otherwise(bind(_lines(), remaining)).alias("text"),
         F.size(_lines()).cast("long").alias("n_lines"),

@@ -8,11 +8,17 @@ from playtally.operators.skew import ROWS_PER_LANE, busy_keys, salted_join
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, on: str, salt: str, how: str = "inner", rows_per_lane: int = ROWS_PER_LANE
+    rows: DataFrame,
+    groups: DataFrame,
+    on: str,
+    salt: str,
+    how: str = "inner",
+    rows_per_lane: int = ROWS_PER_LANE,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join `rows` to one row per group, spreading each large group over tasks by the column `salt`.
 
     `groups` gives each group's number of `members`, so `rows` need not be counted. It is read twice.
     """
     busy = busy_keys(groups.where(groups["members"] > rows_per_lane), on, rows_per_lane, weight="members")
-    return salted_join(rows, groups.drop("members"), on, how, busy=busy, salt=[salt])
+    return salted_join(rows, groups.drop("members"), on, how, busy=busy, salt=[salt], strategy=strategy)

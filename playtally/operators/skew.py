@@ -61,13 +61,14 @@ def salted_join(
     rows_per_lane: int = ROWS_PER_LANE,
     busy: DataFrame | None = None,
     salt: Sequence[str] | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` of one row per key, splitting each busy key into lanes.
 
     The lookup's row is repeated once per lane, and only for busy keys. A row's lane is a hash of its `salt`
     columns, by default all, and of the partition it comes from. That spreads even identical rows, and a retried
     task sends each the same way as before. `how` may be any join that keeps no unmatched lookup rows.
-    Unless the `busy` keys are given, `rows` is read once more to find them.
+    Unless the `busy` keys are given, `rows` is read once more to find them. `strategy` is a join hint for the lookup.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
@@ -77,7 +78,7 @@ def salted_join(
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     left = with_lanes(rows, key, busy).select(*rows.columns, lane.alias("_lane"))
     right = with_lanes(lookup, key, busy).select(*lookup.columns, every_lane.alias("_lane"))
-    return left.join(right, [key, "_lane"], how).drop("_lane")
+    return left.join(right.hint(strategy) if strategy else right, [key, "_lane"], how).drop("_lane")
 
 
 @dataclass(frozen=True)

@@ -3,10 +3,18 @@
 import random
 
 from playtally.llm.line_dedup import boilerplate_lines, hashed_lines, remove_boilerplate
+from playtally.session import overriding
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 
+def shuffled_texts(plan):
+    """How many rows with a text passed through the shuffles of a plan that has run."""
+    carries_texts = plan.nodeName() == "Exchange" and "text" in plan.schema().fieldNames()
+    own, children = plan.metrics().apply("shuffleRecordsWritten").value() if carries_texts else 0, plan.children()
+    return own + sum(shuffled_texts(children.apply(at)) for at in range(children.size()))
+
+
 def test_a_line_goes_by_its_number_of_sites_and_not_of_copies(spark):
     rows = [(1, "menu\nown text\n\nmenu", "en", "a"), (2, " menu\r\nslogan\n", "en", "b"), (None, "menu", "en", None)]
     rows += [(4, "slogan\n\nMenu", "en", "c")] * 5
@@ -27,3 +35,11 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     assert sorted(row.sites for row in found if row.exact) == list(range(400, 421))
     [estimated] = [row.sites for row in found if not row.exact]
     assert 2400 < estimated < 3600
+
+
+def test_few_texts_are_shuffled_besides_those_that_lose_a_line(spark):
+    rows = [(at, f"own {at}\nmenu" if at < 100 else f"own {at}", "en", str(at)) for at in range(1000)]
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        cleaned = remove_boilerplate(documents(spark, rows))
+        assert_same_rows(cleaned, [(at, f"own {at}", 1 + (at < 100), int(at < 100)) for at in range(1000)])
+    assert 100 <= shuffled_texts(cleaned._jdf.queryExecution().executedPlan()) < 250
